@@ -21,8 +21,10 @@ def _splittable_join(rows: DataFrame, keyed: DataFrame, keys: list[str], how: st
     for key in keys:
         if ours[key] != theirs[key]:
             raise TypeError(f"The join key {key} is {ours[key]} on one side and {theirs[key]} on the other")
-    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, keyed))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    key_hash = F.hash(*keys)
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, keyed))
+    columns = ours if how in ("left_semi", "left_anti") else ours | theirs
+    return left.join(right, [*keys, "_key_hash"], how).selectExpr(*(f"`{name}`" for name in columns))
 
 
 def lookup(rows: DataFrame, keyed: DataFrame, *keys: str, defaults: Mapping[str, object] | None = None) -> DataFrame:

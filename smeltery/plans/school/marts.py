@@ -113,7 +113,7 @@ def activity_events(stg_activity: DataFrame, content: DataFrame) -> DataFrame:
 
 
 def _of_known_students(events: DataFrame, stg_students: DataFrame) -> DataFrame:
-    return conformed(events, stg_students.select("student_id")).select(*events.columns)
+    return conformed(events, stg_students.select("student_id"))
 
 
 def fact_student_assessments(

@@ -41,7 +41,7 @@ def with_category_index(rows: DataFrame, categories: Categories) -> DataFrame:
         index = F.pmod(position - 1, F.lit(unseen + 1))
     else:
         listed = local_frame(rows.sparkSession, enumerate(categories), "category_index bigint, item_category string")
-        rows = lookup(rows, listed, "item_category").select(*rows.columns, "category_index")
+        rows = lookup(rows, listed, "item_category")
         index = F.coalesce("category_index", F.lit(unseen))
     return rows.withColumn("category_index", F.when(category.isNull(), null_index).otherwise(index).cast("int"))
 
@@ -51,7 +51,7 @@ def with_category_value(rows: DataFrame, name: str, values: Sequence, data_type:
     if len(values) <= INLINE_CATEGORIES + 1:
         return rows.withColumn(name, constant(list(values), f"array<{data_type}>")[F.col("category_index")])
     listed = local_frame(rows.sparkSession, enumerate(values), f"category_index int, {name} {data_type}")
-    return lookup(rows, listed, "category_index").select(*rows.columns, name)
+    return lookup(rows, listed, "category_index")
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -10,8 +11,11 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from smeltery.session import local_frame
@@ -48,6 +52,24 @@ def raw_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataF
     return local_frame(spark, [[row.get(name) for name in names] for row in rows], SCHEMAS[table])
 
 
+def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
+    """A folder with all raw tables. Those that are not given are empty."""
+    for name, schema in SCHEMAS.items():
+        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(schema)))
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def run_all(spark: SparkSession, data_dir: str, queries: Iterable[Callable]) -> dict[Callable, Future]:
+    """Run queries side by side, which suits small data. Each outcome, or its failure, waits for its own test."""
+
+    def result_of(query: Callable) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(inheritable_thread_target(spark)(result_of), query) for query in queries}
+
+
 def duck(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement over the raw tables in a folder."""
     with duckdb.connect() as connection:
@@ -84,9 +106,9 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert len(got_row) == len(wanted_row) and all(map(_close, got_row, wanted_row)), f"{got_row} != {wanted_row}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     expected = duck(sql, data_dir)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     assert_same_rows(result, expected)
 
 
