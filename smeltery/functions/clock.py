@@ -18,6 +18,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def microsecond_number(time: Column) -> Column:
+    """A time as whole microseconds from the start of 1970."""
+    return (seconds_between(moment(_EPOCH), time) * 1_000_000).cast("bigint")
+
+
 def hour_number(time: Column) -> Column:
     """The clock hour that holds a time, counted from the start of 1970."""
     return F.unix_date(time.cast("date")) * 24 + F.hour(time)
@@ -30,4 +35,4 @@ def hour_start(number: Column) -> Column:
 
 def as_utc_instant(time: Column) -> Column:
     """The instant that a time means when it is read as UTC."""
-    return F.timestamp_seconds(seconds_between(moment(_EPOCH), time))
+    return F.timestamp_micros(microsecond_number(time))

@@ -1,17 +1,22 @@
-"""Running totals, ranks and as-of lookups within keys of any size.
+"""Ranks, running maxima and as-of lookups within keys of any size.
 
-A window puts all rows of a key into one task. Here a key's rows are cut into slices of the order,
-such as days. Windows then run within a slice, and over the one-row summaries of a key's slices.
-Rows that tie in the order are merged by an aggregate before they reach any window.
+A window puts all rows of a key into one task. That is the cheapest plan for ordinary keys, and
+fatal for a hot one. A hot key's rows are therefore cut into slices of the order, such as days.
+Windows then run within a slice, and over the one-row summaries of the key's slices. Rows that tie
+in the order are merged by an aggregate before they reach either window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, matching, not_matching
+from smeltery.session import materialize
+
+# A key with more rows than this is hot, and never goes through a plain window.
+ROWS_PER_WINDOW = 50_000
 
 # For each kind of running figure: how to aggregate values, and how to merge two partial figures.
 _FOLDS = {
@@ -20,7 +25,70 @@ _FOLDS = {
 }
 
 
-def running(
+def with_rank(rows: DataFrame, keys: Sequence[str], order: str, slice_by: Column, name: str) -> DataFrame:
+    """Add 1 plus the number of the key's rows that are lower in ``order``; null where that is null.
+
+    ``slice_by`` is a function of the ``order`` column that never falls as the order rises.
+    """
+    ranked = F.col(order).isNotNull()
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last(order)))
+
+    def in_slices(hot: DataFrame) -> DataFrame:
+        lower = _running(hot.where(ranked), keys, order, slice_by, "sum", F.lit(1), name)
+        return lower.withColumn(name, F.col(name) + 1)
+
+    return _split_by_heat(rows, keys, order, {name: F.when(ranked, rank).cast("bigint")}, in_slices)
+
+
+def with_earlier_max(
+    rows: DataFrame, keys: Sequence[str], order: str, slice_width: int, value: Column, name: str
+) -> DataFrame:
+    """Add the greatest ``value`` among the key's rows that are strictly lower in ``order``, a whole number."""
+    earlier = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+
+    def in_slices(hot: DataFrame) -> DataFrame:
+        return _running(hot, keys, order, F.expr(f"`{order}` div {slice_width}"), "max", value, name)
+
+    return _split_by_heat(rows, keys, order, {name: F.max(value).over(earlier)}, in_slices)
+
+
+def as_of_lookup(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str) -> DataFrame:
+    """Give each row the other columns of its key's latest event at or before the row's time.
+
+    Among events of the same time, the one with the highest values in those columns wins. Null keys
+    and times match nothing. Rows and events are merged into one timeline, never paired up. All keys
+    are sliced, by day: the result is a single lookup, which Spark drops if its columns go unused.
+    """
+    payload = [name for name in events.columns if name not in (*keys, event_time)]
+    timeline = (
+        events.select(*keys, F.col(event_time).alias(time), F.struct(event_time, *payload).alias("_event"))
+        .unionByName(rows.select(*keys, time), allowMissingColumns=True)
+        .dropna(subset=[*keys, time])
+    )
+    latest = _running(timeline, keys, time, F.col(time).cast("date"), "max", F.col("_event"), "_event", inclusive=True)
+    return lookup(rows, latest.select(*keys, time, *(f"_event.{name}" for name in payload)), *keys, time)
+
+
+def _split_by_heat(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    windowed: dict[str, Column],
+    in_slices: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Give ordinary keys the ``windowed`` column, and look it up from ``in_slices`` for hot ones.
+
+    The keys, which must not be null, are counted at once.
+    """
+    counts = rows.groupBy(*keys).count()
+    hot_keys = materialize(counts.where(F.col("count") > ROWS_PER_WINDOW).select(*keys), "hot-keys")
+    if hot_keys.isEmpty():
+        return rows.withColumns(windowed)
+    hot = matching(rows, hot_keys)
+    return not_matching(rows, hot_keys).withColumns(windowed).unionByName(lookup(hot, in_slices(hot), *keys, order))
+
+
+def _running(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
@@ -32,8 +100,7 @@ def running(
 ) -> DataFrame:
     """One row per key and position, with the sum or maximum of ``value`` over earlier positions.
 
-    ``slice_by`` is a function of the ``order`` column that never falls as the order rises. With
-    ``inclusive``, the values at the position itself count too. Keys and order must not be null.
+    With ``inclusive``, the values at the position itself count too. Keys and order must not be null.
     """
     aggregate, merge = _FOLDS[fold]
     positions = rows.groupBy(*keys, order).agg(aggregate(value).alias("_value")).withColumn("_slice", slice_by)
@@ -50,25 +117,3 @@ def running(
     return within.join(carried, [*keys, "_slice"], "left").select(
         *keys, order, merge(F.col("_carried"), F.col("_within")).alias(name)
     )
-
-
-def with_rank(rows: DataFrame, keys: Sequence[str], order: str, slice_by: Column, name: str) -> DataFrame:
-    """Add 1 plus the number of the key's rows that are lower in ``order``; null where that is null."""
-    lower = running(rows.where(F.col(order).isNotNull()), keys, order, slice_by, "sum", F.lit(1), name)
-    return lookup(rows, lower.withColumn(name, F.col(name) + 1), *keys, order)
-
-
-def as_of_lookup(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str) -> DataFrame:
-    """Give each row the other columns of its key's latest event at or before the row's time.
-
-    Among events of the same time, the one with the highest values in those columns wins. Null keys
-    and times match nothing. Rows and events are merged into one timeline, never paired up.
-    """
-    payload = [name for name in events.columns if name not in (*keys, event_time)]
-    timeline = (
-        events.select(*keys, F.col(event_time).alias(time), F.struct(event_time, *payload).alias("_event"))
-        .unionByName(rows.select(*keys, time), allowMissingColumns=True)
-        .dropna(subset=[*keys, time])
-    )
-    latest = running(timeline, keys, time, F.col(time).cast("date"), "max", F.col("_event"), "_event", inclusive=True)
-    return lookup(rows, latest.select(*keys, time, *(f"_event.{name}" for name in payload)), *keys, time)

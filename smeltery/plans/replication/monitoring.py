@@ -5,13 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.clock import hour_number, hour_start, seconds_between
+from smeltery.functions.clock import hour_number, hour_start, microsecond_number, seconds_between
 from smeltery.functions.measures import estimated_percentiles
-from smeltery.operators.joins import lookup
 from smeltery.operators.rows import union_all
-from smeltery.operators.running import running
+from smeltery.operators.running import with_earlier_max
 from smeltery.plans.replication.replicas import FEED_KEYS, is_delete
 
+# Ten seconds. A slice then holds at most ten million distinct times, and a year three million slices.
+_MICROSECONDS_PER_SLICE = 10_000_000
+
 
 def change_headers(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The bookkeeping columns of all feeds as one table, with each change's ``lag`` in seconds. Repeats stay."""
@@ -81,9 +83,8 @@ def hourly_backlog(headers: DataFrame) -> DataFrame:
     )
     for hours in (24, 1):
         spans = _merge_equal_spans(_cut_spans(spans, hours))
-    return spans.select(
-        "feed", hour_start(F.col("first")).alias("checked_at"), "pending_changes", "pending_deletes", "oldest_committed_at"
-    )
+    checked_at = hour_start(F.col("first")).alias("checked_at")
+    return spans.select("feed", checked_at, "pending_changes", "pending_deletes", "oldest_committed_at")
 
 
 def _cut_spans(spans: DataFrame, hours: int) -> DataFrame:
@@ -102,12 +103,10 @@ def _merge_equal_spans(spans: DataFrame) -> DataFrame:
 
 def overtaken_changes(headers: DataFrame) -> DataFrame:
     """Changes that arrived after a newer change of the same row, and would corrupt a naive replica."""
-    row = ["feed", "entity_id"]
-    newest_before = running(
-        headers, row, "loaded_at", hour_number(F.col("loaded_at")), "max", F.struct("change_seq", "op"), "earlier"
-    )
+    timed = headers.withColumn("arrival", microsecond_number(F.col("loaded_at")))
+    change = F.struct("change_seq", "op")
     return (
-        lookup(headers, newest_before, *row, "loaded_at")
+        with_earlier_max(timed, ["feed", "entity_id"], "arrival", _MICROSECONDS_PER_SLICE, change, "earlier")
         .where(F.col("earlier.change_seq") > F.col("change_seq"))
         .select(
             "feed",

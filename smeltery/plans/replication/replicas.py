@@ -8,7 +8,7 @@ from smeltery.operators.merging import merge_latest, unhandled
 from smeltery.operators.rows import latest_per_key
 from smeltery.sources.layouts import ByIdRange
 from smeltery.sources.raw import STUDENT_FIELDS
-from smeltery.sources.tables import Table
+from smeltery.sources.tables import Table, stored_layout
 
 # The change feeds, each with the key of the source table that it replicates.
 FEED_KEYS = {"student_changes": "student_id", "submission_changes": "submission_id"}
@@ -38,8 +38,10 @@ class Replica:
         self.table = table
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, feed: str) -> "Replica":
-        return cls(feed, Table(spark, path, ByIdRange(FEED_KEYS[feed])))
+    def at(cls, spark: SparkSession, path: str, feed: str, expected_bytes: int = 0) -> "Replica":
+        """The replica under ``path``. If it does not exist yet, it is laid out for the expected size."""
+        layout = stored_layout(spark, path) or ByIdRange.sized(FEED_KEYS[feed], expected_bytes)
+        return cls(feed, Table(spark, path, layout))
 
     def create_if_missing(self, changes: DataFrame) -> None:
         self.table.create_if_missing(deciding_changes(changes, self.key))

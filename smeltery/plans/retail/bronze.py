@@ -1,7 +1,6 @@
 """Bronze: deliveries loaded as text, and the profiles and audits that show what arrived."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +8,11 @@ from pyspark.sql import functions as F
 from smeltery.functions.measures import distinct_sketch
 from smeltery.functions.parsing import parse_date, parse_flag, parse_float, parse_money
 from smeltery.functions.text import spells, trimmed
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, matching
 from smeltery.operators.running import with_rank
 from smeltery.plans.retail.lakehouse import Lakehouse
 from smeltery.plans.retail.quality import VALID_CATEGORIES
-from smeltery.session import cached, materialize
+from smeltery.session import materialize
 from smeltery.sources import csv_files
 from smeltery.sources.raw import TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
@@ -22,18 +21,14 @@ _BYTE_ORDER_MARK = "\ufeff"
 _LINES_PER_SLICE = 65_536
 
 
-@contextmanager
-def parsed_files(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The Bronze rows and the rejected lines of freshly read files, which are read only once."""
-    with cached(lines), cached(csv_files.list_files(lines), measure=True) as files:
-        yield csv_files.parse_lines(csv_files.body_lines(lines, files), TRANSACTION_SCHEMA)
-
-
 def ingest(landing: str, lake: Lakehouse, progress: Mapping | None = None) -> DataFrame:
-    """Replace Bronze by the CSV files at ``landing``, quarantine bad lines, and return the stored rows."""
-    with parsed_files(csv_files.read_lines(lake.spark, landing)) as (rows, rejected):
-        lake.rejected_lines.replace(rejected)
-        return lake.bronze.replace(rows, progress)
+    """Replace Bronze by the CSV files at ``landing``, quarantine bad lines, and return the stored rows.
+
+    Bronze is published last, so its progress vouches for the quarantine too.
+    """
+    records = csv_files.read_records(lake.spark, landing, TRANSACTION_SCHEMA)
+    lake.rejected_lines.replace(csv_files.rejected(records).hint("rebalance"))
+    return lake.bronze.replace(csv_files.accepted(records), progress)
 
 
 def profile(bronze: DataFrame) -> DataFrame:
@@ -95,39 +90,54 @@ def estimated_distinct_values(bronze: DataFrame) -> DataFrame:
 
 
 def load_audit(lines: DataFrame) -> DataFrame:
-    """For each delivered file: its header, what became of its lines, and whether it came before.
+    """For each delivered file: its header, what became of its lines, and whether it came before."""
+    line = F.col("line")
+    kinds = {
+        "loaded_rows": F.col("well_formed"),
+        "rejected_lines": ~F.col("well_formed") & (line != ""),
+        "empty_lines": line == "",
+    }
+
+    def after_first_line(condition: Column) -> Column:
+        return F.count_if(condition) - F.min_by(condition, "line_no").cast("bigint")
+
+    files = materialize(
+        lines.withColumn("well_formed", csv_files.is_well_formed(line, len(TRANSACTION_FIELDS)))
+        .groupBy("file_name")
+        .agg(
+            F.min("arrived_at").alias("arrived_at"),
+            F.min_by(line.isin(HEADER, _BYTE_ORDER_MARK + HEADER), "line_no").alias("header_ok"),
+            *(after_first_line(condition).alias(kind) for kind, condition in kinds.items()),
+            F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64(line))).alias("unordered_digest"),
+        ),
+        "delivered-files",
+    )
+    repeats = _redeliveries(lines, files).withColumn("redelivered", F.lit(True))
+    return lookup(files.drop("unordered_digest"), repeats, "file_name", defaults={"redelivered": False})
+
 
-    Files are compared by their length and a 128-bit digest of their lines and positions. The digest
-    is an exclusive or, so no task needs a whole file, and files are never paired up.
+def _redeliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The names of the files whose lines an earlier file has in the same order.
+
+    Only files that share their lines with another, in any order, have them numbered. They are then
+    compared by length and a 128-bit digest of lines and positions. The digest is an exclusive or,
+    so no task needs a whole file, and files are never paired up.
     """
     line, position = F.col("line"), F.col("position")
-    numbered = with_rank(lines, ["file_name"], "line_no", F.floor(F.col("line_no") / _LINES_PER_SLICE), "position")
-    kind = (
-        F.when(position == 1, "header")
-        .when(line == "", "empty_lines")
-        .when(csv_files.is_well_formed(line, len(TRANSACTION_FIELDS)), "loaded_rows")
-        .otherwise("rejected_lines")
-    )
-    counted = ["loaded_rows", "rejected_lines", "empty_lines"]
+    shared = files.groupBy("unordered_digest").count().where(F.col("count") > 1).drop("count")
+    suspects = matching(lines, matching(files, shared).select("file_name"))
     content = {
         "lines": F.count("*"),
         "bytes": F.sum(F.octet_length(line)),
         "digest_high": F.bit_xor(F.xxhash64(position, line)),
         "digest_low": F.bit_xor(F.xxhash64(-position, line)),
     }
-    files = (
-        numbered.withColumn("kind", kind)
+    digests = materialize(
+        with_rank(suspects, ["file_name"], "line_no", F.floor(F.col("line_no") / _LINES_PER_SLICE), "position")
         .groupBy("file_name")
-        .agg(
-            F.min("arrived_at").alias("arrived_at"),
-            F.bool_or((position == 1) & line.isin(HEADER, _BYTE_ORDER_MARK + HEADER)).alias("header_ok"),
-            *(F.count_if(F.col("kind") == name).alias(name) for name in counted),
-            *(figure.alias(name) for name, figure in content.items()),
-        )
+        .agg(F.min("arrived_at").alias("arrived_at"), *(figure.alias(name) for name, figure in content.items())),
+        "file-digests",
     )
-    files = materialize(files, "delivered-files")
     arrival = F.struct("arrived_at", "file_name")
-    originals = files.groupBy(*content).agg(F.min(arrival).alias("original"))
-    return lookup(files, originals, *content).select(
-        "file_name", "arrived_at", "header_ok", *counted, (arrival != F.col("original")).alias("redelivered")
-    )
+    originals = digests.groupBy(*content).agg(F.min(arrival).alias("original"))
+    return lookup(digests, originals, *content).where(arrival != F.col("original")).select("file_name")

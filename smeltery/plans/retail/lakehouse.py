@@ -9,7 +9,7 @@ from smeltery.session import local_frame
 from smeltery.sources.catalog import CatalogEntry, Namespace, namespace_labels, table_labels
 from smeltery.sources.files import Folder
 from smeltery.sources.layouts import ByDate, Grain
-from smeltery.sources.tables import Table
+from smeltery.sources.tables import Table, stored_layout
 
 _NAMESPACE_DESCRIPTIONS = {
     "bronze": "Retail deliveries exactly as they were received",
@@ -59,13 +59,19 @@ class Lakehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, grain: Grain = "day", namespace: str | None = "retail") -> "Lakehouse":
-        """The layers under ``root``, listed in the catalog as ``<namespace>_<layer>`` unless that is None."""
+        """The layers under ``root``, listed in the catalog as ``<namespace>_<layer>`` unless that is None.
+
+        ``grain`` is for new layers. Once Silver exists, it and Gold keep the grain that it was made with.
+        """
         root = Folder(spark, root).absolute_path()
+        paths = {layer: f"{root}/{layer}/{name}" for layer, name in _TABLE_NAMES.items()}
+        if stored := stored_layout(spark, paths["silver"]):
+            grain = stored.grain
 
         def layer_table(layer: str, *cluster_by: str) -> Table:
             layout = ByDate("purchase_date", grain, cluster_by) if cluster_by else None
             entry = _catalog_entry(root, namespace, layer) if namespace else None
-            return Table(spark, f"{root}/{layer}/{_TABLE_NAMES[layer]}", layout, entry)
+            return Table(spark, paths[layer], layout, entry)
 
         return cls(
             spark,
@@ -107,8 +113,9 @@ class Lakehouse:
 
 def _catalog_entry(root: str, prefix: str, layer: str) -> CatalogEntry:
     labels = {"layer": layer}
+    description = _NAMESPACE_DESCRIPTIONS[layer]
     return CatalogEntry(
-        Namespace(f"{prefix}_{layer}", f"{root}/{layer}", _NAMESPACE_DESCRIPTIONS[layer], labels | {"domain": "retail"}),
+        Namespace(f"{prefix}_{layer}", f"{root}/{layer}", description, labels | {"domain": "retail"}),
         _TABLE_NAMES[layer],
         _TABLE_DESCRIPTIONS[layer],
         labels | _TABLE_LABELS[layer],

@@ -16,7 +16,7 @@ from smeltery.plans.school.staging import ID, UNKNOWN_ID
 from smeltery.plans.school.warehouse import Tables, derived
 from smeltery.session import concurrently, materialize
 from smeltery.sources.layouts import ByIdRange
-from smeltery.sources.tables import Table
+from smeltery.sources.tables import Table, stored_layout
 
 _FEEDS = ("student_changes", "submission_changes", "activity_log")
 
@@ -29,10 +29,12 @@ class PerformanceMetrics:
     going back to their events. Edits to assessments, content or programmes need a full build.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, expected_bytes: int = 0):
+        path = f"{root}/fact_performance_metrics"
+        layout = stored_layout(spark, path) or ByIdRange.sized("student_id", expected_bytes)
         self.spark = spark
-        self.fact = Table(spark, f"{root}/fact_performance_metrics", ByIdRange("student_id"))
-        self._of_unknown_students = Table(spark, f"{root}/subtotals_of_unknown_students", ByIdRange("student_id"))
+        self.fact = Table(spark, path, layout)
+        self._of_unknown_students = Table(spark, f"{root}/subtotals_of_unknown_students", layout)
 
     def refresh(self, raw: Tables, before: datetime | None = None) -> None:
         """Take in the rows loaded since the last refresh, or only those of them loaded before a moment.
@@ -114,6 +116,6 @@ def _subtotals(raw: Tables, feeds: Mapping[str, DataFrame]) -> tuple[DataFrame,
         marts.assessment_events(tables("int_student_performance"), tables("programmes"), tables("course_content")),
         marts.activity_events(tables("stg_activity"), tables("dim_content")),
     )
-    live = tables("stg_students").where(F.col("student_id") != UNKNOWN_ID).select("student_id", F.lit(True).alias("live"))
+    live = tables("stg_students").where(F.col("student_id") != UNKNOWN_ID).selectExpr("student_id", "true AS live")
     flagged = materialize(lookup(subtotals, live, "student_id", defaults={"live": False}), "subtotals")
     return flagged.where("live").drop("live"), flagged.where("NOT live").drop("live")

@@ -11,6 +11,7 @@ from smeltery.plans.school import audits, reports
 from smeltery.plans.school.incremental import PerformanceMetrics
 from smeltery.plans.school.warehouse import Tables, Warehouse, derived, raw_tables
 from smeltery.session import new_work_folder
+from smeltery.sources.raw import raw_bytes
 
 
 def _models(spark: SparkSession, data_dir: str) -> Tables:
@@ -97,7 +98,8 @@ def performance_metrics_incremental(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 12, 1)
 ) -> DataFrame:
     """Store the performance fact as of a cutoff, refresh it with everything loaded since, and return it."""
-    raw, metrics = raw_tables(spark, data_dir), PerformanceMetrics(spark, new_work_folder(spark, "school"))
+    raw, size = raw_tables(spark, data_dir), raw_bytes(spark, data_dir, "student_changes")
+    metrics = PerformanceMetrics(spark, new_work_folder(spark, "school"), size)
     metrics.refresh(raw, before=cutoff)
     metrics.refresh(raw)
     return metrics.fact.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.literals import constant
-from smeltery.plans.segments.features import collect_per_category, in_feature_order, with_category_index
+from smeltery.plans.segments.features import categories_of, with_category_index
 from smeltery.plans.segments.training import MAX_STEPS, RESTARTS, SEED, SEGMENTS
 from smeltery.session import materialize
 
@@ -25,7 +25,7 @@ def segment_customers(silver: DataFrame, size: int = SEGMENTS, seed: int = SEED)
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("amount")),
         "customer-categories",
     )
-    categories = in_feature_order(row.item_category for row in collect_per_category(purchases))
+    categories = categories_of(purchases)
     customers = materialize(
         with_category_index(purchases, categories)
         .groupBy("customer_id")

@@ -1,5 +1,6 @@
 """The space in which transactions are compared: standardised amount, and one indicator per category."""
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -23,12 +24,18 @@ def in_feature_order(categories: Iterable[str | None]) -> Categories:
     return tuple(sorted(set(categories), key=lambda category: (category is not None, category or "")))
 
 
-def collect_per_category(rows: DataFrame, *aggregates: Column) -> list[Row]:
-    """One row of aggregates for each ``item_category``. Fails if there are too many to model."""
-    found = rows.groupBy("item_category").agg(F.count("*"), *aggregates).head(MAX_CATEGORIES + 1)
+def collect_per_category(rows: DataFrame, /, **aggregates: Column) -> dict[str | None, Row]:
+    """The aggregates of each ``item_category``, in feature order. Fails if there are too many to model."""
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    found = {row.item_category: row for row in rows.groupBy("item_category").agg(*named).head(MAX_CATEGORIES + 1)}
     if len(found) > MAX_CATEGORIES:
         raise ValueError(f"item_category has more than {MAX_CATEGORIES} values, which is too many to model")
-    return found
+    return {category: found[category] for category in in_feature_order(found)}
+
+
+def categories_of(rows: DataFrame) -> Categories:
+    """The categories that occur, in feature order."""
+    return tuple(collect_per_category(rows, rows=F.count("*")))
 
 
 def with_category_index(rows: DataFrame, categories: Categories) -> DataFrame:
@@ -62,6 +69,27 @@ class FeatureSpace:
     deviation: float
     categories: Categories
 
+    @classmethod
+    def of(cls, silver: DataFrame) -> "FeatureSpace":
+        """The space of clean transactions, from one pass: the moments of each category are pooled."""
+        amount = F.col("amount").cast("double")
+        moments = collect_per_category(
+            silver,
+            rows=F.count("*"),
+            mean=F.avg(amount),
+            variance=F.var_pop(amount),
+            lowest=F.min(amount),
+            highest=F.max(amount),
+        )
+        parts = moments.values()
+        extremes = {extreme for part in parts for extreme in (part.lowest, part.highest)}
+        if len(extremes) < 2:
+            return cls(max(extremes, default=0.0), 0.0, tuple(moments))
+        rows = sum(part.rows for part in parts)
+        mean = math.fsum(part.rows * part.mean for part in parts) / rows
+        squares = math.fsum(part.rows * (part.variance + (part.mean - mean) ** 2) for part in parts)
+        return cls(mean, math.sqrt(squares / (rows - 1)), tuple(moments))
+
     def features(self, silver: DataFrame) -> DataFrame:
         """Spell out each row's coordinates. Training and scoring never need them in this dense form."""
         amount, index = F.col("amount").cast("double"), F.col("category_index")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from smeltery.plans.retail.inputs import clean_rows, deployed_model, scratch_lakehouse, segmented_rows
 from smeltery.plans.segments import customers, evaluation, profiles, training
+from smeltery.plans.segments.features import FeatureSpace
 
 
 def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean transaction with its standardised amount and its category indicators."""
     silver = clean_rows(spark, data_dir)
-    with training.training_set(silver) as data:
-        return data.space.features(silver)
+    return FeatureSpace.of(silver).features(silver)
 
 
 def segment_seeding(spark: SparkSession, data_dir: str, seed: int = training.SEED) -> DataFrame:

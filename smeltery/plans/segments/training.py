@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from smeltery.operators.quantiles import exact_quantiles
-from smeltery.plans.segments.features import FeatureSpace, collect_per_category, in_feature_order, with_category_index
+from smeltery.plans.segments.features import (
+    FeatureSpace,
+    categories_of,
+    collect_per_category,
+    in_feature_order,
+    with_category_index,
+)
 from smeltery.plans.segments.model import Centroid, SegmentModel, with_nearest_centroid_of_each
 from smeltery.session import cached, materialize
 
@@ -32,6 +38,8 @@ SETTLED_GAIN = 0.001
 # Starts trained side by side. Keeping the best guards against a poor local optimum.
 RESTARTS = 4
 SEED = 42
+# The points are spread over the cluster's cores, but not more thinly than this.
+_LEAST_POINTS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -51,28 +59,36 @@ class TrainingSet:
 
 @contextmanager
 def training_set(silver: DataFrame) -> Iterator[TrainingSet]:
-    """Reduce clean transactions to weighted points, and keep these cached for the length of a block."""
+    """Reduce clean transactions to weighted points, and keep these cached for the length of a block.
+
+    The points are first written to the shared folder, so a lost executor never costs a scan of the input.
+    """
     amount, weight = F.col("amount"), F.col("weight")
-    distinct = silver.groupBy(amount.cast("double").alias("amount"), "item_category").agg(F.count("*").alias("weight"))
-    distinct = materialize(distinct, "points")
+    distinct = materialize(
+        silver.groupBy(amount.cast("double").alias("amount"), "item_category").agg(F.count("*").alias("weight")),
+        "points",
+    )
     totals = collect_per_category(
         distinct,
-        F.sum(weight).alias("rows"),
-        F.sum(weight * amount).alias("amounts"),
-        F.min(amount).alias("lowest"),
-        F.max(amount).alias("highest"),
+        points=F.count("*"),
+        rows=F.sum(weight),
+        amounts=F.sum(weight * amount),
+        lowest=F.min(amount),
+        highest=F.max(amount),
     )
-    rows_of = {total.item_category: total.rows for total in totals}
-    categories, rows = in_feature_order(rows_of), sum(rows_of.values())
-    lowest, highest = min((t.lowest for t in totals), default=0.0), max((t.highest for t in totals), default=0.0)
-    with cached(with_category_index(distinct, categories).drop("item_category")) as points:
+    categories, category_rows = tuple(totals), tuple(total.rows for total in totals.values())
+    lowest = min((total.lowest for total in totals.values()), default=0.0)
+    highest = max((total.highest for total in totals.values()), default=0.0)
+    useful_tasks = 1 + sum(total.points for total in totals.values()) // _LEAST_POINTS_PER_TASK
+    tasks = min(useful_tasks, silver.sparkSession.sparkContext.defaultParallelism)
+    indexed = with_category_index(distinct, categories).drop("item_category")
+    with cached(indexed.repartition(tasks, "amount", "category_index")) as points:
         mean, deviation = lowest, 0.0
         if lowest < highest:
-            mean = math.fsum(total.amounts for total in totals) / rows
+            mean = math.fsum(total.amounts for total in totals.values()) / sum(category_rows)
             (squares,) = points.agg(F.sum(weight * (amount - mean) ** 2)).first()
-            deviation = math.sqrt(squares / (rows - 1))
-        space = FeatureSpace(mean, deviation, categories)
-        yield TrainingSet(points, space, tuple(rows_of[category] for category in categories), lowest, highest)
+            deviation = math.sqrt(squares / (sum(category_rows) - 1))
+        yield TrainingSet(points, FeatureSpace(mean, deviation, categories), category_rows, lowest, highest)
 
 
 def as_points(silver: DataFrame, space: FeatureSpace) -> DataFrame:
@@ -123,11 +139,13 @@ class Assignment:
 def _mean_of(old: Centroid, totals: Sequence[Row], old_weight: float) -> Centroid:
     if not totals:
         return replace(old, weight=old_weight)
-    weight = old_weight + sum(total.rows for total in totals)
     rows_in = {total.category_index: total.rows for total in totals}
-    amount = (old.amount * old_weight + math.fsum(total.amounts for total in totals)) / weight
+    weight = old_weight + sum(rows_in.values())
+    mean = math.fsum(total.amounts for total in totals) / sum(rows_in.values())
+    # Rounding must not carry a mean beyond the amounts that it was taken from.
+    mean = min(max(mean, min(total.lowest for total in totals)), max(total.highest for total in totals))
     shares = tuple((share * old_weight + rows_in.get(index, 0)) / weight for index, share in enumerate(old.shares))
-    return Centroid(amount, shares, weight)
+    return Centroid(mean + (old.amount - mean) * old_weight / weight, shares, weight)
 
 
 def assign(points: DataFrame, models: Sequence[SegmentModel], previous: SegmentModel | None = None) -> list[Assignment]:
@@ -136,16 +154,18 @@ def assign(points: DataFrame, models: Sequence[SegmentModel], previous: SegmentM
     if previous:
         points = previous.with_nearest_centroid(points).selectExpr(*points.columns, "customer_segment AS previous")
         moved = "if(customer_segment = previous, 0, weight)"
-    sums = {
-        "rows": "weight",
-        "moved_rows": moved,
-        "amounts": "weight * amount",
-        "distances": "weight * sqrt(squared_distance)",
-        "squared_distances": "weight * squared_distance",
-    }
-    totals = defaultdict(list)
+    aggregates = (
+        "sum(weight) AS rows",
+        f"sum({moved}) AS moved_rows",
+        "sum(weight * amount) AS amounts",
+        "min(amount) AS lowest",
+        "max(amount) AS highest",
+        "sum(weight * sqrt(squared_distance)) AS distances",
+        "sum(weight * squared_distance) AS squared_distances",
+    )
     groups = with_nearest_centroid_of_each(points, models).groupBy("model", "customer_segment", "category_index")
-    for row in sorted(groups.agg(*(F.expr(f"sum({term}) AS {name}") for name, term in sums.items())).collect()):
+    totals = defaultdict(list)
+    for row in sorted(groups.agg(*map(F.expr, aggregates)).collect()):
         totals[row.model, row.customer_segment].append(row)
     return [
         Assignment(model, tuple(tuple(totals[position, segment]) for segment in range(1, len(model.centroids) + 1)))
@@ -203,15 +223,16 @@ def spread_starts(data: TrainingSet, size: int = SEGMENTS, starts: int = 1, seed
     for draw in range(size):
         bits = F.xxhash64(F.lit(seed), F.lit(draw), "model", "category_index", "amount")
         uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52
-        chance = F.col("weight") * F.coalesce("squared_distance", F.lit(1.0))
+        wait = F.try_divide(-F.log(uniform), F.col("weight") * F.coalesce("squared_distance", F.lit(1.0)))
         winners = (
             with_nearest_centroid_of_each(data.points, models)
+            .withColumn("wait", wait)
             .groupBy("model")
-            .agg(F.min_by(F.struct("amount", "category_index"), F.try_divide(-F.log(uniform), chance)).alias("point"))
+            .agg(F.min_by("amount", "wait"), F.min_by("category_index", "wait"))
         )
-        for position, point in winners.dropna().collect():
-            shares = tuple(float(index == point.category_index) for index in range(len(data.space.categories)))
-            models[position] = SegmentModel(data.space, (*models[position].centroids, Centroid(point.amount, shares)))
+        for position, amount, category in winners.dropna().collect():
+            shares = tuple(float(index == category) for index in range(len(data.space.categories)))
+            models[position] = SegmentModel(data.space, (*models[position].centroids, Centroid(amount, shares)))
     return models
 
 
@@ -238,7 +259,6 @@ def updated(model: SegmentModel, silver: DataFrame, memory: float = 1.0) -> Segm
     With a ``memory`` of 1 each centroid stays the mean of all rows ever assigned to it; lower values
     let old rows fade. The scaling is kept, and new categories get coordinates of their own.
     """
-    arrived = (row.item_category for row in collect_per_category(silver))
-    widened = model.over_categories(in_feature_order([*model.space.categories, *arrived]))
+    widened = model.over_categories(in_feature_order([*model.space.categories, *categories_of(silver)]))
     (assignment,) = assign(as_points(silver, widened.space), [widened])
     return assignment.recentred(memory)

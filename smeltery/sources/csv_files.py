@@ -2,84 +2,106 @@
 
 Spark's file reader for CSV mends broken quoting, drops lines of white space unseen and takes the
 first non-blank line for the header. A raw layer must do none of that. Files are therefore read as
-splittable text, and only lines with a valid spelling go on to Spark's CSV parser.
+splittable text, and only lines with a valid spelling go on to Spark's CSV parser. Nothing is
+shuffled, and a large file is read by many tasks.
 
 A delivery is either one file, or a folder ``file_name=<name>`` of parts that each have a header.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.operators.joins import lookup
-from smeltery.sources.raw import STREAM_OPTIONS
+from smeltery.operators.rows import where_computed
+from smeltery.sources.raw import arriving_files
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-# A line cannot hold a line feed, so no text turns into null except an empty field without quotes.
-_PARSER_OPTIONS = {"escape": '"', "nullValue": "\n", "lineSep": "\n", "mode": "FAILFAST"}
+# A line cannot hold a line feed. Naming it switches off the parser's text for null and its second escape.
+_PARSER_OPTIONS = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": "\n",
+    "nullValue": "\n",
+    "lineSep": "\n",
+    "mode": "FAILFAST",
+}
+_DELIVERY_FOLDER = "/file_name="
 
 
-def read_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """All lines under ``landing``, a file or a folder, with ``path`` and ``split_start``."""
-    return _located(spark.read.text(landing, lineSep="\n", recursiveFileLookup=True))
+def read_records(spark: SparkSession, landing: str, schema: str) -> DataFrame:
+    """One row for each line under ``landing``, a file or a folder, that is neither empty nor a file's first.
 
+    A row has its ``file_name`` and either the declared columns, taken by position, or a ``rejected_line``.
+    """
+    return _records(spark.read.text(landing, lineSep="\n", recursiveFileLookup=True), schema)
 
-def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """As :func:`read_lines`, for files that keep arriving. A batch holds whole files."""
-    return _located(spark.readStream.options(**STREAM_OPTIONS).text(landing, lineSep="\n"))
 
+def stream_records(spark: SparkSession, landing: str, schema: str) -> DataFrame:
+    """As :func:`read_records`, for files that keep arriving. A batch holds whole files."""
+    return _records(arriving_files(spark).text(landing, lineSep="\n"), schema)
 
-def _located(text: DataFrame) -> DataFrame:
-    value = F.col("value")
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
-    )
+
+def accepted(records: DataFrame) -> DataFrame:
+    """``file_name`` and the declared columns of the well-formed lines."""
+    return where_computed(records, F.col("rejected_line").isNull()).drop("rejected_line")
+
+
+def rejected(records: DataFrame) -> DataFrame:
+    """``file_name`` and ``line`` of all other lines."""
+    return records.select("file_name", F.col("rejected_line").alias("line")).where(F.col("line").isNotNull())
 
 
-def _position() -> Column:
-    """Rises along a file split, and is the same whenever the split is read again."""
-    return F.monotonically_increasing_id()
+def is_well_formed(line: Column, fields: int) -> Column:
+    """Whether a line has exactly so many fields, each either properly quoted or free of quotes."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{fields - 1}}}\z")
 
 
-def list_files(lines: DataFrame) -> DataFrame:
-    """One row per file of freshly read lines: its ``path``, ``file_name`` and ``header_position``."""
+def _records(text: DataFrame, schema: str) -> DataFrame:
+    value, line, uri = F.col("value"), F.col("line"), F.col("_metadata.file_path")
+    lines = text.select(
+        _delivery_name(uri).alias("file_name"),
+        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
+        _opens_file(uri, F.col("_metadata.file_block_start")).alias("is_header"),
+    )
     return (
-        lines.withColumn("position", _position())
-        .where(F.col("split_start") == 0)
-        .groupBy("path")
-        .agg(F.min("position").alias("header_position"))
-        .withColumn("file_name", _delivery_name(F.col("path")))
+        where_computed(lines, ~F.col("is_header") & (line != ""))
+        .withColumn("well_formed", is_well_formed(line, len(StructType.fromDDL(schema))))
+        .select(
+            "file_name",
+            F.from_csv(F.when(F.col("well_formed"), line), schema, _PARSER_OPTIONS).alias("record"),
+            F.when(~F.col("well_formed"), line).alias("rejected_line"),
+        )
+        .select("file_name", "record.*", "rejected_line")
     )
 
 
-def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
+def _opens_file(uri: Column, split_start: Column) -> Column:
+    """Whether a freshly read line is the first of its file.
 
-def _delivery_name(uri: Column) -> Column:
-    path = _unescaped(uri)
-    folder = F.regexp_extract(path, "/file_name=([^/]+)/", 1)
-    return F.when(folder != "", _unescaped(folder)).otherwise(F.substring_index(path, "/", -1))
+    A task reads its splits one after the other, so a split begins wherever its hash changes. No
+    built-in function sees the previous row without a shuffle; only that hash goes through Python.
+    The function is marked nondeterministic so that Spark moves no filter ahead of it.
+    """
 
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            splits = batch.to_numpy()
+            yield pa.array(np.concatenate(([splits[0] != previous], splits[1:] != splits[:-1])))
+            previous = splits[-1]
 
-def body_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """``file_name`` and ``line`` of every line that is neither empty nor the first of its file."""
-    return (
-        lookup(lines.withColumn("position", _position()), files, "path")
-        .where((F.col("position") != F.col("header_position")) & (F.col("line") != ""))
-        .select("file_name", "line")
-    )
+    opens_split = F.arrow_udf(differs_from_previous, "boolean").asNondeterministic()
+    return opens_split(F.xxhash64(uri, split_start)) & (split_start == 0)
 
 
-def is_well_formed(line: Column, fields: int) -> Column:
-    """Whether a line has exactly so many fields, each either properly quoted or free of quotes."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{fields - 1}}}\z")
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def parse_lines(body: DataFrame, schema: str) -> tuple[DataFrame, DataFrame]:
-    """Split lines into records with the declared columns, taken by position, and rejected lines."""
-    well_formed = is_well_formed(F.col("line"), len(StructType.fromDDL(schema)))
-    record = F.from_csv("line", schema, _PARSER_OPTIONS)
-    return body.where(well_formed).select("file_name", F.inline(F.array(record))), body.where(~well_formed)
+def _delivery_name(uri: Column) -> Column:
+    folder = F.substring_index(F.substring_index(uri, _DELIVERY_FOLDER, -1), "/", 1)
+    own_name = _unescaped(F.substring_index(uri, "/", -1))
+    return F.when(uri.contains(_DELIVERY_FOLDER), _unescaped(_unescaped(folder))).otherwise(own_name)

@@ -68,6 +68,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._last_seen = 0
 
     @staticmethod
     def _name(version: int) -> str:
@@ -78,10 +79,11 @@ class Journal:
 
     def version(self) -> int:
         """The current version, 0 before the first. Versions have no gaps, so no listing is needed."""
-        beyond = 1
-        while not self._lacks(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
+        known, ahead = self._last_seen, 1
+        while not self._lacks(known + ahead):
+            ahead *= 2
+        self._last_seen = bisect_left(range(known + ahead), True, lo=known + ahead // 2 + 1, key=self._lacks) - 1
+        return self._last_seen
 
     def read(self, version: int) -> dict:
         if version < 1:

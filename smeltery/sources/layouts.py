@@ -5,7 +5,7 @@ task and splits large ones over many. A day that holds a third of all rows is th
 tasks, and a quiet day does not turn into many tiny files.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from typing import ClassVar, Literal
 
@@ -18,6 +18,8 @@ Grain = Literal["day", "month"]
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Below this size, a year of rows makes day folders whose files cost more to list and open than to read.
 DAILY_FROM_BYTES = 32 * 2**30
+# What id ranges are sized by. These affect only how much a merge rewrites.
+_PARTITION_BYTES, _FEWEST_PARTITIONS, _BYTES_PER_ID = 2**28, 16, 64
 
 
 def grain_for(table_bytes: int) -> Grain:
@@ -72,6 +74,12 @@ class ByIdRange:
     partitions: int = 4_096
     partition_type: ClassVar[str] = "bigint"
 
+    @classmethod
+    def sized(cls, column: str, table_bytes: int) -> "ByIdRange":
+        """The layout for a table of this size: ranges about as long as a partition, and never many tiny partitions."""
+        partitions = min(max(table_bytes // _PARTITION_BYTES, _FEWEST_PARTITIONS), cls.partitions)
+        return cls(column, max(table_bytes // partitions // _BYTES_PER_ID, cls.ids_per_range), partitions)
+
     @property
     def partition_column(self) -> str:
         return f"{self.column}_range"
@@ -88,3 +96,17 @@ class ByIdRange:
 
 
 Layout = ByDate | ByIdRange
+
+
+def as_record(layout: Layout | None) -> dict | None:
+    """A layout in the form in which it is stored with its table."""
+    return asdict(layout) if layout else None
+
+
+def from_record(record: dict | None) -> Layout | None:
+    """The reverse of :func:`as_record`."""
+    if record is None:
+        return None
+    if "grain" in record:
+        return ByDate(record["column"], record["grain"], tuple(record["cluster_by"]))
+    return ByIdRange(**record)

@@ -1,6 +1,7 @@
 """The raw input tables, with declared schemas. Nothing is ever inferred from the data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from smeltery.sources.files import Folder
 
@@ -57,8 +58,8 @@ SCHEMAS = {
     ),
 }
 
-# How every file stream finds its input. A larger backlog is worked off in several batches.
-STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(64 * 2**30)}
+# A larger backlog of files is worked off in several batches.
+BATCH_BYTES = 64 * 2**30
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -66,9 +67,15 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_raw(spark: SparkSession, landing: str, table: str) -> DataFrame:
+def arriving_files(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
+    """A reader for files that keep arriving in a folder or its subfolders. With None, a batch takes all that is new."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
+def stream_raw(spark: SparkSession, landing: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """Rows of a raw table as a stream, from Parquet files that keep arriving under ``landing``."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**STREAM_OPTIONS).parquet(landing)
+    return arriving_files(spark, batch_bytes).schema(SCHEMAS[table]).parquet(landing)
 
 
 def raw_bytes(spark: SparkSession, data_dir: str, table: str) -> int:

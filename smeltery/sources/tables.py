@@ -7,11 +7,13 @@ of a write. No file is overwritten or deleted.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.session import local_frame
+from smeltery.sources import layouts
 from smeltery.sources.catalog import CatalogEntry
 from smeltery.sources.files import Folder, Journal
 from smeltery.sources.layouts import NULL_PARTITION, Layout
@@ -32,6 +34,17 @@ def _schema(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
+def _journal(spark: SparkSession, path: str) -> Journal:
+    return Journal(spark, f"{path}/journal")
+
+
+def stored_layout(spark: SparkSession, path: str) -> Layout | None:
+    """The layout of the table under ``path``; None if it has none or does not exist."""
+    journal = _journal(spark, path)
+    version = journal.version()
+    return layouts.from_record(journal.read(version)["layout"]) if version else None
+
+
 class Table:
     """A table under ``path``, for any number of readers and one writer at a time."""
 
@@ -41,7 +54,7 @@ class Table:
         self.layout = layout
         self.entry = entry
         self._data = f"{path}/data"
-        self._journal = Journal(spark, f"{path}/journal")
+        self._journal = _journal(spark, path)
 
     def version(self) -> int:
         """How many times the table has been published; 0 if it does not exist."""
@@ -100,12 +113,19 @@ class Table:
             raise ValueError(f"{self.path} has the columns {record['columns']}, not {dict(rows.dtypes)}")
         kept = [folder for folder in record["folders"] if _partition(folder) not in partitions]
         folders = kept + ([] if rows is None else self._write(rows))
-        self._publish(version + 1, {**record, "folders": folders, "progress": {**record["progress"], **(progress or {})}})
+        progress = {**record["progress"], **(progress or {})}
+        self._publish(version + 1, {**record, "folders": folders, "progress": progress})
+
+    def compact(self, most_writes: int = 1) -> None:
+        """Rewrite the partitions that more than ``most_writes`` writes have added to, as few clustered files."""
+        writes = Counter(map(_partition, self._record(self.version())["folders"]))
+        if scattered := {partition for partition, count in writes.items() if count > most_writes}:
+            self.replace_partitions(scattered, self.read(scattered))
 
     def check_layout(self) -> None:
         """Fail if the table was stored with another layout, whose partitions would be misread."""
-        stored = self._journal.read(self.version())["layout"]
-        if stored != repr(self.layout):
+        stored = layouts.from_record(self._journal.read(self.version())["layout"])
+        if stored != self.layout:
             raise ValueError(f"{self.path} is laid out as {stored}, not as {self.layout}")
 
     def register(self) -> None:
@@ -133,7 +153,7 @@ class Table:
         return {
             "columns": dict(rows.dtypes),
             "folder_columns": {"write_id": "string", **partition},
-            "layout": repr(self.layout),
+            "layout": layouts.as_record(self.layout),
             "folders": folders,
             "progress": {},
         }

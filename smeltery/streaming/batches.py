@@ -11,10 +11,14 @@ from smeltery.plans.segments.model import ModelStore
 from smeltery.sources.tables import Table
 
 Target = Table | ModelStore
+Handler = Callable[[DataFrame, int], object]
+
+# A partition is compacted once more batches than this have added files to it.
+MOST_BATCHES_PER_PARTITION = 100
 
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame, int], object], target: Target, every: str | None, mode: str = "append"
+    stream: DataFrame, handle: Handler, target: Target, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
     """Pass each batch to ``handle``. The checkpoint lies with the target, so neither outlives the other."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -26,7 +30,8 @@ def finish(query: StreamingQuery) -> None:
     """Wait for a query to end. Fail if it failed, or if a watermark made it drop rows."""
     query.awaitTermination()
     operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-    require("The stream", {"no_rows_behind_watermark": sum(operator.numRowsDroppedByWatermark for operator in operators)})
+    dropped = sum(operator.numRowsDroppedByWatermark for operator in operators)
+    require("The stream", {"no_rows_behind_watermark": dropped})
 
 
 def still_open(target: Target, batch_id: int) -> dict | None:
@@ -38,8 +43,11 @@ def still_open(target: Target, batch_id: int) -> dict | None:
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch unless the table has it, and keep small batches from piling up in its partitions."""
     if progress := still_open(table, batch_id):
         table.append(rows, progress)
+    if table.layout:
+        table.compact(MOST_BATCHES_PER_PARTITION)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from smeltery.plans.retail.lakehouse import Lakehouse
 from smeltery.plans.segments import training
 from smeltery.plans.segments.model import ModelStore, SegmentModel
 from smeltery.session import cached, concurrently, local_frame
-from smeltery.sources.csv_files import parse_lines, stream_lines
+from smeltery.sources import csv_files
 from smeltery.sources.raw import TRANSACTION_SCHEMA
 from smeltery.sources.tables import Table
 from smeltery.streaming.batches import append_once, first_arrivals, start, still_open
@@ -31,22 +31,23 @@ def ingest_files(
     batch that it took, so after a stop between two tables the batch is completed and not repeated.
     """
 
-    def outputs(rows: DataFrame, rejected: DataFrame) -> dict[Table, DataFrame]:
-        loaded = {lake.bronze: rows, lake.rejected_lines: rejected}
+    def outputs(records: DataFrame) -> dict[Table, DataFrame]:
+        rows = csv_files.accepted(records)
+        loaded = {lake.bronze: rows, lake.rejected_lines: csv_files.rejected(records).hint("rebalance")}
         if model is None:
             return loaded
         clean = silver.stamped(silver.clean(rows))
         return {**loaded, lake.silver: clean, lake.gold: gold.table_rows(clean, model)}
 
-    def handle(lines: DataFrame, batch_id: int) -> None:
-        with bronze.parsed_files(lines) as parsed:
-            appends = (partial(append_once, table, rows, batch_id) for table, rows in outputs(*parsed).items())
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            appends = (partial(append_once, table, rows, batch_id) for table, rows in outputs(batch).items())
             concurrently(lake.spark, *appends)
 
-    no_lines = local_frame(lake.spark, [], "file_name string, line string")
-    for table, rows in outputs(*parse_lines(no_lines, TRANSACTION_SCHEMA)).items():
+    arriving = csv_files.stream_records(lake.spark, landing, TRANSACTION_SCHEMA)
+    for table, rows in outputs(arriving).items():
         table.create_if_missing(rows)
-    return start(stream_lines(lake.spark, landing), handle, lake.bronze, every)
+    return start(arriving, handle, lake.bronze, every)
 
 
 def upsert_transactions(loads: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:

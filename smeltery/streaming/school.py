@@ -14,7 +14,7 @@ from smeltery.plans.replication.replicas import Replica, deciding_changes, is_de
 from smeltery.plans.school import marts, staging
 from smeltery.session import cached, concurrently
 from smeltery.sources.tables import Table
-from smeltery.streaming.batches import first_arrivals, start, still_open
+from smeltery.streaming.batches import append_once, first_arrivals, start, still_open
 
 
 def replicate(changes: DataFrame, replica: Replica, every: str | None = None) -> StreamingQuery:
@@ -33,10 +33,10 @@ def append_activity(
     """
     fact.create_if_missing(marts.fact_student_activity(staging.activity(log), stg_students, dim_content))
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(marts.fact_student_activity(staging.activity(batch), stg_students, dim_content)) as events:
             stored = fact.read(fact.partitions_of(events)).select("activity_id")
-            fact.append(not_matching(events, matching(stored, events.select("activity_id"))))
+            append_once(fact, not_matching(events, matching(stored, events.select("activity_id"))), batch_id)
 
     return start(log, handle, fact, every)
 
@@ -49,10 +49,10 @@ class AssessmentScores:
     and score. A batch adjusts the counts, and the figures are read off them.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, expected_bytes: int = 0):
         self.figures = Table(spark, f"{root}/figures")
         self._score_counts = Table(spark, f"{root}/score_counts")
-        self._submissions = Replica.at(spark, f"{root}/submissions", "submission_changes")
+        self._submissions = Replica.at(spark, f"{root}/submissions", "submission_changes", expected_bytes)
 
     def follow(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         staged = staging.standardised(changes, "submission_changes").select(

@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "6g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

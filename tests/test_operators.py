@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.operators import running
 from smeltery.operators.checks import CheckFailed, KeyedTable, key_tests, require
 from smeltery.operators.joins import expand, lookup, matching, not_matching
 from smeltery.operators.quantiles import exact_quantiles
 from smeltery.operators.rows import latest_per_key, side_by_side
-from smeltery.operators.running import as_of_lookup, with_rank
+from smeltery.operators.running import as_of_lookup, with_earlier_max, with_rank
 from smeltery.session import local_frame
 from tests.support import assert_same_rows, final_plan, settings
 
@@ -68,7 +69,23 @@ def test_side_by_side_treats_null_as_a_key_and_fills_with_zero(spark):
     assert_same_rows(side_by_side([left, right], "key"), [("a", 1, 0), ("b", 0, 4), (None, 5, 5)])
 
 
-def test_ranks_carry_over_from_slice_to_slice(spark):
+@pytest.fixture(params=[0, 100, 1000], ids=["all keys hot", "one key hot", "no key hot"])
+def any_heat(request, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_WINDOW", request.param)
+
+
+def test_the_earlier_maximum_leaves_out_ties(spark, any_heat):
+    pick = random.Random(8)
+    rows = [(pick.choice("aaabc"), pick.randrange(-30, 30), pick.randrange(1000)) for _ in range(300)]
+    expected = [
+        (key, order, value, max((v for k, o, v in rows if k == key and o < order), default=None))
+        for key, order, value in rows
+    ]
+    frame = local_frame(spark, rows, "key string, order bigint, value int")
+    assert_same_rows(with_earlier_max(frame, ["key"], "order", 7, F.col("value"), "earlier"), expected)
+
+
+def test_ranks_carry_over_from_slice_to_slice(spark, any_heat):
     pick = random.Random(1)
     rows = [(pick.choice("aaabc"), pick.choice([None, *range(-30, 30)])) for _ in range(300)]
     expected = [

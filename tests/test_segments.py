@@ -220,7 +220,7 @@ def test_many_categories_are_joined_in_with_the_same_result(spark):
 def test_free_text_is_refused_as_a_category(spark, monkeypatch):
     monkeypatch.setattr(features, "MAX_CATEGORIES", 2)
     with pytest.raises(ValueError, match="too many"):
-        features.collect_per_category(purchases(spark, [(1.0, name) for name in "abc"]))
+        features.categories_of(purchases(spark, [(1.0, name) for name in "abc"]))
 
 
 def test_a_near_tie_goes_to_the_lowest_id(spark):

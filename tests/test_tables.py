@@ -113,10 +113,12 @@ def test_replacing_keys_moves_rows_and_rewrites_only_their_partitions(spark, tab
 def test_merging_keeps_the_highest_version_in_any_order(spark, tmp_path, layout):
     table = Table(spark, str(tmp_path), layout)
     newer = [(1, None, 3), (-5, DAYS[0], 1)]
-    for changes in (ROWS, newer, [(1, DAYS[4], 2)], newer):
+    merge_latest(table, local_frame(spark, ROWS, SCHEMA), "id", "version")
+    first_files = files(table.read())
+    for changes in (newer, [(1, DAYS[4], 2)], newer):
         merge_latest(table, local_frame(spark, changes, SCHEMA), "id", "version")
     assert_same_rows(table.read(), [ROWS[0], *ROWS[2:], *newer])
-    assert bool(files(table.read(version=1)) & files(table.read())) == (layout is not None)
+    assert bool(first_files & files(table.read())) == (layout is not None)
 
 
 def test_a_hot_day_is_written_by_several_tasks(spark, tmp_path):
