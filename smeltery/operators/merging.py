@@ -48,11 +48,13 @@ def _affected_partitions(table: Table, keys: DataFrame) -> set[str]:
 
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, progress: Mapping | None = None) -> None:
-    """Remove every stored row that matches one of the distinct ``keys``, and add ``rows``."""
+    """Remove every stored row that matches one of the distinct ``keys``, and add ``rows``.
+
+    ``keys`` is read twice, so it should be cached or stored.
+    """
     table.create_if_missing(rows)
-    with cached(keys, measure=True):
-        affected = _affected_partitions(table, keys)
-        table.replace_partitions(affected, not_matching(table.read(affected), keys).unionByName(rows), progress)
+    affected = _affected_partitions(table, keys)
+    table.replace_partitions(affected, not_matching(table.read(affected), keys).unionByName(rows), progress)
 
 
 def merge_latest(table: Table, changes: DataFrame, key: str, *version: str, progress: Mapping | None = None) -> None:
@@ -63,6 +65,9 @@ def merge_latest(table: Table, changes: DataFrame, key: str, *version: str, prog
     """
     newest = latest_per_key(changes, key, *version)
     table.create_if_missing(newest)
+    if not table.partitions():
+        table.append(newest, progress)
+        return
     with cached(newest, measure=True):
         keys = newest.select(key)
         affected = _affected_partitions(table, keys)

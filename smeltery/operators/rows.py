@@ -1,6 +1,6 @@
 """Combining rows, and choosing them by a costly condition or one for each key."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,11 @@ def side_by_side(frames: Iterable[DataFrame], *keys: str) -> DataFrame:
     )
 
 
+def counts_side_by_side(frames: Mapping[str, DataFrame], *keys: str) -> DataFrame:
+    """One row per key, with a column for each named frame that counts the frame's rows with that key."""
+    return side_by_side((rows.select(*keys, F.lit(1).alias(name)) for name, rows in frames.items()), *keys)
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to compute.
 
@@ -37,9 +42,12 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
 def latest_per_key(rows: DataFrame, key: str, *version: str) -> DataFrame:
     """For each key, the row with the highest version. Rows equal in key and version must be copies.
 
-    This is an aggregate and not a window: each task passes on one row per key, however hot the key,
-    and columns that the caller does not use are never read.
+    This is an aggregate and not a window: each task passes on one row per key, however hot the key.
     """
-    order = F.struct(*version) if len(version) > 1 else F.col(version[0])
-    latest = [F.max_by(name, order).alias(name) for name in rows.columns if name != key]
-    return rows.groupBy(key).agg(*latest)
+    values = F.struct(*(name for name in rows.columns if name != key))
+    return rows.groupBy(key).agg(F.max_by(values, F.struct(*version)).alias("_latest")).select(key, "_latest.*")
+
+
+def latest_per_key_by_column(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """As :func:`latest_per_key`, for callers that go on to use few columns: the others are never read."""
+    return rows.groupBy(key).agg(*(F.max_by(name, version).alias(name) for name in rows.columns if name != key))

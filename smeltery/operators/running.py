@@ -17,6 +17,8 @@ from smeltery.session import materialize
 
 # A key with more rows than this is hot, and never goes through a plain window.
 ROWS_PER_WINDOW = 50_000
+# Up to this many hot keys are broadcast to tell the rows apart; more are joined by shuffle.
+_MOST_BROADCAST_KEYS = 100_000
 
 # For each kind of running figure: how to aggregate values, and how to merge two partial figures.
 _FOLDS = {
@@ -82,8 +84,11 @@ def _split_by_heat(
     """
     counts = rows.groupBy(*keys).count()
     hot_keys = materialize(counts.where(F.col("count") > ROWS_PER_WINDOW).select(*keys), "hot-keys")
-    if hot_keys.isEmpty():
+    found = hot_keys.count()
+    if not found:
         return rows.withColumns(windowed)
+    if found <= _MOST_BROADCAST_KEYS:
+        hot_keys = F.broadcast(hot_keys)
     hot = matching(rows, hot_keys)
     return not_matching(rows, hot_keys).withColumns(windowed).unionByName(lookup(hot, in_slices(hot), *keys, order))
 

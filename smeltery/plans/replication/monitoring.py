@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.clock import hour_number, hour_start, microsecond_number, seconds_between
@@ -101,6 +101,32 @@ def _merge_equal_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def outages(headers: DataFrame, min_hours: float = 6.0) -> DataFrame:
+    """The times at which a feed delivered nothing for at least ``min_hours``, although its source was busy.
+
+    A quiet source is no outage: ``held_up_changes``, those committed in the full clock hours of the
+    silence, must be above zero. The windows see one row per feed and hour.
+    """
+    changes = _each_once(headers, "committed_at", "loaded_at")
+    commit_and_load = F.array(
+        F.struct(hour_number(F.col("committed_at")).alias("hour"), F.lit(None).alias("loaded_at")),
+        F.struct(hour_number(F.col("loaded_at")).alias("hour"), "loaded_at"),
+    )
+    in_turn = Window.partitionBy("feed").orderBy("hour")
+    backwards = Window.partitionBy("feed").orderBy(F.desc("hour"))
+    silence = seconds_between(F.col("stalled_at"), F.col("resumed_at")).cast("double") / 3600
+    return (
+        changes.select("feed", F.inline(commit_and_load))
+        .groupBy("feed", "hour")
+        .agg(F.count("*").alias("events"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+        .withColumns({"stalled_at": F.max("last").over(in_turn), "resumed_at": F.min("first").over(backwards)})
+        .where(F.col("first").isNull())
+        .groupBy("feed", "stalled_at", "resumed_at")
+        .agg(silence.alias("silent_hours"), F.sum("events").alias("held_up_changes"))
+        .where(F.col("silent_hours") >= min_hours)
+    )
+
+
 def overtaken_changes(headers: DataFrame) -> DataFrame:
     """Changes that arrived after a newer change of the same row, and would corrupt a naive replica."""
     timed = headers.withColumn("arrival", microsecond_number(F.col("loaded_at")))

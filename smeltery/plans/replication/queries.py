@@ -29,6 +29,11 @@ def cdc_students_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return _students_table(spark).replace(students.select(*replicas.STUDENT_REPLICA_COLUMNS))
 
 
+def cdc_students_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every student with its period of validity, so that past states can be looked up."""
+    return replicas.history(read_raw(spark, data_dir, "student_changes"), "student_id")
+
+
 def cdc_resync_from_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the student replica, in one step, by a full extract and the changes committed since."""
     return _students_table(spark).replace(replicas.resynced_students(*_extract_and_feed(spark, data_dir)))
@@ -59,6 +64,11 @@ def replication_backlog_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.hourly_backlog(_headers(spark, data_dir))
 
 
+def replication_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of six hours or more in which a feed delivered nothing while its source kept committing."""
+    return monitoring.outages(_headers(spark, data_dir))
+
+
 def cdc_out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that arrived after a newer change of the same row."""
     return monitoring.overtaken_changes(_headers(spark, data_dir))

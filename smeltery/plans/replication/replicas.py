@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.clock import moment
 from smeltery.operators.merging import merge_latest, unhandled
-from smeltery.operators.rows import latest_per_key
+from smeltery.operators.rows import latest_per_key, latest_per_key_by_column
+from smeltery.operators.running import with_earlier_max
 from smeltery.sources.layouts import ByIdRange
 from smeltery.sources.raw import STUDENT_FIELDS
 from smeltery.sources.tables import Table, stored_layout
@@ -13,6 +14,7 @@ from smeltery.sources.tables import Table, stored_layout
 # The change feeds, each with the key of the source table that it replicates.
 FEED_KEYS = {"student_changes": "student_id", "submission_changes": "submission_id"}
 STUDENT_REPLICA_COLUMNS = ("student_id", "change_seq", "committed_at", *STUDENT_FIELDS)
+_CHANGES_PER_SLICE = 2**18
 
 
 def is_delete() -> Column:
@@ -21,7 +23,7 @@ def is_delete() -> Column:
 
 def deciding_changes(changes: DataFrame, key: str) -> DataFrame:
     """The last change of each key, deletes included. Repeats and the order of arrival do not matter."""
-    return latest_per_key(changes, key, "change_seq")
+    return latest_per_key_by_column(changes, key, "change_seq")
 
 
 def live_rows(changes: DataFrame, key: str) -> DataFrame:
@@ -29,6 +31,30 @@ def live_rows(changes: DataFrame, key: str) -> DataFrame:
     return deciding_changes(changes, key).where(~is_delete())
 
 
+def history(changes: DataFrame, key: str) -> DataFrame:
+    """Every version that a row has had, with the commit times between which it was the current one.
+
+    A version ends with the key's next change in ``change_seq``; ``ended_by`` is that change's op.
+    A delete ends a version and starts none.
+    """
+    newest_first = changes.withColumn("age", -F.col("change_seq"))
+    successor = F.struct("age", "committed_at", "op")
+    return (
+        with_earlier_max(newest_first, [key], "age", _CHANGES_PER_SLICE, successor, "next")
+        .where(~is_delete())
+        .select(
+            key,
+            "change_seq",
+            F.col("committed_at").alias("valid_from"),
+            F.col("next.committed_at").alias("valid_to"),
+            F.col("next.op").alias("ended_by"),
+            F.col("next").isNull().alias("is_current"),
+            *changes.drop(key, "change_seq", "op", "committed_at", "loaded_at").columns,
+        )
+        .distinct()
+    )
+
+
 class Replica:
     """The stored replica of one feed. Deleted keys stay in it as markers, which :meth:`live` hides."""
 

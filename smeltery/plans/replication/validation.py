@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.parsing import parse_time
 from smeltery.operators.joins import lookup
-from smeltery.operators.rows import side_by_side
+from smeltery.operators.rows import counts_side_by_side
 from smeltery.plans.replication.replicas import extract_time, live_rows
 from smeltery.sources.raw import STUDENT_FIELDS
 
@@ -25,7 +25,7 @@ def counts_by_registration_day(extract: DataFrame, changes: DataFrame) -> DataFr
     day = parse_time(F.col("registered_at")).cast("date").alias("registered_date")
     sides = {"source_rows": extract, "target_rows": _replica_at(changes, _taken(extract))}
     return (
-        side_by_side((rows.select(day, F.lit(1).alias(name)) for name, rows in sides.items()), "registered_date")
+        counts_side_by_side({name: rows.select(day) for name, rows in sides.items()}, "registered_date")
         .withColumn("difference", F.col("target_rows") - F.col("source_rows"))
         .withColumn("counts_match", F.col("difference") == 0)
     )
@@ -35,11 +35,12 @@ def row_differences(extract: DataFrame, changes: DataFrame) -> DataFrame:
     """Students that the replica lacks, has too many or has wrong, and whether a change was still on its way."""
     taken = _taken(extract)
     source, target = F.col("source"), F.col("target")
-    both = extract.select("student_id", F.struct(*STUDENT_FIELDS).alias("source")).join(
-        _replica_at(changes, taken).select("student_id", F.struct(*STUDENT_FIELDS).alias("target")), "student_id", "full"
-    )
+    fields = F.struct(*STUDENT_FIELDS)
+    replica = _replica_at(changes, taken).select("student_id", fields.alias("target"))
+    both = extract.select("student_id", fields.alias("source")).join(replica, "student_id", "full")
     problem = F.when(target.isNull(), "missing").when(source.isNull(), "extra").otherwise("different")
-    differing = [F.when((problem == "different") & ~source[name].eqNullSafe(target[name]), name) for name in STUDENT_FIELDS]
+    in_both = problem == "different"
+    differing = [F.when(in_both & ~source[name].eqNullSafe(target[name]), name) for name in STUDENT_FIELDS]
     differences = both.where(~source.eqNullSafe(target)).select(
         "student_id", problem.alias("problem"), F.array_compact(F.array(*differing)).alias("differing_columns")
     )

@@ -229,3 +229,17 @@ FROM (
     SELECT min(signup_date) AS signup, min(purchase_date) AS bought, count(*) AS n, sum(amount) AS total
     FROM silver WHERE customer_id IS NOT NULL GROUP BY customer_id)
 GROUP BY signup_month"""
+
+_WITH_RAW_TEXTS = "(SELECT *, signup_date AS raw_signup, is_returned AS raw_flag FROM raw_transactions)"
+_SIGNUP_KNOWN = f"({date('raw_signup')}) IS NOT NULL"
+_FLAG_KNOWN = f"lower({trimmed('raw_flag')}) IN ('true', 'false')"
+
+SILVER_IMPUTATION_AUDIT = f"""
+SELECT date_trunc('month', purchase_date)::DATE AS purchase_month, count(*) AS transactions,
+       count(*) - {rows_where(_SIGNUP_KNOWN)} AS filled_signup_dates,
+       avg(days_to_first_purchase) AS avg_days_to_purchase,
+       avg(days_to_first_purchase) FILTER (WHERE {_SIGNUP_KNOWN}) AS known_avg_days_to_purchase,
+       count(*) - {rows_where(_FLAG_KNOWN)} AS filled_return_flags,
+       100 * avg(is_returned::INT) AS return_rate_pct,
+       100 * avg(is_returned::INT) FILTER (WHERE {_FLAG_KNOWN}) AS known_return_rate_pct
+FROM {cleaned(_WITH_RAW_TEXTS)} GROUP BY purchase_month"""

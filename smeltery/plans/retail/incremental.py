@@ -50,7 +50,7 @@ def merge_deliveries(loads: DataFrame, table: Table) -> None:
     If cleaning drops that row, as it does a zero amount, the transaction is voided.
     """
     if new := unhandled(loads, "transaction_loads", table):
-        with cached(deciding_rows(loads.where(new.window))) as deciding:
+        with cached(deciding_rows(loads.where(new.window)), measure=True) as deciding:
             rows = stamped(clean(deciding).select(*SILVER_COLUMNS))
             table.create_if_missing(rows)
             rows = table.read(partitions=()).unionByName(rows, allowMissingColumns=True)

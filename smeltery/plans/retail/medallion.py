@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.checks import require
 from smeltery.operators.rows import union_all
 from smeltery.plans.retail import bronze, gold, quality, reconciliation, silver
 from smeltery.plans.retail.lakehouse import Lakehouse
@@ -20,7 +21,7 @@ from smeltery.session import concurrently
 def run(landing: str, lake: Lakehouse, run_id: str | None = None, segments: int = training.SEGMENTS) -> DataFrame:
     """Rebuild every layer from the files at ``landing``, and return the run's report.
 
-    Failed checks show in the report and do not stop the run.
+    Failed checks show in the report and do not stop the run; :func:`require_valid` makes them fatal.
     """
     run_id = run_id or uuid.uuid4().hex
     if lake.bronze.progress().get("run_id") == run_id:
@@ -68,9 +69,17 @@ def run_report(lake: Lakehouse) -> DataFrame:
         figures = row.select(*(F.col(name).cast("bigint") for name in row.columns))
         return figures.unpivot([], row.columns, "measure", "value")
 
+    checks = lake.report("quality_report").read()
     reports = {
         "bronze_profile": as_measures(lake.report("bronze_profile").read()),
         "layer_reconciliation": as_measures(lake.report("layer_reconciliation").read()),
-        "quality_report": lake.report("quality_report").read().selectExpr("check_name AS measure", "violations AS value"),
+        "quality_report": checks.selectExpr("check_name AS measure", "violations AS value"),
     }
     return union_all(rows.select(F.lit(name).alias("report"), "measure", "value") for name, rows in reports.items())
+
+
+def require_valid(lake: Lakehouse) -> None:
+    """Raise ``CheckFailed`` unless the last run passed all quality checks and reconciliation assertions."""
+    violations = dict(lake.report("quality_report").read().select("check_name", "violations").collect())
+    assertions = lake.report("layer_reconciliation").read().select(*reconciliation.ASSERTIONS).first()
+    require("The run", violations | {name: int(not holds) for name, holds in assertions.asDict().items()})

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.parsing import parse_date, parse_flag
 from smeltery.operators.checks import count_violations
 from smeltery.operators.joins import lookup, matching
 from smeltery.operators.merging import unhandled
@@ -51,6 +52,35 @@ def silver_profile(silver_rows: DataFrame) -> DataFrame:
     )
 
 
+def imputation_effects(raw: DataFrame) -> DataFrame:
+    """Per purchase month, how many Silver rows rest on a default, and two measures with and without them.
+
+    A missing signup date counts as zero days and a missing flag as not returned, which pulls both
+    measures down. Silver itself no longer shows which values were filled in.
+    """
+    signup_known, flag_known = F.col("signup_known"), F.col("flag_known")
+    days, returned = F.col("days_to_first_purchase"), F.col("is_returned").cast("int") * 100
+    marked = raw.withColumns(
+        {
+            "signup_known": parse_date(F.col("signup_date")).isNotNull(),
+            "flag_known": parse_flag(F.col("is_returned")).isNotNull(),
+        }
+    )
+    return (
+        silver.clean(marked)
+        .groupBy(F.trunc("purchase_date", "month").alias("purchase_month"))
+        .agg(
+            F.count("*").alias("transactions"),
+            F.count_if(~signup_known).alias("filled_signup_dates"),
+            F.avg(days).alias("avg_days_to_purchase"),
+            F.avg(F.when(signup_known, days)).alias("known_avg_days_to_purchase"),
+            F.count_if(~flag_known).alias("filled_return_flags"),
+            F.avg(returned).alias("return_rate_pct"),
+            F.avg(F.when(flag_known, returned)).alias("known_return_rate_pct"),
+        )
+    )
+
+
 def violation_rows(silver_rows: DataFrame) -> DataFrame:
     """One row for each Silver row and row-level check that it violates."""
     names = F.array(*(F.when(broken, name) for name, broken in row_rules().items()))

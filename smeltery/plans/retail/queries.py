@@ -69,6 +69,11 @@ def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.silver_profile(clean_rows(spark, data_dir))
 
 
+def silver_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clean transactions of each month rest on a default, and how far that shifts the measures."""
+    return quality.imputation_effects(_raw(spark, data_dir))
+
+
 def gold_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver, train and save a model, build Gold from the saved model, and return Gold's rows."""
     lake = scratch_lakehouse(spark, data_dir, namespace="segmenting")

@@ -8,6 +8,9 @@ from smeltery.functions.text import is_missing
 from smeltery.operators.rows import side_by_side
 from smeltery.plans.retail.silver import is_clean, typed
 
+# The columns of :func:`totals` that must all be true.
+ASSERTIONS = ("silver_has_data", "gold_matches_silver", "filtered_count_valid")
+
 
 def totals(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """One row of totals, differences and three assertions.
@@ -45,8 +48,9 @@ def totals(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
 def by_day(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Rows and money per purchase day and layer. Raw rows without a readable day share the null day."""
     day = "purchase_date"
+    rejected = F.count_if(~is_clean()).alias("rejected_rows")
     layers = [
-        typed(bronze).groupBy(day).agg(F.count("*").alias("bronze_rows"), F.count_if(~is_clean()).alias("rejected_rows")),
+        typed(bronze).groupBy(day).agg(F.count("*").alias("bronze_rows"), rejected),
         silver.groupBy(day).agg(F.count("*").alias("silver_rows"), F.sum("amount").alias("silver_amount")),
         gold.groupBy(day).agg(F.count("*").alias("gold_rows"), F.sum("amount").alias("gold_amount")),
     ]

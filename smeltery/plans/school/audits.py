@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import is_missing
 from smeltery.operators.checks import KeyedTable, key_tests
-from smeltery.operators.joins import expand, lookup
-from smeltery.operators.rows import side_by_side, union_all
+from smeltery.operators.joins import expand
+from smeltery.operators.rows import counts_side_by_side, side_by_side, union_all
 from smeltery.plans.replication.replicas import FEED_KEYS, deciding_changes, is_delete, live_rows
+from smeltery.plans.school.models import Tables
 from smeltery.plans.school.staging import COLUMN_KINDS, COUNT, DECIMAL, TIME
-from smeltery.plans.school.warehouse import Tables
 
 
 def _live_submissions(raw: Tables) -> DataFrame:
@@ -34,10 +34,10 @@ def orphaned_students(raw: Tables) -> DataFrame:
         "enrolment_rows": raw("enrolments").select("enrolment_id", "student_id").distinct(),
         "activity_rows": raw("activity_log").select("activity_id", "student_id").distinct(),
     }
-    named = side_by_side((rows.select("student_id", F.lit(1).alias(name)) for name, rows in referring.items()), "student_id")
     never_seen = F.col("op").isNull()
     return (
-        named.dropna(subset="student_id")
+        counts_side_by_side(referring, "student_id")
+        .dropna(subset="student_id")
         .join(deciding_changes(raw("student_changes"), "student_id"), "student_id", "left")
         .where(never_seen | is_delete())
         .select(

@@ -198,7 +198,8 @@ GROUP BY ALL"""
 CLASS_COMPLETION_REPORT = f"""{MODELS}
 SELECT *, 100 * completed / members AS completion_pct
 FROM (
-    SELECT class_id, a.assessment_id, count(DISTINCT m.student_id) AS members, count(DISTINCT s.student_id) AS attempted,
+    SELECT class_id, a.assessment_id, count(DISTINCT m.student_id) AS members,
+           count(DISTINCT s.student_id) AS attempted,
            count(DISTINCT s.student_id) FILTER (WHERE s.status = 'completed') AS completed
     FROM members m
     JOIN stg_assessments a ON a.programme_id = m.programme_id AND a.programme_id <> -99
@@ -211,6 +212,17 @@ SELECT content_id, title, content_type, count(activity_id) AS activities,
        100 * avg(is_completed::INT) AS completion_pct, max(occurred_at) AS last_used_at
 FROM dim_content LEFT JOIN fact_student_activity USING (content_id) GROUP BY ALL"""
 
+ASSESSMENT_RETAKE_REPORT = f"""{MODELS}
+SELECT assessment_id, count(*) AS students, avg(results[1]) AS avg_first_score_pct,
+       {rows_where("len(results) > 1")} AS retakers, {rows_where("results[-1] > results[1]")} AS improved,
+       avg(results[-1] - results[1]) FILTER (WHERE len(results) > 1) AS avg_gain_pct_points
+FROM (
+    SELECT assessment_id, list(score_pct ORDER BY submitted_at, submission_id) AS results
+    FROM fact_student_assessments
+    WHERE -99 NOT IN (student_id, assessment_id) AND score_pct IS NOT NULL AND submitted_at IS NOT NULL
+    GROUP BY assessment_id, student_id)
+GROUP BY assessment_id"""
+
 _ID_COLUMNS = {
     "students": ("student_id",),
     "submissions": ("submission_id", "student_id", "assessment_id"),
@@ -234,7 +246,8 @@ def _tests(table: str, column: str) -> dict[str, str]:
 
 WAREHOUSE_GENERIC_TESTS = MODELS + " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, '{column}' AS column_name, '{test}' AS test_name, violations = 0 AS passed, violations
+    SELECT '{table}' AS table_name, '{column}' AS column_name, '{test}' AS test_name,
+           violations = 0 AS passed, violations
     FROM (SELECT {violations} AS violations FROM {table})"""
     for table, columns in _ID_COLUMNS.items()
     for column in columns

@@ -12,8 +12,8 @@ from smeltery.operators.merging import handled, replace_keys, unhandled
 from smeltery.operators.rows import side_by_side, union_all
 from smeltery.plans.replication.replicas import deciding_changes, is_delete
 from smeltery.plans.school import marts
+from smeltery.plans.school.models import Tables, derived
 from smeltery.plans.school.staging import ID, UNKNOWN_ID
-from smeltery.plans.school.warehouse import Tables, derived
 from smeltery.session import concurrently, materialize
 from smeltery.sources.layouts import ByIdRange
 from smeltery.sources.tables import Table, stored_layout
@@ -39,22 +39,31 @@ class PerformanceMetrics:
     def refresh(self, raw: Tables, before: datetime | None = None) -> None:
         """Take in the rows loaded since the last refresh, or only those of them loaded before a moment.
 
-        The fact is published last, with the progress, so a refresh that stopped is simply redone.
+        Both tables record how far they have got. If a refresh stopped between the two, it is first
+        finished with the same rows, since later changes might undo what it had begun.
         """
-        done = self.fact.progress()
+        begun = self._of_unknown_students.progress()
+        if self.fact.version() and begun != self.fact.progress():
+            self._advance(raw, begun)
         new = concurrently(self.spark, *(partial(unhandled, raw(feed), feed, self.fact, before) for feed in _FEEDS))
-        progress = done | {mark: time for increment in filter(None, new) for mark, time in increment.progress.items()}
-        visible = {feed: raw(feed).where(handled(feed, progress)) for feed in _FEEDS}
+        marks = {mark: time for increment in filter(None, new) for mark, time in increment.progress.items()}
         if not self.fact.version():
-            of_live, of_others = _subtotals(raw, visible)
-            self._of_unknown_students.replace(of_others)
-            self.fact.replace(self._fact_rows(of_live), progress)
-        elif progress != done:
-            students = materialize(_affected_students(visible, done), "affected-students")
-            of_live, of_others = _subtotals(raw, _history_of(students, visible))
-            replace_keys(self._of_unknown_students, students, of_others)
-            unknown = self.spark.range(UNKNOWN_ID, UNKNOWN_ID + 1, numPartitions=1)
-            replace_keys(self.fact, students.union(unknown), self._fact_rows(of_live), progress)
+            self._build(raw, marks)
+        elif marks:
+            self._advance(raw, self.fact.progress() | marks)
+
+    def _build(self, raw: Tables, progress: Mapping) -> None:
+        of_live, of_others = _subtotals(raw, _feeds_up_to(raw, progress))
+        self._of_unknown_students.replace(of_others, progress)
+        self.fact.replace(self._fact_rows(of_live), progress)
+
+    def _advance(self, raw: Tables, progress: Mapping) -> None:
+        feeds = _feeds_up_to(raw, progress)
+        students = materialize(_affected_students(feeds, self.fact.progress()), "affected-students")
+        of_live, of_others = _subtotals(raw, _history_of(students, feeds))
+        replace_keys(self._of_unknown_students, students, of_others, progress)
+        unknown = self.spark.range(UNKNOWN_ID, UNKNOWN_ID + 1, numPartitions=1)
+        replace_keys(self.fact, students.union(unknown), self._fact_rows(of_live), progress)
 
     def _fact_rows(self, of_live_students: DataFrame) -> DataFrame:
         pooled = self._of_unknown_students.read().withColumn("student_id", F.lit(UNKNOWN_ID))
@@ -62,6 +71,10 @@ class PerformanceMetrics:
         return marts.metrics_from_subtotals(both)
 
 
+def _feeds_up_to(raw: Tables, progress: Mapping) -> dict[str, DataFrame]:
+    return {feed: raw(feed).where(handled(feed, progress)) for feed in _FEEDS}
+
+
 def _transitions(changes: DataFrame, key: str, is_old: Column, value: Column) -> DataFrame:
     """For each key whose deciding change is new: ``value`` in that change (now) and in the one before (was)."""
     sequence = F.col("change_seq")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.joins import lookup
 from smeltery.operators.running import as_of_lookup
 from smeltery.plans.school import staging
-from smeltery.plans.school.staging import UNKNOWN_ID, UNKNOWN_TEXT
+from smeltery.plans.school.staging import UNKNOWN_ID, unknown_value
 
 
 def with_details(rows: DataFrame, details: DataFrame) -> DataFrame:
@@ -16,9 +16,8 @@ def with_details(rows: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def _with_defaults(rows: DataFrame, supplied: DataFrame) -> DataFrame:
-    texts = {name: UNKNOWN_TEXT for name, data_type in supplied.dtypes if data_type == "string"}
-    ids = {name: UNKNOWN_ID for name in supplied.columns if name.endswith("_id")}
-    return rows.withColumns({name: F.coalesce(name, F.lit(default)) for name, default in (texts | ids).items()})
+    defaults = {name: F.lit(unknown_value(name, data_type)) for name, data_type in supplied.dtypes}
+    return rows.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
 
 
 def student_classes(enrolments: DataFrame, classes: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import matching
-from smeltery.operators.rows import side_by_side
+from smeltery.operators.rows import counts_side_by_side, side_by_side
 from smeltery.plans.school import staging
 from smeltery.plans.school.intermediate import with_details
-from smeltery.plans.school.staging import UNKNOWN_ID, UNKNOWN_TEXT, is_completed
+from smeltery.plans.school.staging import UNKNOWN_ID, is_completed, unknown_value
 
 METRICS_KEY = ("student_id", "programme_id")
 
@@ -21,9 +21,8 @@ def conformed(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 def _with_unknown_member(members: DataFrame) -> DataFrame:
     key, *_ = members.columns
-    blanks = {"string": UNKNOWN_TEXT, "bigint": 0}
-    values = (F.lit(UNKNOWN_ID if name.endswith("_id") else blanks.get(kind)).cast(kind) for name, kind in members.dtypes)
-    unknown = members.sparkSession.range(1, numPartitions=1).select(*values)
+    blanks = (F.lit(unknown_value(name, data_type)).cast(data_type) for name, data_type in members.dtypes)
+    unknown = members.sparkSession.range(1, numPartitions=1).select(*blanks)
     return members.where(F.col(key) != UNKNOWN_ID).union(unknown)
 
 
@@ -62,7 +61,7 @@ def dim_programmes(
         "assessment_count": stg_assessments,
         "content_count": staging.content(course_content),
     }
-    offer = side_by_side((rows.select("programme_id", F.lit(1).alias(name)) for name, rows in offered.items()), "programme_id")
+    offer = counts_side_by_side(offered, "programme_id")
     current = staging.programmes(programmes).drop("updated_at")
     return _with_unknown_member(current.join(offer, "programme_id", "left").fillna(dict.fromkeys(offered, 0)))
 
@@ -76,7 +75,9 @@ def dim_content(course_content: DataFrame, programmes: DataFrame) -> DataFrame:
     )
 
 
-def assessment_events(int_student_performance: DataFrame, programmes: DataFrame, course_content: DataFrame) -> DataFrame:
+def assessment_events(
+    int_student_performance: DataFrame, programmes: DataFrame, course_content: DataFrame
+) -> DataFrame:
     """The assessment fact, but with every student id as the source gave it."""
     rows = conformed(int_student_performance, staging.programmes(programmes).select("programme_id"))
     rows = conformed(rows, staging.content(course_content).select("content_id"))
@@ -156,12 +157,13 @@ def subtotals(assessments: DataFrame, activities: DataFrame) -> DataFrame:
 def metrics_from_subtotals(rows: DataFrame) -> DataFrame:
     """Roll :func:`subtotals` up to one row per student and programme."""
     is_assessment = F.col("assessment_id") != UNKNOWN_ID
+    summed = ("assessment_seconds", "activities", "activities_completed", "activity_seconds")
     return rows.groupBy(*METRICS_KEY).agg(
         F.sum("attempts").alias("attempts"),
         F.count_if(is_assessment).alias("assessments_attempted"),
         F.count_if(is_assessment & (F.col("attempts_completed") > 0)).alias("assessments_completed"),
         F.try_divide(F.sum("score_pct_total"), F.sum("attempts_scored")).alias("avg_score_pct"),
-        *(F.sum(name).alias(name) for name in ("assessment_seconds", "activities", "activities_completed", "activity_seconds")),
+        *(F.sum(name).alias(name) for name in summed),
     )
 
 

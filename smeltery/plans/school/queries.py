@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.school import audits, reports
 from smeltery.plans.school.incremental import PerformanceMetrics
-from smeltery.plans.school.warehouse import Tables, Warehouse, derived, raw_tables
+from smeltery.plans.school.models import Tables, derived, raw_tables
+from smeltery.plans.school.warehouse import Warehouse
 from smeltery.session import new_work_folder
 from smeltery.sources.raw import raw_bytes
 
@@ -129,6 +130,11 @@ def content_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.content_engagement(*map(_models(spark, data_dir), inputs))
 
 
+def assessment_retake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many students took each assessment again, and whether their results improved."""
+    return reports.retakes(_models(spark, data_dir)("fact_student_assessments"))
+
+
 def warehouse_generic_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Not-null, unique and relationship tests over the replicated tables."""
     return audits.source_tests(raw_tables(spark, data_dir))

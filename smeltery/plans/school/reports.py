@@ -99,3 +99,30 @@ def content_engagement(fact_student_activity: DataFrame, dim_content: DataFrame)
     )
     unused = {"activities": 0, "students": 0, "total_seconds": 0}
     return lookup(dim_content.select("content_id", "title", "content_type"), use, "content_id", defaults=unused)
+
+
+def retakes(fact_student_assessments: DataFrame) -> DataFrame:
+    """Per assessment, the students with more than one result, and their gain from first result to last.
+
+    A result is a scored submission of a known student with a readable time. Ties go by submission id.
+    """
+    in_turn = F.struct("submitted_at", "submission_id")
+    gain = F.when(F.col("results") > 1, F.col("last") - F.col("first"))
+    return (
+        fact_student_assessments.where(_known("student_id") & _known("assessment_id"))
+        .dropna(subset=["score_pct", "submitted_at"])
+        .groupBy("assessment_id", "student_id")
+        .agg(
+            F.count("*").alias("results"),
+            F.min_by("score_pct", in_turn).alias("first"),
+            F.max_by("score_pct", in_turn).alias("last"),
+        )
+        .groupBy("assessment_id")
+        .agg(
+            F.count("*").alias("students"),
+            F.avg("first").alias("avg_first_score_pct"),
+            F.count(gain).alias("retakers"),
+            F.count_if(gain > 0).alias("improved"),
+            F.avg(gain).alias("avg_gain_pct_points"),
+        )
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.parsing import parse_count, parse_score, parse_time
 from smeltery.functions.text import is_missing, trimmed
-from smeltery.operators.rows import latest_per_key
+from smeltery.operators.rows import latest_per_key_by_column
 from smeltery.plans.replication.replicas import live_rows
 
 # What stands for a missing id and for a missing string.
@@ -56,11 +56,23 @@ COLUMN_KINDS = {
         "submitted_at": TIME,
         "feedback": TEXT,
     },
-    "activity_log": {"student_id": ID, "content_id": ID, "activity_type": TEXT, "duration_seconds": COUNT, "status": TEXT},
+    "activity_log": {
+        "student_id": ID,
+        "content_id": ID,
+        "activity_type": TEXT,
+        "duration_seconds": COUNT,
+        "status": TEXT,
+    },
     "enrolments": {"student_id": ID, "class_id": ID, "enrolled_at": TIME, "status": TEXT},
     "classes": {"programme_id": ID, "class_name": TEXT, "delivery_mode": TEXT, "capacity": COUNT},
     "programmes": {"programme_name": TEXT, "faculty": TEXT, "duration_weeks": COUNT},
-    "course_content": {"programme_id": ID, "title": TEXT, "content_type": TEXT, "expected_minutes": COUNT, "summary": TEXT},
+    "course_content": {
+        "programme_id": ID,
+        "title": TEXT,
+        "content_type": TEXT,
+        "expected_minutes": COUNT,
+        "summary": TEXT,
+    },
     "assessments": {"programme_id": ID, "content_id": ID, "title": TEXT, "max_score": DECIMAL},
 }
 
@@ -70,6 +82,11 @@ def standardised(rows: DataFrame, source: str) -> DataFrame:
     return rows.withColumns({name: kind.staged(F.col(name)) for name, kind in COLUMN_KINDS[source].items()})
 
 
+def unknown_value(name: str, data_type: str) -> int | str | None:
+    """What stands in a staged column for which there is no source row at all."""
+    return UNKNOWN_ID if name.endswith("_id") else {"string": TEXT.default, "bigint": COUNT.default}.get(data_type)
+
+
 def is_completed() -> Column:
     return F.col("status") == "completed"
 
@@ -79,7 +96,7 @@ def _live(changes: DataFrame, source: str, key: str) -> DataFrame:
 
 
 def _current(versions: DataFrame, source: str, key: str) -> DataFrame:
-    return standardised(latest_per_key(versions, key, "updated_at"), source)
+    return standardised(latest_per_key_by_column(versions, key, "updated_at"), source)
 
 
 def students(student_changes: DataFrame) -> DataFrame:

@@ -1,136 +1,56 @@
-"""The thirteen models of the warehouse: what each is made from, how it is tested, and the build of them all."""
+"""Building the warehouse. Every model is written, then tested, and published only if it passes."""
 
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.checks import require
-from smeltery.operators.joins import lookup
-from smeltery.plans.school import intermediate, marts, staging
+from smeltery.operators.joins import not_matching
+from smeltery.operators.rows import side_by_side
+from smeltery.plans.school.models import BUILD_STEPS, DIMENSIONS, FACTS, MODELS, Model, Tables, derived
+from smeltery.plans.school.staging import UNKNOWN_ID
 from smeltery.session import concurrently, local_frame
-from smeltery.sources.raw import read_raw
 from smeltery.sources.tables import Table
 
-# Gives the rows of a raw table or a model by its name.
-Tables = Callable[[str], DataFrame]
-
-
-@dataclass(frozen=True)
-class Model:
-    """``build`` takes the tables named in ``inputs``, and gives one row per ``key``."""
-
-    name: str
-    key: tuple[str, ...]
-    build: Callable[..., DataFrame]
-    inputs: tuple[str, ...]
-    keeps_rows_of_first_input: bool = False
-
-    @property
-    def layer(self) -> str:
-        return {"stg": "staging", "int": "intermediate"}.get(self.name.partition("_")[0], "marts")
-
-    def rows(self, tables: Tables) -> DataFrame:
-        return self.build(*map(tables, self.inputs))
-
-
-# The models in build order. Those of one step do not depend on each other.
-BUILD_STEPS = (
-    (
-        Model("stg_students", ("student_id",), staging.students, ("student_changes",)),
-        Model("stg_submissions", ("submission_id",), staging.submissions, ("submission_changes",)),
-        Model("stg_activity", ("activity_id",), staging.activity, ("activity_log",)),
-        Model("stg_assessments", ("assessment_id",), staging.assessments, ("assessments",)),
-        Model("int_student_classes", ("student_id", "class_id"), intermediate.student_classes, ("enrolments", "classes")),
-    ),
-    (
-        Model(
-            "int_student_performance",
-            ("submission_id",),
-            intermediate.student_performance,
-            ("stg_submissions", "stg_students", "stg_assessments", "int_student_classes", "programmes", "course_content"),
-            keeps_rows_of_first_input=True,
-        ),
-        Model("dim_students", ("student_id",), marts.dim_students, ("stg_students", "int_student_classes")),
-        Model("dim_classes", ("class_id",), marts.dim_classes, ("classes", "programmes", "int_student_classes", "stg_students")),
-        Model("dim_programmes", ("programme_id",), marts.dim_programmes, ("programmes", "classes", "stg_assessments", "course_content")),
-        Model("dim_content", ("content_id",), marts.dim_content, ("course_content", "programmes")),
-    ),
-    (
-        Model(
-            "fact_student_assessments",
-            ("submission_id",),
-            marts.fact_student_assessments,
-            ("int_student_performance", "stg_students", "programmes", "course_content"),
-            keeps_rows_of_first_input=True,
-        ),
-        Model(
-            "fact_student_activity",
-            ("activity_id",),
-            marts.fact_student_activity,
-            ("stg_activity", "stg_students", "dim_content"),
-            keeps_rows_of_first_input=True,
-        ),
-    ),
-    (
-        Model(
-            "fact_performance_metrics",
-            marts.METRICS_KEY,
-            marts.fact_performance_metrics,
-            ("fact_student_assessments", "fact_student_activity"),
-        ),
-    ),
-)
-MODELS = {model.name: model for step in BUILD_STEPS for model in step}
-# The dimension that each id column of a fact must be found in.
-DIMENSIONS = {model.key[0]: name for name, model in MODELS.items() if name.startswith("dim_")}
 _FIGURES = ("row_count", "distinct_keys", "defaulted_rows")
 
 
-def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
-    return partial(read_raw, spark, data_dir)
-
-
-def derived(raw: Tables) -> Tables:
-    """Every model as a plan over the raw tables, with nothing stored. Spark drops lookups that go unused."""
-    plans = {}
-
-    def table(name: str) -> DataFrame:
-        if name not in plans:
-            plans[name] = MODELS[name].rows(table) if name in MODELS else raw(name)
-        return plans[name]
+def audit(model: Model, tables: Tables, rows: DataFrame, parents: Iterable[Model] = ()) -> dict[str, int]:
+    """Test a model's written rows in one query, and return their figures. Raises ``CheckFailed``.
 
-    return table
-
-
-def audit(model: Model, tables: Tables, rows: DataFrame, relationships: Mapping[str, str] | None = None) -> dict[str, int]:
-    """Test a model's written rows in one pass, and return their figures. Raises ``CheckFailed``.
-
-    ``relationships`` names, for an id column, the table that must hold each of its values.
+    The key must be unique and never null. Each of ``parents`` must hold every value that the rows
+    have in the column named like its key.
     """
     ids = [F.col(name) for name in rows.columns if name.endswith("_id")]
     key = F.struct(*model.key) if len(model.key) > 1 else F.col(model.key[0])
-    counts = {
-        "row_count": F.count("*"),
-        "distinct_keys": F.count_distinct(key),
-        "defaulted_rows": F.count_if(F.lit(staging.UNKNOWN_ID).isin(*ids)),
-        **{f"not_null_{name}": F.count_if(F.col(name).isNull()) for name in model.key},
-    }
-    for column, parent in (relationships or {}).items():
-        rows = lookup(rows, tables(parent).select(column, F.lit(True).alias(parent)), column)
-        counts[f"relationship_to_{parent}"] = F.count_if(F.col(parent).isNull())
-    violations = rows.agg(*(count.alias(name) for name, count in counts.items())).first().asDict()
+    counts = [
+        rows.agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(key).alias("distinct_keys"),
+            F.count_if(F.lit(UNKNOWN_ID).isin(*ids)).alias("defaulted_rows"),
+            *(F.count_if(F.col(name).isNull()).alias(f"not_null_{name}") for name in model.key),
+        ),
+        *(_orphaned_rows(rows, parent, tables) for parent in parents),
+    ]
+    if model.keeps_rows_of_first_input:
+        counts.append(tables(model.inputs[0]).agg(F.count("*").alias("input_rows")))
+    violations = side_by_side(counts).first().asDict()
     figures = {name: violations.pop(name) for name in _FIGURES}
     violations["unique_key"] = figures["row_count"] - figures["distinct_keys"]
     if model.keeps_rows_of_first_input:
-        violations[f"same_rows_as_{model.inputs[0]}"] = abs(figures["row_count"] - tables(model.inputs[0]).count())
+        violations[f"same_rows_as_{model.inputs[0]}"] = abs(figures["row_count"] - violations.pop("input_rows"))
     require(model.name, violations)
     return figures
 
 
+def _orphaned_rows(rows: DataFrame, parent: Model, tables: Tables) -> DataFrame:
+    orphans = not_matching(rows.groupBy(*parent.key).count(), tables(parent.name).select(*parent.key))
+    return orphans.agg(F.sum("count").alias(f"relationship_to_{parent.name}"))
+
+
 class Warehouse:
     """The stored models under ``root``."""
 
@@ -159,10 +79,8 @@ class Warehouse:
 
         def publish(model: Model) -> None:
             rows = model.rows(tables)
-            is_fact = model.name.startswith("fact_")
-            relationships = {column: parent for column, parent in DIMENSIONS.items() if is_fact and column in rows.columns}
-            tests = partial(audit, model, tables, relationships=relationships)
-            self.table(model.name).replace(rows, {"build_id": build_id}, tests)
+            parents = [dimension for dimension in DIMENSIONS if model in FACTS and dimension.key[0] in rows.columns]
+            self.table(model.name).replace(rows, {"build_id": build_id}, partial(audit, model, tables, parents=parents))
 
         for step in BUILD_STEPS:
             open_models = [model for model in step if self.table(model.name).progress().get("build_id") != build_id]

@@ -1,7 +1,7 @@
 """What the reports on the deployed model return, stated a second time in DuckDB's SQL. Tests compare the two."""
 
 from smeltery.functions.duckdb_sql import rows_where
-from smeltery.plans.retail.duckdb_sql import KNOWN_CATEGORIES, LAYERS
+from smeltery.plans.retail.duckdb_sql import KNOWN_CATEGORIES, LAYERS, cleaned, scored
 
 _MONTH = "date_trunc('month', purchase_date)::DATE"
 
@@ -82,3 +82,24 @@ FROM (
            count(*) - {rows_where(f"item_category IN {KNOWN_CATEGORIES}")} AS unknown_category_rows
     FROM gold GROUP BY ALL)
 LEFT JOIN (SELECT purchase_month, avg(ratio) AS davies_bouldin_index FROM worst GROUP BY ALL) USING (purchase_month)"""
+
+CUSTOMER_SEGMENT_TRANSITIONS = f"""{LAYERS},
+months AS (
+    SELECT DISTINCT ON (customer_id, purchase_month) customer_id, {_MONTH} AS purchase_month, customer_segment
+    FROM gold WHERE customer_id IS NOT NULL GROUP BY ALL ORDER BY count(*) DESC, customer_segment)
+SELECT m.purchase_month, p.customer_segment AS from_segment, m.customer_segment AS to_segment, count(*) AS customers
+FROM months m ASOF LEFT JOIN months p ON p.customer_id = m.customer_id AND p.purchase_month < m.purchase_month
+GROUP BY ALL"""
+
+SEGMENT_DELIVERY_DRIFT = f"""{LAYERS},
+history AS (SELECT histogram(customer_segment) AS sizes, count(*) AS n FROM gold),
+deliveries AS (
+    SELECT loaded_at, count(*) AS transactions,
+           count(*) - {rows_where(f"item_category IN {KNOWN_CATEGORIES}")} AS unknown_category_rows,
+           avg(squared_distance) AS mean_squared_distance, histogram(customer_segment) AS sizes
+    FROM {scored(cleaned("transaction_loads"))} GROUP BY loaded_at)
+SELECT * EXCLUDE (sizes, p, q), list_sum([(p[s] - q[s]) * ln(p[s] / q[s]) FOR s IN [1, 2, 3, 4]]) AS segment_shift
+FROM (
+    SELECT *, [(coalesce(sizes[s], 0) + 0.5) / (transactions + 2) FOR s IN [1, 2, 3, 4]] AS p,
+           (SELECT [(coalesce(h.sizes[s], 0) + 0.5) / (n + 2) FOR s IN [1, 2, 3, 4]] FROM history h) AS q
+    FROM deliveries)"""

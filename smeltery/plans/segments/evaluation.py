@@ -1,11 +1,12 @@
 """What a model looks like and how well it fits: centroid listings, metrics, drift and migration."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.literals import constant
+from smeltery.operators.rows import union_all
 from smeltery.plans.segments.model import SegmentModel
 from smeltery.plans.segments.training import Assignment
 from smeltery.session import local_frame
@@ -30,7 +31,10 @@ def davies_bouldin_index(scatters: Column, gaps: Column) -> Column:
 
 def centroids(spark: SparkSession, model: SegmentModel) -> DataFrame:
     """One row per centroid: its amount, its category coordinates and the weight of its rows."""
-    rows = [(number, each.amount, model.named_shares(each), each.weight) for number, each in enumerate(model.centroids, 1)]
+    rows = [
+        (number, centroid.amount, model.named_shares(centroid), centroid.weight)
+        for number, centroid in enumerate(model.centroids, 1)
+    ]
     return local_frame(spark, rows, f"centroid_id bigint, amount double, categorical_value {_SHARES}, weight double")
 
 
@@ -79,6 +83,45 @@ def comparison(spark: SparkSession, assignments: Iterable[Assignment]) -> DataFr
     )
 
 
+def fit_per_data_set(spark: SparkSession, assignments: Mapping[str, Assignment]) -> DataFrame:
+    """One row for each named set of transactions that has rows, with both metrics of one model on it."""
+    return union_all(
+        comparison(spark, [assignment] if sum(assignment.sizes) else []).select(
+            F.lit(name).alias("data_set"),
+            F.lit(sum(assignment.sizes)).cast("bigint").alias("transactions"),
+            "mean_squared_distance",
+            "davies_bouldin_index",
+            "segment_sizes",
+        )
+        for name, assignment in assignments.items()
+    )
+
+
+def silhouettes(points: DataFrame, assignment: Assignment) -> DataFrame:
+    """Each segment's mean silhouette under squared Euclidean distance: near 1 if it stands well apart.
+
+    A row's mean squared distance to all rows of a segment is its squared distance to their mean, plus
+    their variance. The result is thus exact, although no two rows are ever compared. A row that is
+    alone in its segment counts as 0, and with a single segment the silhouette is null.
+    """
+    means, sizes = assignment.recentred(), assignment.sizes
+    variances = constant(assignment.variances, "array<double>")
+    own, size = F.col("customer_segment").cast("int") - 1, F.col("size")
+    to_segments = F.zip_with("squared_distances", variances, lambda square, variance: square + variance)
+    within = F.col("to_segments")[own] * size / (size - 1)
+    between = F.array_min(F.filter("to_segments", lambda _, position: position != own))
+    silhouette = F.when(size > 1, F.try_divide(between - within, F.greatest(between, within))).otherwise(between * 0)
+    return (
+        means.with_squared_distances(assignment.model.with_nearest_centroid(points))
+        .withColumns({"to_segments": to_segments, "size": constant(sizes, "array<bigint>")[own]})
+        .groupBy("customer_segment")
+        .agg(
+            F.sum("weight").alias("transactions"),
+            (F.sum(F.col("weight") * silhouette) / F.sum("weight")).alias("silhouette"),
+        )
+    )
+
+
 def training_log(spark: SparkSession, steps: Iterable[Assignment]) -> DataFrame:
     """One row per step of a training run."""
     rows = [(number, step.moved_rows, step.mean_squared_distance, step.sizes) for number, step in enumerate(steps, 1)]
@@ -109,12 +152,37 @@ def monthly_drift(silver: DataFrame, model: SegmentModel) -> DataFrame:
     )
 
 
+def delivery_drift(deliveries: DataFrame, history: Assignment) -> DataFrame:
+    """How far each clean delivery departs from the history that a model was measured on.
+
+    ``segment_shift`` is the population stability index of the segment shares; by custom, a value
+    above 0.1 deserves a look. Every segment gets half a row on both sides, so that none is empty.
+    """
+    segments, distance = len(history.sizes), F.col("distance")
+    shift = F.lit(0.0)
+    for segment, size in enumerate(history.sizes, 1):
+        expected = (size + 0.5) / (sum(history.sizes) + segments / 2)
+        share = (F.count_if(F.col("customer_segment") == segment) + 0.5) / (F.count("*") + segments / 2)
+        shift += (share - expected) * F.log(share / expected)
+    return (
+        history.model.score(deliveries)
+        .groupBy("loaded_at")
+        .agg(
+            F.count("*").alias("transactions"),
+            F.count_if("unseen_category").alias("unknown_category_rows"),
+            F.avg(distance * distance).alias("mean_squared_distance"),
+            shift.alias("segment_shift"),
+        )
+    )
+
+
 def migration(silver: DataFrame, old: SegmentModel, new: SegmentModel) -> DataFrame:
     """How transactions move between the segments of two models. Both score a row in place, so no id is needed."""
     before = old.score(silver).selectExpr("amount", "item_category", "customer_segment AS old_segment")
+    of_old_segment = F.sum("transactions").over(Window.partitionBy("old_segment"))
     return (
         new.score(before)
         .groupBy("old_segment", F.col("customer_segment").alias("new_segment"))
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("total_amount"))
-        .withColumn("share_of_old", F.col("transactions") / F.sum("transactions").over(Window.partitionBy("old_segment")))
+        .withColumn("share_of_old", F.col("transactions") / of_old_segment)
     )

@@ -52,20 +52,30 @@ class SegmentModel:
         with_terms = with_category_value(indexed, "_terms", self.distance_terms(), _TERMS)
         return _nearest(with_terms, self.space, len(self.centroids))
 
+    def with_squared_distances(self, indexed: DataFrame) -> DataFrame:
+        """Add ``squared_distances``, one for each centroid, to rows that have a ``category_index``."""
+        squares = f"transform(_terms, term -> {_squared_distance('term', self.space)})"
+        with_terms = with_category_value(indexed, "_terms", self.distance_terms(), _TERMS)
+        return with_terms.withColumn("squared_distances", F.expr(squares)).drop("_terms")
+
     def distance_terms(self) -> list[list[dict]]:
         """For each category, the unseen one last: each centroid's amount and category term."""
         terms = [[] for _ in range(len(self.space.categories) + 1)]
         for centroid in self.centroids:
             squared_length = math.fsum(share * share for share in centroid.shares)
             for of_category, share in zip(terms, (*centroid.shares, 0.0), strict=True):
-                of_category.append({"amount": centroid.amount, "category_term": max(1 + squared_length - 2 * share, 0.0)})
+                category_term = max(1 + squared_length - 2 * share, 0.0)
+                of_category.append({"amount": centroid.amount, "category_term": category_term})
         return terms
 
+    def gap(self, one: Centroid, other: Centroid) -> float:
+        """The distance between two centroids in the model's space."""
+        amounts = (one.amount - other.amount) / (self.space.deviation or math.inf)
+        return math.hypot(amounts, math.dist(one.shares, other.shares))
+
     def gaps(self) -> list[list[float]]:
         """The distances between the centroids, as a matrix."""
-        scale = self.space.deviation or math.inf
-        places = [(centroid.amount / scale, *centroid.shares) for centroid in self.centroids]
-        return [[math.dist(own, other) for other in places] for own in places]
+        return [[self.gap(one, other) for other in self.centroids] for one in self.centroids]
 
     def named_shares(self, centroid: Centroid) -> list[dict]:
         """A centroid's category coordinates, each with the name of its category."""
@@ -91,21 +101,23 @@ def with_nearest_centroid_of_each(indexed: DataFrame, models: Sequence[SegmentMo
     return _nearest(once_per_model, models[0].space, max(len(model.centroids) for model in models))
 
 
+def _squared_distance(term: str, space: FeatureSpace) -> str:
+    scale = f"double('{space.deviation or math.inf!r}')"
+    return f"pow((double(amount) - {term}.amount) / {scale}, 2) + {term}.category_term"
+
+
 def _nearest(rows: DataFrame, space: FeatureSpace, centroids: int) -> DataFrame:
     """Unroll the search so that it compiles. A centroid that a model lacks is at distance null."""
-    distances = {f"_distance_{position}": f"get(_terms, {position})" for position in range(max(centroids, 2))}
-    scale = f"double('{space.deviation or math.inf!r}')"
+    segments = range(1, max(centroids, 2) + 1)
+    squares = [f"{_squared_distance(f'get(_terms, {segment - 1})', space)} AS _to_{segment}" for segment in segments]
+    least = ", ".join(f"_to_{segment}" for segment in segments)
     first_within_tolerance = " ".join(
-        f"WHEN {name} - squared_distance <= {TIE_TOLERANCE}D THEN {segment}L" for segment, name in enumerate(distances, 1)
+        f"WHEN _to_{segment} - squared_distance <= {TIE_TOLERANCE}D THEN {segment}L" for segment in segments
     )
     kept = [f"`{name}`" for name in rows.columns if name != "_terms"]
-    squares = (
-        f"pow((double(amount) - {centroid}.amount) / {scale}, 2) + {centroid}.category_term AS {name}"
-        for name, centroid in distances.items()
-    )
     return (
         rows.selectExpr(*kept, *squares)
-        .selectExpr("*", f"least({', '.join(distances)}) AS squared_distance")
+        .selectExpr("*", f"least({least}) AS squared_distance")
         .selectExpr(*kept, f"CASE {first_within_tolerance} END AS customer_segment", "squared_distance")
     )
 

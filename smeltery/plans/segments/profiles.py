@@ -115,14 +115,35 @@ def customer_rollup(gold: DataFrame) -> DataFrame:
         )
     )
     is_segment, rows = F.col("is_segment"), F.col("transactions")
+    totals = ("transactions", "returned", "total_amount")
     return levels.groupBy(customer).agg(
-        *(F.sum(F.when(is_segment, F.col(total))).alias(total) for total in ("transactions", "returned", "total_amount")),
+        *(F.sum(F.when(is_segment, F.col(total))).alias(total) for total in totals),
         F.count_if(is_segment).alias("segments"),
         most_frequent(segment, F.when(is_segment, rows))["value"].alias("dominant_segment"),
         most_frequent(category, F.when(~is_segment, rows))["value"].alias("dominant_category"),
     )
 
 
+def customer_transitions(gold: DataFrame) -> DataFrame:
+    """How many customers came to each segment in each month, by the segment of their last active month.
+
+    A customer's segment in a month is the one with most of their transactions; ties go to the lowest
+    id. ``from_segment`` is null for new customers. The window sees one row per customer and month.
+    """
+    in_turn = Window.partitionBy("customer_id").orderBy("purchase_month")
+    return (
+        gold.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.trunc("purchase_date", "month").alias("purchase_month"), "customer_segment")
+        .count()
+        .repartition("customer_id")
+        .groupBy("customer_id", "purchase_month")
+        .agg(most_frequent("customer_segment", F.col("count"))["value"].alias("to_segment"))
+        .withColumn("from_segment", F.lag("to_segment").over(in_turn))
+        .groupBy("purchase_month", "from_segment", "to_segment")
+        .agg(F.count("*").alias("customers"))
+    )
+
+
 def farthest_transactions(gold: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` rows that lie farthest from their centroid, for each segment.
 
@@ -134,7 +155,6 @@ def farthest_transactions(gold: DataFrame, top: int = 20) -> DataFrame:
     return (
         gold.withColumn("distance_rank", F.row_number().over(worst_first))
         .where(F.col("distance_rank") <= top)
-        .select(
-            "customer_segment", F.col("distance_rank").cast("bigint"), "transaction_id", "amount", "item_category", "distance"
-        )
+        .withColumn("distance_rank", F.col("distance_rank").cast("bigint"))
+        .select("customer_segment", "distance_rank", "transaction_id", "amount", "item_category", "distance")
     )

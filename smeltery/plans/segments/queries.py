@@ -68,6 +68,22 @@ def segment_k_comparison(spark: SparkSession, data_dir: str, sizes: range = rang
         return evaluation.comparison(spark, training.assign(data.points, training.train_from_fixed_starts(data, sizes)))
 
 
+def segment_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reproducible model's metrics on the history that it was trained on, and on later deliveries."""
+    with training.training_set(clean_rows(spark, data_dir)) as data:
+        models = training.train_from_fixed_starts(data)
+        later = training.as_points(clean_rows(spark, data_dir, "transaction_loads"), data.space)
+        (seen,), (unseen,) = training.assign(data.points, models), training.assign(later, models)
+    return evaluation.fit_per_data_set(spark, {"training": seen, "held_out": unseen})
+
+
+def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each segment of the reproducible model stands apart from the others."""
+    with training.training_set(clean_rows(spark, data_dir)) as data:
+        (assignment,) = training.assign(data.points, training.train_from_fixed_starts(data))
+    return evaluation.silhouettes(data.points, assignment)
+
+
 def segment_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the deployed model fits each month, which shows when it needs retraining."""
     return evaluation.monthly_drift(clean_rows(spark, data_dir), deployed_model(spark).load())
@@ -87,14 +103,19 @@ def segment_score_new_deliveries(spark: SparkSession, data_dir: str) -> DataFram
     store = scratch_lakehouse(spark, data_dir).model
     with training.training_set(clean_rows(spark, data_dir)) as data:
         store.save(*training.train_from_fixed_starts(data))
-    return (
-        store.load()
-        .score(clean_rows(spark, data_dir, "transaction_loads"))
-        .withColumn("amount", F.col("amount").cast("double"))
-        .select("row_id", "transaction_id", "amount", "item_category", "unseen_category", "customer_segment", "distance")
+    scored = store.load().score(clean_rows(spark, data_dir, "transaction_loads"))
+    return scored.withColumn("amount", F.col("amount").cast("double")).select(
+        "row_id", "transaction_id", "amount", "item_category", "unseen_category", "customer_segment", "distance"
     )
 
 
+def segment_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery's mix of segments departs from the history's, under the deployed model."""
+    model = deployed_model(spark).load()
+    (history,) = training.assign(training.as_points(clean_rows(spark, data_dir), model.space), [model])
+    return evaluation.delivery_drift(clean_rows(spark, data_dir, "transaction_loads"), history)
+
+
 def customer_level_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A segment for each customer, from their spend level and category preference."""
     return customers.segment_customers(clean_rows(spark, data_dir))
@@ -125,6 +146,11 @@ def customer_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.customer_rollup(segmented_rows(spark, data_dir))
 
 
+def customer_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between the deployed model's segments from one active month to the next."""
+    return profiles.customer_transitions(segmented_rows(spark, data_dir))
+
+
 def segment_farthest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty transactions that fit each segment of the deployed model worst."""
     return profiles.farthest_transactions(segmented_rows(spark, data_dir))

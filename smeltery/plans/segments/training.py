@@ -127,6 +127,13 @@ class Assignment:
         pairs = zip(self._per_centroid("distances"), self.sizes, strict=True)
         return [distances / rows if rows else None for distances, rows in pairs]
 
+    @property
+    def variances(self) -> list[float | None]:
+        """The mean squared distance of each centroid's rows to their own mean."""
+        moves = map(self.model.gap, self.model.centroids, self.recentred().centroids)
+        triples = zip(self._per_centroid("squared_distances"), self.sizes, moves, strict=True)
+        return [max(squares / rows - move**2, 0.0) if rows else None for squares, rows, move in triples]
+
     def recentred(self, memory: float = 0.0) -> SegmentModel:
         """Move each centroid to the mean of its rows; one without rows stays.
 

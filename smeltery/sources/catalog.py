@@ -54,7 +54,12 @@ class CatalogEntry:
         return f"`{self.namespace.name}`.`{self.name}`"
 
     def point_at(
-        self, spark: SparkSession, location: str, columns: Mapping[str, str], partition_by: list[str], folders: list[str]
+        self,
+        spark: SparkSession,
+        location: str,
+        columns: Mapping[str, str],
+        partition_by: list[str],
+        folders: list[str],
     ) -> None:
         """List an external table that consists of the given partition folders under ``location``.
 
@@ -82,7 +87,7 @@ class CatalogEntry:
 
 def _partition(location: str, folder: str) -> str:
     levels = (level.split("=") for level in folder.split("/"))
-    values = ", ".join(f"{column} = {'NULL' if value == NULL_PARTITION else _quoted(value)}" for column, value in levels)
+    values = ", ".join(f"{name} = {'NULL' if value == NULL_PARTITION else _quoted(value)}" for name, value in levels)
     return f"PARTITION ({values}) LOCATION {_quoted(f'{location}/{folder}')}"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.operators.merging import merge_latest
 from smeltery.operators.rows import side_by_side
-from smeltery.plans.retail import bronze, gold, quality, reports, silver
+from smeltery.plans.retail import gold, quality, reports, silver
 from smeltery.plans.retail.incremental import LOAD_ORDER, MERGE_KEY, with_merge_key
 from smeltery.plans.retail.lakehouse import Lakehouse
 from smeltery.plans.segments import training
@@ -92,7 +92,8 @@ def monitor_quality(raw: DataFrame, table: Table, every: str | None = None) -> S
         added = side_by_side([batch]).first()
         if progress := still_open(table, batch_id):
             so_far = table.read().drop("passed").collect()
-            publish([(name, count + added[name], checked + added.rows_checked) for name, count, checked in so_far], progress)
+            totals = [(name, count + added[name], checked + added.rows_checked) for name, count, checked in so_far]
+            publish(totals, progress)
 
     if not table.version():
         publish([(name, 0, 0) for name in (*rules, quality.DUPLICATE_CHECK)], {})

@@ -21,7 +21,13 @@ FLAGS = ["TRUE", " true ", "FALSE", "False", "t", "1"]
 TEXTS = ["Zoë  ÅNGSTRÖM", " Completed\t", "completed", "COMPLETED", "started", "n/a", "\u00a0x", *MISSING]
 COUNTS = ["12", " -7 ", "+3", "0", "999999999", "1000000000", "12.0", "1,200", "many", *MISSING]
 SCORES = ["10", "20", "7.125", " -2.005", "0", "9999999.994", "9999999.995", "5.", ".5", "85%", "1e1", None]
-TIMES = ["2024-03-10 02:30:00", "2024-03-10T02:30:00", " 2024-03-10 09:00:00", "2024-01-01 00:00:00", "2024-12-24 18:00:00"]
+TIMES = [
+    "2024-03-10 02:30:00",
+    "2024-03-10T02:30:00",
+    " 2024-03-10 09:00:00",
+    "2024-01-01 00:00:00",
+    "2024-12-24 18:00:00",
+]
 BAD_TIMES = ["2024-02-30 10:00:00", "2024-03-10 24:00:00", "2024-03-10", "0000-00-00 00:00:00", None]
 MOMENTS = [datetime(2024, 3, 10, 2), datetime(2024, 9, 30, 23), datetime(2024, 10, 1), datetime(2024, 12, 1)]
 LAGS = [timedelta(seconds=seconds) for seconds in (-1.5, 0, 0.000001, 59.25, 3600, 3600.000001, 50 * 3600)]
@@ -58,7 +64,8 @@ class _Generator(random.Random):
     def loads(self) -> list[dict]:
         rows = [self.transaction() | {"loaded_at": datetime(2025, 1, self.randint(1, 5))} for _ in range(200)]
         sound = dict(zip(TRANSACTION_FIELDS, ["T7", "C7", "2024-01-01", "2024-12-02", "5", None, "TRUE"], strict=True))
-        rows += [sound | {"loaded_at": datetime(2025, 1, 6)}, sound | {"amount": "0", "loaded_at": datetime(2025, 1, 7)}]
+        rows.append(sound | {"loaded_at": datetime(2025, 1, 6)})
+        rows.append(sound | {"amount": "0", "loaded_at": datetime(2025, 1, 7)})
         return [row | {"row_id": row_id} for row, row_id in zip(rows, self.sample(range(1000), len(rows)), strict=True)]
 
     def csv_line(self) -> str:
@@ -68,7 +75,8 @@ class _Generator(random.Random):
             return '"' + text.replace('"', '""') + '"' if quoted else text
 
         line = ",".join(map(field, self.transaction().values()))
-        return self.mostly([line], ["", "  ", ",,,,,,", HEADER, line + ",", line[:9], '"' + line, "#" + line, line + "\r"])
+        spoilt = ["", "  ", ",,,,,,", HEADER, line + ",", line[:9], '"' + line, "#" + line, line + "\r"]
+        return self.mostly([line], spoilt)
 
     def csv_files(self) -> list[dict]:
         body = [self.csv_line() for _ in range(80)]
@@ -92,7 +100,8 @@ class _Generator(random.Random):
         for sequence in self.sample(range(10_000), changes):
             committed = self.choice(MOMENTS) + self.choice(LAGS)
             op = self.choice("IUUUdD")
-            header = {"change_seq": sequence, "op": op, "committed_at": committed, "loaded_at": committed + self.choice(LAGS)}
+            loaded = committed + self.choice(LAGS)
+            header = {"change_seq": sequence, "op": op, "committed_at": committed, "loaded_at": loaded}
             rows.append(header | {key: self.mostly(ids, ids[2:3])} | ({} if op == "D" else payload()))
         return self.with_copies(rows)
 
@@ -133,7 +142,8 @@ class _Generator(random.Random):
         """Rows with the columns of all four versioned tables; each table keeps its own."""
         return self.with_copies(
             [
-                self.texts("class_name", "delivery_mode", "programme_name", "faculty", "title", "content_type", "summary")
+                self.texts("class_name", "delivery_mode", "programme_name", "faculty")
+                | self.texts("title", "content_type", "summary")
                 | {name: self.choice(COUNTS) for name in ("capacity", "duration_weeks", "expected_minutes")}
                 | {"programme_id": self.link(PROGRAMMES), "content_id": self.link(CONTENT)}
                 | {"max_score": self.mostly(SCORES[:2], SCORES), key: row_id, "updated_at": updated}

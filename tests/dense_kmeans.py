@@ -81,6 +81,19 @@ def davies_bouldin(points: np.ndarray, centroids: np.ndarray) -> float:
     )
 
 
+def silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each point's silhouette, from its squared distances to all other points."""
+    rows = np.bincount(labels)
+    found = np.zeros(len(points))
+    for index, (point, own) in enumerate(zip(points, labels)):
+        totals = np.bincount(labels, ((points - point) ** 2).sum(axis=1))
+        if rows[own] > 1:
+            within = totals[own] / (rows[own] - 1)
+            between = min(totals[other] / rows[other] for other in np.flatnonzero(rows) if other != own)
+            found[index] = (between - within) / max(between, within)
+    return found
+
+
 def assert_settled_partition(points: np.ndarray, segments: np.ndarray) -> float:
     """Five segments that k-means would hardly change. Returns their mean squared distance."""
     assert set(segments) == {1, 2, 3, 4, 5}
@@ -88,5 +101,5 @@ def assert_settled_partition(points: np.ndarray, segments: np.ndarray) -> float:
     own_cost = ((points - means[segments - 1]) ** 2).sum(axis=1).mean()
     assert (nearest(points, means)[0] + 1 == segments).mean() >= 0.95
     assert cost(points, step(points, means)) > 0.99 * own_cost
-    assert len({(*point, segment) for point, segment in zip(points, segments)}) == len({tuple(point) for point in points})
+    assert len({(*point, segment) for point, segment in zip(points, segments)}) == len(set(map(tuple, points)))
     return own_cost

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from smeltery.session import local_frame
 from smeltery.sources.files import Folder
 from smeltery.sources.raw import SCHEMAS
 
@@ -46,20 +45,30 @@ def transaction(**fields: object) -> dict:
     return GOOD_TRANSACTION | fields
 
 
-def raw_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+def arrow_rows(table: str, rows: list[dict]) -> pa.Table:
     """Rows of a raw table, with null in every column that they do not name."""
-    names = StructType.fromDDL(SCHEMAS[table]).names
-    return local_frame(spark, [[row.get(name) for name in names] for row in rows], SCHEMAS[table])
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
+
+
+def raw_frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_rows(table, rows), SCHEMAS[table])
 
 
 def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     """A folder with all raw tables. Those that are not given are empty."""
-    for name, schema in SCHEMAS.items():
-        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(schema)))
-        pq.write_table(rows, folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        pq.write_table(arrow_rows(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
+def deliver_csv(landing: Path, name: str, transactions: Iterable[Mapping], *further_lines: str) -> str:
+    """Put a CSV file with a header into a folder, and return the folder."""
+    records = (",".join(row[field] or "" for field in GOOD_TRANSACTION) for row in transactions)
+    landing.mkdir(exist_ok=True)
+    (landing / name).write_text("\n".join([",".join(GOOD_TRANSACTION), *records, *further_lines]))
+    return str(landing)
+
+
 def run_all(spark: SparkSession, data_dir: str, queries: Iterable[Callable]) -> dict[Callable, Future]:
     """Run queries side by side, which suits small data. Each outcome, or its failure, waits for its own test."""
 

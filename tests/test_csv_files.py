@@ -21,7 +21,8 @@ def ingest(spark, tmp_path, files: dict[str, bytes]) -> Lakehouse:
 def test_any_values_survive_a_round_trip_through_a_file_of_many_splits(spark, tmp_path):
     pick = random.Random(5)
     alphabet = 'ab ,"\\\t\r#\0\'é雑😀\ufeff\u2028'
-    values = [None, "", "NULL", '"' * 30_000, *("".join(pick.choices(alphabet, k=pick.randint(1, 5))) for _ in range(2000))]
+    values = [None, "", "NULL", '"' * 30_000]
+    values += ["".join(pick.choices(alphabet, k=pick.randint(1, 5))) for _ in range(2000)]
     records = [pick.choices(values, k=7) for _ in range(1500)] + [[None] * 7, [""] * 7]
 
     def field(value):
@@ -38,7 +39,8 @@ def test_any_values_survive_a_round_trip_through_a_file_of_many_splits(spark, tm
 
 
 def test_broken_lines_are_quarantined_with_their_file(spark, tmp_path):
-    broken = ["1,2,3,4,5,6", "1,2,3,4,5,6,7,8", '1,2,3,4,5,6,"7', '1,2,3,4,5,6,7"', '"1"x,2,3,4,5,6,7', ' "1",2,3,4,5,6,7', " "]
+    broken = ["1,2,3,4,5,6", "1,2,3,4,5,6,7,8", " "]
+    broken += ['1,2,3,4,5,6,"7', '1,2,3,4,5,6,7"', '"1"x,2,3,4,5,6,7', ' "1",2,3,4,5,6,7']
     lake = ingest(spark, tmp_path, {"a.csv": "\n".join([bronze.HEADER, *broken, "", "1,2,3,4,5,6,7"]).encode()})
     assert_same_rows(lake.rejected_lines.read(), [("a.csv", line) for line in broken])
     assert_same_rows(lake.bronze.read(), [("a.csv", *"1234567")])

@@ -1,6 +1,7 @@
 """Estimated counts and percentiles against the exact ones."""
 
 import numpy as np
+import pytest
 
 from smeltery.plans.replication.duckdb_sql import CHANGES
 from smeltery.plans.replication.queries import replication_lag_percentiles
@@ -9,8 +10,6 @@ from smeltery.plans.retail.queries import bronze_distinct_approx, monthly_custom
 from smeltery.plans.segments.queries import segment_profile_approx
 from tests.support import duck, sample_dir
 
-import pytest
-
 
 @pytest.fixture(params=["large", "awkward", "empty"])
 def folder(request):
@@ -40,7 +39,8 @@ def test_distinct_values_per_raw_column(spark, folder):
 
 
 def test_customers_per_month_and_to_date(spark, folder):
-    months = duck(f"{LAYERS} SELECT date_trunc('month', purchase_date)::DATE, list(customer_id) FROM silver GROUP BY 1 ORDER BY 1", folder)
+    columns = "date_trunc('month', purchase_date)::DATE, list(customer_id)"
+    months = duck(f"{LAYERS} SELECT {columns} FROM silver GROUP BY 1 ORDER BY 1", folder)
     so_far = []
     for row, exact in zip(sorted(monthly_customers_approx(spark, folder).collect()), months.to_pylist(), strict=True):
         month, customers = exact.values()
@@ -51,7 +51,8 @@ def test_customers_per_month_and_to_date(spark, folder):
 
 
 def test_customers_and_spend_per_segment(spark, folder):
-    segments = duck(f"{LAYERS} SELECT customer_segment, list(customer_id), list(amount::DOUBLE) FROM gold GROUP BY 1 ORDER BY 1", folder)
+    columns = "customer_segment, list(customer_id), list(amount::DOUBLE)"
+    segments = duck(f"{LAYERS} SELECT {columns} FROM gold GROUP BY 1 ORDER BY 1", folder)
     for row, exact in zip(sorted(segment_profile_approx(spark, folder).collect()), segments.to_pylist(), strict=True):
         segment, customers, amounts = exact.values()
         assert (row.customer_segment, row.transactions) == (segment, len(amounts))
@@ -61,7 +62,8 @@ def test_customers_and_spend_per_segment(spark, folder):
 
 def test_lag_per_feed_and_kind_of_change(spark, folder):
     groups = duck(f"{CHANGES} SELECT feed, op, list(lag) FROM changes GROUP BY 1, 2 ORDER BY 1, 2", folder)
-    for row, exact in zip(sorted(replication_lag_percentiles(spark, folder).collect()), groups.to_pylist(), strict=True):
+    rows = sorted(replication_lag_percentiles(spark, folder).collect())
+    for row, exact in zip(rows, groups.to_pylist(), strict=True):
         feed, op, lags = exact.values()
         assert (row.feed, row.op, row.change_count) == (feed, op, len(lags))
         assert_near_percentiles({0.5: row.p50_lag_seconds, 0.95: row.p95_lag_seconds, 0.99: row.p99_lag_seconds}, lags)

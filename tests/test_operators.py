@@ -47,7 +47,8 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, join):
 def test_null_keys_match_nothing(spark):
     rows = local_frame(spark, [("a", 1), ("b", 2), ("c", None)], "name string, key int")
     keyed = local_frame(spark, [(1, "one"), (None, "none")], "key int, word string")
-    assert_same_rows(lookup(rows, keyed, "key", defaults={"word": "?"}), [("a", 1, "one"), ("b", 2, "?"), ("c", None, "?")])
+    found = lookup(rows, keyed, "key", defaults={"word": "?"})
+    assert_same_rows(found, [("a", 1, "one"), ("b", 2, "?"), ("c", None, "?")])
     assert_same_rows(matching(rows, keyed.select("key")), [("a", 1)])
     assert_same_rows(not_matching(rows, keyed.select("key")), [("b", 2), ("c", None)])
 

@@ -28,6 +28,8 @@ TRAINED = [
     queries.customer_level_segments,
     queries.segment_seeding,
     queries.segment_features,
+    queries.segment_model_holdout,
+    queries.segment_silhouette,
 ]
 
 
@@ -59,7 +61,8 @@ def test_features_are_the_dense_vectors(result, space):
     rows = result(queries.segment_features)
     assert Counter(row["transaction_id"] for row in rows) == Counter(row["transaction_id"] for row in space.rows)
     np.testing.assert_allclose([row["features"] for row in rows], space.vectors(rows)[:, :-1], atol=1e-12)
-    assert all(row["features"][0] == row["amount_scaled"] and row["features"][1 + row["category_index"]] for row in rows)
+    assert all(row["features"][0] == row["amount_scaled"] for row in rows)
+    assert all(row["features"][1 + row["category_index"]] for row in rows)
 
 
 def test_the_fixed_start_model_is_the_brute_force_one(result, space):
@@ -145,6 +148,38 @@ def test_new_deliveries_are_scored_in_the_space_of_the_history(result, space, fo
     assert [row["unseen_category"] for row in rows] == points[:, -1].astype(bool).tolist()
 
 
+def test_held_out_deliveries_are_measured_against_the_same_centroids(result, space, folder):
+    centroids = space.after_ten_steps(5)
+    data_sets = {"training": space.points, "held_out": space.vectors(dense.clean_rows(folder, "transaction_loads"))}
+    assert result(queries.segment_model_holdout) == [
+        {
+            "data_set": name,
+            "transactions": len(points),
+            "mean_squared_distance": approx(dense.cost(points, centroids)),
+            "davies_bouldin_index": approx(dense.davies_bouldin(points, centroids)),
+            "segment_sizes": dense.sizes(points, centroids),
+        }
+        for name, points in data_sets.items()
+    ]
+
+
+def test_silhouettes_equal_those_from_all_pairs(result, space):
+    labels, _ = dense.nearest(space.points, space.after_ten_steps(5))
+    expected = dense.silhouettes(space.points, labels)
+    assert sorted(tuple(row.values()) for row in result(queries.segment_silhouette)) == [
+        (label + 1, (labels == label).sum(), approx(expected[labels == label].mean())) for label in np.unique(labels)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("amounts", "expected"), [([5.0, 5.0], [(1, 2, None)]), ([5.0, 5.0, 9.0], [(1, 2, 1.0), (2, 1, 0.0)])]
+)
+def test_the_silhouette_of_a_lone_segment_or_row(spark, amounts, expected):
+    with training.training_set(purchases(spark, [(amount, None) for amount in amounts])) as data:
+        (assignment,) = training.assign(data.points, [training.train(data, size=2)])
+        assert_same_rows(evaluation.silhouettes(data.points, assignment), expected)
+
+
 def test_customers_fall_into_settled_segments(result, space):
     own = defaultdict(list)
     for row, point in zip(space.rows, space.points):
@@ -207,7 +242,10 @@ def test_a_centroid_without_rows_stays_where_it_is(spark):
 def test_many_categories_are_joined_in_with_the_same_result(spark):
     draw = np.random.default_rng(6)
     names = [None, *(f"kind {number}" for number in range(3 * features.INLINE_CATEGORIES))]
-    rows = [{"amount": draw.uniform(1, 900), "item_category": names[int(len(names) * draw.random() ** 3)]} for _ in range(600)]
+    rows = [
+        {"amount": draw.uniform(1, 900), "item_category": names[int(len(names) * draw.random() ** 3)]}
+        for _ in range(600)
+    ]
     space = dense.DenseSpace(rows)
     with training.training_set(purchases(spark, [tuple(row.values()) for row in rows])) as data:
         (model,) = training.train_from_fixed_starts(data, [4], steps=2)
@@ -252,7 +290,8 @@ def test_each_kind_of_customer_gets_a_segment_if_there_are_few_kinds(spark, kind
 
 
 def test_the_profile_rounds_doubles_as_the_decimals_that_they_stand_for(spark):
-    rows = [(1, "C1", "Home", 1.005, False, -1), *[(2, None, "b", 2.675, False, 0)] * 3, (2, None, "a", 2.675, True, -1)]
+    rows = [(1, "C1", "Home", 1.005, False, -1), (2, None, "a", 2.675, True, -1)]
+    rows += [(2, None, "b", 2.675, False, 0)] * 3
     schema = (
         "customer_segment bigint, customer_id string, item_category string, amount double, is_returned boolean, "
         "days_to_first_purchase bigint"

@@ -36,6 +36,7 @@ def test_a_journal_finds_its_latest_version_and_refuses_a_second_writer(spark, t
     for version in range(1, 11):
         assert journal.version() == version - 1
         journal.write(version, {"text": f"é{version}"})
+        assert Journal(spark, str(tmp_path)).version() == version
     with pytest.raises(FileExistsError):
         journal.write(10, {})
     assert journal.read(10) == {"text": "é10"}
@@ -121,6 +122,17 @@ def test_merging_keeps_the_highest_version_in_any_order(spark, tmp_path, layout)
     assert bool(first_files & files(table.read())) == (layout is not None)
 
 
+def test_compaction_rewrites_only_partitions_with_several_writes(spark, table):
+    others = {name for name in files(table.read()) if "=2024-03-" not in name}
+    table.append(local_frame(spark, ROWS[4:], SCHEMA))
+    for _ in range(2):
+        table.compact()
+        assert table.version() == 3
+    assert_same_rows(table.read(), ROWS + ROWS[4:])
+    assert len(files(table.read()) - others) == 1 and others < files(table.read())
+    assert table.progress() == {"mark": 1}
+
+
 def test_a_hot_day_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(0, 90_000, 1, 8).selectExpr(
         "xxhash64(id) AS id", "date_add(DATE '2024-01-01', int(if(id % 3 = 0, 0, id % 20))) AS day"
@@ -139,7 +151,8 @@ def test_the_catalog_follows_every_publication(spark, tmp_path):
     added = [(7, DAYS[1], 1), (8, None, 1)]
     table.replace_partitions({"2024-01-31"}, local_frame(spark, added, SCHEMA))
     assert_same_rows(spark.sql("SELECT id, day, version FROM followed.rows"), ROWS[1:] + added)
-    assert [(listed.name, listed.description) for listed in spark.catalog.listTables("followed")] == [("rows", entry.description)]
+    (listed,) = spark.catalog.listTables("followed")
+    assert (listed.name, listed.description) == ("rows", entry.description)
     assert spark.catalog.listColumns("followed.rows")[0].description == "The row's id"
     assert namespace_labels(spark, "followed") == {"team": "data, sales"}
     assert table_labels(spark, entry.full_name) == {"kind": "test"}
