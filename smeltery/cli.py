@@ -6,13 +6,13 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from smeltery.operators.checks import CheckFailed
 from smeltery.operators.date_ranges import expire
 from smeltery.plans.replication import queries as replication_queries
-from smeltery.plans.replication.replicas import FEED_KEYS, Replica
 from smeltery.plans.retail import gold, incremental, medallion
 from smeltery.plans.retail import queries as retail_queries
 from smeltery.plans.retail.lakehouse import Lakehouse
@@ -88,16 +88,16 @@ def retail_maintain(spark: SparkSession, args: Namespace) -> None:
             print(folder)
 
 
-def replicate(spark: SparkSession, args: Namespace) -> None:
-    """Merge what a change feed has delivered since the last run into its replica."""
-    replica = Replica.at(spark, f"{args.root}/raw/{args.feed}", args.feed, raw_bytes(spark, args.data_dir, args.feed))
-    replica.catch_up(read_raw(spark, args.data_dir, args.feed))
+def school_replicate(spark: SparkSession, args: Namespace) -> None:
+    """Merge what the change feeds have delivered since the last run into their replicas."""
+    Warehouse(spark, args.root).replicate(raw_tables(spark, args.data_dir), partial(raw_bytes, spark, args.data_dir))
 
 
 def school_build(spark: SparkSession, args: Namespace) -> None:
-    """Build and test the staging, intermediate and star-schema models."""
+    """Bring the replicas up to date, then build and test the staging, intermediate and star-schema models."""
     warehouse = Warehouse(spark, args.root)
-    warehouse.build(raw_tables(spark, args.data_dir), args.run_id)
+    raw = warehouse.replicate(raw_tables(spark, args.data_dir), partial(raw_bytes, spark, args.data_dir))
+    warehouse.build(raw, args.run_id)
     warehouse.summary().show(truncate=False)
 
 
@@ -114,7 +114,6 @@ def _follow_with_gold(lake: Lakehouse) -> None:
 
 _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the names that 'list' shows"},
-    "feed": {"choices": FEED_KEYS},
     "data_dir": {"help": "the folder of raw tables, each stored as <table>.parquet"},
     "landing": {"help": "the folder in which CSV files are delivered"},
     "root": {"help": "the folder under which tables are stored"},
@@ -136,7 +135,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     retail_merge: ("data_dir", "root"),
     retail_backfill: ("data_dir", "root", "first", "last"),
     retail_maintain: ("root", "as_of", "--retention-days"),
-    replicate: ("feed", "data_dir", "root"),
+    school_replicate: ("data_dir", "root"),
     school_build: ("data_dir", "root", "--run-id"),
     school_refresh: ("data_dir", "root"),
 }

@@ -53,5 +53,6 @@ def parse_count(text: Column) -> Column:
 
 
 def parse_flag(text: Column) -> Column:
-    """The word true or false, in any case."""
-    return F.when(spells(text, "(?i:false)"), False).when(spells(text, "(?i:true)"), True)
+    """The word true or false, in any case. The usual spellings are settled without a pattern."""
+    usual = F.when(text == "FALSE", False).when(text == "TRUE", True)
+    return usual.when(spells(text, "(?i:false)"), False).when(spells(text, "(?i:true)"), True)

@@ -44,7 +44,8 @@ def _affected_partitions(table: Table, keys: DataFrame) -> set[str]:
     """Where the keys are stored: known from the keys alone, or else from a scan of the key columns."""
     if table.layout is None or table.layout.column in keys.columns:
         return table.partitions_of(keys)
-    return table.partitions_of(matching(table.read(), keys))
+    places = table.read().select(*keys.columns, table.layout.column).distinct()
+    return table.partitions_of(matching(places, keys))
 
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, progress: Mapping | None = None) -> None:

@@ -37,7 +37,7 @@ def history(changes: DataFrame, key: str) -> DataFrame:
     A version ends with the key's next change in ``change_seq``; ``ended_by`` is that change's op.
     A delete ends a version and starts none.
     """
-    newest_first = changes.withColumn("age", -F.col("change_seq"))
+    newest_first = changes.withColumn("age", F.bitwise_not("change_seq"))
     successor = F.struct("age", "committed_at", "op")
     return (
         with_earlier_max(newest_first, [key], "age", _CHANGES_PER_SLICE, successor, "next")

@@ -1,7 +1,7 @@
 """Building the warehouse. Every model is written, then tested, and published only if it passes."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.checks import require
 from smeltery.operators.joins import not_matching
 from smeltery.operators.rows import side_by_side
+from smeltery.plans.replication.replicas import FEED_KEYS, Replica
 from smeltery.plans.school.models import BUILD_STEPS, DIMENSIONS, FACTS, MODELS, Model, Tables, derived
 from smeltery.plans.school.staging import UNKNOWN_ID
 from smeltery.session import concurrently, local_frame
@@ -52,7 +53,7 @@ def _orphaned_rows(rows: DataFrame, parent: Model, tables: Tables) -> DataFrame:
 
 
 class Warehouse:
-    """The stored models under ``root``."""
+    """The stored replicas and models under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -61,6 +62,18 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{MODELS[name].layer}/{name}")
 
+    def replicate(self, raw: Tables, expected_bytes: Callable[[str], int] = lambda feed: 0) -> Tables:
+        """Bring the replicas up to date, and return the raw tables with each feed replaced by its replica.
+
+        A replica holds the deciding change of each key. Models built from it are the same as from the
+        feed, but need not go through the feed's history again.
+        """
+        replicas = {
+            feed: Replica.at(self.spark, f"{self.root}/raw/{feed}", feed, expected_bytes(feed)) for feed in FEED_KEYS
+        }
+        concurrently(self.spark, *(partial(replica.catch_up, raw(feed)) for feed, replica in replicas.items()))
+        return lambda name: replicas[name].table.read() if name in replicas else raw(name)
+
     def build_one(self, name: str, raw: Tables) -> DataFrame:
         """Derive one model straight from the raw tables, test its grain, publish it and return its rows."""
         tables = derived(raw)

@@ -38,14 +38,18 @@ class SegmentModel:
     centroids: tuple[Centroid, ...]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``customer_segment``, ``distance`` and ``unseen_category`` to every row."""
-        indexed = with_category_index(rows, self.space.categories)
-        return self.with_nearest_centroid(indexed).select(
-            *rows.columns,
+        """Add ``unseen_category``, ``customer_segment`` and ``distance`` to every row.
+
+        They come out of a one-row generator. Spark would otherwise copy the whole search into any
+        later filter or join on them, and the copy is too large to compile well.
+        """
+        outcome = F.struct(
             (F.col("category_index") == len(self.space.categories)).alias("unseen_category"),
             "customer_segment",
             F.sqrt("squared_distance").alias("distance"),
         )
+        indexed = with_category_index(rows, self.space.categories)
+        return self.with_nearest_centroid(indexed).select(*rows.columns, F.inline(F.array(outcome)))
 
     def with_nearest_centroid(self, indexed: DataFrame) -> DataFrame:
         """Add ``customer_segment`` and ``squared_distance`` to rows that have a ``category_index``."""

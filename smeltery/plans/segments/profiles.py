@@ -13,52 +13,51 @@ from smeltery.functions.measures import (
 from smeltery.functions.parsing import MONEY
 
 
-def _in_cents(amount: str) -> Column:
+def _in_cents(amount: Column) -> Column:
     """Round as the decimal that a value stands for. One too large for a decimal has no cents anyway."""
-    return F.coalesce(F.round(F.col(amount).try_cast(MONEY), 2).cast("double"), F.col(amount).cast("double"))
+    return F.coalesce(F.round(amount.try_cast(MONEY), 2).cast("double"), amount)
 
 
 def profile(gold: DataFrame) -> DataFrame:
     """Size, customers, spend, dominant category and return rate of each segment.
 
-    Grouping sets total the rows per segment, per category and per customer in the same scan.
+    Each row is totalled twice in the same scan: for its whole segment, and for its category in it.
     """
-    segment, category, customer = "customer_segment", "item_category", "customer_id"
-    levels = gold.groupingSets([[segment], [segment, category], [segment, customer]], segment, category, customer).agg(
-        (F.grouping(category) == 0).alias("is_category"),
-        (F.grouping(customer) == 0).alias("is_customer"),
-        F.count("*").alias("rows"),
-        F.count_if("is_returned").alias("returned"),
-        F.sum("days_to_first_purchase").cast("decimal(20,0)").alias("days"),
-        F.try_sum(F.col("amount").try_cast(MONEY)).alias("spend"),
-        F.min(F.col("amount").cast("double")).alias("least"),
-        F.max(F.col("amount").cast("double")).alias("greatest"),
-        F.stddev("amount").alias("deviation"),
-    )
-    whole = ~F.col("is_category") & ~F.col("is_customer")
-    totals = ["rows", "returned", "days", "spend", "least", "greatest", "deviation"]
-    rows = F.col("rows")
+    per_category, rows, amount = F.col("per_category"), F.count("*"), F.col("amount").cast("double")
+    exact_mean = rounded_quotient(F.try_sum(F.col("amount").try_cast(MONEY)), rows, 2)
+    figures = {
+        "total_transactions": rows,
+        "unique_customers": F.count_distinct(F.when(~per_category, F.col("customer_id"))),
+        "avg_spend": F.coalesce(exact_mean, F.avg(amount)),
+        "min_spend": _in_cents(F.min(amount)),
+        "max_spend": _in_cents(F.max(amount)),
+        "stddev_spend": _in_cents(F.stddev(amount)),
+        "avg_days_to_purchase": rounded_quotient(F.sum("days_to_first_purchase").cast("decimal(20,0)"), rows, 1),
+        "return_rate_pct": rounded_quotient(F.count_if("is_returned") * 100, rows, 1),
+    }
     return (
-        levels.groupBy(segment)
+        gold.withColumn("per_category", F.explode(F.lit([False, True])))
+        .groupBy("customer_segment", "per_category", F.when(per_category, F.col("item_category")).alias("category"))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .groupBy("customer_segment")
         .agg(
-            F.count(customer).alias("unique_customers"),
-            most_frequent(category, F.when(F.col("is_category"), rows)).alias("dominant"),
-            *(F.max(F.when(whole, F.col(total))).alias(total) for total in totals),
+            *(F.max(F.when(~per_category, F.col(name))).alias(name) for name in figures),
+            most_frequent("category", F.when(per_category, F.col("total_transactions"))).alias("dominant"),
         )
         .select(
-            segment,
-            rows.alias("total_transactions"),
+            "customer_segment",
+            "total_transactions",
             "unique_customers",
-            rounded_quotient(F.col("spend"), rows, 2).alias("avg_spend"),
-            _in_cents("least").alias("min_spend"),
-            _in_cents("greatest").alias("max_spend"),
-            _in_cents("deviation").alias("stddev_spend"),
+            "avg_spend",
+            "min_spend",
+            "max_spend",
+            "stddev_spend",
             F.col("dominant.value").alias("dominant_category"),
             F.col("dominant.count").alias("dominant_category_transactions"),
-            rounded_quotient(F.col("days"), rows, 1).alias("avg_days_to_purchase"),
-            rounded_quotient(F.col("returned") * 100, rows, 1).alias("return_rate_pct"),
+            "avg_days_to_purchase",
+            "return_rate_pct",
         )
-        .orderBy(segment)
+        .orderBy("customer_segment")
     )
 
 

@@ -50,15 +50,14 @@ class ByDate:
     def partition_of(self, day: date) -> str:
         return (day if self.grain == "day" else day.replace(day=1)).isoformat()
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    @property
+    def file_columns(self) -> tuple[str, ...]:
         """Large tables give each cluster files of its own; small ones only sort within a file."""
-        own_files = self.cluster_by if self.grain == "day" else ()
-        order = dict.fromkeys([self.partition_column, *self.cluster_by, self.column])
-        return (
-            rows.withColumn(self.partition_column, self.partition())
-            .hint("rebalance", self.partition_column, *own_files)
-            .sortWithinPartitions(*order)
-        )
+        return (self.partition_column, *(self.cluster_by if self.grain == "day" else ()))
+
+    @property
+    def sort_columns(self) -> tuple[str, ...]:
+        return tuple(dict.fromkeys([self.partition_column, *self.cluster_by, self.column]))
 
 
 @dataclass(frozen=True)
@@ -87,17 +86,29 @@ class ByIdRange:
     def partition(self) -> Column:
         return F.pmod(F.expr(f"`{self.column}` div {self.ids_per_range}"), F.lit(self.partitions))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.withColumn(self.partition_column, self.partition())
-            .hint("rebalance", self.partition_column)
-            .sortWithinPartitions(self.partition_column, self.column)
-        )
+    @property
+    def file_columns(self) -> tuple[str, ...]:
+        return (self.partition_column,)
+
+    @property
+    def sort_columns(self) -> tuple[str, ...]:
+        return self.partition_column, self.column
 
 
 Layout = ByDate | ByIdRange
 
 
+def arrange(rows: DataFrame, layout: Layout, grouped: bool = False) -> DataFrame:
+    """Rows with their partition column, ready to be written.
+
+    ``grouped`` rows come straight from the files of a table with the same partitions, and need no shuffle.
+    """
+    placed = rows.withColumn(layout.partition_column, layout.partition())
+    if not grouped:
+        placed = placed.hint("rebalance", *layout.file_columns)
+    return placed.sortWithinPartitions(*layout.sort_columns)
+
+
 def as_record(layout: Layout | None) -> dict | None:
     """A layout in the form in which it is stored with its table."""
     return asdict(layout) if layout else None

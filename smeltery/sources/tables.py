@@ -90,10 +90,15 @@ class Table:
         if not self.version():
             self._publish(1, self._new_record(like, []))
 
-    def replace(self, rows: DataFrame, progress: Mapping | None = None, audit: Audit | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, forget earlier progress, and return the stored rows."""
+    def replace(
+        self, rows: DataFrame, progress: Mapping | None = None, audit: Audit | None = None, grouped: bool = False
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, forget earlier progress, and return the stored rows.
+
+        For ``grouped``, see :func:`smeltery.sources.layouts.arrange`.
+        """
         version = self.version()
-        record = self._new_record(rows, self._write(rows))
+        record = self._new_record(rows, self._write(rows, grouped))
         stored = self._read(record)
         findings = audit(stored) if audit else None
         self._publish(version + 1, {**record, "progress": {**(progress or {}), **(findings or {})}})
@@ -103,7 +108,11 @@ class Table:
         self.replace_partitions((), rows, progress)
 
     def replace_partitions(
-        self, partitions: Collection[str], rows: DataFrame | None, progress: Mapping | None = None
+        self,
+        partitions: Collection[str],
+        rows: DataFrame | None,
+        progress: Mapping | None = None,
+        grouped: bool = False,
     ) -> None:
         """Drop ``partitions`` and add ``rows``, if any, in one step. All other files stay as they are."""
         version = self.version()
@@ -112,7 +121,7 @@ class Table:
         if rows is not None and dict(rows.dtypes) != record["columns"]:
             raise ValueError(f"{self.path} has the columns {record['columns']}, not {dict(rows.dtypes)}")
         kept = [folder for folder in record["folders"] if _partition(folder) not in partitions]
-        folders = kept + ([] if rows is None else self._write(rows))
+        folders = kept + ([] if rows is None else self._write(rows, grouped))
         progress = {**record["progress"], **(progress or {})}
         self._publish(version + 1, {**record, "folders": folders, "progress": progress})
 
@@ -165,12 +174,13 @@ class Table:
         paths = [f"{self._data}/{folder}" for folder in record["folders"]]
         return reader.option("basePath", self._data).parquet(*paths).select(*record["columns"])
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, grouped: bool) -> list[str]:
         write = f"write_id={uuid.uuid4().hex}"
         if self.layout is None:
             rows.write.parquet(f"{self._data}/{write}")
             return [write]
-        self.layout.arrange(rows).write.partitionBy(self.layout.partition_column).parquet(f"{self._data}/{write}")
+        arranged = layouts.arrange(rows, self.layout, grouped)
+        arranged.write.partitionBy(self.layout.partition_column).parquet(f"{self._data}/{write}")
         return self._partition_folders(write)
 
     def _partition_folders(self, write: str) -> list[str]:

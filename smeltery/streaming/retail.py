@@ -40,7 +40,7 @@ def ingest_files(
         return {**loaded, lake.silver: clean, lake.gold: gold.table_rows(clean, model)}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch, measure=True):
             appends = (partial(append_once, table, rows, batch_id) for table, rows in outputs(batch).items())
             concurrently(lake.spark, *appends)
 

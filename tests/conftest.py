@@ -7,15 +7,18 @@ from tests.support import sample_dir, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any reliance on UTC shows."""
+    """A session tuned for tiny inputs, in a zone with daylight saving so that any reliance on UTC shows."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
         {
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "6g",
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },

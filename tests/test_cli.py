@@ -55,8 +55,8 @@ def test_followed_layers_can_be_corrected_backfilled_and_expired(spark, tmp_path
 
 def test_the_school_commands_agree_with_each_other(spark, sample, tmp_path):
     root = str(tmp_path)
-    for command in (["school-build"], ["school-refresh"], ["replicate", "student_changes"]):
-        assert main([*command, sample, root]) == 0
+    for command in ("school-replicate", "school-build", "school-refresh"):
+        assert main([command, sample, root]) == 0
     built = Warehouse(spark, root).table
     refreshed = PerformanceMetrics(spark, f"{root}/incremental").fact
     assert_same_rows(refreshed.read(), built("fact_performance_metrics").read())

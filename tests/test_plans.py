@@ -41,6 +41,10 @@ def test_cleaning_parses_a_filtered_column_once(spark, sample, plan):
     assert plan(clean_rows(spark, sample)).count("RLIKE(purchase_date") == 1
 
 
+def test_a_filter_on_the_segment_does_not_repeat_the_search(spark, sample, plan):
+    assert plan(segmented_rows(spark, sample).where("customer_segment = 2")).count("least(") == 1
+
+
 def test_csv_files_are_parsed_without_a_shuffle(spark, tmp_path, plan):
     records = csv_files.read_records(spark, deliver_csv(tmp_path, "a.csv", [transaction()]), TRANSACTION_SCHEMA)
     text = plan(csv_files.accepted(records))
