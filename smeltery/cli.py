@@ -26,7 +26,7 @@ from smeltery.plans.segments.training import SEGMENTS
 from smeltery.session import build_session
 from smeltery.sources.raw import raw_bytes, read_raw
 from smeltery.streaming.batches import finish
-from smeltery.streaming.retail import ingest_files
+from smeltery.streaming.retail import files_to_gold
 
 QUERIES = {
     name: function
@@ -58,7 +58,7 @@ def retail_follow(spark: SparkSession, args: Namespace) -> None:
     lake = Lakehouse.at(spark, args.root, args.grain)
     if not lake.model.version():
         lake.model.save(DEPLOYED_MODEL)
-    finish(ingest_files(args.landing, lake, lake.model.load(), args.every))
+    finish(files_to_gold(args.landing, lake, args.every))
     gold.require_all_rows(lake)
 
 

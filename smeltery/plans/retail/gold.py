@@ -25,18 +25,17 @@ def table_rows(silver: DataFrame, model: SegmentModel) -> DataFrame:
 def refresh(lake: Lakehouse) -> None:
     """Bring Gold in line with the stored Silver table and the saved model, with as little work as possible.
 
-    Gold records the versions that it was made from. A new model rescores everything, a change to
-    Silver only the partitions that changed, and otherwise there is nothing to write. Gold has
-    Silver's partitions, so no row is shuffled.
+    Gold records the versions that it was made from. A new model rescores everything; otherwise only
+    appended rows and rewritten partitions are scored. Gold has Silver's partitions, so no row is shuffled.
     """
     silver_version, model_version = lake.silver.version(), lake.model.version()
     lineage, built_from = {"silver_version": silver_version, "model_version": model_version}, lake.gold.progress()
     model = lake.model.load(model_version)
     if built_from.get("model_version") != model_version:
         lake.gold.replace(table_rows(lake.silver.read(version=silver_version), model), lineage, grouped=True)
-    elif changed := lake.silver.changed_partitions(built_from["silver_version"], silver_version):
-        rescored = table_rows(lake.silver.read(changed, silver_version), model)
-        lake.gold.replace_partitions(changed, rescored, lineage, grouped=True)
+    elif built_from["silver_version"] != silver_version:
+        dropped, added = lake.silver.changes(built_from["silver_version"], silver_version)
+        lake.gold.replace_partitions(dropped, table_rows(added, model), lineage, grouped=True)
     else:
         lake.gold.register()
 

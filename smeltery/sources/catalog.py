@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from smeltery.sources.layouts import NULL_PARTITION
+from smeltery.sources.layouts import NULL_PARTITION, WRITE_COLUMN
 
 # Labels are stored as properties under this prefix, which tells them from the catalog's own.
 _LABEL = "label."
@@ -63,12 +63,15 @@ class CatalogEntry:
     ) -> None:
         """List an external table that consists of the given partition folders under ``location``.
 
-        The entry is completed under another name and then takes the place of any earlier one, so
-        that no query sees a part of it. Dropping an external entry leaves its files alone.
+        If the table has only grown, its new partitions are added. Otherwise the entry is completed under
+        another name and then takes the place of the earlier one, so that no query sees a part of it.
+        Dropping an external entry leaves its files alone.
         """
         self.namespace.create_if_missing(spark)
-        if spark.catalog.tableExists(self.full_name) and spark.catalog.getTable(self.full_name).tableType == "MANAGED":
-            raise ValueError(f"{self.full_name} is a managed table; replacing it would delete its files")
+        listed = self._listed_folders(spark)
+        if listed and listed.issubset(folders):
+            _add_partitions(spark, self.full_name, location, [folder for folder in folders if folder not in listed])
+            return
         draft = f"`{self.namespace.name}`.`draft_{uuid.uuid4().hex}`"
         declarations = ", ".join(
             f"`{name}` {data_type} COMMENT {_quoted(self.column_descriptions.get(name, ''))}"
@@ -79,11 +82,24 @@ class CatalogEntry:
             f"LOCATION {_quoted(location)} COMMENT {_quoted(self.description)} "
             f"{_properties('TBLPROPERTIES', self.labels)}"
         )
-        if folders:
-            spark.sql(f"ALTER TABLE {draft} ADD {' '.join(_partition(location, folder) for folder in folders)}")
+        _add_partitions(spark, draft, location, folders)
         spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
         spark.sql(f"ALTER TABLE {draft} RENAME TO {self.full_name}")
 
+    def _listed_folders(self, spark: SparkSession) -> set[str]:
+        if not spark.catalog.tableExists(self.full_name):
+            return set()
+        if spark.catalog.getTable(self.full_name).tableType == "MANAGED":
+            raise ValueError(f"{self.full_name} is a managed table; replacing it would delete its files")
+        if WRITE_COLUMN not in spark.table(self.full_name).columns:
+            return set()
+        return {folder for (folder,) in spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()}
+
+
+def _add_partitions(spark: SparkSession, table: str, location: str, folders: list[str]) -> None:
+    if folders:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(_partition(location, folder) for folder in folders)}")
+
 
 def _partition(location: str, folder: str) -> str:
     levels = (level.split("=") for level in folder.split("/"))

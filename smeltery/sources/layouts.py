@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 Grain = Literal["day", "month"]
 
+# Above its partitions, every table has one folder per write, named by this column.
+WRITE_COLUMN = "write_id"
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Below this size, a year of rows makes day folders whose files cost more to list and open than to read.

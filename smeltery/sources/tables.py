@@ -16,7 +16,7 @@ from smeltery.session import local_frame
 from smeltery.sources import layouts
 from smeltery.sources.catalog import CatalogEntry
 from smeltery.sources.files import Folder, Journal
-from smeltery.sources.layouts import NULL_PARTITION, Layout
+from smeltery.sources.layouts import NULL_PARTITION, WRITE_COLUMN, Layout
 
 _WHOLE_TABLE = "all"
 
@@ -79,6 +79,13 @@ class Table:
         changed = set(self._record(since)["folders"]) ^ set(self._record(until)["folders"])
         return {_partition(folder) for folder in changed}
 
+    def changes(self, since: int, until: int) -> tuple[set[str], DataFrame]:
+        """The partitions to drop and the rows to add, in order to turn one version into a later one."""
+        old, record = set(self._record(since)["folders"]), self._journal.read(until)
+        dropped = {_partition(folder) for folder in old.difference(record["folders"])}
+        added = [folder for folder in record["folders"] if folder not in old or _partition(folder) in dropped]
+        return dropped, self._read({**record, "folders": added})
+
     def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of some or all partitions. Later writes do not change what is returned."""
         record = self._journal.read(self.version() if version is None else version)
@@ -161,7 +168,7 @@ class Table:
         partition = {self.layout.partition_column: self.layout.partition_type} if self.layout else {}
         return {
             "columns": dict(rows.dtypes),
-            "folder_columns": {"write_id": "string", **partition},
+            "folder_columns": {WRITE_COLUMN: "string", **partition},
             "layout": layouts.as_record(self.layout),
             "folders": folders,
             "progress": {},
@@ -175,7 +182,7 @@ class Table:
         return reader.option("basePath", self._data).parquet(*paths).select(*record["columns"])
 
     def _write(self, rows: DataFrame, grouped: bool) -> list[str]:
-        write = f"write_id={uuid.uuid4().hex}"
+        write = f"{WRITE_COLUMN}={uuid.uuid4().hex}"
         if self.layout is None:
             rows.write.parquet(f"{self._data}/{write}")
             return [write]

@@ -22,31 +22,36 @@ from smeltery.streaming.batches import append_once, first_arrivals, start, still
 _QUALITY_REPORT = "check_name string, passed boolean, violations bigint, rows_checked bigint"
 
 
-def ingest_files(
-    landing: str, lake: Lakehouse, model: SegmentModel | None = None, every: str | None = None
-) -> StreamingQuery:
-    """Append each CSV file that lands to Bronze once, and its bad lines to the quarantine.
+def files_to_bronze(landing: str, lake: Lakehouse, every: str | None = None) -> StreamingQuery:
+    """Append each CSV file that lands to Bronze once, and its bad lines to the quarantine."""
+    return _follow_files(landing, lake, every, refine=False)
 
-    Given a model, its rows go on to Silver and Gold in the same batch. Every table records the last
-    batch that it took, so after a stop between two tables the batch is completed and not repeated.
-    """
+
+def files_to_gold(landing: str, lake: Lakehouse, every: str | None = None) -> StreamingQuery:
+    """As :func:`files_to_bronze`, and in the same batch on to Silver and, with the saved model, to Gold."""
+    return _follow_files(landing, lake, every, refine=True)
+
+
+def _follow_files(landing: str, lake: Lakehouse, every: str | None, refine: bool) -> StreamingQuery:
+    """Every table records how far it has got, so after a stop between two tables a batch is completed, not repeated."""
 
     def outputs(records: DataFrame) -> dict[Table, DataFrame]:
         rows = csv_files.accepted(records)
         loaded = {lake.bronze: rows, lake.rejected_lines: csv_files.rejected(records).hint("rebalance")}
-        if model is None:
-            return loaded
-        clean = silver.stamped(silver.clean(rows))
-        return {**loaded, lake.silver: clean, lake.gold: gold.table_rows(clean, model)}
+        return {**loaded, lake.silver: silver.stamped(silver.clean(rows))} if refine else loaded
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch, measure=True):
             appends = (partial(append_once, table, rows, batch_id) for table, rows in outputs(batch).items())
             concurrently(lake.spark, *appends)
+        if refine:
+            gold.refresh(lake)
 
     arriving = csv_files.stream_records(lake.spark, landing, TRANSACTION_SCHEMA)
     for table, rows in outputs(arriving).items():
         table.create_if_missing(rows)
+    if refine:
+        gold.refresh(lake)
     return start(arriving, handle, lake.bronze, every)
 
 

@@ -123,6 +123,18 @@ def test_gold_rescores_only_the_days_that_a_merge_touched(spark, lake):
     assert lake.gold.changed_partitions(2, 3) == lake.silver.partitions()
 
 
+def test_gold_keeps_its_files_when_rows_are_only_appended(spark, lake):
+    lake.model.save(DEPLOYED_MODEL)
+    files = [set()]
+    for day in (1, 2):
+        delivery = raw_frame(spark, "transaction_loads", [transaction(row_id=day, loaded_at=at(day))])
+        incremental.append_deliveries(delivery, lake.silver)
+        gold.refresh(lake)
+        files.append(set(lake.gold.read().inputFiles()))
+    assert files[0] < files[1] < files[2]
+    assert_same_rows(lake.gold.read().select("row_id"), [(1,), (2,)])
+
+
 def test_a_backfill_leaves_other_days_even_if_a_correction_crosses_its_edge(spark, lake):
     raw = raw_frame(spark, "raw_transactions", PURCHASES[:3])
     silver.build(raw, lake.silver)

@@ -72,22 +72,33 @@ def table(spark, tmp_path):
 
 def forget_last_commit(path: str) -> None:
     """As if the job had died after publishing its last batch, but before Spark recorded that."""
-    last = max(Path(path, "checkpoint", "commits").glob("[0-9]*"), key=lambda commit: int(commit.name))
+    commits = Path(path.removeprefix("file:"), "checkpoint", "commits")
+    last = max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name))
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
     last.unlink()
 
 
+def test_a_file_is_loaded_once_even_if_its_batch_is_run_again(spark, tmp_path):
+    lake = Lakehouse.at(spark, str(tmp_path / "lake"), namespace="arriving")
+    for name in ("a.csv", "b.csv"):
+        finish(retail.files_to_bronze(deliver_csv(tmp_path / "landing", name, [transaction()]), lake))
+        forget_last_commit(lake.bronze.path)
+    assert_same_rows(spark.sql("SELECT file_name FROM arriving_bronze.raw_transactions"), [("a.csv",), ("b.csv",)])
+    assert not lake.silver.version()
+
+
 def test_files_reach_every_layer_once_wherever_the_job_stops(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "MOST_BATCHES_PER_PARTITION", 1)
     lake = Lakehouse.at(spark, str(tmp_path / "lake"), namespace=None)
+    lake.model.save(DEPLOYED_MODEL)
     rows = [transaction(amount="1000", item_category="Electronics"), transaction(amount="0")]
     landing = deliver_csv(tmp_path / "landing", "a.csv", rows, "cut,off")
-    finish(retail.ingest_files(landing, lake, DEPLOYED_MODEL))
+    finish(retail.files_to_gold(landing, lake))
     deliver_csv(tmp_path / "landing", "a again.csv", rows, "cut,off")
     with stop_before_publishing(lake.gold.path):
-        finish(retail.ingest_files(landing, lake, DEPLOYED_MODEL))
+        finish(retail.files_to_gold(landing, lake))
     for _ in range(2):
-        finish(retail.ingest_files(landing, lake, DEPLOYED_MODEL))
+        finish(retail.files_to_gold(landing, lake))
     gold.require_all_rows(lake)
     assert_same_rows(lake.bronze.read().groupBy("file_name").count(), [("a.csv", 2), ("a again.csv", 2)])
     assert_same_rows(lake.rejected_lines.read(), [("a.csv", "cut,off"), ("a again.csv", "cut,off")])
