@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
-Nothing is broadcast by hint. Spark broadcasts a side when it finds it under the session's
+These add no broadcast hint. Spark broadcasts a side when it finds it under the session's
 size threshold; otherwise it shuffles both sides and splits the partitions of hot keys.
 """
 

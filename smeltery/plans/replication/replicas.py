@@ -18,6 +18,7 @@ _CHANGES_PER_SLICE = 2**18
 
 
 def is_delete() -> Column:
+    """Whether a change removes its row. Any other op sets the whole row."""
     return F.col("op") == "D"
 
 
@@ -83,6 +84,7 @@ class Replica:
             self.apply(feed.where(new.window), new.progress)
 
     def live(self) -> DataFrame:
+        """The rows that exist at the source, as far as the applied changes tell."""
         return self.table.read().where(~is_delete())
 
 

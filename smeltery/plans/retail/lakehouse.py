@@ -93,6 +93,7 @@ class Lakehouse:
         return Table(self.spark, f"{self.root}/silver/rejected_rows")
 
     def report(self, name: str) -> Table:
+        """The table in which a named report is kept."""
         return Table(self.spark, f"{self.root}/reports/{name}")
 
     def describe_layers(self) -> DataFrame:

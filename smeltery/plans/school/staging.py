@@ -88,6 +88,7 @@ def unknown_value(name: str, data_type: str) -> int | str | None:
 
 
 def is_completed() -> Column:
+    """Whether a staged submission or event was completed."""
     return F.col("status") == "completed"
 
 

@@ -60,6 +60,7 @@ class Warehouse:
         self.root = root
 
     def table(self, name: str) -> Table:
+        """The stored table of a model."""
         return Table(self.spark, f"{self.root}/{MODELS[name].layer}/{name}")
 
     def replicate(self, raw: Tables, expected_bytes: Callable[[str], int] = lambda feed: 0) -> Tables:

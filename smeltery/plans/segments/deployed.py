@@ -1,12 +1,12 @@
 """The four-segment model that is already in production, and that reports use until it is retrained."""
 
-from smeltery.plans.segments.features import FeatureSpace
+from smeltery.plans.segments.features import FeatureSpace, in_feature_order
 from smeltery.plans.segments.model import Centroid, SegmentModel
 
 # The mean amount and the favourite category of segments 1 to 4.
 _SEGMENTS = ((593.76, "Home"), (1047.95, "Electronics"), (220.55, "Beauty"), (774.34, "Automotive"))
-# The categories that the model knows, in feature order, and the deviation by which it scales amounts.
-_CATEGORIES = ("Apparel", "Automotive", "Beauty", "Electronics", "Home", "Sports")
+# The categories that the model knows, and the deviation by which it scales amounts.
+_CATEGORIES = in_feature_order(("Electronics", "Beauty", "Sports", "Home", "Apparel", "Automotive"))
 _DEVIATION = 350.0
 # A centroid's coordinate for its favourite category, and for each of the others.
 _FAVOURITE_SHARE, _OTHER_SHARE = 0.5, 0.1

@@ -134,6 +134,7 @@ class ModelStore:
         self._journal = Journal(spark, path)
 
     def version(self) -> int:
+        """How many times a model has been saved here."""
         return self._journal.version()
 
     def progress(self) -> dict:
@@ -142,9 +143,11 @@ class ModelStore:
         return self._journal.read(version)["progress"] if version else {}
 
     def save(self, model: SegmentModel, progress: Mapping | None = None) -> None:
+        """Store a model with its scaling and categories as the new current one."""
         self._journal.write(self.version() + 1, {**asdict(model), "progress": dict(progress or {})})
 
     def load(self, version: int | None = None) -> SegmentModel:
+        """The current model, or an earlier version."""
         record = self._journal.read(self.version() if version is None else version)
         space = record["space"]
         return SegmentModel(

@@ -110,6 +110,7 @@ class Assignment:
 
     @property
     def sizes(self) -> list[int]:
+        """The number of rows of each centroid."""
         return self._per_centroid("rows")
 
     @property
@@ -244,19 +245,20 @@ def spread_starts(data: TrainingSet, size: int = SEGMENTS, starts: int = 1, seed
 
 
 def train(data: TrainingSet, size: int = SEGMENTS, max_steps: int = MAX_STEPS, seed: int = SEED) -> SegmentModel:
-    """The best of several k-means++ starts, each stepped until it settles. Ids rise with the amount."""
+    """Step several k-means++ starts side by side until the best of them has settled. Ids rise with the amount."""
     if not data.rows:
         return SegmentModel(data.space, ())
-    settled, moving = [], assign(data.points, spread_starts(data, size, RESTARTS, seed))
-    for _ in range(max_steps - 1):
-        stepped = zip(moving, assign(data.points, [assignment.recentred() for assignment in moving]), strict=True)
-        moving = []
-        for before, after in stepped:
-            gained = after.mean_squared_distance < before.mean_squared_distance * (1 - SETTLED_GAIN)
-            (moving if gained else settled).append(after)
-        if not moving:
+    models, before = spread_starts(data, size, RESTARTS, seed), [math.inf] * RESTARTS
+    leader = 0
+    for _ in range(max_steps):
+        assignments = assign(data.points, models)
+        models = [assignment.recentred() for assignment in assignments]
+        costs = [assignment.mean_squared_distance for assignment in assignments]
+        leader = costs.index(min(costs))
+        if costs[leader] >= before[leader] * (1 - SETTLED_GAIN):
             break
-    best = min(settled + moving, key=lambda assignment: assignment.mean_squared_distance).recentred()
+        before = costs
+    best = models[leader]
     return replace(best, centroids=tuple(sorted(best.centroids, key=lambda centroid: centroid.amount)))
 
 

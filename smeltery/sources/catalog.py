@@ -27,6 +27,8 @@ def _labels(properties: Mapping[str, str]) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Namespace:
+    """A database in the catalog, with its description and labels."""
+
     name: str
     location: str
     description: str

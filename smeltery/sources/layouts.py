@@ -47,9 +47,11 @@ class ByDate:
         return self.column if self.grain == "day" else f"{self.column}_month"
 
     def partition(self) -> Column:
+        """The value of the partition column for each row."""
         return F.col(self.column) if self.grain == "day" else F.trunc(self.column, "month")
 
     def partition_of(self, day: date) -> str:
+        """The partition that holds a day, as it is spelt in folder names."""
         return (day if self.grain == "day" else day.replace(day=1)).isoformat()
 
     @property
@@ -86,6 +88,7 @@ class ByIdRange:
         return f"{self.column}_range"
 
     def partition(self) -> Column:
+        """The value of the partition column for each row."""
         return F.pmod(F.expr(f"`{self.column}` div {self.ids_per_range}"), F.lit(self.partitions))
 
     @property

@@ -65,6 +65,7 @@ class Table:
         return self._record(self.version())["progress"]
 
     def partitions(self) -> set[str]:
+        """The published partitions, as they are spelt in folder names."""
         return {_partition(folder) for folder in self._record(self.version())["folders"]}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -112,6 +113,7 @@ class Table:
         return stored
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
+        """Add ``rows`` and record ``progress``, in one step."""
         self.replace_partitions((), rows, progress)
 
     def replace_partitions(

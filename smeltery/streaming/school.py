@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.functions.clock import as_utc_instant
+from smeltery.functions.clock import as_utc_instant, moment
 from smeltery.operators.joins import matching, not_matching
 from smeltery.operators.rows import side_by_side
 from smeltery.plans.replication.monitoring import change_headers
@@ -55,6 +55,7 @@ class AssessmentScores:
         self._submissions = Replica.at(spark, f"{root}/submissions", "submission_changes", expected_bytes)
 
     def follow(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Keep ``figures`` current from a stream of submission changes."""
         staged = staging.standardised(changes, "submission_changes").select(
             "submission_id", "change_seq", "op", "assessment_id", "score", staging.is_completed().alias("is_completed")
         )
@@ -108,7 +109,9 @@ def watch_lag(
     """
     changes = change_headers(feeds).select("feed", "change_seq", "loaded_at", "lag")
     if disorder:
-        changes = changes.withColumn("arrival", as_utc_instant(F.col("loaded_at"))).withWatermark("arrival", disorder)
+        # Spark's watermark starts at 1970, and would drop changes from a clock that was reset to then or earlier.
+        arrival = as_utc_instant(F.greatest("loaded_at", moment("1970-01-02")))
+        changes = changes.withColumn("arrival", arrival).withWatermark("arrival", disorder)
     lags = first_arrivals(changes).select(
         "feed",
         F.window("loaded_at", "1 hour")["start"].alias("window_start"),

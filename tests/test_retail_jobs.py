@@ -1,4 +1,7 @@
-"""The retail jobs on stored tables: whole runs, stops and restarts, and incremental loads."""
+"""The retail jobs on stored tables: whole runs, stops and restarts, and incremental loads.
+
+The purchases and the cut-off line are made up for the tests.
+"""
 
 from datetime import date
 

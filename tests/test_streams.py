@@ -1,7 +1,11 @@
-"""Each stream against its batch form. Rows arrive shuffled, in three waves, and every stream is stopped once."""
+"""Each stream against its batch form. Rows arrive shuffled, in three waves, and every stream is stopped once.
+
+The purchases and the cut-off lines are made up for the tests.
+"""
 
 import random
 from collections.abc import Callable, Iterator
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -181,18 +185,18 @@ def test_hourly_lag_counts_each_change_once(spark, awkward, table, replay):
 
 
 def test_changes_read_further_out_of_order_than_allowed_are_not_lost_silently(spark, tmp_path, table):
-    def arrive(sequence: int, day: int) -> None:
-        row = {"change_seq": sequence, "op": "I", "committed_at": at(1), "loaded_at": at(day), "student_id": 1}
+    def arrive(sequence: int, time: datetime) -> None:
+        row = {"change_seq": sequence, "op": "I", "committed_at": at(1), "loaded_at": time, "student_id": 1}
         pq.write_table(arrow_rows("student_changes", [row]), tmp_path / "landing" / f"{sequence}.parquet")
         feed = stream_raw(spark, str(tmp_path / "landing"), "student_changes")
         finish(school.watch_lag({"student_changes": feed}, table, disorder="7 days"))
 
     (tmp_path / "landing").mkdir()
-    arrive(1, day=30)
-    arrive(2, day=25)
-    assert table.read().count() == 2
+    for sequence, time in enumerate([datetime(1970, 1, 1), at(30), at(25)]):
+        arrive(sequence, time)
+    assert table.read().count() == 3
     with pytest.raises(CheckFailed, match="watermark"):
-        arrive(3, day=2)
+        arrive(3, at(2))
 
 
 def test_a_checkpoint_that_is_behind_its_table_is_refused(spark, table):
