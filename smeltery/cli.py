@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.checks import CheckFailed
 from smeltery.operators.date_ranges import expire
@@ -38,11 +38,14 @@ QUERIES = {
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, and show its first rows or store all of them."""
-    rows = QUERIES[args.name](spark, args.data_dir)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(40, truncate=40)
+    _deliver(QUERIES[args.name](spark, args.data_dir), args.output)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a statement of Spark SQL on the layers, reports and models that are stored under a folder."""
+    Lakehouse.at(spark, args.root).register()
+    Warehouse(spark, args.root).register()
+    _deliver(spark.sql(args.statement), args.output)
 
 
 def retail_run(spark: SparkSession, args: Namespace) -> None:
@@ -107,6 +110,13 @@ def school_refresh(spark: SparkSession, args: Namespace) -> None:
     PerformanceMetrics(spark, f"{args.root}/incremental", size).refresh(raw_tables(spark, args.data_dir))
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(40, truncate=40)
+
+
 def _follow_with_gold(lake: Lakehouse) -> None:
     gold.refresh(lake)
     gold.require_all_rows(lake)
@@ -114,6 +124,7 @@ def _follow_with_gold(lake: Lakehouse) -> None:
 
 _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the names that 'list' shows"},
+    "statement": {"help": "the SQL text"},
     "data_dir": {"help": "the folder of raw tables, each stored as <table>.parquet"},
     "landing": {"help": "the folder in which CSV files are delivered"},
     "root": {"help": "the folder under which tables are stored"},
@@ -130,6 +141,7 @@ _ARGUMENTS = {
 }
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     query: ("name", "data_dir", "--output"),
+    sql: ("root", "statement", "--output"),
     retail_run: ("landing", "root", "--run-id", "--segments", "--grain", "--strict"),
     retail_follow: ("landing", "root", "--grain", "--every"),
     retail_merge: ("data_dir", "root"),

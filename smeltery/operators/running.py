@@ -19,6 +19,8 @@ from smeltery.session import materialize
 ROWS_PER_WINDOW = 50_000
 # Up to this many hot keys are broadcast to tell the rows apart; more are joined by shuffle.
 _MOST_BROADCAST_KEYS = 100_000
+# Ten seconds in microseconds. A slice then holds at most ten million times, and a year three million slices.
+TIME_SLICE = 10_000_000
 
 # For each kind of running figure: how to aggregate values, and how to merge two partial figures.
 _FOLDS = {

@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from smeltery.functions.clock import hour_number, hour_start, microsecond_number, seconds_between
 from smeltery.functions.measures import estimated_percentiles
 from smeltery.operators.rows import union_all
-from smeltery.operators.running import with_earlier_max
+from smeltery.operators.running import TIME_SLICE, with_earlier_max
 from smeltery.plans.replication.replicas import FEED_KEYS, is_delete
 
-# Ten seconds. A slice then holds at most ten million distinct times, and a year three million slices.
-_MICROSECONDS_PER_SLICE = 10_000_000
-
 
 def change_headers(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The bookkeeping columns of all feeds as one table, with each change's ``lag`` in seconds. Repeats stay."""
@@ -132,7 +129,7 @@ def overtaken_changes(headers: DataFrame) -> DataFrame:
     timed = headers.withColumn("arrival", microsecond_number(F.col("loaded_at")))
     change = F.struct("change_seq", "op")
     return (
-        with_earlier_max(timed, ["feed", "entity_id"], "arrival", _MICROSECONDS_PER_SLICE, change, "earlier")
+        with_earlier_max(timed, ["feed", "entity_id"], "arrival", TIME_SLICE, change, "earlier")
         .where(F.col("earlier.change_seq") > F.col("change_seq"))
         .select(
             "feed",

@@ -243,3 +243,17 @@ SELECT date_trunc('month', purchase_date)::DATE AS purchase_month, count(*) AS t
        100 * avg(is_returned::INT) AS return_rate_pct,
        100 * avg(is_returned::INT) FILTER (WHERE {_FLAG_KNOWN}) AS known_return_rate_pct
 FROM {cleaned(_WITH_RAW_TEXTS)} GROUP BY purchase_month"""
+
+SILVER_MERGE_AUDIT = f"""{LAYERS},
+outcomes AS (
+    SELECT transaction_id, if(transaction_id IS NULL, row_id, NULL) AS own_row, loaded_at,
+           row_id IN (SELECT row_id FROM {cleaned("transaction_loads")}) AS kept
+    FROM transaction_loads
+    QUALIFY row_number() OVER (PARTITION BY transaction_id, own_row, loaded_at ORDER BY row_id DESC) = 1)
+SELECT loaded_at, {rows_where("kept AND NOT existed")} AS inserted, {rows_where("kept AND existed")} AS replaced,
+       {rows_where("existed AND NOT kept")} AS voided, {rows_where("NOT kept AND NOT existed")} AS ignored
+FROM (
+    SELECT *, coalesce(lag(kept) OVER (PARTITION BY transaction_id, own_row ORDER BY loaded_at),
+                       transaction_id IN (SELECT transaction_id FROM silver), false) AS existed
+    FROM outcomes)
+GROUP BY loaded_at"""

@@ -9,12 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.clock import microsecond_number
 from smeltery.operators.date_ranges import replace_days
-from smeltery.operators.joins import not_matching
+from smeltery.operators.joins import lookup, matching, not_matching
 from smeltery.operators.merging import replace_keys, unhandled
 from smeltery.operators.rows import latest_per_key
-from smeltery.plans.retail.silver import SILVER_COLUMNS, clean, stamped
-from smeltery.session import cached
+from smeltery.operators.running import TIME_SLICE, with_earlier_max
+from smeltery.plans.retail.silver import SILVER_COLUMNS, clean, is_clean, stamped, typed
+from smeltery.session import cached, materialize
 from smeltery.sources.tables import Table
 
 # Of several load rows for one transaction, the highest in these columns decides.
@@ -57,6 +59,34 @@ def merge_deliveries(loads: DataFrame, table: Table) -> None:
             replace_keys(table, _named_ids(deciding), rows, new.progress)
 
 
+def merge_effects(silver: DataFrame, loads: DataFrame) -> DataFrame:
+    """For each delivery, how many transactions merging it into ``silver`` inserts, replaces, voids or ignores.
+
+    Deliveries apply in turn. A transaction is ignored if its last row in the delivery is not clean
+    and it has no stored row to void. Each row without an id is a transaction of its own.
+    """
+    outcomes = materialize(
+        with_merge_key(typed(loads))
+        .groupBy(MERGE_KEY, "transaction_id", "loaded_at")
+        .agg(F.max_by(is_clean(), "row_id").alias("kept"))
+        .withColumn("turn", microsecond_number(F.col("loaded_at"))),
+        "delivered-transactions",
+    )
+    stored = matching(silver.select("transaction_id").distinct(), outcomes.select("transaction_id"))
+    in_turn = with_earlier_max(outcomes, [MERGE_KEY], "turn", TIME_SLICE, F.struct("turn", "kept"), "earlier")
+    kept, existed = F.col("kept"), F.coalesce("earlier.kept", "stored")
+    return (
+        lookup(in_turn, stored.withColumn("stored", F.lit(True)), "transaction_id", defaults={"stored": False})
+        .groupBy("loaded_at")
+        .agg(
+            F.count_if(kept & ~existed).alias("inserted"),
+            F.count_if(kept & existed).alias("replaced"),
+            F.count_if(~kept & existed).alias("voided"),
+            F.count_if(~kept & ~existed).alias("ignored"),
+        )
+    )
+
+
 def backfill(raw: DataFrame, loads: DataFrame, table: Table, first: date, last: date) -> None:
     """Rebuild the days from ``first`` to ``last`` out of the raw history and all its corrections."""
     in_range = F.col("purchase_date").between(first, last)

@@ -96,6 +96,14 @@ class Lakehouse:
         """The table in which a named report is kept."""
         return Table(self.spark, f"{self.root}/reports/{name}")
 
+    def register(self) -> None:
+        """Make what is stored known to this session: the layers in the catalog, and each report as a view."""
+        for table in (self.bronze, self.silver, self.gold):
+            if table.version():
+                table.register()
+        for name in Folder(self.spark, f"{self.root}/reports").names():
+            self.report(name).create_view(name)
+
     def describe_layers(self) -> DataFrame:
         """The three layers as the catalog knows them, with the rows that a query by name finds."""
         rows = []

@@ -166,6 +166,11 @@ def silver_partition_backfill(
     return days.withColumn("rebuilt", F.col("purchase_date").between(first, last))
 
 
+def silver_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many transactions each delivery inserts into Silver, replaces, voids or ignores. Silver is not written."""
+    return incremental.merge_effects(clean_rows(spark, data_dir), _loads(spark, data_dir))
+
+
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver and Gold, merge the deliveries, rescore only what they touch, and report what changed."""
     lake = scratch_lakehouse(spark, data_dir)

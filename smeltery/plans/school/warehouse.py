@@ -100,6 +100,11 @@ class Warehouse:
             open_models = [model for model in step if self.table(model.name).progress().get("build_id") != build_id]
             concurrently(self.spark, *(partial(publish, model) for model in open_models))
 
+    def register(self) -> None:
+        """Make each stored model known to this session, as a view of its name."""
+        for name in MODELS:
+            self.table(name).create_view(name)
+
     def summary(self) -> DataFrame:
         """One row per model, with the figures that were measured on its written table."""
         rows = []

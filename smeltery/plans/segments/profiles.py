@@ -71,7 +71,10 @@ def estimated_profile(gold: DataFrame) -> DataFrame:
 
 
 def category_mix(gold: DataFrame) -> DataFrame:
-    """Each segment's categories with their share and rank; ties go to null, then to the first name."""
+    """Each segment's categories with their share and rank; ties go to null, then to the first name.
+
+    The windows see one row per segment and category.
+    """
     segment = Window.partitionBy("customer_segment")
     count = F.col("category_transactions")
     return (

@@ -154,6 +154,11 @@ class Table:
             data = Folder(self.spark, self._data).absolute_path()
             self.entry.point_at(self.spark, data, columns, list(record["folder_columns"]), record["folders"])
 
+    def create_view(self, name: str) -> None:
+        """Name the rows as they are now for SQL in this session, if the table exists."""
+        if self.version():
+            self.read().createOrReplaceTempView(name)
+
     def unused_folders(self) -> list[str]:
         """Replaced, expired and abandoned folders, for the storage owner's housekeeping."""
         used = set(self._record(self.version())["folders"])

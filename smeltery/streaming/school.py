@@ -123,8 +123,8 @@ def watch_lag(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A repeated batch is still computed, because that is what commits its state.
-        with cached(_hourly(batch), measure=True) as added:
-            if progress := still_open(table, batch_id):
+        with cached(_hourly(batch)) as added:
+            if added.count() and (progress := still_open(table, batch_id)):
                 table.replace(_hourly(table.read().unionByName(added)), progress)
 
     return start(lags, handle, table, every, mode="update")

@@ -35,6 +35,28 @@ def test_a_strict_run_ends_with_the_failed_checks(spark, tmp_path, capsys):
     assert "no_null_customer_id (1)" in capsys.readouterr().err
 
 
+@pytest.fixture
+def views_dropped_afterwards(spark):
+    yield
+    for table in spark.catalog.listTables():
+        spark.catalog.dropTempView(table.name)
+
+
+def test_sql_finds_stored_layers_reports_and_models_by_name(spark, tmp_path, views_dropped_afterwards):
+    root, output = str(tmp_path / "stored"), str(tmp_path / "result")
+    lake = Lakehouse.at(spark, root, namespace=None)
+    tables = {
+        "retail_bronze.raw_transactions": lake.bronze,
+        "model_metrics": lake.report("model_metrics"),
+        "dim_content": Warehouse(spark, root).table("dim_content"),
+    }
+    for rows, table in enumerate(tables.values(), 1):
+        table.replace(spark.range(rows))
+    statement = " UNION ALL ".join(f"SELECT count(*) AS n FROM {name}" for name in tables)
+    assert main(["sql", root, statement, "--output", output]) == 0
+    assert_same_rows(spark.read.parquet(output), [(1,), (2,), (3,)])
+
+
 def test_followed_layers_can_be_corrected_backfilled_and_expired(spark, tmp_path, capsys):
     root, old = str(tmp_path / "lake"), transaction(transaction_id="T0", purchase_date="2024-01-05")
     landing = deliver_csv(tmp_path / "landing", "a.csv", [old, transaction()])

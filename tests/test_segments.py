@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from smeltery.plans.retail import silver
 from smeltery.plans.retail.duckdb_sql import GOLD_SCORE_STORED_MODEL
 from smeltery.plans.retail.queries import gold_customer_segments
 from smeltery.plans.segments import customers, evaluation, features, profiles, queries, training
@@ -14,7 +15,7 @@ from smeltery.plans.segments.deployed import DEPLOYED_MODEL
 from smeltery.plans.segments.model import ModelStore
 from smeltery.session import local_frame
 from tests import dense_kmeans as dense
-from tests.support import assert_same_rows, duck, run_all, stop_before_publishing
+from tests.support import assert_same_rows, duck, raw_frame, run_all, stop_before_publishing, transaction
 
 TRAINED = [
     queries.segment_training_convergence,
@@ -300,3 +301,9 @@ def test_the_profile_rounds_doubles_as_the_decimals_that_they_stand_for(spark):
         (1, 1, 1, 1.01, 1.01, 1.01, None, "Home", 1, -1.0, 0.0),
         (2, 4, 0, 2.68, 2.68, 2.68, 0.0, "b", 3, -0.3, 25.0),
     ]
+
+
+def test_the_profile_has_a_mean_even_if_the_total_is_too_large_for_a_decimal(spark):
+    rows = silver.clean(raw_frame(spark, "raw_transactions", [transaction(amount="9e28")] * 2))
+    profile = profiles.profile(DEPLOYED_MODEL.score(rows)).first()
+    assert (profile.avg_spend, profile.max_spend, profile.stddev_spend) == (9e28, 9e28, 0)
