@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from smeltery.operators import running
 from smeltery.plans.replication import duckdb_sql as replication_sql
 from smeltery.plans.replication import queries as replication
 from smeltery.plans.retail import duckdb_sql as retail_sql
@@ -12,7 +13,8 @@ from smeltery.plans.school import duckdb_sql as school_sql
 from smeltery.plans.school import queries as school
 from smeltery.plans.segments import duckdb_sql as segments_sql
 from smeltery.plans.segments import queries as segments
-from tests.support import assert_matches_sql, run_all
+from smeltery.sources import layouts
+from tests.support import assert_matches_sql, run_all, settings
 
 AREAS = ((retail, retail_sql), (segments, segments_sql), (replication, replication_sql), (school, school_sql))
 STATEMENTS = {
@@ -31,3 +33,21 @@ def outcomes(spark, data_dir):
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_returns_what_its_sql_states(query, outcomes, data_dir):
     assert_matches_sql(outcomes[query].result(), STATEMENTS[query], data_dir)
+
+
+def test_the_plans_that_only_large_tables_get_return_the_same(spark, awkward, monkeypatch):
+    """Hot keys are sliced, tables have day partitions, and joins are shuffled."""
+    monkeypatch.setattr(running, "ROWS_PER_WINDOW", 2)
+    monkeypatch.setattr(layouts, "DAILY_FROM_BYTES", 0)
+    queries = (
+        retail.bronze_load_audit,
+        retail.silver_merge_audit,
+        retail.gold_incremental_refresh,
+        retail.partition_retention,
+        replication.cdc_students_history,
+        replication.cdc_out_of_order_changes,
+        school.student_performance_report,
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for query, outcome in run_all(spark, awkward, queries).items():
+            assert_matches_sql(outcome.result(), STATEMENTS[query], awkward)
