@@ -13,13 +13,15 @@ from smeltery.operators.checks import CheckFailed
 from smeltery.plans.retail import gold, incremental, medallion, quality, silver
 from smeltery.plans.retail.duckdb_sql import MERGED_SILVER, QUALITY_GATE_PUBLISH, cleaned
 from smeltery.plans.retail.lakehouse import Lakehouse
+from smeltery.plans.retail.queries import layer_catalog_metadata
 from smeltery.plans.segments.deployed import DEPLOYED_MODEL
-from smeltery.sources.raw import read_raw
+from smeltery.sources.raw import TRANSACTION_FIELDS, read_raw
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
     deliver_csv,
+    duck,
     raw_frame,
     stop_before_publishing,
     transaction,
@@ -79,6 +81,23 @@ def test_a_new_run_replaces_everything_and_reports_failed_checks(tmp_path, lake)
     assert failure.value.violations == {"no_duplicate_transaction_ids": 2, "valid_item_categories": 3}
 
 
+def test_the_catalog_lists_the_layers_alike_however_often_they_are_registered(spark, awkward):
+    raw, clean = (len(duck(f"FROM {rows}", awkward)) for rows in ("raw_transactions", cleaned("raw_transactions")))
+    first, second = (layer_catalog_metadata(spark, awkward) for _ in range(2))
+    assert_same_rows(second, first)
+    assert_same_rows(
+        first.drop("namespace_name", "table_description"),
+        [
+            ("bronze", "domain=retail,layer=bronze", "raw_transactions", "layer=bronze,source=csv", raw),
+            ("silver", "domain=retail,layer=silver", "cleaned_transactions", "layer=silver,source=bronze", clean),
+            ("gold", "domain=retail,layer=gold", "analytics_customer_segments", "layer=gold,model=kmeans_v1", clean),
+        ],
+    )
+    assert all(row.namespace_name and row.table_description for row in first.collect())
+    bronze_columns = spark.catalog.listColumns(f"{first.first().namespace_name}.raw_transactions")
+    assert tuple(column.name for column in bronze_columns if column.description) == TRANSACTION_FIELDS
+
+
 def test_layers_keep_the_grain_that_they_were_made_with(spark, tmp_path):
     monthly = Lakehouse.at(spark, str(tmp_path), "month", namespace=None)
     silver.build(raw_frame(spark, "raw_transactions", PURCHASES), monthly.silver)
