@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.llm import language_id, merge_dropout, near_duplicates, packing, quality_rules
 
-LEAST_LANGUAGE_SHARE = 0.5
+# An evenly bilingual text reaches this share; a jumble of languages does not.
+LEAST_LANGUAGE_SHARE = 0.4
 
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -17,7 +18,7 @@ def keep_good_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those in which no language has half of the words.
+    """Drop texts without a letter, and those in which no language has two fifths of the words.
 
     The languages are learned from the rows that have a ``lang``; the others are judged like them. If no row has
     one, there is nothing to judge by and all stay. Repeated rows share their verdict.
