@@ -15,6 +15,7 @@ from smeltery.plans.retail.quality import VALID_CATEGORIES
 from smeltery.session import materialize
 from smeltery.sources import csv_files
 from smeltery.sources.raw import TRANSACTION_FIELDS, TRANSACTION_SCHEMA
+from smeltery.sources.tables import write_side_by_side
 
 HEADER = ",".join(TRANSACTION_FIELDS)
 _BYTE_ORDER_MARK = "\ufeff"
@@ -24,11 +25,15 @@ _LINES_PER_SLICE = 65_536
 def ingest(landing: str, lake: Lakehouse, progress: Mapping | None = None) -> DataFrame:
     """Replace Bronze by the CSV files at ``landing``, quarantine bad lines, and return the stored rows.
 
-    Bronze is published last, so its progress vouches for the quarantine too.
+    The files are read once, for both tables. Bronze is published last, so its progress vouches for the quarantine too.
     """
     records = csv_files.read_records(lake.spark, landing, TRANSACTION_SCHEMA)
-    lake.rejected_lines.replace(csv_files.rejected(records).hint("rebalance"))
-    return lake.bronze.replace(csv_files.accepted(records), progress)
+    side = F.when(F.col("line").isNull(), "accepted").otherwise("rejected")
+    write = write_side_by_side(records.withColumnRenamed("rejected_line", "line"), lake.lines_folder, side)
+    lake.rejected_lines.adopt(write, like=csv_files.rejected(records)).publish(None)
+    loaded = lake.bronze.adopt(write, like=csv_files.accepted(records))
+    loaded.publish(progress)
+    return loaded.rows
 
 
 def profile(bronze: DataFrame) -> DataFrame:

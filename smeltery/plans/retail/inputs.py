@@ -7,8 +7,7 @@ from smeltery.plans.retail.lakehouse import Lakehouse
 from smeltery.plans.segments.deployed import DEPLOYED_MODEL
 from smeltery.plans.segments.model import ModelStore
 from smeltery.session import new_work_folder
-from smeltery.sources.layouts import grain_for
-from smeltery.sources.raw import raw_bytes, read_raw
+from smeltery.sources.raw import read_raw
 
 
 def clean_rows(spark: SparkSession, data_dir: str, table: str = "raw_transactions") -> DataFrame:
@@ -28,9 +27,6 @@ def segmented_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.segmented(clean_rows(spark, data_dir), deployed_model(spark).load())
 
 
-def scratch_lakehouse(
-    spark: SparkSession, data_dir: str, sized_for: str = "raw_transactions", namespace: str | None = None
-) -> Lakehouse:
-    """Empty layers in a new work folder, with the date grain that suits the size of a raw table."""
-    grain = grain_for(raw_bytes(spark, data_dir, sized_for))
-    return Lakehouse.at(spark, new_work_folder(spark, "retail"), grain, namespace and f"scratch_{namespace}")
+def scratch_lakehouse(spark: SparkSession, namespace: str | None = None) -> Lakehouse:
+    """Empty layers in a new work folder, partitioned by day."""
+    return Lakehouse.at(spark, new_work_folder(spark, "retail"), namespace=namespace and f"scratch_{namespace}")

@@ -11,6 +11,8 @@ from smeltery.sources.files import Folder
 from smeltery.sources.layouts import ByDate, Grain
 from smeltery.sources.tables import Table, stored_layout
 
+MODEL_NAME = "customer_segmentation_model"
+_LINES = "bronze/lines"
 _NAMESPACE_DESCRIPTIONS = {
     "bronze": "Retail deliveries exactly as they were received",
     "silver": "Retail transactions after typing and cleaning",
@@ -71,7 +73,8 @@ class Lakehouse:
         def layer_table(layer: str, *cluster_by: str) -> Table:
             layout = ByDate("purchase_date", grain, cluster_by) if cluster_by else None
             entry = _catalog_entry(root, namespace, layer) if namespace else None
-            return Table(spark, paths[layer], layout, entry)
+            data_path = f"{root}/{_LINES}/side=accepted" if layer == "bronze" else None
+            return Table(spark, paths[layer], layout, entry, data_path)
 
         return cls(
             spark,
@@ -79,13 +82,25 @@ class Lakehouse:
             bronze=layer_table("bronze"),
             silver=layer_table("silver", "item_category"),
             gold=layer_table("gold", "customer_segment", "item_category"),
-            model=ModelStore(spark, f"{root}/gold/customer_segmentation_model"),
+            model=ModelStore(spark, f"{root}/gold/{MODEL_NAME}"),
         )
 
+    @property
+    def lines_folder(self) -> str:
+        """Where Bronze and its quarantine keep their files, side by side, so that one pass can write both."""
+        return f"{self.root}/{_LINES}"
+
+    @property
+    def model_listing(self) -> Table:
+        """The saved model's centroids, which the catalog lists under the model's name in the Gold namespace."""
+        gold = self.gold.entry
+        entry = gold and CatalogEntry(gold.namespace, MODEL_NAME, "The centroids of the segment model", gold.labels)
+        return Table(self.spark, f"{self.root}/gold/{MODEL_NAME}_centroids", entry=entry)
+
     @property
     def rejected_lines(self) -> Table:
         """Delivered lines that are not valid CSV records."""
-        return Table(self.spark, f"{self.root}/bronze/rejected_lines")
+        return Table(self.spark, f"{self.root}/bronze/rejected_lines", data_path=f"{self.lines_folder}/side=rejected")
 
     @property
     def rejected_rows(self) -> Table:
@@ -98,7 +113,7 @@ class Lakehouse:
 
     def register(self) -> None:
         """Make what is stored known to this session: the layers in the catalog, and each report as a view."""
-        for table in (self.bronze, self.silver, self.gold):
+        for table in (self.bronze, self.silver, self.gold, self.model_listing):
             if table.version():
                 table.register()
         for name in Folder(self.spark, f"{self.root}/reports").names():

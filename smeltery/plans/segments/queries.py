@@ -32,7 +32,7 @@ def segment_seeding(spark: SparkSession, data_dir: str, seed: int = training.SEE
 
 def segment_model_train(spark: SparkSession, data_dir: str, size: int = training.SEGMENTS) -> DataFrame:
     """Train and save the segment model, and list the centroids of the saved model feature by feature."""
-    lake = scratch_lakehouse(spark, data_dir, namespace="training")
+    lake = scratch_lakehouse(spark, namespace="training")
     lake.gold.entry.namespace.create_if_missing(spark)
     with training.training_set(clean_rows(spark, data_dir)) as data:
         lake.model.save(training.train(data, size))
@@ -41,7 +41,7 @@ def segment_model_train(spark: SparkSession, data_dir: str, size: int = training
 
 def segment_model_evaluate(spark: SparkSession, data_dir: str, size: int = training.SEGMENTS) -> DataFrame:
     """Train and save the segment model, then measure the saved model on all clean transactions."""
-    store = scratch_lakehouse(spark, data_dir).model
+    store = scratch_lakehouse(spark).model
     with training.training_set(clean_rows(spark, data_dir)) as data:
         store.save(training.train(data, size))
         (assignment,) = training.assign(data.points, [store.load()])
@@ -100,7 +100,7 @@ def segment_retrain_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_score_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later deliveries, scored by a saved model that was trained on the history alone."""
-    store = scratch_lakehouse(spark, data_dir).model
+    store = scratch_lakehouse(spark).model
     with training.training_set(clean_rows(spark, data_dir)) as data:
         store.save(*training.train_from_fixed_starts(data))
     scored = store.load().score(clean_rows(spark, data_dir, "transaction_loads"))

@@ -2,11 +2,11 @@
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
-from smeltery.sources.layouts import NULL_PARTITION, WRITE_COLUMN
+from smeltery.sources.layouts import NULL_PARTITION
 
 # Labels are stored as properties under this prefix, which tells them from the catalog's own.
 _LABEL = "label."
@@ -60,42 +60,51 @@ class CatalogEntry:
         spark: SparkSession,
         location: str,
         columns: Mapping[str, str],
-        partition_by: list[str],
+        folder_columns: Mapping[str, str],
         folders: list[str],
     ) -> None:
-        """List an external table that consists of the given partition folders under ``location``.
+        """Let the name show ``columns`` of the given partition folders under ``location``.
 
-        If the table has only grown, its new partitions are added. Otherwise the entry is completed under
-        another name and then takes the place of the earlier one, so that no query sees a part of it.
-        Dropping an external entry leaves its files alone.
+        The name is a view of an external table in a namespace of its own, ``<namespace>_files``. If the rows
+        have only grown, that table gains their partitions. Otherwise a new one is completed first, and the view
+        turns to it in one step. Dropping the earlier table leaves its files alone.
         """
-        self.namespace.create_if_missing(spark)
-        listed = self._listed_folders(spark)
+        files = replace(self.namespace, name=f"{self.namespace.name}_files", description="The files behind the views")
+        for namespace in (self.namespace, files):
+            namespace.create_if_missing(spark)
+        kind = spark.catalog.getTable(self.full_name).tableType if spark.catalog.tableExists(self.full_name) else None
+        if kind == "MANAGED":
+            raise ValueError(f"{self.full_name} is a managed table; replacing it would delete its files")
+        found = spark.sql(f"SHOW TABLES IN `{files.name}` LIKE '{self.name}__*'").collect()
+        earlier = [f"`{files.name}`.`{row.tableName}`" for row in found]
+        listed = {folder for (folder,) in spark.sql(f"SHOW PARTITIONS {earlier[0]}").collect()} if earlier else set()
         if listed and listed.issubset(folders):
-            _add_partitions(spark, self.full_name, location, [folder for folder in folders if folder not in listed])
-            return
-        draft = f"`{self.namespace.name}`.`draft_{uuid.uuid4().hex}`"
-        declarations = ", ".join(
+            table = earlier.pop(0)
+        else:
+            table, listed = f"`{files.name}`.`{self.name}__{uuid.uuid4().hex}`", set()
+            spark.sql(
+                f"CREATE TABLE {table} ({self._declarations({**columns, **folder_columns})}) USING parquet "
+                f"PARTITIONED BY ({', '.join(folder_columns)}) LOCATION {_quoted(location)}"
+            )
+        _add_partitions(spark, table, location, [folder for folder in folders if folder not in listed])
+        self._show(spark, kind, f"SELECT {', '.join(f'`{name}`' for name in columns)} FROM {table}")
+        for unused in earlier:
+            spark.sql(f"DROP TABLE {unused}")
+
+    def _declarations(self, columns: Mapping[str, str]) -> str:
+        return ", ".join(
             f"`{name}` {data_type} COMMENT {_quoted(self.column_descriptions.get(name, ''))}"
             for name, data_type in columns.items()
         )
-        spark.sql(
-            f"CREATE TABLE {draft} ({declarations}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) "
-            f"LOCATION {_quoted(location)} COMMENT {_quoted(self.description)} "
-            f"{_properties('TBLPROPERTIES', self.labels)}"
-        )
-        _add_partitions(spark, draft, location, folders)
-        spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
-        spark.sql(f"ALTER TABLE {draft} RENAME TO {self.full_name}")
-
-    def _listed_folders(self, spark: SparkSession) -> set[str]:
-        if not spark.catalog.tableExists(self.full_name):
-            return set()
-        if spark.catalog.getTable(self.full_name).tableType == "MANAGED":
-            raise ValueError(f"{self.full_name} is a managed table; replacing it would delete its files")
-        if WRITE_COLUMN not in spark.table(self.full_name).columns:
-            return set()
-        return {folder for (folder,) in spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()}
+
+    def _show(self, spark: SparkSession, current_kind: str | None, query: str) -> None:
+        if current_kind == "VIEW":
+            spark.sql(f"ALTER VIEW {self.full_name} AS {query}")
+            return
+        if current_kind:
+            spark.sql(f"DROP TABLE {self.full_name}")
+        labels = _properties("TBLPROPERTIES", self.labels)
+        spark.sql(f"CREATE VIEW {self.full_name} COMMENT {_quoted(self.description)} {labels} AS {query}")
 
 
 def _add_partitions(spark: SparkSession, table: str, location: str, folders: list[str]) -> None:

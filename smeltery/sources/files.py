@@ -43,9 +43,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 
-    def size_of(self, name: str) -> int:
-        return self._file_system.getContentSummary(self._child(name)).getLength()
-
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free."""
         if self.has(new_name) or not self._file_system.rename(self._child(name), self._child(new_name)):

@@ -18,24 +18,16 @@ Grain = Literal["day", "month"]
 WRITE_COLUMN = "write_id"
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Below this size, a year of rows makes day folders whose files cost more to list and open than to read.
-DAILY_FROM_BYTES = 32 * 2**30
-# What id ranges are sized by. These affect only how much a merge rewrites.
-_PARTITION_BYTES, _FEWEST_PARTITIONS, _BYTES_PER_ID = 2**28, 16, 64
-
-
-def grain_for(table_bytes: int) -> Grain:
-    """The date grain that suits a table of this size."""
-    return "day" if table_bytes >= DAILY_FROM_BYTES else "month"
 
 
 @dataclass(frozen=True)
 class ByDate:
-    """One partition per day or month of a date column, clustered by further columns."""
+    """One partition per day or month of a date or timestamp column, with files sorted by further columns."""
 
     column: str
     grain: Grain = "day"
     cluster_by: tuple[str, ...] = ()
+    is_timestamp: bool = False
     partition_type: ClassVar[str] = "date"
 
     def __post_init__(self) -> None:
@@ -44,21 +36,16 @@ class ByDate:
 
     @property
     def partition_column(self) -> str:
-        return self.column if self.grain == "day" else f"{self.column}_month"
+        return self.column if self.grain == "day" and not self.is_timestamp else f"{self.column}_{self.grain}"
 
     def partition(self) -> Column:
         """The value of the partition column for each row."""
-        return F.col(self.column) if self.grain == "day" else F.trunc(self.column, "month")
+        return F.col(self.column).cast("date") if self.grain == "day" else F.trunc(self.column, "month")
 
     def partition_of(self, day: date) -> str:
         """The partition that holds a day, as it is spelt in folder names."""
         return (day if self.grain == "day" else day.replace(day=1)).isoformat()
 
-    @property
-    def file_columns(self) -> tuple[str, ...]:
-        """Large tables give each cluster files of its own; small ones only sort within a file."""
-        return (self.partition_column, *(self.cluster_by if self.grain == "day" else ()))
-
     @property
     def sort_columns(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys([self.partition_column, *self.cluster_by, self.column]))
@@ -77,12 +64,6 @@ class ByIdRange:
     partitions: int = 4_096
     partition_type: ClassVar[str] = "bigint"
 
-    @classmethod
-    def sized(cls, column: str, table_bytes: int) -> "ByIdRange":
-        """The layout for a table of this size: ranges about as long as a partition, and never many tiny partitions."""
-        partitions = min(max(table_bytes // _PARTITION_BYTES, _FEWEST_PARTITIONS), cls.partitions)
-        return cls(column, max(table_bytes // partitions // _BYTES_PER_ID, cls.ids_per_range), partitions)
-
     @property
     def partition_column(self) -> str:
         return f"{self.column}_range"
@@ -91,10 +72,6 @@ class ByIdRange:
         """The value of the partition column for each row."""
         return F.pmod(F.expr(f"`{self.column}` div {self.ids_per_range}"), F.lit(self.partitions))
 
-    @property
-    def file_columns(self) -> tuple[str, ...]:
-        return (self.partition_column,)
-
     @property
     def sort_columns(self) -> tuple[str, ...]:
         return self.partition_column, self.column
@@ -110,7 +87,7 @@ def arrange(rows: DataFrame, layout: Layout, grouped: bool = False) -> DataFrame
     """
     placed = rows.withColumn(layout.partition_column, layout.partition())
     if not grouped:
-        placed = placed.hint("rebalance", *layout.file_columns)
+        placed = placed.hint("rebalance", layout.partition_column)
     return placed.sortWithinPartitions(*layout.sort_columns)
 
 
@@ -124,5 +101,5 @@ def from_record(record: dict | None) -> Layout | None:
     if record is None:
         return None
     if "grain" in record:
-        return ByDate(record["column"], record["grain"], tuple(record["cluster_by"]))
+        return ByDate(**record | {"cluster_by": tuple(record["cluster_by"])})
     return ByIdRange(**record)

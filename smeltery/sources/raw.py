@@ -76,8 +76,3 @@ def arriving_files(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -
 def stream_raw(spark: SparkSession, landing: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """Rows of a raw table as a stream, from Parquet files that keep arriving under ``landing``."""
     return arriving_files(spark, batch_bytes).schema(SCHEMAS[table]).parquet(landing)
-
-
-def raw_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
-    """The stored size of a raw table."""
-    return Folder(spark, data_dir).size_of(f"{table}.parquet")

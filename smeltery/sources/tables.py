@@ -9,8 +9,11 @@ of a write. No file is overwritten or deleted.
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.session import local_frame
 from smeltery.sources import layouts
@@ -45,15 +48,40 @@ def stored_layout(spark: SparkSession, path: str) -> Layout | None:
     return layouts.from_record(journal.read(version)["layout"]) if version else None
 
 
+class Draft(NamedTuple):
+    """Rows that are written but not yet visible, and the call that makes them the table, given its progress."""
+
+    rows: DataFrame
+    publish: Callable[[Mapping | None], None]
+
+
+def write_side_by_side(rows: DataFrame, folder: str, side: Column) -> str:
+    """Write the rows of several tables in one pass, and return the name by which each can adopt its share.
+
+    The tables have no layout, and keep their data in ``<folder>/side=<value>``.
+    """
+    write_id = uuid.uuid4().hex
+    placed = rows.withColumns({"side": side, WRITE_COLUMN: F.lit(write_id)})
+    placed.write.partitionBy("side", WRITE_COLUMN).parquet(folder, mode="append")
+    return f"{WRITE_COLUMN}={write_id}"
+
+
 class Table:
     """A table under ``path``, for any number of readers and one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None, entry: CatalogEntry | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout | None = None,
+        entry: CatalogEntry | None = None,
+        data_path: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.layout = layout
         self.entry = entry
-        self._data = f"{path}/data"
+        self._data = data_path or f"{path}/data"
         self._journal = _journal(spark, path)
 
     def version(self) -> int:
@@ -105,12 +133,19 @@ class Table:
 
         For ``grouped``, see :func:`smeltery.sources.layouts.arrange`.
         """
-        version = self.version()
-        record = self._new_record(rows, self._write(rows, grouped))
-        stored = self._read(record)
-        findings = audit(stored) if audit else None
-        self._publish(version + 1, {**record, "progress": {**(progress or {}), **(findings or {})}})
-        return stored
+        draft = self.draft(rows, grouped)
+        findings = audit(draft.rows) if audit else None
+        draft.publish({**(progress or {}), **(findings or {})})
+        return draft.rows
+
+    def draft(self, rows: DataFrame, grouped: bool = False) -> Draft:
+        """The first half of :meth:`replace`, for jobs that check several tables before they publish any."""
+        return self._draft(self.version(), self._new_record(rows, self._write(rows, grouped)))
+
+    def adopt(self, write: str, like: DataFrame) -> Draft:
+        """A draft of this table's share of a :func:`write_side_by_side`, with the columns of ``like``."""
+        folders = [write] if Folder(self.spark, self._data).has(write) else []
+        return self._draft(self.version(), self._new_record(like, folders))
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Add ``rows`` and record ``progress``, in one step."""
@@ -134,11 +169,39 @@ class Table:
         progress = {**record["progress"], **(progress or {})}
         self._publish(version + 1, {**record, "folders": folders, "progress": progress})
 
-    def compact(self, most_writes: int = 1) -> None:
-        """Rewrite the partitions that more than ``most_writes`` writes have added to, as few clustered files."""
+    def compact(self, most_writes: int = 1, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the partitions that more than ``most_writes`` writes have added to, as ``fold`` of their rows."""
         writes = Counter(map(_partition, self._record(self.version())["folders"]))
-        if scattered := {partition for partition, count in writes.items() if count > most_writes}:
-            self.replace_partitions(scattered, self.read(scattered))
+        if scattered := {partition for partition, number in writes.items() if number > most_writes}:
+            self.replace_partitions(scattered, fold(self.read(scattered)))
+
+    def merge_writes(self, most_writes: int) -> None:
+        """Keep the folders of a table without partitions few, yet never rewrite the whole of it for a small append.
+
+        Once there are more than ``most_writes`` folders of one generation, they become one of the next.
+        """
+        for generation in count():
+            version = self.version()
+            record = self._record(version)
+            generations = {folder: record.get("generations", {}).get(folder, 0) for folder in record["folders"]}
+            peers = [folder for folder, own in generations.items() if own == generation]
+            if len(peers) <= most_writes:
+                return
+            (merged,) = self._write(self._read({**record, "folders": peers}), grouped=True)
+            kept = {folder: own for folder, own in generations.items() if own != generation} | {merged: generation + 1}
+            self._publish(version + 1, {**record, "folders": list(kept), "generations": kept})
+
+    def storage(self) -> DataFrame:
+        """Each ``partition`` with the number of its ``writes``, ``files`` and ``bytes``. No file is opened."""
+        paths = [f"{self._data}/{folder}" for folder in self._record(self.version())["folders"]]
+        listing = local_frame(self.spark, [], "path string, length bigint")
+        if paths:
+            listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        folder = F.regexp_extract("path", "(.*)/", 1)
+        partition = F.substring_index(folder, "=", -1) if self.layout else F.lit(_WHOLE_TABLE)
+        return listing.groupBy(partition.alias("partition")).agg(
+            F.count_distinct(folder).alias("writes"), F.count("*").alias("files"), F.sum("length").alias("bytes")
+        )
 
     def check_layout(self) -> None:
         """Fail if the table was stored with another layout, whose partitions would be misread."""
@@ -150,9 +213,8 @@ class Table:
         """Point the table's catalog entry, if it has one, at the published folders."""
         if self.entry:
             record = self._journal.read(self.version())
-            columns = record["columns"] | record["folder_columns"]
             data = Folder(self.spark, self._data).absolute_path()
-            self.entry.point_at(self.spark, data, columns, list(record["folder_columns"]), record["folders"])
+            self.entry.point_at(self.spark, data, record["columns"], record["folder_columns"], record["folders"])
 
     def create_view(self, name: str) -> None:
         """Name the rows as they are now for SQL in this session, if the table exists."""
@@ -181,6 +243,12 @@ class Table:
             "progress": {},
         }
 
+    def _draft(self, version: int, record: dict) -> Draft:
+        def publish(progress: Mapping | None) -> None:
+            self._publish(version + 1, {**record, "progress": dict(progress or {})})
+
+        return Draft(self._read(record), publish)
+
     def _read(self, record: dict) -> DataFrame:
         if not record["folders"]:
             return local_frame(self.spark, [], _schema(record["columns"]))

@@ -59,3 +59,11 @@ def test_exactly_the_first_line_of_each_file_is_skipped(spark, tmp_path):
     expected = [(name, *"1234567") for name in list(files)[:3]] + [("twice.csv", *bronze.HEADER.split(","))]
     for _ in range(2):
         assert_same_rows(ingest(spark, tmp_path, files).bronze.read(), expected)
+
+
+def test_bronze_and_the_quarantine_come_from_one_job(spark, tmp_path):
+    spark.sparkContext.setJobGroup("ingest", "")
+    lake = ingest(spark, tmp_path, {"a.csv": b"header\n1,2,3,4,5,6,7\ncut,off"})
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("ingest")) == 1
+    assert (lake.bronze.read().count(), lake.rejected_lines.read().count()) == (1, 1)

@@ -12,7 +12,7 @@ from smeltery.operators.merging import merge_latest, replace_keys
 from smeltery.session import local_frame
 from smeltery.sources.catalog import CatalogEntry, Namespace, namespace_labels, table_labels
 from smeltery.sources.files import Journal
-from smeltery.sources.layouts import ByDate, ByIdRange, grain_for
+from smeltery.sources.layouts import ByDate, ByIdRange
 from smeltery.sources.tables import Table
 from tests.support import assert_same_rows, settings, stop_before_publishing
 
@@ -151,7 +151,7 @@ def test_the_catalog_follows_every_publication(spark, tmp_path):
     table.replace(local_frame(spark, ROWS, SCHEMA))
     added = [(7, DAYS[1], 1), (8, None, 1)]
     table.replace_partitions({"2024-01-31"}, local_frame(spark, added, SCHEMA))
-    assert_same_rows(spark.sql("SELECT id, day, version FROM followed.rows"), ROWS[1:] + added)
+    assert_same_rows(spark.sql("SELECT * FROM followed.rows"), ROWS[1:] + added)
     (listed,) = spark.catalog.listTables("followed")
     assert (listed.name, listed.description) == ("rows", entry.description)
     assert spark.catalog.listColumns("followed.rows")[0].description == "The row's id"
@@ -161,17 +161,12 @@ def test_the_catalog_follows_every_publication(spark, tmp_path):
 
 def test_an_entry_whose_files_are_gone_can_still_be_replaced(spark, tmp_path):
     entry = CatalogEntry(Namespace("stale", str(tmp_path), "Left over"), "rows", "Rows")
-    entry.point_at(spark, str(tmp_path / "gone"), {"id": "bigint", "write_id": "string"}, ["write_id"], ["write_id=a"])
+    entry.point_at(spark, str(tmp_path / "gone"), {"id": "bigint"}, {"write_id": "string"}, ["write_id=a"])
     shutil.rmtree(tmp_path / "gone")
     Table(spark, str(tmp_path / "rows"), entry=entry).replace(spark.range(3))
     assert spark.table(entry.full_name).count() == 3
 
 
-@pytest.mark.parametrize(("size", "grain", "partitions"), [(0, "month", 16), (2**37, "day", 512), (2**47, "day", 4096)])
-def test_layouts_grow_finer_with_the_table(size, grain, partitions):
-    assert (grain_for(size), ByIdRange.sized("id", size).partitions) == (grain, partitions)
-
-
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
     namespace = Namespace("occupied", str(tmp_path / "namespace"), "Someone else's")
     namespace.create_if_missing(spark)
