@@ -22,7 +22,7 @@ def segment_customers(silver: DataFrame, size: int = SEGMENTS, seed: int = SEED)
     purchases = materialize(
         silver.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "item_category")
-        .agg(F.count("*").alias("transactions"), F.sum("amount").alias("amount")),
+        .agg(F.count("*").alias("transactions"), F.sum(F.col("amount").cast("double")).alias("amount")),
         "customer-categories",
     )
     categories = categories_of(purchases)
@@ -31,7 +31,7 @@ def segment_customers(silver: DataFrame, size: int = SEGMENTS, seed: int = SEED)
         .groupBy("customer_id")
         .agg(
             F.sum("transactions").alias("transactions"),
-            (F.sum("amount").cast("double") / F.sum("transactions")).alias("avg_amount"),
+            (F.sum("amount") / F.sum("transactions")).alias("avg_amount"),
             F.map_from_entries(F.collect_list(F.struct("category_index", "transactions"))).alias("per_category"),
         ),
         "customers",

@@ -15,8 +15,6 @@ Categories = tuple[str | None, ...]
 
 # Up to this many categories are written into the plan as a literal; more are joined in as a table.
 INLINE_CATEGORIES = 64
-# Every centroid has a coordinate per category, so a model cannot be built on a column of free text.
-MAX_CATEGORIES = 250_000
 
 
 def in_feature_order(categories: Iterable[str | None]) -> Categories:
@@ -25,11 +23,9 @@ def in_feature_order(categories: Iterable[str | None]) -> Categories:
 
 
 def collect_per_category(rows: DataFrame, /, **aggregates: Column) -> dict[str | None, Row]:
-    """The aggregates of each ``item_category``, in feature order. Fails if there are too many to model."""
+    """The aggregates of each ``item_category``, in feature order: one row for each coordinate of a centroid."""
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    found = {row.item_category: row for row in rows.groupBy("item_category").agg(*named).head(MAX_CATEGORIES + 1)}
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"item_category has more than {MAX_CATEGORIES} values, which is too many to model")
+    found = {row.item_category: row for row in rows.groupBy("item_category").agg(*named).collect()}
     return {category: found[category] for category in in_feature_order(found)}
 
 

@@ -256,10 +256,8 @@ def test_many_categories_are_joined_in_with_the_same_result(spark):
     assert [row["distance"] ** 2 for row in scored] == approx(dense.nearest(space.vectors(scored), centroids)[1])
 
 
-def test_free_text_is_refused_as_a_category(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="too many"):
-        features.categories_of(purchases(spark, [(1.0, name) for name in "abc"]))
+def test_no_number_of_categories_is_refused(spark):
+    assert len(features.categories_of(spark.range(300_000).selectExpr("string(id) AS item_category"))) == 300_000
 
 
 def test_a_near_tie_goes_to_the_lowest_id(spark):
@@ -307,3 +305,8 @@ def test_the_profile_has_a_mean_even_if_the_total_is_too_large_for_a_decimal(spa
     rows = silver.clean(raw_frame(spark, "raw_transactions", [transaction(amount="9e28")] * 2))
     profile = profiles.profile(DEPLOYED_MODEL.score(rows)).first()
     assert (profile.avg_spend, profile.max_spend, profile.stddev_spend) == (9e28, 9e28, 0)
+
+
+def test_customers_are_segmented_even_if_their_total_is_too_large_for_a_decimal(spark):
+    rows = silver.clean(raw_frame(spark, "raw_transactions", [transaction(amount="9e28")] * 2))
+    assert_same_rows(customers.segment_customers(rows), [("C1", 2, 9e28, 1)])
