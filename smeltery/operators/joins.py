@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
-These add no broadcast hint. Spark broadcasts a side when it finds it under the session's
-size threshold; otherwise it shuffles both sides and splits the partitions of hot keys.
+Spark broadcasts a side when it finds it under the session's size threshold; otherwise it shuffles
+both sides and splits the partitions of hot keys. The only broadcast hint here follows a count.
 """
 
 from collections.abc import Mapping
@@ -9,6 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# At eight bytes each, so many hashes are safe to broadcast however long the keys are.
+MOST_BROADCAST_HASHES = 4_000_000
+
 
 def _splittable_join(rows: DataFrame, keyed: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join so that adaptive execution is always free to split a hot key over many tasks.
@@ -48,3 +51,14 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that :func:`matching` leaves out."""
     return _splittable_join(rows, keys, keys.columns, "left_anti")
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """As :func:`matching`, for a large table and the keys of one batch, which should be cached or stored.
+
+    Unless the keys are very many, their hashes filter the scan, and only what passes is shuffled.
+    """
+    if keys.count() <= MOST_BROADCAST_HASHES:
+        hashes = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_wanted_hash")))
+        rows = rows.join(hashes, F.xxhash64(*keys.columns) == F.col("_wanted_hash"), "left_semi")
+    return matching(rows, keys)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.clock import moment
-from smeltery.operators.joins import matching, not_matching
+from smeltery.operators.joins import among, not_matching
 from smeltery.operators.rows import latest_per_key
 from smeltery.session import cached
 from smeltery.sources.tables import Table
@@ -44,8 +44,7 @@ def _affected_partitions(table: Table, keys: DataFrame) -> set[str]:
     """Where the keys are stored: known from the keys alone, or else from a scan of the key columns."""
     if table.layout is None or table.layout.column in keys.columns:
         return table.partitions_of(keys)
-    places = table.read().select(*keys.columns, table.layout.column).distinct()
-    return table.partitions_of(matching(places, keys))
+    return table.partitions_of(among(table.read(), keys))
 
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, progress: Mapping | None = None) -> None:
@@ -73,5 +72,5 @@ def merge_latest(table: Table, changes: DataFrame, key: str, *version: str, prog
         keys = newest.select(key)
         affected = _affected_partitions(table, keys)
         stored = table.read(affected)
-        winners = latest_per_key(matching(stored, keys).unionByName(newest), key, *version)
+        winners = latest_per_key(among(stored, keys).unionByName(newest), key, *version)
         table.replace_partitions(affected, not_matching(stored, keys).unionByName(winners), progress)

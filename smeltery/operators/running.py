@@ -17,6 +17,8 @@ from smeltery.session import materialize
 
 # A key with more rows than this is hot, and never goes through a plain window.
 ROWS_PER_WINDOW = 50_000
+# An as-of lookup keeps up to this many events of a key in one list.
+EVENTS_PER_LIST = 256
 # Up to this many hot keys are broadcast to tell the rows apart; more are joined by shuffle.
 _MOST_BROADCAST_KEYS = 100_000
 # Ten seconds in microseconds. A slice then holds at most ten million times, and a year three million slices.
@@ -56,21 +58,47 @@ def with_earlier_max(
     return _split_by_heat(rows, keys, order, {name: F.max(value).over(earlier)}, in_slices)
 
 
-def as_of_lookup(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str) -> DataFrame:
+def as_of_lookup(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str, sequence: str | None = None
+) -> DataFrame:
     """Give each row the other columns of its key's latest event at or before the row's time.
 
-    Among events of the same time, the one with the highest values in those columns wins. Null keys
-    and times match nothing. Rows and events are merged into one timeline, never paired up. All keys
-    are sliced, by day: the result is a single lookup, which Spark drops if its columns go unused.
+    The latest is the highest in the column ``sequence``, or else in time; among equals, the one with the highest
+    values in the other columns. Null keys and times match nothing. A key's few events are joined as one list,
+    so the rows are shuffled once at most, and a key with many rows is split like in any other join. Keys with
+    more events than a list may hold are merged with their rows into timelines, which are sliced by day.
     """
     payload = [name for name in events.columns if name not in (*keys, event_time)]
-    timeline = (
-        events.select(*keys, F.col(event_time).alias(time), F.struct(event_time, *payload).alias("_event"))
-        .unionByName(rows.select(*keys, time), allowMissingColumns=True)
-        .dropna(subset=[*keys, time])
-    )
-    latest = _running(timeline, keys, time, F.col(time).cast("date"), "max", F.col("_event"), "_event", inclusive=True)
-    return lookup(rows, latest.select(*keys, time, *(f"_event.{name}" for name in payload)), *keys, time)
+    event = F.struct(*dict.fromkeys([sequence or event_time, event_time, *payload])).alias("_event")
+    events = events.select(*keys, F.col(event_time).alias(time), event).dropna()
+    found = [*rows.columns, *(f"_event.{name}" for name in payload)]
+
+    def from_lists(rows: DataFrame, events: DataFrame) -> DataFrame:
+        listed = lookup(rows, events.groupBy(*keys).agg(F.collect_list("_event").alias("_events")), *keys)
+        past = F.filter("_events", lambda each: each[event_time] <= F.col(time))
+        return listed.withColumn("_event", F.array_max(past)).select(*found)
+
+    def from_timelines(rows: DataFrame, events: DataFrame) -> DataFrame:
+        timeline = events.unionByName(rows.select(*keys, time).dropna(), allowMissingColumns=True)
+        day = F.col(time).cast("date")
+        latest = _running(timeline, keys, time, day, "max", F.col("_event"), "_event", inclusive=True)
+        return lookup(rows, latest, *keys, time).select(*found)
+
+    hot_keys = _hot_keys(events, keys, EVENTS_PER_LIST)
+    if hot_keys is None:
+        return from_lists(rows, events)
+    ordinary = from_lists(not_matching(rows, hot_keys), not_matching(events, hot_keys))
+    return ordinary.unionByName(from_timelines(matching(rows, hot_keys), matching(events, hot_keys)))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame | None:
+    """The keys with more than ``most_rows`` rows, if there are any. They are counted at once."""
+    counts = rows.groupBy(*keys).count()
+    hot_keys = materialize(counts.where(F.col("count") > most_rows).select(*keys), "hot-keys")
+    found = hot_keys.count()
+    if not found:
+        return None
+    return F.broadcast(hot_keys) if found <= _MOST_BROADCAST_KEYS else hot_keys
 
 
 def _split_by_heat(
@@ -84,13 +112,9 @@ def _split_by_heat(
 
     The keys, which must not be null, are counted at once.
     """
-    counts = rows.groupBy(*keys).count()
-    hot_keys = materialize(counts.where(F.col("count") > ROWS_PER_WINDOW).select(*keys), "hot-keys")
-    found = hot_keys.count()
-    if not found:
+    hot_keys = _hot_keys(rows, keys, ROWS_PER_WINDOW)
+    if hot_keys is None:
         return rows.withColumns(windowed)
-    if found <= _MOST_BROADCAST_KEYS:
-        hot_keys = F.broadcast(hot_keys)
     hot = matching(rows, hot_keys)
     return not_matching(rows, hot_keys).withColumns(windowed).unionByName(lookup(hot, in_slices(hot), *keys, order))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators import running
 from smeltery.operators.checks import CheckFailed, KeyedTable, key_tests, require
-from smeltery.operators.joins import expand, lookup, matching, not_matching
+from smeltery.operators.joins import among, expand, lookup, matching, not_matching
 from smeltery.operators.quantiles import exact_quantiles
 from smeltery.operators.rows import latest_per_key, side_by_side
 from smeltery.operators.running import as_of_lookup, with_earlier_max, with_rank
@@ -44,6 +44,24 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, join):
         assert "skew=true" in final_plan(join(rows, keyed).groupBy("key").max())
 
 
+def test_an_as_of_lookup_is_one_join_that_splits_a_key_with_many_rows(spark):
+    rows = spark.range(0, 120_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "hash(id) AS time")
+    events = spark.range(10_000).selectExpr("id % 5000 AS key", "hash(id) AS since", "id AS event")
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(as_of_lookup(rows, events, ["key"], "time", "since").agg(F.max("event")))
+    assert "skew=true" in plan and "Window" not in plan
+    assert (plan.count("Join"), plan.count("Exchange hashpartitioning")) == (1, 3)
+
+
+def test_only_the_rows_of_a_batchs_keys_reach_a_shuffle(spark):
+    with settings(spark, AS_IF_LARGE):
+        found = among(spark.range(100_000), local_frame(spark, [(7,), (-1,)], "id bigint"))
+        plan = final_plan(found)
+    assert_same_rows(found, [(7,)])
+    above_scan = plan.split("Range (0, 100000")[0]
+    assert above_scan.rindex("BroadcastHashJoin") > above_scan.rindex("Exchange hashpartitioning")
+
+
 def test_null_keys_match_nothing(spark):
     rows = local_frame(spark, [("a", 1), ("b", 2), ("c", None)], "name string, key int")
     keyed = local_frame(spark, [(1, "one"), (None, "none")], "key int, word string")
@@ -97,7 +115,9 @@ def test_ranks_carry_over_from_slice_to_slice(spark, any_heat):
     assert_same_rows(with_rank(frame, ["key"], "value", F.floor(F.col("value") / 7), "rank"), expected)
 
 
-def test_as_of_lookup_finds_the_latest_event_at_or_before_each_row(spark):
+@pytest.mark.parametrize("listed", [0, 9, 100], ids=["all keys hot", "one key hot", "no key hot"])
+def test_as_of_lookup_finds_the_latest_event_at_or_before_each_row(spark, monkeypatch, listed):
+    monkeypatch.setattr(running, "EVENTS_PER_LIST", listed)
     pick = random.Random(2)
     times = [None, *(datetime(2024, 1, 1) + timedelta(hours=7 * step) for step in range(25))]
     rows = [(number, pick.choice([1, 1, 2, 3, None]), pick.choice(times)) for number in range(200)]
