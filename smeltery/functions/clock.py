@@ -31,8 +31,3 @@ def hour_number(time: Column) -> Column:
 def hour_start(number: Column) -> Column:
     """The first moment of an hour given by :func:`hour_number`."""
     return moment(_EPOCH) + F.make_dt_interval(hours=number)
-
-
-def as_utc_instant(time: Column) -> Column:
-    """The instant that a time means when it is read as UTC."""
-    return F.timestamp_micros(microsecond_number(time))

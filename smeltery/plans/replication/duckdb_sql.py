@@ -79,18 +79,23 @@ WHERE early.change_seq > late.change_seq AND early.loaded_at < late.loaded_at
 GROUP BY feed, late.change_seq, entity_id, late.op, late.loaded_at"""
 
 CDC_STUDENTS_HISTORY = f"""
-SELECT student_id, change_seq, committed_at AS valid_from, lead(committed_at) OVER in_turn AS valid_to,
+SELECT student_id, count(*) FILTER (WHERE op <> 'D') OVER in_turn AS version_no,
+       change_seq, committed_at AS valid_from, lead(committed_at) OVER in_turn AS valid_to,
        lead(op) OVER in_turn AS ended_by, ended_by IS NULL AS is_current, {_STUDENT}
 FROM (SELECT DISTINCT * FROM student_changes)
 WINDOW in_turn AS (PARTITION BY student_id ORDER BY change_seq)
 QUALIFY op <> 'D'"""
 
 REPLICATION_OUTAGES = f"""{CHANGES},
+loads AS (
+    SELECT feed, loaded_at FROM changes
+    UNION SELECT feed, unnest(['-infinity', 'infinity'])::TIMESTAMP FROM changes),
 gaps AS (
-    SELECT feed, loaded_at AS stalled_at, lead(loaded_at) OVER (PARTITION BY feed ORDER BY loaded_at) AS resumed_at
-    FROM changes QUALIFY resumed_at - stalled_at >= INTERVAL 6 HOUR)
-SELECT feed, stalled_at, resumed_at, (epoch_us(resumed_at) - epoch_us(stalled_at)) / 3.6e9 AS silent_hours,
-       count(*) AS held_up_changes
+    SELECT feed, loaded_at AS since, lead(loaded_at) OVER (PARTITION BY feed ORDER BY loaded_at) AS till
+    FROM loads QUALIFY till >= since + INTERVAL 6 HOUR)
+SELECT feed, if(isinf(since), min(committed_at), since) AS stalled_at,
+       if(isinf(till), max(committed_at), till) AS resumed_at,
+       (epoch_us(resumed_at) - epoch_us(stalled_at)) / 3.6e9 AS silent_hours, count(*) AS held_up_changes
 FROM gaps JOIN changes USING (feed)
-WHERE date_trunc('hour', committed_at) > stalled_at AND committed_at < date_trunc('hour', resumed_at)
-GROUP BY ALL"""
+WHERE date_trunc('hour', committed_at) > since AND committed_at < date_trunc('hour', till)
+GROUP BY feed, since, till HAVING silent_hours >= 6"""

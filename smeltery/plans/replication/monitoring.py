@@ -102,24 +102,34 @@ def outages(headers: DataFrame, min_hours: float = 6.0) -> DataFrame:
     """The times at which a feed delivered nothing for at least ``min_hours``, although its source was busy.
 
     A quiet source is no outage: ``held_up_changes``, those committed in the full clock hours of the
-    silence, must be above zero. The windows see one row per feed and hour.
+    silence, must be above zero. A silence before a feed's first delivery starts with its first commit,
+    and one that has not ended yet is counted to its last. The windows see one row per feed and hour.
     """
-    changes = _each_once(headers, "committed_at", "loaded_at")
     commit_and_load = F.array(
-        F.struct(hour_number(F.col("committed_at")).alias("hour"), F.lit(None).alias("loaded_at")),
-        F.struct(hour_number(F.col("loaded_at")).alias("hour"), "loaded_at"),
+        F.struct("committed_at", F.lit(None).alias("loaded_at")),
+        F.struct(F.lit(None).alias("committed_at"), "loaded_at"),
+    )
+    events = _each_once(headers, "committed_at", "loaded_at").select("feed", F.inline(commit_and_load))
+    hours = events.groupBy("feed", hour_number(F.coalesce("committed_at", "loaded_at")).alias("hour")).agg(
+        F.count("committed_at").alias("commits"),
+        F.min("committed_at").alias("first_commit"),
+        F.max("committed_at").alias("last_commit"),
+        F.min("loaded_at").alias("first_load"),
+        F.max("loaded_at").alias("last_load"),
     )
     in_turn = Window.partitionBy("feed").orderBy("hour")
     backwards = Window.partitionBy("feed").orderBy(F.desc("hour"))
     silence = seconds_between(F.col("stalled_at"), F.col("resumed_at")).cast("double") / 3600
     return (
-        changes.select("feed", F.inline(commit_and_load))
-        .groupBy("feed", "hour")
-        .agg(F.count("*").alias("events"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
-        .withColumns({"stalled_at": F.max("last").over(in_turn), "resumed_at": F.min("first").over(backwards)})
-        .where(F.col("first").isNull())
-        .groupBy("feed", "stalled_at", "resumed_at")
-        .agg(silence.alias("silent_hours"), F.sum("events").alias("held_up_changes"))
+        hours.withColumns({"before": F.max("last_load").over(in_turn), "after": F.min("first_load").over(backwards)})
+        .where(F.col("first_load").isNull())
+        .groupBy("feed", "before", "after")
+        .agg(
+            F.coalesce("before", F.min("first_commit")).alias("stalled_at"),
+            F.coalesce("after", F.max("last_commit")).alias("resumed_at"),
+            F.sum("commits").alias("held_up_changes"),
+        )
+        .select("feed", "stalled_at", "resumed_at", silence.alias("silent_hours"), "held_up_changes")
         .where(F.col("silent_hours") >= min_hours)
     )
 

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.clock import moment
-from smeltery.operators.merging import merge_latest, unhandled
+from smeltery.operators.joins import among
+from smeltery.operators.merging import unhandled
 from smeltery.operators.rows import latest_per_key, latest_per_key_by_column
-from smeltery.operators.running import with_earlier_max
+from smeltery.operators.running import with_earlier_max, with_rank
 from smeltery.sources.layouts import ByIdRange
 from smeltery.sources.raw import STUDENT_FIELDS
 from smeltery.sources.tables import Table, stored_layout
@@ -15,6 +16,8 @@ from smeltery.sources.tables import Table, stored_layout
 FEED_KEYS = {"student_changes": "student_id", "submission_changes": "submission_id"}
 STUDENT_REPLICA_COLUMNS = ("student_id", "change_seq", "committed_at", *STUDENT_FIELDS)
 _CHANGES_PER_SLICE = 2**18
+# A partition of a replica is folded to one row per key once more batches than this have added to it.
+MOST_UNFOLDED_BATCHES = 32
 
 
 def is_delete() -> Column:
@@ -36,15 +39,18 @@ def history(changes: DataFrame, key: str) -> DataFrame:
     """Every version that a row has had, with the commit times between which it was the current one.
 
     A version ends with the key's next change in ``change_seq``; ``ended_by`` is that change's op.
-    A delete ends a version and starts none.
+    A delete ends a version and starts none. ``version_no`` counts a key's versions from 1.
     """
-    newest_first = changes.withColumn("age", F.bitwise_not("change_seq"))
+    starts = changes.distinct().withColumn("start", F.when(~is_delete(), F.col("change_seq")))
+    numbered = with_rank(starts, [key], "start", F.expr(f"start div {_CHANGES_PER_SLICE}"), "version_no")
+    newest_first = numbered.withColumn("age", F.bitwise_not("change_seq"))
     successor = F.struct("age", "committed_at", "op")
     return (
         with_earlier_max(newest_first, [key], "age", _CHANGES_PER_SLICE, successor, "next")
         .where(~is_delete())
         .select(
             key,
+            "version_no",
             "change_seq",
             F.col("committed_at").alias("valid_from"),
             F.col("next.committed_at").alias("valid_to"),
@@ -52,12 +58,15 @@ def history(changes: DataFrame, key: str) -> DataFrame:
             F.col("next").isNull().alias("is_current"),
             *changes.drop(key, "change_seq", "op", "committed_at", "loaded_at").columns,
         )
-        .distinct()
     )
 
 
 class Replica:
-    """The stored replica of one feed. Deleted keys stay in it as markers, which :meth:`live` hides."""
+    """The stored replica of one feed.
+
+    A batch only appends its deciding changes, so it costs what it holds, however large the replica is. Readers
+    take the latest change of each key, and partitions are folded now and then. Deleted keys stay as markers.
+    """
 
     def __init__(self, feed: str, table: Table):
         self.feed = feed
@@ -65,17 +74,18 @@ class Replica:
         self.table = table
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, feed: str, expected_bytes: int = 0) -> "Replica":
-        """The replica under ``path``. If it does not exist yet, it is laid out for the expected size."""
-        layout = stored_layout(spark, path) or ByIdRange.sized(FEED_KEYS[feed], expected_bytes)
-        return cls(feed, Table(spark, path, layout))
+    def at(cls, spark: SparkSession, path: str, feed: str, layout: ByIdRange | None = None) -> "Replica":
+        """The replica under ``path``. ``layout`` is for a new one; one that exists keeps its own."""
+        return cls(feed, Table(spark, path, stored_layout(spark, path) or layout or ByIdRange(FEED_KEYS[feed])))
 
     def create_if_missing(self, changes: DataFrame) -> None:
         self.table.create_if_missing(deciding_changes(changes, self.key))
 
     def apply(self, changes: DataFrame, progress: dict | None = None) -> None:
         """Merge any changes, in any order and as often as they come."""
-        merge_latest(self.table, changes, self.key, "change_seq", progress=progress)
+        self.create_if_missing(changes)
+        self.table.append(self._deciding(changes), progress)
+        self.table.compact(MOST_UNFOLDED_BATCHES, fold=self._deciding)
 
     def catch_up(self, feed: DataFrame) -> None:
         """Merge the part of the feed that was loaded since the last call."""
@@ -85,7 +95,14 @@ class Replica:
 
     def live(self) -> DataFrame:
         """The rows that exist at the source, as far as the applied changes tell."""
-        return self.table.read().where(~is_delete())
+        return live_rows(self.table.read(), self.key)
+
+    def last_changes(self, keys: DataFrame) -> DataFrame:
+        """The deciding changes of some keys, deletes included, read from their partitions alone."""
+        return self._deciding(among(self.table.read(self.table.partitions_of(keys)), keys))
+
+    def _deciding(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self.key, "change_seq")
 
 
 def extract_time(extract: DataFrame) -> Column | None:

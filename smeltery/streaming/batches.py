@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.operators.checks import require
 from smeltery.plans.segments.model import ModelStore
 from smeltery.sources.tables import Table
 
@@ -27,11 +26,8 @@ def start(
 
 
 def finish(query: StreamingQuery) -> None:
-    """Wait for a query to end. Fail if it failed, or if a watermark made it drop rows."""
+    """Wait for a query to end, and fail if it failed."""
     query.awaitTermination()
-    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-    dropped = sum(operator.numRowsDroppedByWatermark for operator in operators)
-    require("The stream", {"no_rows_behind_watermark": dropped})
 
 
 def still_open(target: Target, batch_id: int) -> dict | None:
@@ -43,11 +39,13 @@ def still_open(target: Target, batch_id: int) -> dict | None:
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch unless the table has it, and keep small batches from piling up in its partitions."""
+    """Append a batch unless the table has it, and keep small batches from piling up in it."""
     if progress := still_open(table, batch_id):
         table.append(rows, progress)
     if table.layout:
         table.compact(MOST_BATCHES_PER_PARTITION)
+    else:
+        table.merge_writes(MOST_BATCHES_PER_PARTITION)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.functions.clock import as_utc_instant, moment
-from smeltery.operators.joins import matching, not_matching
+from smeltery.operators.joins import among, not_matching
 from smeltery.operators.rows import side_by_side
 from smeltery.plans.replication.monitoring import change_headers
 from smeltery.plans.replication.replicas import Replica, deciding_changes, is_delete
 from smeltery.plans.school import marts, staging
 from smeltery.session import cached, concurrently
+from smeltery.sources.layouts import ByDate, ByIdRange
 from smeltery.sources.tables import Table
-from smeltery.streaming.batches import append_once, first_arrivals, start, still_open
+from smeltery.streaming.batches import append_once, start, still_open
 
 
 def replicate(changes: DataFrame, replica: Replica, every: str | None = None) -> StreamingQuery:
@@ -35,12 +35,17 @@ def append_activity(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(marts.fact_student_activity(staging.activity(batch), stg_students, dim_content)) as events:
-            stored = fact.read(fact.partitions_of(events)).select("activity_id")
-            append_once(fact, not_matching(events, matching(stored, events.select("activity_id"))), batch_id)
+            append_once(fact, _not_yet_in(fact, events, "activity_id"), batch_id)
 
     return start(log, handle, fact, every)
 
 
+def _not_yet_in(table: Table, rows: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key the table lacks. Copies share their partition, so only the rows' own ones are read."""
+    stored = table.read(table.partitions_of(rows)).select(*key)
+    return not_matching(rows, among(stored, rows.select(*key)))
+
+
 class AssessmentScores:
     """Live figures per assessment under ``root``, while submissions are inserted, marked again and deleted.
 
@@ -49,10 +54,10 @@ class AssessmentScores:
     and score. A batch adjusts the counts, and the figures are read off them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, expected_bytes: int = 0):
+    def __init__(self, spark: SparkSession, root: str, layout: ByIdRange | None = None):
         self.figures = Table(spark, f"{root}/figures")
         self._score_counts = Table(spark, f"{root}/score_counts")
-        self._submissions = Replica.at(spark, f"{root}/submissions", "submission_changes", expected_bytes)
+        self._submissions = Replica.at(spark, f"{root}/submissions", "submission_changes", layout)
 
     def follow(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep ``figures`` current from a stream of submission changes."""
@@ -67,16 +72,15 @@ class AssessmentScores:
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         """The counts go first, as they need the submissions as they were. The rest can safely be repeated."""
-        replica = self._submissions.table
         with cached(deciding_changes(batch, "submission_id")) as changes:
             if progress := still_open(self._score_counts, batch_id):
-                before = matching(replica.read(replica.partitions_of(changes)), changes.select("submission_id"))
+                before = self._submissions.last_changes(changes.select("submission_id"))
                 after = deciding_changes(before.unionByName(changes), "submission_id")
                 parts = self._score_counts.read(), _contribution(before, -1), _contribution(after, 1)
                 counts = side_by_side(parts, "assessment_id", "score").where(F.col("submissions") > 0)
                 self._score_counts.replace(counts, progress)
-            figures = _figures(self._score_counts.read())
-            concurrently(replica.spark, lambda: self._submissions.apply(changes), lambda: self.figures.replace(figures))
+            spark, figures = self.figures.spark, _figures(self._score_counts.read())
+            concurrently(spark, lambda: self._submissions.apply(changes), lambda: self.figures.replace(figures))
 
 
 def _contribution(changes: DataFrame, sign: int) -> DataFrame:
@@ -98,36 +102,37 @@ def _figures(score_counts: DataFrame) -> DataFrame:
     )
 
 
-def watch_lag(
-    feeds: Mapping[str, DataFrame], table: Table, disorder: str | None = "7 days", every: str | None = None
-) -> StreamingQuery:
+def watch_lag(feeds: Mapping[str, DataFrame], table: Table, every: str | None = None) -> StreamingQuery:
     """Keep the count and the mean and worst lag of changes per feed and hour of arrival.
 
-    Event time is the arrival, so a change is never late, however long its lag. ``disorder`` is how far
-    out of arrival order the feeds may be read; changes are remembered that long, to count repeats
-    once. With None they are remembered for good, and any order will do.
+    The feeds may be read in any order, and no change is ever too late. To count repeats once, the changes
+    seen so far are stored by day of arrival, which copies share; a batch reads only its own days.
     """
+    seen = Table(table.spark, f"{table.path}/seen_changes", ByDate("loaded_at", is_timestamp=True))
     changes = change_headers(feeds).select("feed", "change_seq", "loaded_at", "lag")
-    if disorder:
-        # Spark's watermark starts at 1970, and would drop changes from a clock that was reset to then or earlier.
-        arrival = as_utc_instant(F.greatest("loaded_at", moment("1970-01-02")))
-        changes = changes.withColumn("arrival", arrival).withWatermark("arrival", disorder)
-    lags = first_arrivals(changes).select(
+    seen.create_if_missing(changes)
+    table.create_if_missing(_hourly(_lag_figures(changes)))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        """The figures go first, as they need the seen changes as they were."""
+        with cached(batch.distinct()) as arrived:
+            new = _not_yet_in(seen, arrived, "feed", "change_seq")
+            if progress := still_open(table, batch_id):
+                lags = table.read().unionByName(_lag_figures(new), allowMissingColumns=True)
+                table.replace(_hourly(lags), progress)
+            append_once(seen, new, batch_id)
+
+    return start(changes, handle, table, every)
+
+
+def _lag_figures(changes: DataFrame) -> DataFrame:
+    return changes.select(
         "feed",
         F.window("loaded_at", "1 hour")["start"].alias("window_start"),
         F.lit(1).alias("change_count"),
         F.col("lag").cast("double").alias("max_lag_seconds"),
         F.col("lag").cast("decimal(38,6)").alias("total_lag_seconds"),
     )
-    table.create_if_missing(_hourly(lags))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # A repeated batch is still computed, because that is what commits its state.
-        with cached(_hourly(batch)) as added:
-            if added.count() and (progress := still_open(table, batch_id)):
-                table.replace(_hourly(table.read().unionByName(added)), progress)
-
-    return start(lags, handle, table, every, mode="update")
 
 
 def _hourly(lags: DataFrame) -> DataFrame:

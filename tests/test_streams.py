@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from smeltery.operators.checks import CheckFailed, count_violations
+from smeltery.operators.checks import count_violations
 from smeltery.plans.replication.duckdb_sql import CDC_STUDENTS_CURRENT
 from smeltery.plans.replication.monitoring import change_headers
 from smeltery.plans.replication.replicas import FEED_KEYS, STUDENT_REPLICA_COLUMNS, Replica
@@ -174,7 +174,7 @@ def test_newer_changes_take_back_what_older_ones_contributed(spark, awkward, tmp
 
 
 def test_hourly_lag_counts_each_change_once(spark, awkward, table, replay):
-    replay(lambda *feeds: school.watch_lag(dict(zip(FEED_KEYS, feeds)), table, disorder=None), table.path, *FEED_KEYS)
+    replay(lambda *feeds: school.watch_lag(dict(zip(FEED_KEYS, feeds)), table), table.path, *FEED_KEYS)
     hours = (
         change_headers({feed: read_raw(spark, awkward, feed) for feed in FEED_KEYS})
         .distinct()
@@ -184,19 +184,29 @@ def test_hourly_lag_counts_each_change_once(spark, awkward, table, replay):
     assert_same_rows(table.read().drop("total_lag_seconds"), expected)
 
 
-def test_changes_read_further_out_of_order_than_allowed_are_not_lost_silently(spark, tmp_path, table):
-    def arrive(sequence: int, time: datetime) -> None:
-        row = {"change_seq": sequence, "op": "I", "committed_at": at(1), "loaded_at": time, "student_id": 1}
-        pq.write_table(arrow_rows("student_changes", [row]), tmp_path / "landing" / f"{sequence}.parquet")
-        feed = stream_raw(spark, str(tmp_path / "landing"), "student_changes")
-        finish(school.watch_lag({"student_changes": feed}, table, disorder="7 days"))
-
-    (tmp_path / "landing").mkdir()
-    for sequence, time in enumerate([datetime(1970, 1, 1), at(30), at(25)]):
-        arrive(sequence, time)
-    assert table.read().count() == 3
-    with pytest.raises(CheckFailed, match="watermark"):
-        arrive(3, at(2))
+def test_a_feed_that_is_far_ahead_does_not_expire_the_changes_of_another(spark, tmp_path, table):
+    """Every file is a batch of its own, every change comes twice, and the last batch is run again."""
+    arrivals = {"student_changes": [at(1), at(30)], "submission_changes": [datetime(2024, 6, 1), datetime(1970, 1, 1)]}
+    for wave in range(2):
+        for feed, times in arrivals.items():
+            (tmp_path / feed).mkdir(exist_ok=True)
+            row = {"change_seq": wave, "op": "I", "committed_at": times[wave], "loaded_at": times[wave]}
+            for copy in range(2):
+                pq.write_table(arrow_rows(feed, [row]), tmp_path / feed / f"{wave}-{copy}.parquet")
+        feeds = {feed: stream_raw(spark, str(tmp_path / feed), feed, batch_bytes=1) for feed in arrivals}
+        finish(school.watch_lag(feeds, table))
+        forget_last_commit(table.path)
+    expected = [(feed, time, 1) for feed, times in arrivals.items() for time in times]
+    assert_same_rows(table.read().select("feed", "window_start", "change_count"), expected)
+
+
+def test_the_folders_of_a_table_without_partitions_stay_few(spark, table, monkeypatch):
+    monkeypatch.setattr(batches, "MOST_BATCHES_PER_PARTITION", 2)
+    table.create_if_missing(spark.range(0))
+    for batch_id in range(13):
+        batches.append_once(table, spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert_same_rows(table.read(), spark.range(13))
+    assert table.storage().first().writes == 3
 
 
 def test_a_checkpoint_that_is_behind_its_table_is_refused(spark, table):
