@@ -1,7 +1,7 @@
 """What the school queries return, stated a second time in DuckDB's SQL. Tests compare the two."""
 
 from smeltery.functions.duckdb_sql import count, rows_where, score, time, trimmed
-from smeltery.plans.replication.duckdb_sql import live
+from smeltery.plans.replication.duckdb_sql import CDC_STUDENTS_HISTORY, live
 
 
 def _missing(name: str) -> str:
@@ -149,6 +149,16 @@ FACT_STUDENT_ACTIVITY = f"{MODELS} FROM fact_student_activity"
 FACT_PERFORMANCE_METRICS = f"{MODELS} FROM fact_performance_metrics"
 PERFORMANCE_METRICS_INCREMENTAL = FACT_PERFORMANCE_METRICS
 
+SUBMISSIONS_STUDENT_AS_OF = f"""{MODELS},
+versions AS (
+    SELECT student_id, version_no, is_current, valid_from, valid_to, {_texts("home_region", "status")}
+    FROM ({CDC_STUDENTS_HISTORY}) WHERE student_id <> -99)
+SELECT DISTINCT ON (submission_id) submission_id, s.student_id, submitted_at, score, version_no, is_current,
+       coalesce(home_region, 'n/a') AS home_region, coalesce(v.status, 'n/a') AS student_status
+FROM stg_submissions s LEFT JOIN versions v
+  ON v.student_id = s.student_id AND valid_from <= submitted_at AND submitted_at < coalesce(valid_to, 'infinity')
+ORDER BY version_no DESC"""
+
 _KEYS = {
     "staging": {
         "stg_students": "student_id",

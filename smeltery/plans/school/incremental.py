@@ -1,134 +1,82 @@
-"""Refreshing the performance fact for only the students that newly replicated rows affect."""
+"""Following new arrivals through the models: which rows are new, which keys they affect, and what then differs."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import lookup, matching
-from smeltery.operators.merging import handled, replace_keys, unhandled
-from smeltery.operators.rows import side_by_side, union_all
-from smeltery.plans.replication.replicas import deciding_changes, is_delete
-from smeltery.plans.school import marts
-from smeltery.plans.school.models import Tables, derived
-from smeltery.plans.school.staging import ID, UNKNOWN_ID
-from smeltery.session import concurrently, materialize
-from smeltery.sources.layouts import ByIdRange
-from smeltery.sources.tables import Table, stored_layout
-
-_FEEDS = ("student_changes", "submission_changes", "activity_log")
-
-
-class PerformanceMetrics:
-    """The stored performance fact under ``root``, kept current from the three feeds.
-
-    The unknown student stands for everyone who is not live. Beside the fact, a second table keeps the
-    subtotals of those students one by one, so that the unknown student's rows can be rebuilt without
-    going back to their events. Edits to assessments, content or programmes need a full build.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, expected_bytes: int = 0):
-        path = f"{root}/fact_performance_metrics"
-        layout = stored_layout(spark, path) or ByIdRange.sized("student_id", expected_bytes)
-        self.spark = spark
-        self.fact = Table(spark, path, layout)
-        self._of_unknown_students = Table(spark, f"{root}/subtotals_of_unknown_students", layout)
-
-    def refresh(self, raw: Tables, before: datetime | None = None) -> None:
-        """Take in the rows loaded since the last refresh, or only those of them loaded before a moment.
-
-        Both tables record how far they have got. If a refresh stopped between the two, it is first
-        finished with the same rows, since later changes might undo what it had begun.
-        """
-        begun = self._of_unknown_students.progress()
-        if self.fact.version() and begun != self.fact.progress():
-            self._advance(raw, begun)
-        new = concurrently(self.spark, *(partial(unhandled, raw(feed), feed, self.fact, before) for feed in _FEEDS))
-        marks = {mark: time for increment in filter(None, new) for mark, time in increment.progress.items()}
-        if not self.fact.version():
-            self._build(raw, marks)
-        elif marks:
-            self._advance(raw, self.fact.progress() | marks)
-
-    def _build(self, raw: Tables, progress: Mapping) -> None:
-        of_live, of_others = _subtotals(raw, _feeds_up_to(raw, progress))
-        self._of_unknown_students.replace(of_others, progress)
-        self.fact.replace(self._fact_rows(of_live), progress)
-
-    def _advance(self, raw: Tables, progress: Mapping) -> None:
-        feeds = _feeds_up_to(raw, progress)
-        students = materialize(_affected_students(feeds, self.fact.progress()), "affected-students")
-        of_live, of_others = _subtotals(raw, _history_of(students, feeds))
-        replace_keys(self._of_unknown_students, students, of_others, progress)
-        unknown = self.spark.range(UNKNOWN_ID, UNKNOWN_ID + 1, numPartitions=1)
-        replace_keys(self.fact, students.union(unknown), self._fact_rows(of_live), progress)
-
-    def _fact_rows(self, of_live_students: DataFrame) -> DataFrame:
-        pooled = self._of_unknown_students.read().withColumn("student_id", F.lit(UNKNOWN_ID))
-        both = side_by_side([of_live_students, pooled], *marts.METRICS_KEY, "assessment_id")
-        return marts.metrics_from_subtotals(both)
-
-
-def _feeds_up_to(raw: Tables, progress: Mapping) -> dict[str, DataFrame]:
-    return {feed: raw(feed).where(handled(feed, progress)) for feed in _FEEDS}
-
-
-def _transitions(changes: DataFrame, key: str, is_old: Column, value: Column) -> DataFrame:
-    """For each key whose deciding change is new: ``value`` in that change (now) and in the one before (was)."""
-    sequence = F.col("change_seq")
-    return (
-        matching(changes, changes.where(~is_old).select(key).distinct())
-        .groupBy(key)
-        .agg(
-            F.max_by(value, F.when(is_old, sequence)).alias("was"),
-            F.max_by(value, sequence).alias("now"),
-            F.max_by(is_old, sequence).alias("overtaken"),
-        )
-        .where(~F.col("overtaken"))
-    )
+from smeltery.functions.clock import moment
+from smeltery.operators.joins import among
+from smeltery.operators.rows import union_all
+from smeltery.plans.school.models import MODELS, Model, Tables
 
+# The column that tells when a row of each raw table arrived. Enrolments have none, so new ones need a full build.
+ARRIVAL_COLUMNS = {
+    **dict.fromkeys(("student_changes", "submission_changes", "activity_log"), "loaded_at"),
+    **dict.fromkeys(("classes", "programmes", "course_content", "assessments"), "updated_at"),
+}
+# The latest arrival in each raw table that has rows.
+Marks = Mapping[str, str]
 
-def _affected_students(feeds: Mapping[str, DataFrame], done: Mapping) -> DataFrame:
-    """Students who appeared or were deleted, gained or lost a submission, or have a changed one or a new event."""
-    is_old = {feed: handled(feed, done) for feed in _FEEDS}
-    student = ID.staged(F.col("student_id"))
-    liveness = _transitions(feeds["student_changes"], "student_id", is_old["student_changes"], ~is_delete())
-    owners = _transitions(
-        feeds["submission_changes"], "submission_id", is_old["submission_changes"], F.when(~is_delete(), student)
-    )
-    return union_all(
-        [
-            liveness.where(F.coalesce("was", F.lit(False)) != F.col("now")).select("student_id"),
-            owners.select(F.explode(F.array("was", "now")).alias("student_id")).dropna(),
-            feeds["activity_log"].where(~is_old["activity_log"]).select(student.alias("student_id")),
-        ]
-    ).distinct()
-
-
-def _history_of(students: DataFrame, feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The feeds, cut down to what decides the students' figures."""
-
-    def theirs(rows: DataFrame) -> DataFrame:
-        return matching(rows.withColumn("student_id", ID.staged(F.col("student_id"))), students)
-
-    changes = feeds["submission_changes"]
-    ever_theirs = matching(changes, theirs(changes).select("submission_id").distinct())
-    return {
-        "student_changes": theirs(feeds["student_changes"]),
-        "submission_changes": theirs(deciding_changes(ever_theirs, "submission_id")),
-        "activity_log": theirs(feeds["activity_log"]),
-    }
-
-
-def _subtotals(raw: Tables, feeds: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The subtotals of the events in ``feeds``: those of live students, and those of all others."""
-    tables = derived(lambda name: feeds[name] if name in feeds else raw(name))
-    subtotals = marts.subtotals(
-        marts.assessment_events(tables("int_student_performance"), tables("programmes"), tables("course_content")),
-        marts.activity_events(tables("stg_activity"), tables("dim_content")),
+
+def arrived_before(raw: Tables, cutoff: datetime) -> Tables:
+    """The raw tables as they were just before a moment."""
+
+    def table(name: str) -> DataFrame:
+        return raw(name).where(F.col(ARRIVAL_COLUMNS[name]) < moment(cutoff)) if name in ARRIVAL_COLUMNS else raw(name)
+
+    return table
+
+
+def _is_covered(name: str, marks: Marks) -> Column:
+    return F.col(ARRIVAL_COLUMNS[name]) <= moment(marks[name]) if name in marks else F.lit(name not in ARRIVAL_COLUMNS)
+
+
+def latest_marks(raw: Tables, known: Marks) -> dict[str, str]:
+    """How far the raw tables reach now. Files that ``known`` covers are skipped."""
+    later = union_all(
+        raw(name).where(~_is_covered(name, known)).select(F.lit(name).alias("name"), F.col(column).alias("arrival"))
+        for name, column in ARRIVAL_COLUMNS.items()
     )
-    live = tables("stg_students").where(F.col("student_id") != UNKNOWN_ID).selectExpr("student_id", "true AS live")
-    flagged = materialize(lookup(subtotals, live, "student_id", defaults={"live": False}), "subtotals")
-    return flagged.where("live").drop("live"), flagged.where("NOT live").drop("live")
+    return {**known, **dict(later.groupBy("name").agg(F.max("arrival").cast("string")).collect())}
+
+
+def up_to(raw: Tables, marks: Marks) -> Tables:
+    """The raw tables without what arrived after the marks, so that all models of a run see the same rows."""
+    return cache(lambda name: raw(name).where(_is_covered(name, marks)))
+
+
+def after(raw: Tables, marks: Marks) -> Tables:
+    """The rows that :func:`up_to` leaves out."""
+    return cache(lambda name: raw(name).where(~_is_covered(name, marks)))
+
+
+def affected_keys(model: Model, changed: Tables, tables: Tables) -> DataFrame:
+    """The distinct keys of a model whose rows may differ, given the ``changed`` rows of its inputs."""
+    keys = [changed(name).select(*model.key) for name in model.inputs if name not in model.reached_through]
+    values = defaultdict(list)
+    for name, (table, column) in model.reached_through.items():
+        values[table, column].append(changed(name).select(column))
+    keys += [among(tables(table), union_all(found)).select(*model.key) for (table, _), found in values.items()]
+    return union_all(keys).dropna().distinct()
+
+
+def narrowed(model: Model, tables: Tables, keys: DataFrame) -> Tables:
+    """A model's inputs, cut down to some of its keys wherever the other rows cannot matter to them."""
+
+    @cache
+    def table(name: str) -> DataFrame:
+        rows = tables(name)
+        is_keyed_model = name in MODELS and name in model.inputs and set(model.key) <= set(rows.columns)
+        return among(rows, keys) if name == model.inputs[0] or is_keyed_model else rows
+
+    return table
+
+
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one side has, with ``sign`` -1 for the old and 1 for the new."""
+    signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    return signed.groupBy(*old.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")

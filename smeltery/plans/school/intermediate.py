@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.operators.running import as_of_lookup
+from smeltery.plans.replication.replicas import history, is_delete
 from smeltery.plans.school import staging
 from smeltery.plans.school.staging import UNKNOWN_ID, unknown_value
 
@@ -79,3 +80,20 @@ def student_performance(
         "status",
         "submitted_at",
     )
+
+
+def submissions_with_student_as_of(stg_submissions: DataFrame, student_changes: DataFrame) -> DataFrame:
+    """Every submission once, with the version, region and status that its student had when it was handed in.
+
+    Later changes and deletes thus leave past results alone. There is no version before a student's first, while
+    they were deleted, or for an unknown student or time.
+    """
+    changes = staging.standardised(student_changes.where(F.col("student_id") != UNKNOWN_ID), "student_changes")
+    changes = changes.selectExpr(
+        "student_id", "change_seq", "op", "committed_at", "home_region", "status AS student_status"
+    )
+    deletes = changes.where(is_delete()).selectExpr("student_id", "change_seq", "committed_at AS valid_from")
+    states = history(changes, "student_id").drop("valid_to", "ended_by").unionByName(deletes, allowMissingColumns=True)
+    submissions = stg_submissions.select("submission_id", "student_id", "submitted_at", "score")
+    rows = as_of_lookup(submissions, states, ["student_id"], "submitted_at", "valid_from", sequence="change_seq")
+    return _with_defaults(rows.drop("change_seq"), changes.select("home_region", "student_status"))

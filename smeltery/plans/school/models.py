@@ -1,12 +1,13 @@
 """The thirteen models of the warehouse: the grain of each, what it is made from, and their order."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.school import intermediate, marts, staging
+from smeltery.sources.layouts import ByDate, ByIdRange, Layout
 from smeltery.sources.raw import read_raw
 
 # Gives the rows of a raw table or a model by its name.
@@ -15,13 +16,23 @@ Tables = Callable[[str], DataFrame]
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` takes the tables named in ``inputs``, and gives one row per ``key``."""
+    """``build`` takes the tables named in ``inputs``, and gives one row per ``key``.
+
+    A changed row of an input affects the key that it holds itself, unless ``reached_through`` names a table and
+    a column for that input. Then it affects the keys in those rows of that table which share the column's value.
+    """
 
     name: str
     key: tuple[str, ...]
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     keeps_rows_of_first_input: bool = False
+    reached_through: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    by_date: ByDate | None = None
+
+    @property
+    def layout(self) -> Layout:
+        return self.by_date or ByIdRange(self.key[0])
 
     @property
     def layer(self) -> str:
@@ -41,6 +52,7 @@ _FROM_RAW_TABLES = (
         ("student_id", "class_id"),
         intermediate.student_classes,
         inputs=("enrolments", "classes"),
+        reached_through={"classes": ("int_student_classes", "class_id")},
     ),
 )
 _WIDE_SUBMISSIONS = Model(
@@ -56,6 +68,13 @@ _WIDE_SUBMISSIONS = Model(
         "course_content",
     ),
     keeps_rows_of_first_input=True,
+    reached_through={
+        "stg_students": ("int_student_performance", "student_id"),
+        "stg_assessments": ("int_student_performance", "assessment_id"),
+        "int_student_classes": ("int_student_performance", "student_id"),
+        "programmes": ("int_student_performance", "programme_id"),
+        "course_content": ("int_student_performance", "content_id"),
+    },
 )
 DIMENSIONS = (
     Model("dim_students", ("student_id",), marts.dim_students, inputs=("stg_students", "int_student_classes")),
@@ -64,14 +83,25 @@ DIMENSIONS = (
         ("class_id",),
         marts.dim_classes,
         inputs=("classes", "programmes", "int_student_classes", "stg_students"),
+        reached_through={
+            "programmes": ("classes", "programme_id"),
+            "stg_students": ("int_student_classes", "student_id"),
+        },
     ),
     Model(
         "dim_programmes",
         ("programme_id",),
         marts.dim_programmes,
         inputs=("programmes", "classes", "stg_assessments", "course_content"),
+        reached_through={"classes": ("classes", "class_id"), "course_content": ("course_content", "content_id")},
+    ),
+    Model(
+        "dim_content",
+        ("content_id",),
+        marts.dim_content,
+        inputs=("course_content", "programmes"),
+        reached_through={"programmes": ("course_content", "programme_id")},
     ),
-    Model("dim_content", ("content_id",), marts.dim_content, inputs=("course_content", "programmes")),
 )
 _EVENT_FACTS = (
     Model(
@@ -80,6 +110,12 @@ _EVENT_FACTS = (
         marts.fact_student_assessments,
         inputs=("int_student_performance", "stg_students", "programmes", "course_content"),
         keeps_rows_of_first_input=True,
+        reached_through={
+            "stg_students": ("int_student_performance", "student_id"),
+            "programmes": ("int_student_performance", "programme_id"),
+            "course_content": ("int_student_performance", "content_id"),
+        },
+        by_date=ByDate("submitted_at", cluster_by=("student_id",), is_timestamp=True),
     ),
     Model(
         "fact_student_activity",
@@ -87,6 +123,8 @@ _EVENT_FACTS = (
         marts.fact_student_activity,
         inputs=("stg_activity", "stg_students", "dim_content"),
         keeps_rows_of_first_input=True,
+        reached_through={"stg_students": ("stg_activity", "student_id"), "dim_content": ("stg_activity", "content_id")},
+        by_date=ByDate("activity_date", cluster_by=("student_id",)),
     ),
 )
 _PERFORMANCE_FACT = Model(

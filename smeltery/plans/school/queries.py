@@ -7,12 +7,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.plans.school import audits, reports
-from smeltery.plans.school.incremental import PerformanceMetrics
+from smeltery.plans.school import audits, intermediate, reports
+from smeltery.plans.school.incremental import arrived_before
 from smeltery.plans.school.models import Tables, derived, raw_tables
 from smeltery.plans.school.warehouse import Warehouse
 from smeltery.session import new_work_folder
-from smeltery.sources.raw import raw_bytes
 
 
 def _models(spark: SparkSession, data_dir: str) -> Tables:
@@ -99,11 +98,16 @@ def performance_metrics_incremental(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 12, 1)
 ) -> DataFrame:
     """Store the performance fact as of a cutoff, refresh it with everything loaded since, and return it."""
-    raw, size = raw_tables(spark, data_dir), raw_bytes(spark, data_dir, "student_changes")
-    metrics = PerformanceMetrics(spark, new_work_folder(spark, "school"), size)
-    metrics.refresh(raw, before=cutoff)
-    metrics.refresh(raw)
-    return metrics.fact.read()
+    raw, warehouse = raw_tables(spark, data_dir), Warehouse(spark, new_work_folder(spark, "school"))
+    warehouse.build(warehouse.replicate(arrived_before(raw, cutoff)))
+    warehouse.refresh(warehouse.replicate(raw))
+    return warehouse.table("fact_performance_metrics").read()
+
+
+def submissions_student_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every submission with its student's region and status at the time of submitting."""
+    inputs = "stg_submissions", "student_changes"
+    return intermediate.submissions_with_student_as_of(*map(_models(spark, data_dir), inputs))
 
 
 def student_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:

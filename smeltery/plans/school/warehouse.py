@@ -1,37 +1,47 @@
-"""Building the warehouse. Every model is written, then tested, and published only if it passes."""
+"""Building and refreshing the warehouse. Rows are written, then tested, and published only if they pass."""
 
 import uuid
 from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.checks import require
-from smeltery.operators.joins import not_matching
+from smeltery.operators.joins import among, matching, not_matching
+from smeltery.operators.merging import replace_keys
 from smeltery.operators.rows import side_by_side
 from smeltery.plans.replication.replicas import FEED_KEYS, Replica
+from smeltery.plans.school import incremental
 from smeltery.plans.school.models import BUILD_STEPS, DIMENSIONS, FACTS, MODELS, Model, Tables, derived
 from smeltery.plans.school.staging import UNKNOWN_ID
-from smeltery.session import concurrently, local_frame
+from smeltery.session import concurrently, local_frame, materialize
+from smeltery.sources.files import Journal
 from smeltery.sources.tables import Table
 
 _FIGURES = ("row_count", "distinct_keys", "defaulted_rows")
 
 
+def _is_defaulted(rows: DataFrame) -> Column:
+    return F.lit(UNKNOWN_ID).isin(*(F.col(name) for name in rows.columns if name.endswith("_id")))
+
+
+def _parents(model: Model, rows: DataFrame) -> list[Model]:
+    return [dimension for dimension in DIMENSIONS if model in FACTS and dimension.key[0] in rows.columns]
+
+
 def audit(model: Model, tables: Tables, rows: DataFrame, parents: Iterable[Model] = ()) -> dict[str, int]:
     """Test a model's written rows in one query, and return their figures. Raises ``CheckFailed``.
 
     The key must be unique and never null. Each of ``parents`` must hold every value that the rows
     have in the column named like its key.
     """
-    ids = [F.col(name) for name in rows.columns if name.endswith("_id")]
     key = F.struct(*model.key) if len(model.key) > 1 else F.col(model.key[0])
     counts = [
         rows.agg(
             F.count("*").alias("row_count"),
             F.count_distinct(key).alias("distinct_keys"),
-            F.count_if(F.lit(UNKNOWN_ID).isin(*ids)).alias("defaulted_rows"),
+            F.count_if(_is_defaulted(rows)).alias("defaulted_rows"),
             *(F.count_if(F.col(name).isNull()).alias(f"not_null_{name}") for name in model.key),
         ),
         *(_orphaned_rows(rows, parent, tables) for parent in parents),
@@ -58,20 +68,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._runs = Journal(spark, f"{root}/runs")
 
     def table(self, name: str) -> Table:
         """The stored table of a model."""
-        return Table(self.spark, f"{self.root}/{MODELS[name].layer}/{name}")
+        return Table(self.spark, f"{self.root}/{MODELS[name].layer}/{name}", MODELS[name].layout)
 
-    def replicate(self, raw: Tables, expected_bytes: Callable[[str], int] = lambda feed: 0) -> Tables:
+    def replicate(self, raw: Tables) -> Tables:
         """Bring the replicas up to date, and return the raw tables with each feed replaced by its replica.
 
         A replica holds the deciding change of each key. Models built from it are the same as from the
         feed, but need not go through the feed's history again.
         """
-        replicas = {
-            feed: Replica.at(self.spark, f"{self.root}/raw/{feed}", feed, expected_bytes(feed)) for feed in FEED_KEYS
-        }
+        replicas = {feed: Replica.at(self.spark, f"{self.root}/raw/{feed}", feed) for feed in FEED_KEYS}
         concurrently(self.spark, *(partial(replica.catch_up, raw(feed)) for feed, replica in replicas.items()))
         return lambda name: replicas[name].table.read() if name in replicas else raw(name)
 
@@ -86,19 +95,31 @@ class Warehouse:
         A model that fails a test is not published, and no later step runs. Calling again with the
         same ``build_id`` resumes: models that were published under it are kept.
         """
-        build_id = build_id or uuid.uuid4().hex
-
-        def tables(name: str) -> DataFrame:
-            return self.table(name).read() if name in MODELS else raw(name)
+        run = self._last_run()
+        if build_id is None or run.get("run_id") != build_id:
+            run = self._note({"run_id": build_id or uuid.uuid4().hex, "until": incremental.latest_marks(raw, {})})
+        tables = self._stored_or(incremental.up_to(raw, run["until"]))
 
         def publish(model: Model) -> None:
             rows = model.rows(tables)
-            parents = [dimension for dimension in DIMENSIONS if model in FACTS and dimension.key[0] in rows.columns]
-            self.table(model.name).replace(rows, {"build_id": build_id}, partial(audit, model, tables, parents=parents))
+            tests = partial(audit, model, tables, parents=_parents(model, rows))
+            self.table(model.name).replace(rows, {"run_id": run["run_id"]}, tests)
 
-        for step in BUILD_STEPS:
-            open_models = [model for model in step if self.table(model.name).progress().get("build_id") != build_id]
-            concurrently(self.spark, *(partial(publish, model) for model in open_models))
+        self._complete(run, publish)
+
+    def refresh(self, raw: Tables) -> None:
+        """Bring every model up to date by inserting, updating and deleting the rows that new arrivals affect.
+
+        A refresh that stopped is first finished with the same arrivals. Rows must become visible in the order
+        of their arrival times, and those of one time together.
+        """
+        run = self._last_run()
+        if not run.get("is_complete"):
+            if "since" not in run:
+                raise RuntimeError(f"{self.root} has no complete build to refresh")
+            self._advance(raw, run)
+        if (marks := incremental.latest_marks(raw, run["until"])) != run["until"]:
+            self._advance(raw, self._note({"run_id": uuid.uuid4().hex, "since": run["until"], "until": marks}))
 
     def register(self) -> None:
         """Make each stored model known to this session, as a view of its name."""
@@ -113,3 +134,66 @@ class Warehouse:
             rows.append((name, model.layer, *map(figures.get, _FIGURES)))
         schema = "model_name string, layer string, row_count bigint, distinct_keys bigint, defaulted_rows bigint"
         return local_frame(self.spark, rows, schema)
+
+    def _last_run(self) -> dict:
+        version = self._runs.version()
+        return self._runs.read(version) if version else {}
+
+    def _note(self, run: dict) -> dict:
+        self._runs.write(self._runs.version() + 1, run)
+        return run
+
+    def _stored_or(self, raw: Tables) -> Tables:
+        return lambda name: self.table(name).read() if name in MODELS else raw(name)
+
+    def _last_changes(self, name: str) -> Table:
+        """The rows that the last refresh took from a model or gave to it, for the models that build on it."""
+        return Table(self.spark, f"{self.root}/changes/{name}")
+
+    def _complete(self, run: dict, publish: Callable[[Model], None]) -> None:
+        """Publish, in build order, the models that the run has not published yet."""
+        for step in BUILD_STEPS:
+            open_models = [model for model in step if self.table(model.name).progress().get("run_id") != run["run_id"]]
+            concurrently(self.spark, *(partial(publish, model) for model in open_models))
+        self._note(run | {"is_complete": True})
+
+    def _advance(self, raw: Tables, run: dict) -> None:
+        known = incremental.up_to(raw, run["until"])
+        arrivals = incremental.after(known, run["since"])
+        # An event is only ever repeated as an exact copy, so its history is not needed.
+        tables = self._stored_or(lambda name: arrivals(name) if name == "activity_log" else known(name))
+
+        def changed(name: str) -> DataFrame:
+            return self._last_changes(name).read() if name in MODELS else arrivals(name)
+
+        def revise(model: Model) -> None:
+            changes, progress = self._last_changes(model.name), {"run_id": run["run_id"]}
+            if changes.progress() != progress:
+                changes.replace(_tested_differences(model, changed, tables), progress)
+            _apply(self.table(model.name), model, changes.read(), progress)
+
+        self._complete(run, revise)
+
+
+def _tested_differences(model: Model, changed: Tables, tables: Tables) -> DataFrame:
+    """Derive a model's affected rows anew, test them, and compare them with the stored ones."""
+    keys, stored = materialize(incremental.affected_keys(model, changed, tables), "affected-keys"), tables(model.name)
+    if keys.isEmpty():
+        return incremental.differences(stored.limit(0), stored.limit(0))
+    inputs = incremental.narrowed(model, tables, keys)
+    rows = materialize(matching(model.rows(inputs), keys), model.name)
+    audit(model, inputs, rows, _parents(model, rows))
+    return incremental.differences(among(stored, keys), rows)
+
+
+def _apply(table: Table, model: Model, changes: DataFrame, progress: dict) -> None:
+    """Publish signed rows as deletes and inserts, and adjust the table's recorded figures by them."""
+    sign = F.col("sign")
+    gained, defaulted = changes.agg(F.sum(sign), F.sum(sign * _is_defaulted(changes).cast("int"))).first()
+    if gained is None:
+        table.replace_partitions((), None, progress)
+        return
+    before = table.progress()
+    figures = {name: before[name] + gain for name, gain in zip(_FIGURES, (gained, gained, defaulted), strict=True)}
+    removed, added = changes.where(sign < 0).select(*model.key), changes.where(sign > 0).drop("sign")
+    replace_keys(table, removed, added, progress | figures)

@@ -1,4 +1,4 @@
-"""The school jobs on stored tables: replicas, the tested build, and the incremental fact."""
+"""The school jobs on stored tables: replicas, the tested build, and the incremental refresh."""
 
 from datetime import datetime
 
@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.clock import moment
 from smeltery.operators.checks import CheckFailed
+from smeltery.plans.replication import replicas
 from smeltery.plans.replication.duckdb_sql import CDC_STUDENTS_CURRENT
 from smeltery.plans.replication.replicas import STUDENT_REPLICA_COLUMNS, Replica
 from smeltery.plans.school import duckdb_sql
-from smeltery.plans.school.incremental import PerformanceMetrics
+from smeltery.plans.school.incremental import arrived_before
 from smeltery.plans.school.models import MODELS, raw_tables
 from smeltery.plans.school.warehouse import Warehouse, audit
 from smeltery.session import local_frame
+from smeltery.sources.layouts import ByIdRange
 from tests.support import assert_matches_sql, assert_same_rows, at, raw_frame, stop_before_publishing, write_tables
 
 
@@ -28,7 +30,7 @@ def test_a_replica_catches_up_in_runs_and_after_a_stop(spark, tmp_path, awkward)
         replica.catch_up(feed.where(F.col("loaded_at") <= moment(end)))
     with stop_before_publishing(replica.table.path):
         replica.catch_up(feed)
-    restarted = Replica.at(spark, str(tmp_path), "student_changes", expected_bytes=2**50)
+    restarted = Replica.at(spark, str(tmp_path), "student_changes", ByIdRange("student_id", ids_per_range=7))
     restarted.catch_up(feed)
     assert_matches_sql(restarted.live().select(*STUDENT_REPLICA_COLUMNS), CDC_STUDENTS_CURRENT, awkward)
 
@@ -42,6 +44,17 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, tmp_path):
     assert_same_rows(replica.live().select("student_id", "status"), [(2, "new")])
 
 
+def test_a_batch_leaves_a_replicas_files_alone_until_their_partition_is_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replicas, "MOST_UNFOLDED_BATCHES", 2)
+    replica = Replica.at(spark, str(tmp_path), "student_changes", ByIdRange("student_id", ids_per_range=10))
+    files = []
+    for changes in ([change(n, "I", 1, student_id=n) for n in range(30)], *[[change(40, "D", 2, student_id=3)]] * 2):
+        replica.apply(raw_frame(spark, "student_changes", changes))
+        files.append(set(replica.table.read().inputFiles()))
+    assert [len(files[0] & later) for later in files] == [3, 3, 2]
+    assert (replica.table.read().count(), replica.live().count()) == (30, 29)
+
+
 def test_a_resumed_build_keeps_finished_models_and_stores_the_right_rows(spark, tmp_path, awkward):
     warehouse, raw = Warehouse(spark, str(tmp_path)), raw_tables(spark, awkward)
     with stop_before_publishing(warehouse.table("dim_classes").path):
@@ -77,13 +90,18 @@ def test_the_audit_finds_null_and_repeated_keys_orphans_and_gained_rows(spark):
 
 
 def test_refreshing_in_steps_and_after_a_stop_equals_a_full_build(spark, tmp_path, awkward):
-    metrics, raw = PerformanceMetrics(spark, str(tmp_path)), raw_tables(spark, awkward)
-    metrics.refresh(raw, before=datetime(2024, 6, 1))
-    with stop_before_publishing(metrics.fact.path):
-        metrics.refresh(raw, before=datetime(2024, 10, 1, 0, 30))
+    warehouse, raw = Warehouse(spark, str(tmp_path)), raw_tables(spark, awkward)
+    with pytest.raises(RuntimeError, match="no complete build"):
+        warehouse.refresh(raw)
+    warehouse.build(warehouse.replicate(arrived_before(raw, datetime(2024, 6, 1))))
+    with stop_before_publishing(warehouse.table("fact_student_activity").path):
+        warehouse.refresh(warehouse.replicate(arrived_before(raw, datetime(2024, 10, 1, 0, 30))))
     for _ in range(2):
-        metrics.refresh(raw)
-        assert_matches_sql(metrics.fact.read(), duckdb_sql.FACT_PERFORMANCE_METRICS, awkward)
+        warehouse.refresh(warehouse.replicate(raw))
+    for name in MODELS:
+        assert warehouse.table(name).version() == 3
+        assert_matches_sql(warehouse.table(name).read(), getattr(duckdb_sql, name.upper()), awkward)
+    assert_matches_sql(warehouse.summary(), duckdb_sql.WAREHOUSE_FULL_BUILD, awkward)
 
 
 def test_a_change_that_is_undone_after_a_stopped_refresh_leaves_no_trace(spark, tmp_path):
@@ -99,10 +117,11 @@ def test_a_change_that_is_undone_after_a_stopped_refresh_leaves_no_trace(spark,
         for student in (1, far_away)
     ]
     raw = raw_tables(spark, write_tables(tmp_path, {"student_changes": students, "activity_log": events}))
-    metrics = PerformanceMetrics(spark, str(tmp_path / "metrics"))
-    metrics.refresh(raw, before=at(2))
-    with stop_before_publishing(metrics.fact.path):
-        metrics.refresh(raw, before=at(3))
-    metrics.refresh(raw)
-    assert_same_rows(metrics.fact.read().select("student_id", "activities"), [(1, 1), (far_away, 1)])
-    assert "5" not in metrics.fact.changed_partitions(1, metrics.fact.version())
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    fact = warehouse.table("fact_performance_metrics")
+    warehouse.build(arrived_before(raw, at(2)))
+    with stop_before_publishing(fact.path):
+        warehouse.refresh(arrived_before(raw, at(3)))
+    warehouse.refresh(raw)
+    assert_same_rows(fact.read().select("student_id", "activities"), [(1, 1), (far_away, 1)])
+    assert "5" not in fact.changed_partitions(1, fact.version())
