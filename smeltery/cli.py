@@ -5,26 +5,25 @@ import inspect
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
-from functools import partial
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.checks import CheckFailed
+from smeltery.operators.compaction import compact_files
 from smeltery.operators.date_ranges import expire
 from smeltery.plans.replication import queries as replication_queries
 from smeltery.plans.retail import gold, incremental, medallion
 from smeltery.plans.retail import queries as retail_queries
 from smeltery.plans.retail.lakehouse import Lakehouse
 from smeltery.plans.school import queries as school_queries
-from smeltery.plans.school.incremental import PerformanceMetrics
 from smeltery.plans.school.models import raw_tables
 from smeltery.plans.school.warehouse import Warehouse
 from smeltery.plans.segments import queries as segment_queries
 from smeltery.plans.segments.deployed import DEPLOYED_MODEL
 from smeltery.plans.segments.training import SEGMENTS
 from smeltery.session import build_session
-from smeltery.sources.raw import raw_bytes, read_raw
+from smeltery.sources.raw import read_raw
 from smeltery.streaming.batches import finish
 from smeltery.streaming.retail import files_to_gold
 
@@ -51,9 +50,32 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 def retail_run(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Bronze, Silver, the model and Gold from CSV files, then evaluate and validate them."""
     lake = Lakehouse.at(spark, args.root, args.grain)
-    medallion.run(args.landing, lake, args.run_id, args.segments).show(40, truncate=False)
-    if args.strict:
-        medallion.require_valid(lake)
+    medallion.run(args.landing, lake, args.run_id, args.segments, args.strict).show(40, truncate=False)
+
+
+def retail_train(spark: SparkSession, args: Namespace) -> None:
+    """Replace the segment model by one that is trained on the stored Silver."""
+    medallion.train(Lakehouse.at(spark, args.root), args.segments)
+
+
+def retail_score(spark: SparkSession, args: Namespace) -> None:
+    """Bring Gold in line with the stored Silver and the saved model."""
+    _follow_with_gold(Lakehouse.at(spark, args.root))
+
+
+def retail_evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Renew the saved model's metrics and centroids, and the profile of its segments."""
+    lake = Lakehouse.at(spark, args.root)
+    medallion.evaluate(lake)
+    lake.report("model_metrics").read().show(truncate=40)
+
+
+def retail_validate(spark: SparkSession, args: Namespace) -> None:
+    """Check and reconcile the stored layers as they stand, and end with status 1 if an assertion fails."""
+    lake = Lakehouse.at(spark, args.root)
+    medallion.validate(lake)
+    medallion.run_report(lake).show(40, truncate=False)
+    medallion.require_valid(lake)
 
 
 def retail_follow(spark: SparkSession, args: Namespace) -> None:
@@ -80,11 +102,19 @@ def retail_backfill(spark: SparkSession, args: Namespace) -> None:
     _follow_with_gold(lake)
 
 
+def retail_withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take deliveries back out of Silver and Gold, and restore what they replaced."""
+    lake = Lakehouse.at(spark, args.root)
+    loads = read_raw(spark, args.data_dir, "transaction_loads")
+    incremental.withdraw_deliveries(lake.bronze.read(), loads, lake.silver, args.deliveries)
+    _follow_with_gold(lake)
+
+
 def retail_maintain(spark: SparkSession, args: Namespace) -> None:
     """Expire and compact Silver and Gold, and list the folders that the three layers no longer use."""
     lake = Lakehouse.at(spark, args.root)
     expire(lake.silver, args.as_of, args.retention_days)
-    lake.silver.compact()
+    compact_files(lake.silver)
     _follow_with_gold(lake)
     for table in (lake.bronze, lake.silver, lake.gold):
         for folder in table.unused_folders():
@@ -93,21 +123,22 @@ def retail_maintain(spark: SparkSession, args: Namespace) -> None:
 
 def school_replicate(spark: SparkSession, args: Namespace) -> None:
     """Merge what the change feeds have delivered since the last run into their replicas."""
-    Warehouse(spark, args.root).replicate(raw_tables(spark, args.data_dir), partial(raw_bytes, spark, args.data_dir))
+    Warehouse(spark, args.root).replicate(raw_tables(spark, args.data_dir))
 
 
 def school_build(spark: SparkSession, args: Namespace) -> None:
     """Bring the replicas up to date, then build and test the staging, intermediate and star-schema models."""
     warehouse = Warehouse(spark, args.root)
-    raw = warehouse.replicate(raw_tables(spark, args.data_dir), partial(raw_bytes, spark, args.data_dir))
+    raw = warehouse.replicate(raw_tables(spark, args.data_dir))
     warehouse.build(raw, args.run_id)
     warehouse.summary().show(truncate=False)
 
 
 def school_refresh(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the performance fact for the students that newly replicated rows affect."""
-    size = raw_bytes(spark, args.data_dir, "student_changes")
-    PerformanceMetrics(spark, f"{args.root}/incremental", size).refresh(raw_tables(spark, args.data_dir))
+    """Bring the replicas up to date, then revise only those rows of the built models that new arrivals affect."""
+    warehouse = Warehouse(spark, args.root)
+    warehouse.refresh(warehouse.replicate(raw_tables(spark, args.data_dir)))
+    warehouse.summary().show(truncate=False)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -131,21 +162,27 @@ _ARGUMENTS = {
     "first": {"type": date.fromisoformat, "help": "the first day of the range"},
     "last": {"type": date.fromisoformat, "help": "the last day of the range"},
     "as_of": {"type": date.fromisoformat, "help": "the day from which the retention period is counted back"},
+    "deliveries": {"type": datetime.fromisoformat, "nargs": "+", "help": "the loaded_at of each delivery"},
     "--retention-days": {"type": int, "help": "how many days to keep; by default all"},
     "--output": {"help": "a new folder for the whole result as Parquet"},
     "--run-id": {"help": "a name for the run; give it again to resume after a stop"},
     "--segments": {"type": int, "default": SEGMENTS, "help": "the number of segments (default %(default)s)"},
     "--grain": {"choices": ("day", "month"), "default": "day", "help": "the date partitions of new tables"},
-    "--strict": {"action": "store_true", "help": "end with status 1 if any check failed"},
+    "--strict": {"action": "store_true", "help": "publish Silver, model and Gold only if every check passes"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     query: ("name", "data_dir", "--output"),
     sql: ("root", "statement", "--output"),
     retail_run: ("landing", "root", "--run-id", "--segments", "--grain", "--strict"),
+    retail_train: ("root", "--segments"),
+    retail_score: ("root",),
+    retail_evaluate: ("root",),
+    retail_validate: ("root",),
     retail_follow: ("landing", "root", "--grain", "--every"),
     retail_merge: ("data_dir", "root"),
     retail_backfill: ("data_dir", "root", "first", "last"),
+    retail_withdraw: ("data_dir", "root", "deliveries"),
     retail_maintain: ("root", "as_of", "--retention-days"),
     school_replicate: ("data_dir", "root"),
     school_build: ("data_dir", "root", "--run-id"),

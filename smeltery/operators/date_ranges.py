@@ -1,5 +1,6 @@
 """Reading, rebuilding and expiring ranges of days in tables that are partitioned by a date."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -19,12 +20,12 @@ def read_days(table: Table, first: date, last: date) -> DataFrame:
     return table.read(_overlapping(table, first, last)).where(F.col(table.layout.column).between(first, last))
 
 
-def replace_days(table: Table, first: date, last: date, rows: DataFrame) -> None:
+def replace_days(table: Table, first: date, last: date, rows: DataFrame, progress: Mapping | None = None) -> None:
     """Replace the range by those of ``rows`` that fall in it. A day without such rows ends empty."""
     in_range = F.col(table.layout.column).between(first, last)
     replaced = _overlapping(table, first, last)
     edges = replaced & {table.layout.partition_of(first), table.layout.partition_of(last)}
-    table.replace_partitions(replaced, table.read(edges).where(~in_range).unionByName(rows.where(in_range)))
+    table.replace_partitions(replaced, table.read(edges).where(~in_range).unionByName(rows.where(in_range)), progress)
 
 
 def expire(table: Table, as_of: date, retention_days: int | None) -> None:

@@ -45,15 +45,25 @@ def scored(source: str) -> str:
             FROM {source})))"""
 
 
-LAYERS = f"WITH silver AS {cleaned('raw_transactions')}, gold AS {scored('silver')}"
+LAYERS = f"WITH bronze AS (FROM raw_transactions), silver AS {cleaned('bronze')}, gold AS {scored('silver')}"
 
-_CORRECTED = f"""(
-    SELECT * FROM raw_transactions ANTI JOIN transaction_loads USING (transaction_id)
+
+def _merged(loads: str) -> str:
+    """The Silver rows once a relation of load rows has corrected the raw transactions."""
+    return cleaned(f"""(
+    SELECT * FROM raw_transactions ANTI JOIN {loads} USING (transaction_id)
     UNION ALL
-    SELECT {", ".join(_FIELDS)} FROM transaction_loads
+    SELECT {", ".join(_FIELDS)} FROM {loads}
     QUALIFY transaction_id IS NULL
-         OR row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC, row_id DESC) = 1)"""
-MERGED_SILVER = f"SELECT * FROM {cleaned(_CORRECTED)}"
+         OR row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC, row_id DESC) = 1)""")
+
+
+def measures(report: str) -> str:
+    """The columns of a one-row report as rows of ``measure`` and ``value``."""
+    return f"(UNPIVOT (SELECT COLUMNS(*)::BIGINT FROM ({report})) ON COLUMNS(*) INTO NAME measure VALUE value)"
+
+
+MERGED_SILVER = f"SELECT * FROM {_merged('transaction_loads')}"
 
 _ROW_CHECKS = {
     **{f"no_null_{name}": f"{name} IS NULL" for name in _FIELDS if name not in ("amount", "item_category")},
@@ -136,12 +146,13 @@ GOLD_DATE_RANGE_READ = f"""
 SELECT * EXCLUDE (distance) FROM ({GOLD_SCORE_STORED_MODEL})
 WHERE purchase_date BETWEEN '2024-11-15' AND '2024-12-05' AND customer_segment = 2 AND item_category = 'Electronics'"""
 
-QUALITY_REPORT = f"""{LAYERS}
+_CHECKS_OF_LAYERS = f"""
 SELECT check_name, violations = 0 AS passed, violations
 FROM (
     SELECT * FROM (UNPIVOT (SELECT {_CHECK_COLUMNS} FROM silver) ON COLUMNS(*) INTO NAME check_name VALUE violations)
     UNION ALL
     SELECT 'gold_all_rows_have_segment', count(*) - count(customer_segment) FROM gold)"""
+QUALITY_REPORT = LAYERS + _CHECKS_OF_LAYERS
 
 QUALITY_VIOLATION_ROWS = LAYERS + " UNION ALL ".join(
     f" SELECT '{name}' AS check_name, * FROM silver WHERE {condition}" for name, condition in _ROW_CHECKS.items()
@@ -165,20 +176,21 @@ SELECT loaded_at, raw_rows, coalesce(kept, 0) AS clean_rows, coalesce(failed, ['
 FROM (SELECT loaded_at, count(*) AS raw_rows FROM transaction_loads GROUP BY loaded_at)
 LEFT JOIN verdicts USING (loaded_at)"""
 
-LAYER_RECONCILIATION = f"""{LAYERS},
+_RECONCILED_LAYERS = f""",
 figures AS (
     SELECT count(*) AS raw_rows,
            {rows_where(f"NOT {_USABLE['amount']}")} AS bad_amounts,
            {rows_where(_missing("purchase_date"))} AS no_dates,
            (SELECT count(*) FROM silver) AS clean_rows,
            (SELECT count(*) FROM gold) AS scored_rows
-    FROM raw_transactions)
+    FROM bronze)
 SELECT raw_rows AS bronze_total, bad_amounts AS bronze_invalid_amounts, no_dates AS bronze_null_purchase_dates,
        bad_amounts + no_dates AS expected_filtered_rows, clean_rows AS silver_total,
        raw_rows - clean_rows AS actual_filtered_rows, scored_rows AS gold_total,
        clean_rows - scored_rows AS silver_to_gold_diff, clean_rows > 0 AS silver_has_data,
        silver_to_gold_diff = 0 AS gold_matches_silver, actual_filtered_rows >= bad_amounts AS filtered_count_valid
 FROM figures"""
+LAYER_RECONCILIATION = LAYERS + _RECONCILED_LAYERS
 
 LAYER_RECONCILIATION_BY_DAY = f"""{LAYERS},
 b AS (
@@ -257,3 +269,23 @@ FROM (
                        transaction_id IN (SELECT transaction_id FROM silver), false) AS existed
     FROM outcomes)
 GROUP BY loaded_at"""
+
+DELIVERY_ROLLBACK = f"""
+WITH passing AS (
+    FROM transaction_loads WHERE loaded_at IN (SELECT loaded_at FROM ({QUALITY_GATE_PUBLISH}) WHERE published))
+SELECT * EXCLUDE (squared_distance) REPLACE (amount::DOUBLE AS amount) FROM {scored(_merged("passing"))}"""
+
+
+def _validation(state: str, gold_source: str) -> str:
+    layers = f"""
+    WITH bronze AS (FROM raw_transactions UNION ALL SELECT {", ".join(_FIELDS)} FROM transaction_loads),
+    silver AS ({MERGED_SILVER}), gold AS {scored(gold_source)}"""
+    return f"""
+    SELECT '{state}' AS state, 'layer_reconciliation' AS report, *,
+           if(measure IN ('silver_has_data', 'gold_matches_silver', 'filtered_count_valid'), value = 1, NULL) AS passed
+    FROM {measures(layers + _RECONCILED_LAYERS)}
+    UNION ALL SELECT '{state}', 'quality_report', check_name, violations, passed FROM ({layers + _CHECKS_OF_LAYERS})"""
+
+
+STORED_LAYERS_VALIDATION = f"""
+{_validation("stale", cleaned("raw_transactions"))} UNION ALL {_validation("refreshed", "silver")}"""

@@ -22,20 +22,25 @@ def table_rows(silver: DataFrame, model: SegmentModel) -> DataFrame:
     return segmented(silver, model).drop("distance").withColumn(PREDICTED_AT, F.current_timestamp())
 
 
+def lineage(lake: Lakehouse) -> dict[str, int]:
+    """The versions of Silver and of the model that a current Gold is made from."""
+    return {"silver_version": lake.silver.version(), "model_version": lake.model.version()}
+
+
 def refresh(lake: Lakehouse) -> None:
     """Bring Gold in line with the stored Silver table and the saved model, with as little work as possible.
 
     Gold records the versions that it was made from. A new model rescores everything; otherwise only
     appended rows and rewritten partitions are scored. Gold has Silver's partitions, so no row is shuffled.
     """
-    silver_version, model_version = lake.silver.version(), lake.model.version()
-    lineage, built_from = {"silver_version": silver_version, "model_version": model_version}, lake.gold.progress()
+    current, built_from = lineage(lake), lake.gold.progress()
+    silver_version, model_version = current["silver_version"], current["model_version"]
     model = lake.model.load(model_version)
     if built_from.get("model_version") != model_version:
-        lake.gold.replace(table_rows(lake.silver.read(version=silver_version), model), lineage, grouped=True)
+        lake.gold.replace(table_rows(lake.silver.read(version=silver_version), model), current, grouped=True)
     elif built_from["silver_version"] != silver_version:
         dropped, added = lake.silver.changes(built_from["silver_version"], silver_version)
-        lake.gold.replace_partitions(dropped, table_rows(added, model), lineage, grouped=True)
+        lake.gold.replace_partitions(dropped, table_rows(added, model), current, grouped=True)
     else:
         lake.gold.register()
 

@@ -4,15 +4,16 @@ Each job publishes its rows together with the last delivery that it handled. Run
 after a success or after a stop at any point, neither loses nor doubles a row.
 """
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.clock import microsecond_number
+from smeltery.functions.clock import microsecond_number, moment
 from smeltery.operators.date_ranges import replace_days
-from smeltery.operators.joins import lookup, matching, not_matching
-from smeltery.operators.merging import replace_keys, unhandled
+from smeltery.operators.joins import among, lookup, matching, not_matching
+from smeltery.operators.merging import handled, replace_keys, unhandled
 from smeltery.operators.rows import latest_per_key
 from smeltery.operators.running import TIME_SLICE, with_earlier_max
 from smeltery.plans.retail.silver import SILVER_COLUMNS, clean, is_clean, stamped, typed
@@ -49,14 +50,66 @@ def append_deliveries(loads: DataFrame, table: Table) -> None:
 def merge_deliveries(loads: DataFrame, table: Table) -> None:
     """Apply new deliveries as corrections: a transaction's last row replaces all its stored rows.
 
-    If cleaning drops that row, as it does a zero amount, the transaction is voided.
+    If cleaning drops that row, as it does a zero amount, the transaction is voided. Withdrawn deliveries are
+    passed over, and so are the rows without an id that a backfill has stored already.
     """
     if new := unhandled(loads, "transaction_loads", table):
-        with cached(deciding_rows(loads.where(new.window)), measure=True) as deciding:
-            rows = stamped(clean(deciding).select(*SILVER_COLUMNS))
+        backfills = table.progress().get("backfills", [])
+        with cached(deciding_rows(_in_force(loads, table).where(new.window)), measure=True) as deciding:
+            rows = clean(deciding)
+            for first, last, reached in backfills:
+                is_stored = F.col("purchase_date").between(first, last) & (F.col("loaded_at") <= moment(reached))
+                rows = rows.where(F.col("transaction_id").isNotNull() | ~is_stored)
+            rows = stamped(rows.select(*SILVER_COLUMNS))
             table.create_if_missing(rows)
-            rows = table.read(partitions=()).unionByName(rows, allowMissingColumns=True)
-            replace_keys(table, _named_ids(deciding), rows, new.progress)
+            (merged,) = new.progress.values()
+            progress = new.progress | {"backfills": [backfill for backfill in backfills if backfill[2] > merged]}
+            replace_keys(table, _named_ids(deciding), _with_columns_of(table, rows), progress)
+
+
+def _with_columns_of(table: Table, rows: DataFrame) -> DataFrame:
+    return table.read(partitions=()).unionByName(rows, allowMissingColumns=True)
+
+
+def _came_in(deliveries: Iterable[str]) -> Column:
+    return F.col("loaded_at").isin(*map(moment, deliveries))
+
+
+def _in_force(loads: DataFrame, table: Table) -> DataFrame:
+    return loads.where(~_came_in(table.progress().get("withdrawn", [])))
+
+
+def _corrected(history: DataFrame, deciding: DataFrame) -> DataFrame:
+    """Clean rows of the raw history, once the deciding load rows have replaced or voided theirs."""
+    corrections = clean(deciding).select(*SILVER_COLUMNS)
+    return stamped(not_matching(history, _named_ids(deciding)).unionByName(corrections, allowMissingColumns=True))
+
+
+def withdraw_deliveries(raw: DataFrame, loads: DataFrame, table: Table, deliveries: Iterable[datetime]) -> None:
+    """Make Silver what it would be had some deliveries never come, and keep later merges from applying them.
+
+    The transactions that they decided are decided again from ``raw`` and the other merged deliveries. Rows without
+    an id cannot be told apart, so they are derived again for the days to which the deliveries added any.
+    """
+    before = set(table.progress().get("withdrawn", []))
+    withdrawn = sorted(before | set(map(str, deliveries)))
+    if len(withdrawn) == len(before):
+        return
+    if table.progress().get("backfills"):
+        merge_deliveries(loads, table)
+    merged = _in_force(loads, table).where(handled("transaction_loads", table.progress()))
+    subject = F.expr("coalesce('id:' || transaction_id, 'day:' || purchase_date) AS subject")
+    undone = typed(deciding_rows(merged).where(_came_in(withdrawn)))
+    undone = undone.where(F.col("transaction_id").isNotNull() | is_clean())
+    subjects = materialize(undone.select(subject).distinct(), "withdrawn-subjects")
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        return among(rows.select("*", subject), subjects).drop("subject")
+
+    restored = theirs(_corrected(theirs(clean(raw)), deciding_rows(merged.where(~_came_in(withdrawn)))))
+    affected = table.partitions_of(theirs(table.read()))
+    others = not_matching(table.read(affected).select("*", subject), subjects).drop("subject")
+    table.replace_partitions(affected, others.unionByName(_with_columns_of(table, restored)), {"withdrawn": withdrawn})
 
 
 def merge_effects(silver: DataFrame, loads: DataFrame) -> DataFrame:
@@ -88,9 +141,13 @@ def merge_effects(silver: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def backfill(raw: DataFrame, loads: DataFrame, table: Table, first: date, last: date) -> None:
-    """Rebuild the days from ``first`` to ``last`` out of the raw history and all its corrections."""
-    in_range = F.col("purchase_date").between(first, last)
-    with cached(deciding_rows(loads), measure=True) as deciding:
-        uncorrected = not_matching(clean(raw).where(in_range), _named_ids(deciding))
-        corrections = clean(deciding).select(*SILVER_COLUMNS)
-        replace_days(table, first, last, stamped(uncorrected.unionByName(corrections, allowMissingColumns=True)))
+    """Rebuild the days from ``first`` to ``last`` out of the raw history and all its corrections.
+
+    If that takes in deliveries that have not been merged yet, the table records it for the next merge.
+    """
+    backfills = table.progress().get("backfills", [])
+    if ahead := unhandled(loads, "transaction_loads", table):
+        backfills.append([str(first), str(last), *ahead.progress.values()])
+    history = clean(raw).where(F.col("purchase_date").between(first, last))
+    with cached(deciding_rows(_in_force(loads, table)), measure=True) as deciding:
+        replace_days(table, first, last, _corrected(history, deciding), {"backfills": backfills})

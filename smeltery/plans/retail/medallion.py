@@ -1,13 +1,15 @@
 """The whole retail run: CSV files to Bronze, Silver, the model and Gold, then evaluation and validation.
 
 A stage is finished when its output has been published under the run's id, so there is no separate
-log that could disagree with the data. Calling a run again with the same id resumes it.
+log that could disagree with the data. Calling a run again with the same id resumes it. Training,
+scoring, evaluation and validation also run alone, on whatever the layers hold.
 """
 
 import uuid
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from smeltery.operators.checks import require
@@ -15,22 +17,35 @@ from smeltery.operators.rows import union_all
 from smeltery.plans.retail import bronze, gold, quality, reconciliation, silver
 from smeltery.plans.retail.lakehouse import Lakehouse
 from smeltery.plans.segments import evaluation, profiles, training
-from smeltery.session import concurrently
+from smeltery.plans.segments.model import SegmentModel
+from smeltery.session import concurrently, local_frame
+from smeltery.sources.tables import Table
 
+_RELEASES = "run_id string, bronze_rows bigint, clean_rows bigint, failed_checks array<string>"
 
-def run(landing: str, lake: Lakehouse, run_id: str | None = None, segments: int = training.SEGMENTS) -> DataFrame:
-    """Rebuild every layer from the files at ``landing``, and return the run's report.
 
-    Failed checks show in the report and do not stop the run; :func:`require_valid` makes them fatal.
+def run(
+    source: str | DataFrame,
+    lake: Lakehouse,
+    run_id: str | None = None,
+    segments: int = training.SEGMENTS,
+    strict: bool = False,
+) -> DataFrame:
+    """Rebuild every layer from a folder of CSV files, or from raw rows, and return the run's report.
+
+    Failed checks show in the report and stop nothing, unless the run is ``strict``: see :func:`release`.
     """
     run_id = run_id or uuid.uuid4().hex
     if lake.bronze.progress().get("run_id") == run_id:
         lake.bronze.register()
+    elif isinstance(source, str):
+        bronze.ingest(source, lake, {"run_id": run_id})
     else:
-        bronze.ingest(landing, lake, {"run_id": run_id})
-    refine(lake.bronze.read(), lake, run_id, segments)
-    write_reports(lake)
-    return run_report(lake)
+        lake.bronze.replace(source, {"run_id": run_id})
+    (release if strict else refine)(lake.bronze.read(), lake, run_id, segments)
+    quarantine = partial(lake.rejected_rows.replace, silver.rejected(lake.bronze.read()))
+    concurrently(lake.spark, partial(evaluate, lake), partial(validate, lake), quarantine)
+    return run_report(lake).drop("passed")
 
 
 def refine(raw: DataFrame, lake: Lakehouse, run_id: str, segments: int = training.SEGMENTS) -> None:
@@ -40,46 +55,100 @@ def refine(raw: DataFrame, lake: Lakehouse, run_id: str, segments: int = trainin
     else:
         silver.build(raw, lake.silver, {"run_id": run_id})
     if lake.model.progress().get("run_id") != run_id:
-        with training.training_set(lake.silver.read()) as data:
-            lake.model.save(training.train(data, segments), {"run_id": run_id})
+        train(lake, segments, {"run_id": run_id})
     gold.refresh(lake)
 
 
-def write_reports(lake: Lakehouse) -> None:
-    """Evaluate the saved model and validate the stored layers, each into a table of its own."""
-    spark, model = lake.spark, lake.model.load()
-    bronze_rows, silver_rows, gold_rows = lake.bronze.read(), lake.silver.read(), lake.gold.read()
-    (assignment,) = training.assign(training.as_points(silver_rows, model.space), [model])
-    outputs = {
-        lake.report("model_metrics"): evaluation.metrics(spark, assignment),
-        lake.report("model_centroids"): evaluation.centroid_features(spark, model),
-        lake.report("segment_profile"): profiles.profile(gold_rows),
-        lake.report("bronze_profile"): bronze.profile(bronze_rows),
-        lake.report("layer_reconciliation"): reconciliation.totals(bronze_rows, silver_rows, gold_rows),
-        lake.report("quality_report"): quality.report(silver_rows, gold_rows),
-        lake.rejected_rows: silver.rejected(bronze_rows),
-    }
-    concurrently(spark, *(partial(table.replace, rows) for table, rows in outputs.items()))
+def release(raw: DataFrame, lake: Lakehouse, run_id: str, segments: int = training.SEGMENTS) -> None:
+    """As :func:`refine`, but nobody sees the new Silver, model or Gold unless every assertion holds for them.
+
+    The outcome is added to the report ``releases``. A failure raises ``CheckFailed``, and leaves the earlier
+    release as it was. A Silver that fails is not trained on.
+    """
+    if lake.gold.progress().get("run_id") == run_id:
+        return
+    new_silver = lake.silver.draft(silver.stamped(silver.clean(raw)))
+    flawless_gold = new_silver.rows.withColumn("customer_segment", F.lit(1))
+    totals = reconciliation.totals(raw, new_silver.rows, flawless_gold).first()
+    failed = _failures(quality.report(new_silver.rows, flawless_gold), totals)
+    if not failed:
+        with training.training_set(new_silver.rows) as data:
+            model = training.train(data, segments)
+        new_gold = lake.gold.draft(gold.table_rows(new_silver.rows, model), grouped=True)
+        totals = reconciliation.totals(raw, new_silver.rows, new_gold.rows).first()
+        failed = _failures(quality.report(new_silver.rows.limit(0), new_gold.rows), totals)
+    outcome = local_frame(lake.spark, [(run_id, totals.bronze_total, totals.silver_total, sorted(failed))], _RELEASES)
+    lake.report("releases").create_if_missing(outcome)
+    lake.report("releases").append(outcome)
+    require("The run", failed)
+    progress = {"run_id": run_id}
+    new_silver.publish(progress)
+    save_model(lake, model, progress)
+    new_gold.publish(progress | gold.lineage(lake))
+
+
+def save_model(lake: Lakehouse, model: SegmentModel, progress: Mapping | None = None) -> None:
+    """Replace the model that the layers know by name, and its listing in the Gold namespace."""
+    lake.model_listing.replace(evaluation.centroids(lake.spark, model).coalesce(1))
+    lake.model.save(model, progress)
+
+
+def train(lake: Lakehouse, segments: int = training.SEGMENTS, progress: Mapping | None = None) -> None:
+    """Replace the model by one that is trained on the stored Silver. Gold follows at its next refresh."""
+    with training.training_set(lake.silver.read()) as data:
+        save_model(lake, training.train(data, segments), progress)
+
+
+def evaluate(lake: Lakehouse) -> None:
+    """Replace the reports on the saved model: its metrics on Silver, its centroids, and the profile of Gold."""
+    model = lake.model.load()
+    (assignment,) = training.assign(training.as_points(lake.silver.read(), model.space), [model])
+    _replace_reports(
+        lake,
+        model_metrics=evaluation.metrics(lake.spark, assignment),
+        model_centroids=evaluation.centroid_features(lake.spark, model),
+        segment_profile=profiles.profile(lake.gold.read()),
+    )
+
+
+def validate(lake: Lakehouse) -> None:
+    """Replace the checks and the reconciliation by those of the three layers as they stand. No layer changes."""
+    bronze_rows, silver_rows, gold_rows = map(Table.read, (lake.bronze, lake.silver, lake.gold))
+    _replace_reports(
+        lake,
+        bronze_profile=bronze.profile(bronze_rows),
+        layer_reconciliation=reconciliation.totals(bronze_rows, silver_rows, gold_rows),
+        quality_report=quality.report(silver_rows, gold_rows),
+    )
+
+
+def _replace_reports(lake: Lakehouse, **reports: DataFrame) -> None:
+    concurrently(lake.spark, *(partial(lake.report(name).replace, rows) for name, rows in reports.items()))
 
 
 def run_report(lake: Lakehouse) -> DataFrame:
-    """The stored validation results as rows of ``report``, ``measure`` and ``value``; true counts as 1."""
+    """The last validation as ``report``, ``measure``, ``value`` (true counts as 1) and, for assertions, ``passed``."""
 
     def as_measures(row: DataFrame) -> DataFrame:
         figures = row.select(*(F.col(name).cast("bigint") for name in row.columns))
-        return figures.unpivot([], row.columns, "measure", "value")
+        passed = F.when(F.col("measure").isin(*reconciliation.ASSERTIONS), F.col("value") == 1)
+        return figures.unpivot([], row.columns, "measure", "value").withColumn("passed", passed)
 
     checks = lake.report("quality_report").read()
     reports = {
         "bronze_profile": as_measures(lake.report("bronze_profile").read()),
         "layer_reconciliation": as_measures(lake.report("layer_reconciliation").read()),
-        "quality_report": checks.selectExpr("check_name AS measure", "violations AS value"),
+        "quality_report": checks.selectExpr("check_name AS measure", "violations AS value", "passed"),
     }
-    return union_all(rows.select(F.lit(name).alias("report"), "measure", "value") for name, rows in reports.items())
+    return union_all(rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items())
 
 
 def require_valid(lake: Lakehouse) -> None:
-    """Raise ``CheckFailed`` unless the last run passed all quality checks and reconciliation assertions."""
-    violations = dict(lake.report("quality_report").read().select("check_name", "violations").collect())
-    assertions = lake.report("layer_reconciliation").read().select(*reconciliation.ASSERTIONS).first()
-    require("The run", violations | {name: int(not holds) for name, holds in assertions.asDict().items()})
+    """Raise ``CheckFailed`` unless the last validation passed all quality checks and reconciliation assertions."""
+    totals = lake.report("layer_reconciliation").read().first()
+    require("The run", _failures(lake.report("quality_report").read(), totals))
+
+
+def _failures(checks: DataFrame, totals: Row) -> dict[str, int]:
+    failed = dict(checks.where("NOT passed").select("check_name", "violations").collect())
+    return failed | {name: 1 for name in reconciliation.ASSERTIONS if not totals[name]}

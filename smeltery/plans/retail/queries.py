@@ -9,7 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.clock import moment
+from smeltery.operators.compaction import TARGET_FILE_BYTES, compact_files
 from smeltery.operators.date_ranges import expire, read_days
+from smeltery.operators.joins import lookup
 from smeltery.operators.rows import union_all
 from smeltery.plans.retail import bronze, gold, incremental, medallion, quality, reconciliation, reports, silver
 from smeltery.plans.retail.inputs import clean_rows, deployed_model, scratch_lakehouse, segmented_rows
@@ -33,6 +36,15 @@ def _build_with_deployed_model(raw: DataFrame, lake: Lakehouse) -> None:
     gold.refresh(lake)
 
 
+def _merged_ahead_of_gold(spark: SparkSession, data_dir: str, namespace: str | None = None) -> Lakehouse:
+    """Layers in which Bronze and Silver have taken in the deliveries, but Gold has not."""
+    raw, loads, lake = _raw(spark, data_dir), _loads(spark, data_dir), scratch_lakehouse(spark, namespace)
+    everything = raw.unionByName(loads.select(*raw.columns))
+    concurrently(spark, lambda: lake.bronze.replace(everything), lambda: _build_with_deployed_model(raw, lake))
+    incremental.merge_deliveries(loads, lake.silver)
+    return lake
+
+
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct ids, missing values and non-positive amounts of the raw transactions."""
     return bronze.profile(_raw(spark, data_dir))
@@ -55,13 +67,13 @@ def bronze_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the partitioned, clustered and labelled Silver table, and return its rows."""
-    lake = scratch_lakehouse(spark, data_dir, namespace="cleaning")
+    lake = scratch_lakehouse(spark, namespace="cleaning")
     return silver.build(_raw(spark, data_dir), lake.silver).select(*silver.SILVER_COLUMNS)
 
 
 def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw rows that cleaning drops, and return them with the reasons."""
-    return scratch_lakehouse(spark, data_dir).rejected_rows.replace(silver.rejected(_raw(spark, data_dir)))
+    return scratch_lakehouse(spark).rejected_rows.replace(silver.rejected(_raw(spark, data_dir)))
 
 
 def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +88,7 @@ def silver_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver, train and save a model, build Gold from the saved model, and return Gold's rows."""
-    lake = scratch_lakehouse(spark, data_dir, namespace="segmenting")
+    lake = scratch_lakehouse(spark, namespace="segmenting")
     medallion.refine(_raw(spark, data_dir), lake, run_id="first")
     return lake.gold.read().select(*gold.GOLD_COLUMNS)
 
@@ -95,7 +107,7 @@ def gold_date_range_read(
     category: str = "Electronics",
 ) -> DataFrame:
     """Store all of Gold, then read one segment and category from only the partitions of a date range."""
-    table = scratch_lakehouse(spark, data_dir).gold
+    table = scratch_lakehouse(spark).gold
     table.replace(gold.table_rows(silver.stamped(clean_rows(spark, data_dir)), deployed_model(spark).load()))
     wanted = (F.col("customer_segment") == segment) & (F.col("item_category") == category)
     return read_days(table, first, last).where(wanted).select(*gold.GOLD_COLUMNS)
@@ -118,7 +130,7 @@ def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each delivery that passes all assertions, and return what became of every delivery."""
-    lake = scratch_lakehouse(spark, data_dir, sized_for="transaction_loads")
+    lake = scratch_lakehouse(spark)
     verdicts = lake.report("delivery_verdicts")
     quality.publish_passing(_loads(spark, data_dir), verdicts, lake.silver)
     return quality.gate_outcome(verdicts.read(), lake.silver.read())
@@ -136,7 +148,7 @@ def layer_reconciliation_by_day(spark: SparkSession, data_dir: str) -> DataFrame
 
 def layer_catalog_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and register the three layers, and list them as the catalog describes them."""
-    raw, lake = _raw(spark, data_dir), scratch_lakehouse(spark, data_dir, namespace="retail")
+    raw, lake = _raw(spark, data_dir), scratch_lakehouse(spark, namespace="retail")
     concurrently(spark, lambda: lake.bronze.replace(raw), lambda: _build_with_deployed_model(raw, lake))
     return lake.describe_layers()
 
@@ -145,7 +157,7 @@ def partition_retention(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 1), periods: Sequence[int | None] = (None, 60)
 ) -> DataFrame:
     """Store Silver, apply retention periods in turn, and return the days that are left after each."""
-    table = scratch_lakehouse(spark, data_dir).silver
+    table = scratch_lakehouse(spark).silver
     silver.build(_raw(spark, data_dir), table)
     left = []
     for days in periods:
@@ -159,7 +171,7 @@ def silver_partition_backfill(
     spark: SparkSession, data_dir: str, first: date = date(2024, 12, 1), last: date = date(2024, 12, 31)
 ) -> DataFrame:
     """Store Silver, rebuild one date range with the corrections of later deliveries, and total each day."""
-    raw, table = _raw(spark, data_dir), scratch_lakehouse(spark, data_dir).silver
+    raw, table = _raw(spark, data_dir), scratch_lakehouse(spark).silver
     silver.build(raw, table)
     incremental.backfill(raw, _loads(spark, data_dir), table, first, last)
     days = reports.daily_totals(table.read(), returned=F.col("is_returned"))
@@ -173,7 +185,7 @@ def silver_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver and Gold, merge the deliveries, rescore only what they touch, and report what changed."""
-    lake = scratch_lakehouse(spark, data_dir)
+    lake = scratch_lakehouse(spark)
     _build_with_deployed_model(_raw(spark, data_dir), lake)
     before = lake.gold.version()
     incremental.merge_deliveries(_loads(spark, data_dir), lake.silver)
@@ -183,6 +195,69 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.changes(lake.gold.read(rescored, before), lake.gold.read(rescored))
 
 
+def stored_layers_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the stored layers after a merge that Gold has not followed, and again once it has."""
+    lake = _merged_ahead_of_gold(spark, data_dir)
+
+    def validated(state: str) -> DataFrame:
+        medallion.validate(lake)
+        return medallion.run_report(lake).where("report != 'bronze_profile'").select(F.lit(state).alias("state"), "*")
+
+    stale = validated("stale")
+    gold.refresh(lake)
+    return stale.unionByName(validated("refreshed"))
+
+
+def segment_named_model_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a merge, retrain the named model, rescore Gold, evaluate and validate, each as a job of its own."""
+    lake = _merged_ahead_of_gold(spark, data_dir, namespace="lifecycle")
+    for job in (medallion.train, gold.refresh, medallion.evaluate, medallion.validate):
+        job(lake)
+    by_segment = lake.gold.read().groupBy(F.col("customer_segment").alias("centroid_id"))
+    sizes = by_segment.agg(F.count("*").alias("transactions"), F.sum("amount").alias("total_amount"))
+    metrics = lake.report("model_metrics").read().drop("transactions")
+    totals = lake.report("layer_reconciliation").read().first()
+    return lookup(metrics, sizes, "centroid_id", defaults={"transactions": 0, "total_amount": 0.0}).select(
+        "centroid_id",
+        "amount",
+        "categorical_value",
+        "transactions",
+        "total_amount",
+        "davies_bouldin_index",
+        "mean_squared_distance",
+        *(F.lit(totals[name]).cast("bigint").alias(name) for name in ("silver_total", "gold_total")),
+    )
+
+
+def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all deliveries into Silver and Gold, withdraw those that fail the quality gate, and return Gold."""
+    raw, loads, lake = _raw(spark, data_dir), _loads(spark, data_dir), scratch_lakehouse(spark)
+    silver.build(raw, lake.silver)
+    incremental.merge_deliveries(loads, lake.silver)
+    lake.model.save(DEPLOYED_MODEL)
+    gold.refresh(lake)
+    faulty = quality.judge_deliveries(loads).where("size(failed_checks) > 0").collect()
+    incremental.withdraw_deliveries(raw, loads, lake.silver, [delivery.loaded_at for delivery in faulty])
+    gold.refresh(lake)
+    gold.require_all_rows(lake)
+    return lake.gold.read().select(*gold.GOLD_COLUMNS)
+
+
+def silver_compaction(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Store Silver, append the deliveries one by one, compact it, and report each day's rows and files."""
+    loads, table = _loads(spark, data_dir), scratch_lakehouse(spark).silver
+    silver.build(_raw(spark, data_dir), table)
+    for (loaded_at,) in sorted(loads.select("loaded_at").distinct().collect()):
+        delivery = silver.clean(loads.where(F.col("loaded_at") == moment(loaded_at)))
+        table.append(silver.stamped(delivery.select(*silver.SILVER_COLUMNS)))
+    day = "date(partition) AS purchase_date"
+    before = table.storage().selectExpr(day, "writes", "bytes AS bytes_before", "files AS files_before")
+    compacted = F.col("purchase_date").cast("string").isin(*compact_files(table, target_bytes))
+    after = table.storage().selectExpr(day, "files AS files_after").withColumn("compacted", compacted)
+    days = reports.daily_totals(table.read(), returned=F.col("is_returned"))
+    return days.join(before, "purchase_date").join(after, "purchase_date")
+
+
 def category_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean spend, customers and returns for each product category."""
     return reports.category_spend(clean_rows(spark, data_dir))
@@ -195,5 +270,5 @@ def signup_cohort_first_purchase(spark: SparkSession, data_dir: str) -> DataFram
 
 def monthly_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per day, and estimate monthly and cumulative customers from those alone."""
-    table = scratch_lakehouse(spark, data_dir).report("daily_customers")
+    table = scratch_lakehouse(spark).report("daily_customers")
     return reports.monthly_customers(table.replace(reports.daily_customer_sketches(clean_rows(spark, data_dir))))

@@ -6,7 +6,6 @@ from smeltery.cli import main
 from smeltery.plans.replication.replicas import Replica
 from smeltery.plans.retail.duckdb_sql import BRONZE_PROFILE
 from smeltery.plans.retail.lakehouse import Lakehouse
-from smeltery.plans.school.incremental import PerformanceMetrics
 from smeltery.plans.school.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, at, deliver_csv, transaction, write_tables
 
@@ -75,12 +74,30 @@ def test_followed_layers_can_be_corrected_backfilled_and_expired(spark, tmp_path
     assert_same_rows(gold.select("transaction_id", "amount", "customer_segment"), [("T1", 1500.0, 2)])
 
 
-def test_the_school_commands_agree_with_each_other(spark, sample, tmp_path):
-    root = str(tmp_path)
-    for command in ("school-replicate", "school-build", "school-refresh"):
-        assert main([command, sample, root]) == 0
-    built = Warehouse(spark, root).table
-    refreshed = PerformanceMetrics(spark, f"{root}/incremental").fact
-    assert_same_rows(refreshed.read(), built("fact_performance_metrics").read())
+def test_the_model_jobs_and_a_withdrawal_work_on_the_stored_layers(spark, tmp_path):
+    root, landing = str(tmp_path / "lake"), deliver_csv(tmp_path / "landing", "a.csv", [transaction()])
+    faulty = transaction(item_category="Toys", row_id=1, loaded_at=at(1))
+    data = write_tables(tmp_path, {"transaction_loads": [faulty]})
+    for command, status in (
+        (["retail-follow", landing, root], 0),
+        (["retail-merge", data, root], 0),
+        (["retail-validate", root], 1),
+        (["retail-withdraw", data, root, "2025-01-01T00:00"], 0),
+        (["retail-train", root, "--segments", "1"], 0),
+        *(([job, root], 0) for job in ("retail-score", "retail-evaluate", "retail-validate")),
+    ):
+        assert main(command) == status
+    assert_same_rows(spark.sql("SELECT centroid_id, amount FROM retail_gold.customer_segmentation_model"), [(1, 10.0)])
+    profile = Lakehouse.at(spark, root).report("segment_profile").read()
+    assert_same_rows(profile.select("customer_segment", "dominant_category"), [(1, "Home")])
+
+
+def test_sql_sees_what_a_school_refresh_changed(spark, tmp_path, views_dropped_afterwards):
+    root, output = str(tmp_path / "school"), str(tmp_path / "result")
+    inserts = [{"change_seq": n, "op": "I", "committed_at": at(n), "loaded_at": at(n), "student_id": n} for n in (1, 2)]
+    for command, arrived in (("school-replicate", 1), ("school-build", 1), ("school-refresh", 2)):
+        assert main([command, write_tables(tmp_path, {"student_changes": inserts[:arrived]}), root]) == 0
+    assert main(["sql", root, "SELECT student_id FROM dim_students", "--output", output]) == 0
+    assert_same_rows(spark.read.parquet(output), [(-99,), (1,), (2,)])
     replica = Replica.at(spark, f"{root}/raw/student_changes", "student_changes")
-    assert_same_rows(replica.live().select("student_id"), built("stg_students").read().select("student_id"))
+    assert_same_rows(replica.live().select("student_id"), [(1,), (2,)])

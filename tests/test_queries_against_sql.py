@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from smeltery.operators import running
+from smeltery.operators import joins, running
 from smeltery.plans.replication import duckdb_sql as replication_sql
 from smeltery.plans.replication import queries as replication
 from smeltery.plans.retail import duckdb_sql as retail_sql
@@ -13,7 +13,6 @@ from smeltery.plans.school import duckdb_sql as school_sql
 from smeltery.plans.school import queries as school
 from smeltery.plans.segments import duckdb_sql as segments_sql
 from smeltery.plans.segments import queries as segments
-from smeltery.sources import layouts
 from tests.support import assert_matches_sql, run_all, settings
 
 AREAS = ((retail, retail_sql), (segments, segments_sql), (replication, replication_sql), (school, school_sql))
@@ -36,9 +35,10 @@ def test_query_returns_what_its_sql_states(query, outcomes, data_dir):
 
 
 def test_the_plans_that_only_large_tables_get_return_the_same(spark, awkward, monkeypatch):
-    """Hot keys are sliced, tables have day partitions, and joins are shuffled."""
+    """Hot keys are sliced, and joins are shuffled."""
     monkeypatch.setattr(running, "ROWS_PER_WINDOW", 2)
-    monkeypatch.setattr(layouts, "DAILY_FROM_BYTES", 0)
+    monkeypatch.setattr(running, "EVENTS_PER_LIST", 1)
+    monkeypatch.setattr(joins, "MOST_BROADCAST_HASHES", 0)
     queries = (
         retail.bronze_load_audit,
         retail.silver_merge_audit,

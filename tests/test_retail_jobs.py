@@ -5,26 +5,31 @@ The purchases and the cut-off line are made up for the tests.
 
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from smeltery.functions.clock import moment
 from smeltery.operators.checks import CheckFailed
+from smeltery.operators.compaction import compact_files
 from smeltery.plans.retail import gold, incremental, medallion, quality, silver
 from smeltery.plans.retail.duckdb_sql import MERGED_SILVER, QUALITY_GATE_PUBLISH, cleaned
 from smeltery.plans.retail.lakehouse import Lakehouse
-from smeltery.plans.retail.queries import layer_catalog_metadata
+from smeltery.plans.retail.queries import layer_catalog_metadata, segment_named_model_lifecycle, silver_compaction
 from smeltery.plans.segments.deployed import DEPLOYED_MODEL
 from smeltery.sources.raw import TRANSACTION_FIELDS, read_raw
+from tests import dense_kmeans as dense
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
     deliver_csv,
     duck,
+    final_plan,
     raw_frame,
     stop_before_publishing,
     transaction,
+    write_tables,
 )
 
 PURCHASES = [
@@ -178,3 +183,87 @@ def test_a_gate_that_stopped_after_judging_publishes_on_the_next_run(lake, loads
         quality.publish_passing(loads, verdicts, lake.silver)
     assert not lake.silver.read().isEmpty()
     assert_matches_sql(quality.gate_outcome(verdicts.read(), lake.silver.read()), QUALITY_GATE_PUBLISH, awkward)
+
+
+def test_a_query_by_name_sees_only_the_layers_columns_and_prunes_days(spark, tmp_path):
+    lake = Lakehouse.at(spark, str(tmp_path), namespace="pruned")
+    silver.build(raw_frame(spark, "raw_transactions", PURCHASES), lake.silver)
+    rows = spark.sql("SELECT * FROM pruned_silver.cleaned_transactions WHERE purchase_date = '2024-03-11'")
+    assert rows.columns == [*silver.SILVER_COLUMNS, silver.PROCESSED_AT] and rows.count() == 3
+    assert "InMemoryFileIndex(1 paths)" in final_plan(rows) and len(lake.silver.partitions()) == 3
+
+
+def test_a_merge_does_not_add_again_what_a_backfill_stored(spark, lake):
+    raw = raw_frame(spark, "raw_transactions", PURCHASES[:1])
+    days = [(1, "2024-03-10"), (1, "2024-04-01"), (2, "2024-03-10"), (3, "2024-03-10")]
+    nameless = [
+        transaction(transaction_id=None, purchase_date=day, row_id=number, loaded_at=at(loaded))
+        for number, (loaded, day) in enumerate(days)
+    ]
+    loads = raw_frame(spark, "transaction_loads", nameless)
+    silver.build(raw, lake.silver)
+    incremental.backfill(raw, until(loads, 2), lake.silver, date(2024, 3, 1), date(2024, 3, 31))
+    for day in (1, 3):
+        incremental.merge_deliveries(until(loads, day), lake.silver)
+    assert lake.silver.read().where("transaction_id IS NULL").count() == len(nameless)
+
+
+def test_a_withdrawal_restores_what_was_overwritten_and_holds_for_later_merges(spark, lake):
+    raw = raw_frame(spark, "raw_transactions", [PURCHASES[0], *PURCHASES[:3], transaction(transaction_id=None)])
+    delivered = [("T0", "0", 1), (None, "10", 1), ("T1", "5", 1), ("T1", "6", 2), (None, "10", 2), ("T2", "7", 3)]
+    rows = [
+        transaction(transaction_id=name, amount=amount, row_id=number, loaded_at=at(day))
+        for number, (name, amount, day) in enumerate(delivered)
+    ]
+    loads = raw_frame(spark, "transaction_loads", rows)
+    silver.build(raw, lake.silver)
+    incremental.merge_deliveries(until(loads, 2), lake.silver)
+    for _ in range(2):
+        incremental.withdraw_deliveries(raw, loads, lake.silver, [at(1), at(3)])
+    assert (lake.silver.version(), lake.silver.changed_partitions(2, 3)) == (3, {"2024-03-10"})
+    incremental.merge_deliveries(loads, lake.silver)
+    expected = [("T0", 10), ("T0", 10), ("T1", 6), ("T2", 40), (None, 10), (None, 10)]
+    assert_same_rows(lake.silver.read().selectExpr("transaction_id", "int(amount)"), expected)
+
+
+def test_a_strict_run_that_fails_leaves_the_earlier_release_live(spark, lake, monkeypatch):
+    good, bad = (raw_frame(spark, "raw_transactions", rows) for rows in (PURCHASES, [transaction()] * 2))
+    medallion.run(good, lake, "first", segments=1, strict=True)
+    with pytest.raises(CheckFailed, match="no_duplicate_transaction_ids"):
+        medallion.run(bad, lake, "bad silver", strict=True)
+    table_rows = gold.table_rows
+    monkeypatch.setattr(gold, "table_rows", lambda *given: table_rows(*given).limit(3))
+    with pytest.raises(CheckFailed, match="gold_matches_silver"):
+        medallion.run(good, lake, "bad gold", segments=1, strict=True)
+    assert [stage.version() for stage in (lake.silver, lake.model, lake.gold)] == [1, 1, 1]
+    outcomes = lake.report("releases").read().selectExpr("run_id", "clean_rows", "size(failed_checks)")
+    assert_same_rows(outcomes, [("first", 8, 0), ("bad silver", 2, 1), ("bad gold", 8, 1)])
+
+
+def test_compaction_keeps_rows_and_quiet_days_and_meets_each_days_allowance(spark, lake):
+    rows = silver.build(raw_frame(spark, "raw_transactions", PURCHASES), lake.silver)
+    for _ in range(3):
+        lake.silver.append(rows.where("purchase_date = '2024-03-10'"))
+    before, crowded = lake.silver.read(), lake.silver.storage().where("files = 4").first()
+    target = crowded.bytes // 2 + 1
+    assert [compact_files(lake.silver, target) for _ in range(2)] == [{"2024-03-10"}, set()]
+    assert lake.silver.changed_partitions(4, lake.silver.version()) == {"2024-03-10"}
+    assert len(lake.silver.read({"2024-03-10"}).inputFiles()) <= 2
+    assert_same_rows(lake.silver.read(), before)
+
+
+def test_the_compaction_report_counts_rows_writes_and_files(spark, tmp_path):
+    loads = [transaction(row_id=day, loaded_at=at(day), is_returned="TRUE") for day in (1, 2)]
+    folder = write_tables(tmp_path, {"raw_transactions": PURCHASES[:2], "transaction_loads": loads})
+    report = silver_compaction(spark, folder).drop("bytes_before").sort("purchase_date")
+    assert [row[1:] for row in report.collect()] == [(3, 2, 30, 3, 3, 1, True), (1, 0, 20, 1, 1, 1, False)]
+
+
+def test_the_retrained_model_describes_the_merged_rows(spark, awkward):
+    found = segment_named_model_lifecycle(spark, awkward).sort("centroid_id").toArrow().to_pylist()
+    merged = duck(f"SELECT amount::DOUBLE AS amount, item_category FROM ({MERGED_SILVER})", awkward)
+    space = dense.DenseSpace(merged.to_pylist())
+    centroids = np.array([space.centroid(row["amount"], row["categorical_value"]) for row in found])
+    assert found[0]["mean_squared_distance"] == pytest.approx(dense.cost(space.points, centroids))
+    assert [row["transactions"] for row in found] == np.bincount(dense.nearest(space.points, centroids)[0]).tolist()
+    assert {(row["silver_total"], row["gold_total"]) for row in found} == {(len(space.points),) * 2}
