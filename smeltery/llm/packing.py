@@ -71,8 +71,9 @@ def pack(
     if min(costs, default=0) < 1:
         raise ValueError("At least one sequence length is needed, and all must be positive")
     longest, total = max(costs), F.col("total")
-    docs = lengths.select(F.col("doc_id").cast("bigint"), F.col("n_tokens").cast("bigint")).dropna()
-    docs = docs.where("n_tokens > 0").groupBy("doc_id").agg(F.max("n_tokens").alias("total"))
+    docs = lengths.groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
+    # Filtering the aggregate keeps Spark from computing a costly length a second time for the filter.
+    docs = docs.agg(F.max("n_tokens").cast("bigint").alias("total")).where("doc_id IS NOT NULL AND total > 0")
     pieces = docs.withColumn("first_token", F.explode(F.sequence(F.lit(0), total - 1, F.lit(longest))))
     size = F.least(total - F.col("first_token"), F.lit(longest)).alias("n_tokens")
     pieces = materialize(pieces.select("doc_id", "first_token", size), "pieces")
