@@ -128,11 +128,13 @@ def _transitions(counts: np.ndarray) -> np.ndarray:
 def _emissions(counts: np.ndarray) -> np.ndarray:
     """Features count as independent within a state. Small prior counts say what holds until examples say otherwise.
 
-    These are that a marker opens a turn, a usual name means its role, and a pause is a blank line and nothing else.
+    These are that a marker opens a turn, a usual name means its role, the system goes by such a name, and a pause
+    is a blank line and nothing else.
     """
     styles, names, forms, _ = priors = [np.full((size, len(_ROLE_OF)), 0.1) for size in _FEATURE_SIZES]
     opens, pauses = _PHASE_OF == _OPENS, _PHASE_OF == _PAUSES
     styles[1:, opens] = styles[0, ~opens] = names[0] = names[1 + _ROLE_OF[opens], opens] = 5
+    names[0, opens & (_ROLE_OF == ROLES.index("system"))] = 0.01
     styles[1:, pauses] = forms[0, pauses] = forms[2:, pauses] = 0
     symbols = np.unravel_index(np.arange(len(counts)), _FEATURE_SIZES)
     for table, values in zip(priors, symbols):
