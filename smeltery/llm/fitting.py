@@ -63,7 +63,7 @@ def minimize(loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]]
     loss, gradient = loss_and_gradient(point)
     for _ in range(steps):
         move = -_newton_step(gradient, history)
-        while (trial := loss_and_gradient(point + move))[0] > loss + 1e-4 * (gradient @ move):
+        while not (trial := loss_and_gradient(point + move))[0] <= loss + 1e-4 * (gradient @ move):
             move /= 2
         point, change = point + move, trial[1] - gradient
         if loss - trial[0] <= 1e-6 * abs(loss) or move @ change <= 0:
