@@ -12,7 +12,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import lookup, matching, not_matching
+from smeltery.functions.clock import microsecond_number
+from smeltery.operators.joins import expand, lookup, matching, not_matching
 from smeltery.session import materialize
 
 # A key with more rows than this is hot, and never goes through a plain window.
@@ -23,6 +24,8 @@ EVENTS_PER_LIST = 256
 _MOST_BROADCAST_KEYS = 100_000
 # Ten seconds in microseconds. A slice then holds at most ten million times, and a year three million slices.
 TIME_SLICE = 10_000_000
+# Any timestamp, in microseconds, has fewer bits than this.
+_TIME_BITS = 59
 
 # For each kind of running figure: how to aggregate values, and how to merge two partial figures.
 _FOLDS = {
@@ -58,37 +61,79 @@ def with_earlier_max(
     return _split_by_heat(rows, keys, order, {name: F.max(value).over(earlier)}, in_slices)
 
 
-def as_of_lookup(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str, sequence: str | None = None
-) -> DataFrame:
+def as_of_lookup(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str) -> DataFrame:
     """Give each row the other columns of its key's latest event at or before the row's time.
 
-    The latest is the highest in the column ``sequence``, or else in time; among equals, the one with the highest
-    values in the other columns. Null keys and times match nothing. A key's few events are joined as one list,
-    so the rows are shuffled once at most, and a key with many rows is split like in any other join. Keys with
-    more events than a list may hold are merged with their rows into timelines, which are sliced by day.
+    Among events of the same time, the one with the highest values in those columns wins. Null keys and times
+    match nothing. A key with very many events is merged with its rows into a timeline, which is sliced by day.
+    """
+    payload = events.drop(*keys, event_time).columns
+    events = events.select(*keys, F.col(event_time).alias(time), F.struct(event_time, *payload).alias("_event"))
+
+    def on_timelines(times: DataFrame, events: DataFrame) -> DataFrame:
+        timeline, day = events.unionByName(times, allowMissingColumns=True), F.col(time).cast("date")
+        return _running(timeline, keys, time, day, "max", F.col("_event"), "_event", inclusive=True)
+
+    found = _with_best_event(rows, events, keys, time, lambda event: event[event_time] <= F.col(time), on_timelines)
+    return found.select(*rows.columns, *(f"_event.{name}" for name in payload))
+
+
+def version_lookup(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Give each row the other columns of its key's version that was valid at the row's time.
+
+    A version holds from ``valid_from`` until just before ``valid_to``, or for good if that is null. Where versions
+    overlap, the one with the highest values in those columns wins. Null keys and times match nothing.
+
+    For a key with very many versions, each is covered by aligned spans of 1, 2, 4, ... microseconds, at most two
+    of each length, and a time looks up the one span of each length that it lies in. Nothing is paired up.
+    """
+    payload = versions.drop(*keys, "valid_from", "valid_to").columns
+    version = F.struct(*payload, "valid_from", "valid_to").alias("_event")
+    events = versions.select(*keys, F.col("valid_from").alias(time), version)
+
+    def holds(version: Column) -> Column:
+        return (version.valid_from <= F.col(time)) & F.coalesce(F.col(time) < version.valid_to, F.lit(True))
+
+    def by_spans(times: DataFrame, events: DataFrame) -> DataFrame:
+        bits, start = F.explode(F.lit(list(range(_TIME_BITS)))), microsecond_number(F.col(time))
+        end = F.coalesce(microsecond_number(F.col("_event.valid_to")), F.lit(2**_TIME_BITS))
+        first, last = F.expr("-shiftright(-_start, _bits)"), F.expr("shiftright(_end, _bits) - 1")
+        spans = events.withColumns({"_start": start, "_end": end}).withColumn("_bits", bits).where(first <= last)
+        spans = spans.withColumn("_span", F.explode(F.array(first, last))).groupBy(*keys, "_bits", "_span")
+        probes = times.distinct().withColumn("_start", start).withColumn("_bits", bits)
+        probes, best = probes.selectExpr("*", "shiftright(_start, _bits) AS _span"), F.max("_event").alias("_event")
+        return expand(probes, spans.agg(best), *keys, "_bits", "_span").groupBy(*keys, time).agg(best)
+
+    found = _with_best_event(rows, events, keys, time, holds, by_spans)
+    return found.select(*rows.columns, *(f"_event.{name}" for name in payload))
+
+
+def _with_best_event(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    applies: Callable[[Column], Column],
+    for_hot_keys: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Add the greatest ``_event`` of the row's key that ``applies`` to the row.
+
+    A key's few events are joined as one list, so the rows are shuffled once at most, and a key with many rows is
+    split as in any other join. For keys with more events than a list may hold, ``for_hot_keys`` turns the rows'
+    keys and times, and the events, into the result for each key and time.
     """
-    payload = [name for name in events.columns if name not in (*keys, event_time)]
-    event = F.struct(*dict.fromkeys([sequence or event_time, event_time, *payload])).alias("_event")
-    events = events.select(*keys, F.col(event_time).alias(time), event).dropna()
-    found = [*rows.columns, *(f"_event.{name}" for name in payload)]
 
     def from_lists(rows: DataFrame, events: DataFrame) -> DataFrame:
         listed = lookup(rows, events.groupBy(*keys).agg(F.collect_list("_event").alias("_events")), *keys)
-        past = F.filter("_events", lambda each: each[event_time] <= F.col(time))
-        return listed.withColumn("_event", F.array_max(past)).select(*found)
-
-    def from_timelines(rows: DataFrame, events: DataFrame) -> DataFrame:
-        timeline = events.unionByName(rows.select(*keys, time).dropna(), allowMissingColumns=True)
-        day = F.col(time).cast("date")
-        latest = _running(timeline, keys, time, day, "max", F.col("_event"), "_event", inclusive=True)
-        return lookup(rows, latest, *keys, time).select(*found)
+        return listed.withColumn("_event", F.array_max(F.filter("_events", applies))).drop("_events")
 
+    events = events.dropna()
     hot_keys = _hot_keys(events, keys, EVENTS_PER_LIST)
     if hot_keys is None:
         return from_lists(rows, events)
-    ordinary = from_lists(not_matching(rows, hot_keys), not_matching(events, hot_keys))
-    return ordinary.unionByName(from_timelines(matching(rows, hot_keys), matching(events, hot_keys)))
+    hot, ordinary = matching(rows, hot_keys), from_lists(not_matching(rows, hot_keys), not_matching(events, hot_keys))
+    results = for_hot_keys(hot.select(*keys, time).dropna(), matching(events, hot_keys))
+    return ordinary.unionByName(lookup(hot, results, *keys, time))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame | None:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.operators.running import as_of_lookup
-from smeltery.plans.replication.replicas import history, is_delete
+from smeltery.operators.running import as_of_lookup, version_lookup
+from smeltery.plans.replication.replicas import history
 from smeltery.plans.school import staging
 from smeltery.plans.school.staging import UNKNOWN_ID, unknown_value
 
@@ -92,8 +92,7 @@ def submissions_with_student_as_of(stg_submissions: DataFrame, student_changes:
     changes = changes.selectExpr(
         "student_id", "change_seq", "op", "committed_at", "home_region", "status AS student_status"
     )
-    deletes = changes.where(is_delete()).selectExpr("student_id", "change_seq", "committed_at AS valid_from")
-    states = history(changes, "student_id").drop("valid_to", "ended_by").unionByName(deletes, allowMissingColumns=True)
+    versions = history(changes, "student_id").drop("change_seq", "ended_by")
     submissions = stg_submissions.select("submission_id", "student_id", "submitted_at", "score")
-    rows = as_of_lookup(submissions, states, ["student_id"], "submitted_at", "valid_from", sequence="change_seq")
-    return _with_defaults(rows.drop("change_seq"), changes.select("home_region", "student_status"))
+    rows = version_lookup(submissions, versions, ["student_id"], "submitted_at")
+    return _with_defaults(rows, changes.select("home_region", "student_status"))

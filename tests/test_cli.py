@@ -50,7 +50,7 @@ def test_sql_finds_stored_layers_reports_and_models_by_name(spark, tmp_path, vie
         "dim_content": Warehouse(spark, root).table("dim_content"),
     }
     for rows, table in enumerate(tables.values(), 1):
-        table.replace(spark.range(rows))
+        table.replace(spark.range(rows).toDF("content_id"))
     statement = " UNION ALL ".join(f"SELECT count(*) AS n FROM {name}" for name in tables)
     assert main(["sql", root, statement, "--output", output]) == 0
     assert_same_rows(spark.read.parquet(output), [(1,), (2,), (3,)])

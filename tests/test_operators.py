@@ -13,7 +13,7 @@ from smeltery.operators.checks import CheckFailed, KeyedTable, key_tests, requir
 from smeltery.operators.joins import among, expand, lookup, matching, not_matching
 from smeltery.operators.quantiles import exact_quantiles
 from smeltery.operators.rows import latest_per_key, side_by_side
-from smeltery.operators.running import as_of_lookup, with_earlier_max, with_rank
+from smeltery.operators.running import as_of_lookup, version_lookup, with_earlier_max, with_rank
 from smeltery.session import local_frame
 from tests.support import assert_same_rows, final_plan, settings
 
@@ -137,6 +137,27 @@ def test_as_of_lookup_finds_the_latest_event_at_or_before_each_row(spark, monkey
     assert_same_rows(found, [(number, key, time, latest(key, time)) for number, key, time in rows])
 
 
+@pytest.mark.parametrize("listed", [0, 100], ids=["all keys hot", "no key hot"])
+def test_the_highest_of_overlapping_versions_is_found(spark, monkeypatch, listed):
+    monkeypatch.setattr(running, "EVENTS_PER_LIST", listed)
+    pick = random.Random(4)
+    times = [None, *(datetime(1969, 12, 30) + timedelta(day, 0, micros) for day in range(8) for micros in range(3))]
+    rows = [(key, time) for key in (*range(8), None) for time in times]
+    versions = [(pick.randrange(7), pick.choice(times), pick.choice(times), number) for number in range(60)]
+
+    def highest(key, time):
+        begun = [(end, number) for k, start, end, number in versions if k == key and time and start and start <= time]
+        return max((number for end, number in begun if end is None or time < end), default=None)
+
+    found = version_lookup(
+        local_frame(spark, rows, "key int, time timestamp_ntz"),
+        local_frame(spark, versions, "key int, valid_from timestamp_ntz, valid_to timestamp_ntz, number int"),
+        ["key"],
+        "time",
+    )
+    assert_same_rows(found, [(key, time, highest(key, time)) for key, time in rows])
+
+
 @pytest.mark.parametrize(
     "values",
     [

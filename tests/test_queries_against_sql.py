@@ -47,6 +47,7 @@ def test_the_plans_that_only_large_tables_get_return_the_same(spark, awkward, mo
         replication.cdc_students_history,
         replication.cdc_out_of_order_changes,
         school.student_performance_report,
+        school.submissions_student_as_of,
     )
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for query, outcome in run_all(spark, awkward, queries).items():
