@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from smeltery.llm import duckdb_sql, queries, stages
+from smeltery.llm.__main__ import main
 from smeltery.llm.tables import read_corpus
 from smeltery.session import materialize
 from tests.llm.support import assert_matches_sql, prose, with_clashes, write_corpus
@@ -45,6 +46,11 @@ def test_a_query_equals_its_sql(spark, request, query, tables):
     assert_matches_sql(query(spark, data_dir), STATED[query], data_dir)
 
 
+def test_the_command_stores_a_jobs_result(spark, odd_corpus, tmp_path):
+    main(["quality_verdicts", odd_corpus, str(tmp_path / "result")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), duckdb_sql.QUALITY_VERDICTS, odd_corpus)
+
+
 def test_scoring_queries_return_every_document_once(spark, odd_corpus):
     for outcome in run_all(spark, odd_corpus, OTHERS).values():
         assert sorted(outcome.result()["doc_id"].to_pylist()) == [row[0] for row in CLEAN + JUNK + MIXED + COPIES]
