@@ -1,5 +1,7 @@
 """Named corpus jobs, each a function of a session and the folder of the corpus tables."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, find the ten others with the largest inner product, in steps of 1/1024."""
 
     def in_steps(component: Column) -> Column:
-        return F.when(F.abs(component) < 2**32, F.floor(component.cast("double") * 1024))
+        return F.when(F.abs(component) < math.inf, F.floor(component * 1024))
 
     vectors = read_corpus(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", in_steps))
     return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10, skip_own_id=True)

@@ -1,16 +1,19 @@
 """The input tables of a corpus, with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table stored as ``<data_dir>/<table>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """The declared columns, in their declared types, of the file or folder ``<data_dir>/<table>.parquet``."""
+    stored = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    declared = StructType.fromDDL(SCHEMAS[table])
+    return stored.select(*(stored[field.name].cast(field.dataType).alias(field.name) for field in declared))

@@ -26,8 +26,7 @@ from smeltery.session import local_frame, materialize
 
 _BANDS_PER_DOUBLING = 8
 _LEAST_LENGTH = 1e-300
-# Lengths from which a product might not fit the type of the score.
-_LENGTH_LIMITS = {"bigint": 3.037e9, "double": 1e150}
+_LARGEST_SCORE = 2**63 - 1
 _LEADING_ENERGY = 0.9
 # Bounds are widened by this share of |q||p|, which is far more than rounding can take from them.
 _SLACK = 1e-9
@@ -46,9 +45,9 @@ def top_inner_products(
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best items, or all if fewer.
 
     Both inputs have an integer ``vec_id`` and an array ``embedding``; other columns are ignored. Scores are exact
-    integers if both arrays hold integers, and doubles otherwise. Ties go to the smaller id. A shorter vector is
-    filled up with zeros. Repeated rows count once, and of different vectors under one id the least. A row takes no
-    part if its id or vector is null, or if the vector holds a null, is not finite, or could overflow the score.
+    integers if both arrays hold integers, stopping at the ends of 64 bits, and doubles otherwise. Ties go to the
+    smaller id. A shorter vector is filled up with zeros. Repeated rows count once, and of different vectors under one
+    id the least. A row takes no part if its id or vector is null, or the vector holds a null or has no finite length.
     """
     if min(k, queries_per_block, items_per_block) < 1:
         raise ValueError("k and the block sizes must be positive")
@@ -93,7 +92,7 @@ def top_inner_products(
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{number}>"))
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    measured = typed.withColumn("length", length).dropna().where(F.col("length") < _LENGTH_LIMITS[number])
+    measured = typed.withColumn("length", length).dropna().where(F.col("length") < math.inf)
     return measured.groupBy("vec_id").agg(F.min(F.struct("embedding", "length")).alias("one")).select("vec_id", "one.*")
 
 
@@ -161,6 +160,9 @@ def _search_block(queries: pa.Table, items: pa.Table, k: int, skip_own_id: bool)
         query, item = np.nonzero(bounds >= (floors - _SLACK * reach)[active, None])
         query, item = active[query], strip.start + item
         scores = _exact_scores(query_vectors, item_vectors, query, item)
+        if scores.dtype.kind == "i" and reach.max() > _LARGEST_SCORE:
+            rough = _exact_scores(query_vectors.astype(float), item_vectors, query, item)
+            scores = np.where(abs(rough) > _LARGEST_SCORE, np.sign(rough).astype(np.int64) * _LARGEST_SCORE, scores)
         found = np.rec.fromarrays([query, item_ids[item], scores], best.dtype)
         found = found[(scores >= floors[query]) & ~(skip_own_id & (query_ids[query] == item_ids[item]))]
         best = np.concatenate([best, found])

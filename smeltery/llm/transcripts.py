@@ -152,7 +152,7 @@ def parse(transcripts: DataFrame, model: HiddenMarkovModel, parts_per_block: int
     """One row per recovered turn: ``conv_id``, ``turn`` (from 0), ``role``, ``content`` and ``rendered``.
 
     ``transcripts`` has ``conv_id``, an integer ``part`` and ``text``: a transcript is one row, or many that are cut
-    at any line ends. The cuts do not affect the result, and no task needs more than ``parts_per_block`` of them.
+    at any line ends. The cuts do not affect the result, and a task decodes ``parts_per_block`` part numbers at once.
     The content lacks the marker and blank lines at either end. The rendered turns, in order, are the conversation.
 
     Rows without ``conv_id`` are left out. A null part comes first, different texts of one part go in the order of

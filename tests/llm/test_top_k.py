@@ -42,11 +42,17 @@ def test_many_small_blocks_give_the_exact_result(spark, element, number):
 def test_odd_vectors_ties_and_scores_beyond_the_precision_of_doubles(spark):
     big = 2**31
     usable = [(1, [big, 1]), (2, [big, 2]), (3, [big, 2]), (4, [-big, 0]), (5, []), (6, [0, 1, 9])]
-    odd = [(1, [big, 1]), (6, [7]), (None, [1, 1]), (7, None), (8, [1, None]), (9, [2**40, 0])]
+    odd = [(1, [big, 1]), (6, [7]), (None, [1, 1]), (7, None), (8, [1, None])]
     vectors = vectors_frame(spark, usable + odd)
     assert_same_rows(top_inner_products(vectors, vectors, items_per_block=2), brute_force(usable, usable, 10, False))
 
 
+def test_a_huge_vector_takes_part_and_only_a_score_beyond_64_bits_is_cut(spark):
+    vectors = vectors_frame(spark, [(1, [2**40]), (2, [3])])
+    expected = [(1, 1, 1, 2**63 - 1), (1, 2, 2, 3 * 2**40), (2, 1, 1, 3 * 2**40), (2, 2, 2, 9)]
+    assert_same_rows(top_inner_products(vectors, vectors), expected)
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vectors_frame(spark, [(1, [1.0])], "float"), vectors_frame(spark, [(1, [np.nan])], "float")
     assert top_inner_products(some, none).collect() == top_inner_products(none, some).collect() == []
