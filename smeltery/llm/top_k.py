@@ -60,31 +60,27 @@ def top_inner_products(
 
     query_blocks = max(1, math.ceil(queries.count() / queries_per_block))
     queries = queries.withColumn("query_block", spread(query_blocks, "vec_id"))
-    bands, lowest, highest = _length_bands(items)
+    bands = _length_bands(items)
     position = F.col("longer") + spread(F.col("size"), "vec_id")
-    items = items.withColumn("band", _band(F.col("length"))).join(bands, "band")
+    items = items.withColumn("band", _band(F.col("length"))).join(bands.table, "band")
     items = items.withColumn("item_block", F.floor(position / items_per_block))
     items = items.withColumn("query_block", F.explode(F.expr(f"sequence(0L, {query_blocks - 1})")))
 
     def search_block(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_block(asking, offered, k, skip_own_id)
 
-    def search(*sides: DataFrame) -> DataFrame:
-        tile = ["query_block", "item_block"]
-        asking, offered = (side.select(*tile, "vec_id", "embedding", "length").groupBy(*tile) for side in sides)
-        schema = f"query_id bigint, vec_id bigint, score {number}"
-        return asking.cogroup(offered).applyInArrow(search_block, schema)
+    def search(asking: DataFrame, first_block: int, last_block: int) -> DataFrame:
+        tile, vector = ["query_block", "item_block"], ["vec_id", "embedding", "length"]
+        offered = items.where(F.col("item_block").between(first_block, last_block)).select(*tile, *vector)
+        asking = asking.select(*tile, *vector, F.col("floor").cast("double"))
+        tiles = asking.groupBy(*tile).cogroup(offered.groupBy(*tile))
+        return tiles.applyInArrow(search_block, f"query_id bigint, vec_id bigint, score {number}")
 
-    first = search(queries.selectExpr("*", "0L AS item_block"), items.where("item_block = 0"))
+    first = search(queries.selectExpr("*", "0L AS item_block", "NULL AS floor"), 0, 0)
     first = materialize(first, "first-hits")
-    kth_score = F.when(F.count("*") == k, F.min("score"))
-    floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
-    needed = _band(F.try_divide(F.col("floor") * (1 - _SLACK), "length"))
-    onward = lookup(queries, floors, "vec_id").withColumn("band", F.least(F.greatest(needed, lowest), highest))
-    last_block = F.expr(f"(longer + size - 1) div {items_per_block}")
-    onward = onward.join(bands, "band").where(last_block > 0)
-    onward = onward.withColumn("item_block", F.explode(F.sequence(F.lit(1), last_block)))
-    rest = search(onward, items.where("item_block > 0"))
+    onward = _with_reach(queries, first, k, bands, items_per_block).where("last_block > 0")
+    (farthest,) = onward.agg(F.max("last_block")).first()
+    rest = search(onward.withColumn("item_block", F.expr("explode(sequence(1, last_block))")), 1, farthest or 0)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     return first.union(rest).select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
@@ -100,18 +96,36 @@ def _band(length: Column) -> Column:
     return F.floor(_BANDS_PER_DOUBLING * F.log2(F.greatest(length, F.lit(_LEAST_LENGTH))))
 
 
-def _length_bands(items: DataFrame) -> tuple[DataFrame, Column, Column]:
-    """For each band of lengths its ``size`` and the number of ``longer`` items; also the lowest and highest band.
+@dataclass(frozen=True)
+class _Bands:
+    """For each ``band`` of lengths from the lowest to the highest, its ``size`` and the number of ``longer`` items."""
+
+    table: DataFrame
+    lowest: int
+    highest: int
+
 
-    The range of a double allows about 12,000 bands, so the table is safe to broadcast. Within a band, items are
-    placed by a hash, which splits any number of equally long ones into even blocks.
+def _length_bands(items: DataFrame) -> _Bands:
+    """The range of a double allows about 12,000 bands, so their table is safe to broadcast.
+
+    Within a band, items are placed by a hash, which splits any number of equally long ones into even blocks.
     """
     sizes = dict(items.groupBy(_band(F.col("length"))).count().collect()) or {0: 0}
     bands = range(max(sizes), min(sizes) - 1, -1)
     counts = [sizes.get(band, 0) for band in bands]
     rows = zip(bands, counts, accumulate(counts, initial=0))
     table = local_frame(items.sparkSession, rows, "band bigint, size bigint, longer bigint")
-    return F.broadcast(table), F.lit(min(sizes)), F.lit(max(sizes))
+    return _Bands(F.broadcast(table), min(sizes), max(sizes))
+
+
+def _with_reach(queries: DataFrame, hits: DataFrame, k: int, bands: _Bands, items_per_block: int) -> DataFrame:
+    """Add each query's k-th score so far as ``floor``, and the ``last_block`` with items long enough to reach it."""
+    kth_score = F.when(F.count("*") == k, F.min("score"))
+    floors = hits.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
+    needed = _band(F.try_divide(F.col("floor") * (1 - _SLACK), "length"))
+    band = F.least(F.greatest(needed, F.lit(bands.lowest)), F.lit(bands.highest))
+    placed = lookup(queries, floors, "vec_id").withColumn("band", band).join(bands.table, "band")
+    return placed.withColumn("last_block", F.expr(f"(longer + size - 1) div {items_per_block}"))
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
@@ -149,7 +163,7 @@ def _search_block(queries: pa.Table, items: pa.Table, k: int, skip_own_id: bool)
     query_ids, item_ids = queries["vec_id"].to_numpy(), items["vec_id"].to_numpy()
     query_lengths, item_lengths = queries["length"].to_numpy(), items["length"].to_numpy()
     best = np.empty(0, [("query", np.int64), ("vec_id", np.int64), ("score", item_vectors.dtype)])
-    floors, strip = np.full(len(queries), -np.inf), slice(0, 2 * k)
+    floors, strip = queries["floor"].fill_null(-np.inf).to_numpy().copy(), slice(0, 2 * k)
     while strip.start < len(items):
         reach = query_lengths * item_lengths[strip.start]
         active = np.flatnonzero(reach * (1 + _SLACK) >= floors)

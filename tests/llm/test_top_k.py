@@ -62,6 +62,6 @@ def test_the_bounds_spare_most_products(monkeypatch):
     vectors, exact_scores, computed = uneven_vectors(5000), top_k._exact_scores, []
     table = pa.table({"vec_id": np.arange(5000), "embedding": list(vectors), "length": np.linalg.norm(vectors, axis=1)})
     monkeypatch.setattr(top_k, "_exact_scores", lambda *given: computed.append(len(given[2])) or exact_scores(*given))
-    found = top_k._search_block(table[:100], table, 10, False)
+    found = top_k._search_block(table[:100].append_column("floor", pa.nulls(100, pa.float64())), table, 10, False)
     assert found["vec_id"].to_pylist() == np.argsort(-vectors[:100] @ vectors.T)[:, :10].ravel().tolist()
     assert sum(computed) < 0.02 * 100 * 5000
