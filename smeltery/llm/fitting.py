@@ -13,7 +13,7 @@ from smeltery.operators.joins import lookup
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """At most ``max_rows`` whole texts of at most ``max_bytes`` together, with their labels, on the driver.
+    """At most ``max_rows`` whole texts of at most ``max_bytes`` together, with their labels, as a local table.
 
     ``labels`` has ``doc_id`` and any label columns. Every combination of label values gets about the same
     number of rows, so rare classes are well covered. The choice depends only on the ids. If the texts

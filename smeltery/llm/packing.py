@@ -100,9 +100,10 @@ def assemble(placements: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataF
     documents = tokens.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(longest)
     bins = expand(placements, documents, "doc_id").groupBy("bin_id", "capacity").agg(pieces)
     filled = F.flatten("pieces.ids")
+    padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.size(filled)).cast("int"))
     return bins.select(
         "bin_id",
-        F.concat(filled, F.array_repeat(F.lit(pad_id), (bins.capacity - F.size(filled)).cast("int"))).alias("token_ids"),
+        F.concat(filled, padding).alias("token_ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.bin_offset").alias("offsets"),
     )
