@@ -56,8 +56,10 @@ def segment_customers(silver: DataFrame, size: int = SEGMENTS, seed: int = SEED)
 
 def _fit(points: DataFrame, size: int, seed: int) -> KMeansModel:
     """Parallel k-means++ and Lloyd's steps. In the rare case that a cluster ends empty, start again."""
+    # The block solver can fail if there are fewer points than clusters.
+    means = KMeans(k=size, initSteps=size, maxIter=MAX_STEPS, tol=_SETTLED_MOVE, solver="row")
     for attempt in range(RESTARTS):
-        model = KMeans(k=size, initSteps=size, maxIter=MAX_STEPS, tol=_SETTLED_MOVE, seed=seed + attempt).fit(points)
+        model = means.setSeed(seed + attempt).fit(points)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
             break
     return model

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from smeltery.sources.files import Folder
-
 # The fields of a retail transaction, in the order in which shops deliver them.
 TRANSACTION_FIELDS = (
     "transaction_id",
