@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "6g",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
