@@ -14,6 +14,7 @@ from smeltery.llm.top_k import top_inner_products
 from smeltery.llm.warc_reader import read_archives
 from smeltery.llm.warc_writer import PAGE_ID, REFERS_TO_PAGE_ID, write_archives
 from smeltery.llm.word_baseline import baseline_scores
+from smeltery.operators.joins import lookup
 from smeltery.session import concurrently, new_work_folder
 
 
@@ -43,11 +44,13 @@ def ppm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a byte model learned from six sevenths of them, beside a word-frequency baseline."""
     docs, held_out = read_corpus(spark, data_dir, "documents"), in_fold("doc_id", folds=7, fold=2)
     training = docs.where(~held_out)
+    # With its text's hash, a row finds its own score even if its id is null or repeated.
+    keyed = docs.withColumn("doc_id", F.struct("doc_id", F.hash("text")))
     baseline, scores = concurrently(
-        spark, lambda: baseline_scores(docs, training), lambda: ppm.score(docs, ppm.train(training))
+        spark, lambda: baseline_scores(keyed, training), lambda: ppm.score(keyed, ppm.train(training))
     )
-    figures = [*baseline.columns[1:], "score", "bits_per_symbol"]
-    return baseline.join(scores, "doc_id").select("doc_id", held_out.alias("held_out"), *figures)
+    both = lookup(baseline, scores.dropDuplicates(["doc_id"]), "doc_id").withColumn("doc_id", F.col("doc_id.doc_id"))
+    return both.select("doc_id", held_out.alias("held_out"), *baseline.columns[1:], "score", "bits_per_symbol")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """The random field against enumeration, and the tagger by held-out accuracy."""
 
 import zlib
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
 
 from smeltery.llm import language_id, queries
-from smeltery.llm.crf import forward_backward
+from smeltery.llm.crf import Field, forward_backward
 from smeltery.session import local_frame
 from tests.llm.support import LANGUAGES, prose, read_table, texts_frame, with_clashes, write_corpus
 from tests.support import sample_dir
@@ -56,6 +57,11 @@ def test_odd_texts_have_defined_languages(spark, tagger):
     assert (mostly_late.lang, mostly_late.score) == ("de", pytest.approx(0.75, abs=0.01))
 
 
+def test_a_tie_goes_to_the_first_language(spark, tagger):
+    undecided = replace(tagger, field=Field(0 * tagger.field.emissions, 0 * tagger.field.transitions))
+    assert identified(spark, undecided, ["any words"])[0][:2] == ("de", pytest.approx(1 / 3))
+
+
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     held_out = [number for number in range(30) if zlib.crc32(str(number).encode()) % 3 == 1]
     corpus = write_corpus(tmp_path, documents=[(number, "some words", "xx") for number in held_out])

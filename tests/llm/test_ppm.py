@@ -8,7 +8,7 @@ import pytest
 
 from smeltery.llm import ppm, queries
 from smeltery.llm.word_baseline import baseline_scores
-from tests.llm.support import prose, read_table, texts_frame, words_of
+from tests.llm.support import prose, read_table, texts_frame, words_of, write_corpus
 from tests.support import assert_same_rows
 
 TRAINING = [prose(1, 300), prose(2, 80, "es"), "ABRACADABRA", "ABRACADABRA", "", None]
@@ -100,3 +100,10 @@ def test_the_query_learns_nothing_from_held_out_documents(spark, sample):
     assert_same_rows([(row.doc_id, *row[2:6]) for row in found], textbook_baseline(texts.items(), training))
     scores = [(row.doc_id, row.score) for row in found if row.held_out]
     assert_same_rows(scores, [(doc_id, textbook.code(texts[doc_id])) for doc_id in held_out])
+
+
+def test_the_query_gives_rows_with_repeated_or_null_ids_their_own_scores(spark, tmp_path):
+    training = [text for doc_id, text in ROWS if doc_id is None or zlib.crc32(str(doc_id).encode()) % 7 != 2]
+    textbook = TextbookPpm(4, ppm.METHOD_C, training)
+    found = queries.ppm_scores(spark, write_corpus(tmp_path, documents=ROWS))
+    assert_same_rows(found.select("doc_id", "score"), [(doc_id, textbook.code(text)) for doc_id, text in ROWS])
