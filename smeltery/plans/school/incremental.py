@@ -65,13 +65,16 @@ def affected_keys(model: Model, changed: Tables, tables: Tables) -> DataFrame:
 
 
 def narrowed(model: Model, tables: Tables, keys: DataFrame) -> Tables:
-    """A model's inputs, cut down to some of its keys wherever the other rows cannot matter to them."""
+    """A model's inputs, cut down to some of its keys, or to the students whom those concern."""
 
     @cache
     def table(name: str) -> DataFrame:
-        rows = tables(name)
-        is_keyed_model = name in MODELS and name in model.inputs and set(model.key) <= set(rows.columns)
-        return among(rows, keys) if name == model.inputs[0] or is_keyed_model else rows
+        rows, is_model = tables(name), name in MODELS and name in model.inputs
+        if name == model.inputs[0] or (is_model and set(model.key) <= set(rows.columns)):
+            return among(rows, keys)
+        if is_model and "student_id" in rows.columns and "student_id" in table(model.inputs[0]).columns:
+            return among(rows, table(model.inputs[0]).select("student_id"))
+        return rows
 
     return table
 
