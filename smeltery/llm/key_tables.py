@@ -12,18 +12,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.arrays import KeyIndex
+from smeltery.llm.arrays import KeyIndex, run_starts
 from smeltery.llm.batches import text_portions
 from smeltery.operators.joins import expand, lookup
 from smeltery.session import materialize
 
-BROADCAST_KEYS = 1_000_000
-_KEYS_PER_TASK = 1_000_000
+BROADCAST_KEYS = 500_000
+_KEYS_PER_TASK = 300_000
 
 
 def _summed(parts: list[pa.Table]) -> pa.Table:
-    sums = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("count", "sum")])
-    return pa.table({"key": sums["key"], "count": sums["count_sum"]})
+    """Merge sorted counts. A stable sort makes use of their order, and needs no hash table."""
+    keys, counts = (column.to_numpy() for column in pa.concat_tables(parts).columns)
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return pa.table({"key": keys[order[starts]], "count": np.add.reduceat(counts[order], starts)})
 
 
 def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], Iterable[np.ndarray]]) -> DataFrame:
@@ -31,7 +34,7 @@ def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], Iterable[np.ndarra
 
     def partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        portions = (batch["text"][part] for batch in batches for part in text_portions(batch["text"], 2**21))
+        portions = (batch["text"][part] for batch in batches for part in text_portions(batch["text"]))
         for keys in (keys for texts in portions for keys in keys_of(texts)):
             held.append(pa.table(np.unique(keys, return_counts=True), ["key", "count"]))
             if sum(map(len, held)) > 2 * _KEYS_PER_TASK:
@@ -40,6 +43,7 @@ def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], Iterable[np.ndarra
                     yield from held.pop().to_batches(2**16)
         if held:
             yield from _summed(held).to_batches(2**16)
+        pa.default_memory_pool().release_unused()
 
     partial = docs.select("text").mapInArrow(partial_counts, "key bigint, count bigint")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
