@@ -1,12 +1,13 @@
 """Exact Viterbi decoding of sequences that may be far too long for one task.
 
 A sequence comes in blocks. Each block of a long sequence is reduced to its best score from every entry state to
-every exit state. The same recursion over these summaries picks the states between the blocks, and then each
-block is decoded on its own.
+every exit state. Such summaries are the steps of a shorter sequence, which is cut into blocks and reduced in turn,
+until one block is left. On the way back, every block learns its entry and exit, and is decoded on its own.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,14 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import list_array, lockstep, offsets_of, owners_of, struct_array
 from smeltery.operators.joins import lookup, matching
+from smeltery.session import materialize
 
 START = 0
+SUMMARIES_PER_BLOCK = 256
+
 _BEST_EXIT = -1
+# The route through a block that is the whole of its sequence.
+_ALONE = {"entry": START, "exit": _BEST_EXIT, "opened_before": 0}
 
 
 @dataclass(frozen=True)
@@ -28,10 +34,31 @@ class HiddenMarkovModel:
     emissions: np.ndarray
     opens_segment: np.ndarray
 
-    def best_paths(self, symbol_lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        symbols, lengths = symbol_lists.flatten().to_numpy(), symbol_lists.value_lengths().to_numpy()
-        emitted = self.emissions[symbols][:, None, :]
-        return *_best_paths(lambda at: self.transitions + emitted[at], lengths, len(self.transitions)), lengths
+
+@dataclass(frozen=True)
+class _Paths:
+    """The best paths through blocks of ``lengths`` steps, from every entry state to every exit state.
+
+    They have ``scores[block, entry, exit]``. A step leads to ``states[step, entry, exit]``, and opens
+    ``opened[step, entry, exit]`` segments.
+    """
+
+    scores: np.ndarray
+    states: np.ndarray
+    opened: np.ndarray
+    lengths: np.ndarray
+
+    def summaries(self) -> pa.Array:
+        opened = np.add.reduceat(self.opened, offsets_of(self.lengths)[:-1], dtype=np.int64)
+        cells = np.full(len(self.lengths), self.scores.shape[1] ** 2)
+        return struct_array(scores=list_array(self.scores.ravel(), cells), opened=list_array(opened.ravel(), cells))
+
+    def follow(self, entries: np.ndarray, exits: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state, and the number of segments opened so far, after every step of each block's route."""
+        exits = np.where(exits == _BEST_EXIT, self.scores[np.arange(len(entries)), entries].argmax(axis=1), exits)
+        owners = owners_of(self.lengths)
+        taken = np.arange(len(owners)), entries[owners], exits[owners]
+        return self.states[taken], before[owners] + _running_sums(self.opened[taken], self.lengths)
 
 
 def _best_paths(moves: Callable, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,47 +86,74 @@ def _running_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return totals[1:] - np.repeat(totals[offsets_of(lengths)[:-1]], lengths)
 
 
-def decode(blocks: DataFrame, sequence: str, model: HiddenMarkovModel) -> DataFrame:
+def _preceding(values: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each step the value of the step before it, or else its block's value in ``firsts``."""
+    shifted = np.roll(values, 1, axis=0)
+    shifted[offsets_of(lengths)[:-1]] = firsts
+    return shifted
+
+
+def _through_symbols(model: HiddenMarkovModel, blocks: pa.Array) -> _Paths:
+    emitted, lengths = model.emissions[blocks.flatten().to_numpy()][:, None, :], blocks.value_lengths().to_numpy()
+    scores, states = _best_paths(lambda at: model.transitions + emitted[at], lengths, len(model.transitions))
+    return _Paths(scores, states, model.opens_segment[states], lengths)
+
+
+def _through_summaries(size: int, blocks: pa.Array) -> _Paths:
+    moves, opened = (table.flatten().to_numpy().reshape(-1, size, size) for table in blocks.flatten().flatten()[1:])
+    lengths = blocks.value_lengths().to_numpy()
+    scores, states = _best_paths(moves.__getitem__, lengths, size)
+    entries = _preceding(states, np.arange(size)[:, None], lengths)
+    return _Paths(scores, states, opened[np.arange(len(states))[:, None, None], entries, states], lengths)
+
+
+def decode(
+    blocks: DataFrame, sequence: str, model: HiddenMarkovModel, summaries_per_block: int = SUMMARIES_PER_BLOCK
+) -> DataFrame:
     """Add ``labels`` to rows of ``sequence``, ``block`` (in order) and a non-empty array ``symbols``.
 
     A label is the ``state`` of a symbol on the likeliest path through its whole sequence, and the number of
     ``segments`` opened up to there. Ties go to the lower state. ``blocks`` is read more than once.
+    However long a sequence is, no row holds the summaries of more than about ``summaries_per_block`` blocks.
     """
-    size = len(model.transitions)
-
-    @F.arrow_udf("struct<scores: array<double>, opened: array<bigint>>")
-    def summary(symbol_lists: pa.Array) -> pa.Array:
-        scores, paths, lengths = model.best_paths(symbol_lists)
-        opened = np.add.reduceat(model.opens_segment[paths], offsets_of(lengths)[:-1], dtype=np.int64)
-        cells = np.full(len(lengths), size * size)
-        return struct_array(scores=list_array(scores.ravel(), cells), opened=list_array(opened.ravel(), cells))
-
-    @F.arrow_udf("array<struct<block: bigint, entry: bigint, exit: bigint, opened_before: bigint>>")
-    def route(summary_lists: pa.Array) -> pa.Array:
-        block, *tables = summary_lists.flatten().flatten()
-        scores, opened = (table.flatten().to_numpy().reshape(-1, size, size) for table in tables)
-        lengths, at = summary_lists.value_lengths().to_numpy(), np.arange(len(block))
-        totals, paths = _best_paths(scores.__getitem__, lengths, size)
-        exits = paths[at, START, totals[:, START].argmax(axis=1)[owners_of(lengths)]].astype(np.int64)
-        entries = np.roll(exits, 1)
-        entries[offsets_of(lengths)[:-1]] = START
-        own = opened[at, entries, exits]
-        before = _running_sums(own, lengths) - own
-        return list_array(struct_array(block=block, entry=entries, exit=exits, opened_before=before), lengths)
+    if summaries_per_block < 2:
+        raise ValueError("A block must hold at least two summaries")
+    through_symbols = partial(_through_symbols, model)
+    through_summaries = partial(_through_summaries, len(model.transitions))
+
+    @F.arrow_udf("array<struct<block: bigint, entry: tinyint, exit: tinyint, opened_before: bigint>>")
+    def inner_routes(summary_lists: pa.Array, *route: pa.Array) -> pa.Array:
+        paths, (entries, exits, before) = through_summaries(summary_lists), (part.to_numpy() for part in route)
+        states, segments = paths.follow(entries, exits, before)
+        routes = struct_array(
+            block=summary_lists.flatten().field("block"),
+            entry=_preceding(states, entries, paths.lengths),
+            exit=states,
+            opened_before=_preceding(segments, before, paths.lengths),
+        )
+        return list_array(routes, paths.lengths)
 
     @F.arrow_udf("array<struct<state: tinyint, segments: bigint>>")
-    def labels(symbol_lists: pa.Array, entries: pa.Array, exits: pa.Array, before: pa.Array) -> pa.Array:
-        scores, paths, lengths = model.best_paths(symbol_lists)
-        entries, exits, owners = entries.to_numpy(), exits.to_numpy(), owners_of(lengths)
-        exits = np.where(exits == _BEST_EXIT, scores[np.arange(len(lengths)), entries].argmax(axis=1), exits)
-        states = paths[np.arange(len(paths)), entries[owners], exits[owners]]
-        segments = before.to_numpy()[owners] + _running_sums(model.opens_segment[states], lengths)
-        return list_array(struct_array(state=states, segments=segments), lengths)
-
-    long_ones = matching(blocks, blocks.groupBy(sequence).count().where("count > 1").select(sequence))
-    summaries = long_ones.select(sequence, "block", summary("symbols").alias("summary"))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "summary.scores", "summary.opened")))
-    routes = summaries.groupBy(sequence).agg(in_order.alias("blocks")).select(sequence, F.inline(route("blocks")))
-    alone = {"entry": START, "exit": _BEST_EXIT, "opened_before": 0}
-    routed = lookup(blocks, routes, sequence, "block", defaults=alone)
-    return routed.withColumn("labels", labels("symbols", *alone)).drop(*alone)
+    def labels(symbol_lists: pa.Array, *route: pa.Array) -> pa.Array:
+        paths = through_symbols(symbol_lists)
+        states, segments = paths.follow(*(part.to_numpy() for part in route))
+        return list_array(struct_array(state=states, segments=segments), paths.lengths)
+
+    def with_routes(level: DataFrame, steps: str, through: Callable[[pa.Array], _Paths]) -> DataFrame:
+        @F.arrow_udf("struct<scores: array<double>, opened: array<bigint>>")
+        def summary(step_lists: pa.Array) -> pa.Array:
+            return through(step_lists).summaries()
+
+        long_ones = matching(level, level.groupBy(sequence).count().where("count > 1").select(sequence))
+        summaries = long_ones.select(sequence, "block", summary(steps).alias("summary"))
+        in_order = F.sort_array(F.collect_list(F.struct("block", "summary.scores", "summary.opened")))
+        above = summaries.groupBy(sequence, F.expr(f"block div {summaries_per_block}")).agg(in_order)
+        above = materialize(above.toDF(sequence, "block", "summaries"), "block-summaries")
+        if above.isEmpty():
+            return level.withColumns({name: F.lit(value) for name, value in _ALONE.items()})
+        above = with_routes(above, "summaries", through_summaries)
+        routes = above.select(sequence, F.inline(inner_routes("summaries", *_ALONE)))
+        return lookup(level, routes, sequence, "block", defaults=_ALONE)
+
+    routed = with_routes(blocks, "symbols", through_symbols)
+    return routed.withColumn("labels", labels("symbols", *_ALONE)).drop(*_ALONE)

@@ -70,7 +70,8 @@ def test_no_transcripts_give_no_turns(spark, untrained):
     assert parsed(spark, [], untrained).collect() == []
 
 
-def test_blockwise_decoding_finds_the_likeliest_of_all_paths(spark):
+@pytest.mark.parametrize("summaries_per_block", [3, viterbi.SUMMARIES_PER_BLOCK])
+def test_blockwise_decoding_finds_the_likeliest_of_all_paths(spark, summaries_per_block):
     random, blocks, expected = np.random.default_rng(3), [], []
     model = viterbi.HiddenMarkovModel(random.normal(size=(3, 3)), random.normal(size=(99, 3)), np.arange(3) == 1)
     for sequence in range(20):
@@ -80,6 +81,7 @@ def test_blockwise_decoding_finds_the_likeliest_of_all_paths(spark):
         best = paths[scores.sum(axis=1).argmax(), 1:].tolist()
         expected += [(sequence, at, state, best[: at + 1].count(1)) for at, state in enumerate(best)]
         blocks += [(sequence, start, symbols[start : start + 2]) for start in range(0, len(symbols), 2)]
-    decoded = viterbi.decode(local_frame(spark, blocks, "id bigint, block bigint, symbols array<int>"), "id", model)
+    blocks = local_frame(spark, blocks, "id bigint, block bigint, symbols array<int>")
+    decoded = viterbi.decode(blocks, "id", model, summaries_per_block)
     labels = decoded.select("id", "block", F.posexplode("labels")).selectExpr("id", "block + pos", "col.*")
     assert_same_rows(labels, expected)
