@@ -5,6 +5,7 @@ import hashlib
 import io
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
@@ -22,6 +23,7 @@ _SKIPPABLE_MAGIC = re.compile(rb"[\x50-\x5f]\x2a\x4d\x18")
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _HEADER = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)", re.DOTALL)
+_DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d:\d\d))?)?)?")
 _HTTP_LENGTH = re.compile(rb"\r\ncontent-length: *(\d{1,18})\b", re.IGNORECASE)
 BLANK_LINE = b"\r\n\r\n"
 
@@ -39,8 +41,10 @@ RECORD_SCHEMA = pa.schema(
     }
 )
 WHOLE_FILE_BYTES = 64 * 2**20
+RANGE_BYTES = 64 * 2**20
 MAX_RECORD_BYTES = 2**30
 _BATCH_BYTES = 8 * 2**20
+_RANGE = "path string, start bigint, stop bigint"
 
 
 class BrokenRecord(ValueError):
@@ -53,32 +57,46 @@ def read_archives(
     payloads: bool = True,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     max_record_bytes: int = MAX_RECORD_BYTES,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """One row of ``RECORD_SCHEMA`` for each record of all ``*.warc.zst`` files under ``path``.
 
-    Header names are in lower case. The payload is the block without its HTTP head; ``payloads=False`` leaves it
-    null after checking it. ``payload_digest`` is its SHA-1 in hex. A revisit has no payload, and gets the length
-    and digest of the one that it stands for. An empty file or folder gives no rows.
+    Header names are in lower case, and the values of a repeated header are joined by commas. The payload is the block
+    without its HTTP head; ``payloads=False`` leaves it null after checking it. ``payload_digest`` is its SHA-1 in hex.
+    A revisit has no payload, and gets the length and digest of the one that it stands for. An empty file or folder
+    gives no rows.
 
-    A record whose checksum, version, headers, length or digest is wrong, or which exceeds ``max_record_bytes``,
+    A record whose checksum, version, headers, date, length or digest is wrong, or which exceeds ``max_record_bytes``,
     gives a row with only its place and an ``error``, and reading goes on. If the frames themselves are cut off or
     unrecognisable, such a row ends the file.
 
-    Spark hands over files of up to ``whole_file_bytes`` whole. Larger ones are streamed by their task, in constant
-    memory, and must lie on a file system that PyArrow can open.
+    Spark hands over files of up to ``whole_file_bytes`` whole. Larger ones are cut between frames into ranges of about
+    ``range_bytes``, which many tasks stream, and must lie on a file system that PyArrow can open. The rows are the
+    same either way.
     """
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
     is_small = F.col("length") <= whole_file_bytes
-    whole, streamed = files.where(is_small).select("path", "content"), files.where(~is_small).select("path")
-    sources = whole.unionByName(streamed, allowMissingColumns=True)
-    return sources.mapInArrow(partial(_read_files, payloads, max_record_bytes), from_arrow_schema(RECORD_SCHEMA))
+    sources = files.where(is_small).selectExpr("path", "0L AS start", "length AS stop", "content")
+    large = files.where(~is_small)
+    if tasks := large.agg(F.sum(F.ceil(F.col("length") / range_bytes))).first()[0]:
+        ranges = large.select("path").mapInArrow(partial(_cut_files, range_bytes, max_record_bytes), _RANGE)
+        sources = sources.unionByName(ranges.repartition(tasks), allowMissingColumns=True)
+    return sources.mapInArrow(partial(_read_ranges, payloads, max_record_bytes), from_arrow_schema(RECORD_SCHEMA))
 
 
-def _read_files(payloads: bool, max_record_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_files(range_bytes: int, max_record_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with _open(path) as stream:
+            cuts = _Frames(stream, max_record_bytes).cuts(range_bytes)
+        yield pa.record_batch({"path": [path] * len(cuts[1:]), "start": cuts[:-1], "stop": cuts[1:]})
+
+
+def _read_ranges(payloads: bool, max_record_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for path, content in (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"])):
-        with _open(path, content) as stream:
-            for record in read_records(stream, max_record_bytes):
+    for *place, content in (source for batch in batches for source in zip(*batch.columns)):
+        path, start, stop = (value.as_py() for value in place)
+        with _open(path, content.as_buffer()) as stream:
+            for record in read_records(stream, max_record_bytes, start, stop):
                 rows.append(record | {"archive": path} | ({} if payloads else {"payload": None}))
                 size += 1024 + len(rows[-1].get("payload") or b"")
                 if size > _BATCH_BYTES:
@@ -87,64 +105,106 @@ def _read_files(payloads: bool, max_record_bytes: int, batches: Iterable[pa.Reco
     yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
 
 
-def _open(uri: str, content: pa.BinaryScalar) -> BinaryIO:
-    if content.is_valid:
-        return io.BufferedReader(pa.BufferReader(content.as_buffer()), 2**16)
+def _open(uri: str, content: pa.Buffer | None = None) -> BinaryIO:
+    if content is not None:
+        return io.BufferedReader(pa.BufferReader(content), 2**16)
     file_system, path = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
     return io.BufferedReader(file_system.open_input_file(path), 2**22)
 
 
-def read_records(stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[dict]:
-    """The records of one archive, each with the ``offset`` of its frame."""
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
+def read_records(
+    stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES, start: int = 0, stop: int | None = None
+) -> Iterator[dict]:
+    """The records of one archive, or of its frames from ``start`` to ``stop``, each with its frame's ``offset``."""
+    frames, offset = _Frames(stream, max_record_bytes), start
     try:
-        while magic := stream.read(4):
-            if magic == zstandard.FRAME_HEADER:
-                frame = _data_frame(stream)
+        decompressor = frames.decompressor()
+        while offset < (frames.size if stop is None else stop):
+            holds_record, end = frames.magic(offset) == zstandard.FRAME_HEADER, frames.end_of(offset)
+            if holds_record:
                 try:
-                    yield {"offset": offset} | _parse_record(_decompress(decompressor, frame, max_record_bytes))
+                    yield {"offset": offset} | _parse_record(frames.content(offset, end, decompressor))
                 except (BrokenRecord, zstandard.ZstdError) as error:
                     yield {"offset": offset, "error": str(error)}
-            elif _SKIPPABLE_MAGIC.fullmatch(magic):
-                content = _exactly(stream, int.from_bytes(_exactly(stream, 4), "little"))
-                if magic == DICTIONARY_MAGIC and offset == 0:
-                    if content.startswith(zstandard.FRAME_HEADER):
-                        content = _decompress(decompressor, content, max_record_bytes)
-                    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
-            else:
-                raise BrokenRecord("not a Zstandard frame")
-            offset = stream.tell()
+            offset = end
     except (BrokenRecord, zstandard.ZstdError) as error:
         yield {"offset": offset, "error": str(error)}
 
 
-def _exactly(stream: BinaryIO, size: int) -> bytes:
-    if len(data := stream.read(size)) < size:
-        raise BrokenRecord("the file ends inside a frame")
-    return data
-
-
-def _data_frame(stream: BinaryIO) -> bytes:
-    """The frame whose magic number was just read. Its block headers give its end, even if its content is damaged."""
-    descriptor = _exactly(stream, 1)
-    size_flag, single_segment, has_checksum = descriptor[0] >> 6, descriptor[0] >> 5 & 1, descriptor[0] >> 2 & 1
-    header_size = 1 - single_segment + (0, 1, 2, 4)[descriptor[0] & 3] + (single_segment, 2, 4, 8)[size_flag]
-    parts, is_last = [zstandard.FRAME_HEADER, descriptor, _exactly(stream, header_size)], False
-    while not is_last:
-        block_header = _exactly(stream, 3)
-        fields = int.from_bytes(block_header, "little")
-        is_last, repeats_one_byte = fields & 1, fields >> 1 & 3 == 1
-        parts += [block_header, _exactly(stream, 1 if repeats_one_byte else fields >> 3)]
-    return b"".join([*parts, _exactly(stream, 4 * has_checksum)])
-
-
-def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, limit: int) -> bytes:
-    content = bytearray()
-    for chunk in decompressor.read_to_iter(frame):
-        content += chunk
-        if len(content) > limit:
-            raise BrokenRecord(f"the record exceeds {limit} bytes")
-    return bytes(content)
+class _Frames:
+    """The frames of a seekable archive, by their offsets. None is read or unpacked beyond ``limit`` bytes."""
+
+    def __init__(self, stream: BinaryIO, limit: int):
+        self._stream, self._limit, self.size = stream, limit, stream.seek(0, io.SEEK_END)
+
+    def _in_file(self, offset: int) -> int:
+        if offset > self.size:
+            raise BrokenRecord("the file ends inside a frame")
+        return offset
+
+    def _read(self, start: int, size: int) -> bytes:
+        self._in_file(start + size)
+        self._stream.seek(start)
+        return self._stream.read(size)
+
+    def _number(self, start: int, size: int) -> int:
+        return int.from_bytes(self._read(start, size), "little")
+
+    def magic(self, start: int) -> bytes:
+        return self._read(start, min(4, self.size - start))
+
+    def end_of(self, start: int) -> int:
+        """Where a frame ends. Its block headers tell that, even if its content is damaged."""
+        magic = self.magic(start)
+        if _SKIPPABLE_MAGIC.fullmatch(magic):
+            return self._in_file(start + 8 + self._number(start + 4, 4))
+        if magic != zstandard.FRAME_HEADER:
+            raise BrokenRecord("not a Zstandard frame")
+        descriptor = self._number(start + 4, 1)
+        size_flag, single_segment, has_checksum = descriptor >> 6, descriptor >> 5 & 1, descriptor >> 2 & 1
+        header_size = 1 - single_segment + (0, 1, 2, 4)[descriptor & 3] + (single_segment, 2, 4, 8)[size_flag]
+        offset, is_last = start + 5 + header_size, False
+        while not is_last:
+            fields = self._number(offset, 3)
+            is_last, repeats_one_byte = fields & 1, fields >> 1 & 3 == 1
+            offset += 3 + (1 if repeats_one_byte else fields >> 3)
+        return self._in_file(offset + 4 * has_checksum)
+
+    def content(self, start: int, end: int, decompressor: zstandard.ZstdDecompressor) -> bytes:
+        self._check_size(end - start)
+        content = bytearray()
+        for chunk in decompressor.read_to_iter(self._read(start, end - start)):
+            content += chunk
+            self._check_size(len(content))
+        return bytes(content)
+
+    def _check_size(self, size: int) -> None:
+        if size > self._limit:
+            raise BrokenRecord(f"the record exceeds {self._limit} bytes")
+
+    def decompressor(self) -> zstandard.ZstdDecompressor:
+        """One that knows the dictionary of the leading frame, if there is such a frame. It may be compressed itself."""
+        if self.magic(0) != DICTIONARY_MAGIC:
+            return zstandard.ZstdDecompressor()
+        start, end = 8, self.end_of(0)
+        self._check_size(end - start)
+        dictionary = self._read(start, end - start)
+        if dictionary.startswith(zstandard.FRAME_HEADER):
+            dictionary = self.content(start, end, zstandard.ZstdDecompressor())
+        return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+
+    def cuts(self, spacing: int) -> list[int]:
+        """Offsets of frames at least ``spacing`` apart, from 0, and the file's end. No record is unpacked for this.
+
+        There is no cut after a fault that ends the file, so exactly one range reports it.
+        """
+        cuts, offset = [0], 0
+        with suppress(BrokenRecord, zstandard.ZstdError):
+            self.decompressor()
+            while (offset := self.end_of(offset)) < self.size:
+                if offset - cuts[-1] >= spacing:
+                    cuts.append(offset)
+        return [*cuts, self.size]
 
 
 def _parse_headers(head: bytes) -> dict[str, str]:
@@ -153,9 +213,13 @@ def _parse_headers(head: bytes) -> dict[str, str]:
         raise BrokenRecord("no WARC version line")
     if not all(fields := [_HEADER.fullmatch(line) for line in lines]):
         raise BrokenRecord("a malformed header line")
-    headers = {field[1].lower(): field[2].strip() for field in fields}
+    headers = {}
+    for name, value in ((field[1].lower(), field[2].strip()) for field in fields):
+        headers[name] = value if headers.get(name, value) == value else f"{headers[name]}, {value}"
     if missing := [name for name in _MANDATORY_HEADERS if not headers.get(name)]:
         raise BrokenRecord(f"missing headers: {', '.join(missing)}")
+    if not _DATE.fullmatch(headers["warc-date"]):
+        raise BrokenRecord("a malformed WARC-Date")
     return headers
 
 

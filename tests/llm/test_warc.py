@@ -6,6 +6,7 @@ import io
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from smeltery.llm.warc_reader import DICTIONARY_MAGIC, read_archives, read_records
 from smeltery.llm.warc_writer import write_archives
@@ -52,6 +53,31 @@ def test_pages_come_back_from_whole_and_from_streamed_files(spark, tmp_path):
     assert [path.read_bytes()[:4] for path in tmp_path.rglob("*.warc.zst")].count(DICTIONARY_MAGIC) > 2
 
 
+def test_a_large_archive_is_shared_out_over_tasks_and_gives_the_same_rows(spark, tmp_path):
+    dictionary = zstandard.train_dictionary(2000, [RECORD + prose(number, 30).encode() for number in range(100)])
+    compress = zstandard.ZstdCompressor(dict_data=dictionary).compress
+    good, bad = compress(RECORD), compress(RECORD.replace(b"hello", b"jello"))
+    body = (good * 9 + bad + skippable(b"Q*M\x18", good)) * 10
+    files = {
+        "cut": skippable(DICTIONARY_MAGIC, dictionary.as_bytes()) + body + good[:-1],
+        "unreadable": skippable(DICTIONARY_MAGIC, zstandard.FRAME_HEADER + b"\xff" * 20) + body,
+        "empty": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / f"{name}.warc.zst").write_bytes(content)
+    whole = read_archives(spark, str(tmp_path)).drop("headers").collect()
+    ranged = read_archives(spark, str(tmp_path), whole_file_bytes=0, range_bytes=len(body) // 4).drop("headers")
+    assert_same_rows(ranged, whole)
+    assert (len(whole), sum(row.payload == b"hello" for row in whole)) == (102, 90)
+    assert max(row["count"] for row in ranged.select(F.spark_partition_id()).groupBy(1).count().collect()) < 70
+
+
+def test_a_repeated_header_keeps_all_its_values():
+    record = RECORD.replace(b"Note:", b"Note: first\r\nContent-Length: 5\r\nnote:")
+    (found,) = read_records(io.BytesIO(zstandard.compress(record)))
+    assert (found["headers"]["note"], found["payload"]) == ("first, folded line", b"hello")
+
+
 @pytest.mark.parametrize("stored", [bytes, zstandard.compress])
 def test_the_leading_dictionary_may_be_plain_or_compressed(stored):
     dictionary = zstandard.train_dictionary(2000, [RECORD + prose(number, 30).encode() for number in range(100)])
@@ -69,6 +95,8 @@ def test_the_leading_dictionary_may_be_plain_or_compressed(stored):
         (b"WARC/1.0", b"HTTP/1.0", "no WARC version line"),
         (b"Note: folded", b"Note folded", "a malformed header line"),
         (b"WARC-Date", b"Date", "missing headers: warc-date"),
+        (b"2025-01-01T", b"01/01/2025 ", "a malformed WARC-Date"),
+        (b"Note: folded\r\n\tline", b"Content-Length: 4", "the block does not have its Content-Length"),
         (b"Length: 5", b"Length: 4", "the block does not have its Content-Length"),
         (b"hello\r\n\r\n", b"hello", "the block does not have its Content-Length"),
         (b"hello\r\n\r\n", b"hello\r\n\r\n" + RECORD, "the block does not have its Content-Length"),
