@@ -1,6 +1,6 @@
 """Rule-based quality filtering: a table of thresholds, compiled into one expression of Spark's own functions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -59,19 +59,31 @@ PROSE_RULES = (
 )
 
 
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Items must sort by that key first."""
+
+    def like_a_neighbour(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: key(item).isin([key(F.get(ordered, at + step)) for step in (-1, 1)]))
+
+    return let(F.sort_array(items), like_a_neighbour)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting the windows keeps this O(n log n)."""
-    windows = F.transform(
-        F.slice(words, 3, F.size(words)),
-        lambda last, at: F.struct(F.concat_ws(" ", words[at], words[at + 1], last).alias("phrase"), at.alias("start")),
-    )
+    """How many words lie in a three-word window that occurs twice. Sorting the windows keeps this O(n log n).
+
+    Windows are first sorted as numbers, a hash above a position. Only those whose hash recurs are spelled out.
+    """
 
-    def repeated(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda window, at: window.phrase.isin(F.get(ordered, at - 1).phrase, F.get(ordered, at + 1).phrase)
-        )
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("phrase"), at.alias("start"))
 
-    starts = let(F.sort_array(windows), repeated).start
+    numbers = F.transform(
+        F.slice(words, 3, F.size(words)),
+        lambda last, at: F.shiftleft(F.xxhash64(words[at], words[at + 1], last), 32) + at,
+    )
+    suspects = F.transform(_recurring(numbers, lambda number: F.shiftright(number, 32)), spelled)
+    starts = _recurring(suspects, lambda window: window.phrase).start
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
 
