@@ -1,9 +1,10 @@
 """Segments of customers, rather than of single transactions."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smeltery.functions.literals import constant
 from smeltery.plans.segments.features import categories_of, with_category_index
@@ -32,7 +33,7 @@ def segment_customers(silver: DataFrame, size: int = SEGMENTS, seed: int = SEED)
         .agg(
             F.sum("transactions").alias("transactions"),
             (F.sum("amount") / F.sum("transactions")).alias("avg_amount"),
-            F.map_from_entries(F.collect_list(F.struct("category_index", "transactions"))).alias("per_category"),
+            F.sort_array(F.collect_list(F.struct("category_index", "transactions"))).alias("per_category"),
         ),
         "customers",
     )
@@ -42,11 +43,10 @@ def segment_customers(silver: DataFrame, size: int = SEGMENTS, seed: int = SEED)
 
     mean, deviation = customers.agg(F.avg("avg_amount"), F.stddev("avg_amount")).first()
     spend = (F.col("avg_amount") - mean) / deviation if deviation else F.lit(0.0)
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(len(categories) - 1)),
-        lambda index: F.coalesce(F.try_element_at("per_category", index), F.lit(0)) / F.col("transactions"),
-    )
-    points = customers.withColumn("features", array_to_vector(F.array_prepend(shares, spend)))
+    indices = F.array_prepend(F.transform("per_category", lambda bought: bought.category_index + 1), 0)
+    shares = F.transform("per_category", lambda bought: bought.transactions / F.col("transactions"))
+    features = _sparse_vector(1 + len(categories), indices, F.array_prepend(shares, spend))
+    points = materialize(customers.select(*described, features.alias("features")), "customer-points")
     model = _fit(points, size, seed)
     by_spend = sorted(enumerate(model.clusterCenters()), key=lambda numbered: tuple(numbered[1]))
     segment_of = {cluster: segment for segment, (cluster, _) in enumerate(by_spend, 1)}
@@ -54,6 +54,13 @@ def segment_customers(silver: DataFrame, size: int = SEGMENTS, seed: int = SEED)
     return model.transform(points).select(*described, segments[F.col("prediction")].alias("customer_segment"))
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector from arrays, but the JSON reader accepts its stored form."""
+    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"))
+    text = F.to_json(F.struct(stored.withField("values", values).alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"}).vector
+
+
 def _fit(points: DataFrame, size: int, seed: int) -> KMeansModel:
     """Parallel k-means++ and Lloyd's steps. In the rare case that a cluster ends empty, start again."""
     # The block solver can fail if there are fewer points than clusters.
