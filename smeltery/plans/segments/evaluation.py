@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.literals import constant
 from smeltery.operators.rows import union_all
 from smeltery.plans.segments.model import SegmentModel
+from smeltery.plans.segments.totals import Fit
 from smeltery.plans.segments.training import Assignment
 from smeltery.session import local_frame
 
@@ -122,7 +123,7 @@ def silhouettes(points: DataFrame, assignment: Assignment) -> DataFrame:
     )
 
 
-def training_log(spark: SparkSession, steps: Iterable[Assignment]) -> DataFrame:
+def training_log(spark: SparkSession, steps: Iterable[Fit]) -> DataFrame:
     """One row per step of a training run."""
     rows = [(number, step.moved_rows, step.mean_squared_distance, step.sizes) for number, step in enumerate(steps, 1)]
     schema = "step bigint, moved_rows bigint, mean_squared_distance double, segment_sizes array<bigint>"

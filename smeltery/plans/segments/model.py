@@ -54,7 +54,7 @@ class SegmentModel:
     def with_nearest_centroid(self, indexed: DataFrame) -> DataFrame:
         """Add ``customer_segment`` and ``squared_distance`` to rows that have a ``category_index``."""
         with_terms = with_category_value(indexed, "_terms", self.distance_terms(), _TERMS)
-        return _nearest(with_terms, self.space, len(self.centroids))
+        return nearest_by_terms(with_terms, self.space, len(self.centroids))
 
     def with_squared_distances(self, indexed: DataFrame) -> DataFrame:
         """Add ``squared_distances``, one for each centroid, to rows that have a ``category_index``."""
@@ -102,7 +102,7 @@ def with_nearest_centroid_of_each(indexed: DataFrame, models: Sequence[SegmentMo
     once_per_model = with_category_value(indexed, "_terms", terms, f"array<{_TERMS}>").select(
         *indexed.columns, F.posexplode("_terms").alias("model", "_terms")
     )
-    return _nearest(once_per_model, models[0].space, max(len(model.centroids) for model in models))
+    return nearest_by_terms(once_per_model, models[0].space, max(len(model.centroids) for model in models))
 
 
 def _squared_distance(term: str, space: FeatureSpace) -> str:
@@ -110,8 +110,8 @@ def _squared_distance(term: str, space: FeatureSpace) -> str:
     return f"pow((double(amount) - {term}.amount) / {scale}, 2) + {term}.category_term"
 
 
-def _nearest(rows: DataFrame, space: FeatureSpace, centroids: int) -> DataFrame:
-    """Unroll the search so that it compiles. A centroid that a model lacks is at distance null."""
+def nearest_by_terms(rows: DataFrame, space: FeatureSpace, centroids: int) -> DataFrame:
+    """Search each row's ``_terms``, unrolled so that it compiles. A centroid that a model lacks is at distance null."""
     segments = range(1, max(centroids, 2) + 1)
     squares = [f"{_squared_distance(f'get(_terms, {segment - 1})', space)} AS _to_{segment}" for segment in segments]
     least = ", ".join(f"_to_{segment}" for segment in segments)

@@ -2,25 +2,27 @@
 
 Transactions are read once and reduced to their distinct (amount, category) points, each weighted by
 its number of rows. That loses nothing, and prices repeat so much that the points grow far more
-slowly than the table. Every step is one aggregate over the points which returns only totals per
-centroid and category. Several models can share a step.
+slowly than the table. Every step is one aggregate over the points, and several models can share it.
+Unless the categories are few enough to be written into the plan, their totals and coordinates stay
+in tables from step to step, and only one row per centroid is collected.
 
 Spark ML's KMeans is not used here: it takes no given start, has no tie rule, ignores weights when
 it draws its start, and trains one model at a time.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from smeltery.operators.quantiles import exact_quantiles
 from smeltery.plans.segments.features import (
+    INLINE_CATEGORIES,
     FeatureSpace,
     categories_of,
     collect_per_category,
@@ -28,6 +30,8 @@ from smeltery.plans.segments.features import (
     with_category_index,
 )
 from smeltery.plans.segments.model import Centroid, SegmentModel, with_nearest_centroid_of_each
+from smeltery.plans.segments.model_table import ModelTable, TabledAssignment
+from smeltery.plans.segments.totals import Fit, collect_per_centroid, mean_amount, totals_per_category
 from smeltery.session import cached, materialize
 
 SEGMENTS = 5
@@ -99,34 +103,10 @@ def as_points(silver: DataFrame, space: FeatureSpace) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Assignment:
+class Assignment(Fit):
     """How points fall to a model's centroids: for each centroid, a row of totals per category."""
 
     model: SegmentModel
-    totals: tuple[tuple[Row, ...], ...]
-
-    def _per_centroid(self, total: str) -> list:
-        return [sum(row[total] for row in rows) for rows in self.totals]
-
-    @property
-    def sizes(self) -> list[int]:
-        """The number of rows of each centroid."""
-        return self._per_centroid("rows")
-
-    @property
-    def moved_rows(self) -> int:
-        return sum(self._per_centroid("moved_rows"))
-
-    @property
-    def mean_squared_distance(self) -> float | None:
-        rows = sum(self.sizes)
-        return sum(self._per_centroid("squared_distances")) / rows if rows else None
-
-    @property
-    def scatters(self) -> list[float | None]:
-        """The mean distance of each centroid's rows to it."""
-        pairs = zip(self._per_centroid("distances"), self.sizes, strict=True)
-        return [distances / rows if rows else None for distances, rows in pairs]
 
     @property
     def variances(self) -> list[float | None]:
@@ -149,36 +129,32 @@ def _mean_of(old: Centroid, totals: Sequence[Row], old_weight: float) -> Centroi
         return replace(old, weight=old_weight)
     rows_in = {total.category_index: total.rows for total in totals}
     weight = old_weight + sum(rows_in.values())
-    mean = math.fsum(total.amounts for total in totals) / sum(rows_in.values())
-    # Rounding must not carry a mean beyond the amounts that it was taken from.
-    mean = min(max(mean, min(total.lowest for total in totals)), max(total.highest for total in totals))
+    mean = mean_amount(totals)
     shares = tuple((share * old_weight + rows_in.get(index, 0)) / weight for index, share in enumerate(old.shares))
     return Centroid(mean + (old.amount - mean) * old_weight / weight, shares, weight)
 
 
 def assign(points: DataFrame, models: Sequence[SegmentModel], previous: SegmentModel | None = None) -> list[Assignment]:
     """Assign the points under each model, in one pass. Rows have moved if ``previous`` put them elsewhere."""
-    moved = "weight"
     if previous:
         points = previous.with_nearest_centroid(points).selectExpr(*points.columns, "customer_segment AS previous")
-        moved = "if(customer_segment = previous, 0, weight)"
-    aggregates = (
-        "sum(weight) AS rows",
-        f"sum({moved}) AS moved_rows",
-        "sum(weight * amount) AS amounts",
-        "min(amount) AS lowest",
-        "max(amount) AS highest",
-        "sum(weight * sqrt(squared_distance)) AS distances",
-        "sum(weight * squared_distance) AS squared_distances",
-    )
-    groups = with_nearest_centroid_of_each(points, models).groupBy("model", "customer_segment", "category_index")
-    totals = defaultdict(list)
-    for row in sorted(groups.agg(*map(F.expr, aggregates)).collect()):
-        totals[row.model, row.customer_segment].append(row)
-    return [
-        Assignment(model, tuple(tuple(totals[position, segment]) for segment in range(1, len(model.centroids) + 1)))
-        for position, model in enumerate(models)
-    ]
+    totals = totals_per_category(with_nearest_centroid_of_each(points, models))
+    per_model = collect_per_centroid(totals, [len(model.centroids) for model in models])
+    return list(map(Assignment, per_model, models))
+
+
+def _steps(
+    data: TrainingSet, models: Sequence[SegmentModel], count_moves: bool = False
+) -> Iterator[list[Assignment] | list[TabledAssignment]]:
+    """Lloyd's steps without end, as the assignment under each model. Moves can be counted for a single model."""
+    if len(data.space.categories) > INLINE_CATEGORIES:
+        yield from ModelTable.of(data.points.sparkSession, models).steps(data.points, count_moves)
+    else:
+        previous = None
+        while True:
+            assignments = assign(data.points, models, previous if count_moves else None)
+            yield assignments
+            previous, models = models[0], [assignment.recentred() for assignment in assignments]
 
 
 def _check_sizes(*sizes: int) -> None:
@@ -203,20 +179,18 @@ def train_from_fixed_starts(
 ) -> list[SegmentModel]:
     """One reproducible model per size: a fixed start and a fixed number of steps."""
     models = fixed_starts(data, sizes)
-    for _ in range(steps):
-        models = [assignment.recentred() for assignment in assign(data.points, models)]
-    return models
+    if steps < 1:
+        return models
+    *_, last = islice(_steps(data, models), steps)
+    return [assignment.recentred() for assignment in last]
 
 
-def steps_until_still(data: TrainingSet, model: SegmentModel, max_steps: int = MAX_STEPS) -> Iterator[Assignment]:
-    """The assignment of each step, up to the first in which no row changes its centroid."""
-    previous = None
-    for _ in range(max_steps if data.rows else 0):
-        (assignment,) = assign(data.points, [model], previous)
+def steps_until_still(data: TrainingSet, model: SegmentModel, max_steps: int = MAX_STEPS) -> Iterator[Fit]:
+    """The fit in each step, up to the first in which no row changes its centroid."""
+    for (assignment,) in islice(_steps(data, [model], count_moves=True), max_steps if data.rows else 0):
         yield assignment
         if not assignment.moved_rows:
             return
-        previous, model = model, assignment.recentred()
 
 
 def spread_starts(data: TrainingSet, size: int = SEGMENTS, starts: int = 1, seed: int = SEED) -> list[SegmentModel]:
@@ -248,17 +222,16 @@ def train(data: TrainingSet, size: int = SEGMENTS, max_steps: int = MAX_STEPS, s
     """Step several k-means++ starts side by side until the best of them has settled. Ids rise with the amount."""
     if not data.rows:
         return SegmentModel(data.space, ())
-    models, before = spread_starts(data, size, RESTARTS, seed), [math.inf] * RESTARTS
-    leader = 0
-    for _ in range(max_steps):
-        assignments = assign(data.points, models)
-        models = [assignment.recentred() for assignment in assignments]
+    starts, before = spread_starts(data, size, RESTARTS, seed), [math.inf] * RESTARTS
+    leading = None
+    for assignments in islice(_steps(data, starts), max_steps):
         costs = [assignment.mean_squared_distance for assignment in assignments]
         leader = costs.index(min(costs))
+        leading = assignments[leader]
         if costs[leader] >= before[leader] * (1 - SETTLED_GAIN):
             break
         before = costs
-    best = models[leader]
+    best = leading.recentred() if leading else starts[0]
     return replace(best, centroids=tuple(sorted(best.centroids, key=lambda centroid: centroid.amount)))
 
 

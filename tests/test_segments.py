@@ -256,6 +256,43 @@ def test_many_categories_are_joined_in_with_the_same_result(spark):
     assert [row["distance"] ** 2 for row in scored] == approx(dense.nearest(space.vectors(scored), centroids)[1])
 
 
+def test_steps_in_tables_equal_those_with_categories_in_the_plan(spark, monkeypatch):
+    draw = np.random.default_rng(7)
+    rows = [(1.0, "Home")] * 300 + [(draw.uniform(1, 900), f"kind {draw.integers(9)}") for _ in range(200)]
+
+    def figures(data):
+        after_one_step = training.train_from_fixed_starts(data, [1, 4], steps=1)
+        assert 0 in [centroid.weight for centroid in after_one_step[1].centroids]
+        models = [*after_one_step, training.train(data, size=2, max_steps=2)]
+        log = training.steps_until_still(data, after_one_step[1], max_steps=2)
+        return np.concatenate(
+            [[each.amount, each.weight, *each.shares] for model in models for each in model.centroids]
+            + [[step.moved_rows, step.mean_squared_distance, *step.sizes] for step in log]
+        )
+
+    with training.training_set(purchases(spark, rows)) as data:
+        expected = figures(data)
+        monkeypatch.setattr(training, "INLINE_CATEGORIES", 0)
+        assert figures(data) == approx(expected)
+
+
+def test_a_step_over_many_categories_collects_one_row_per_centroid(spark):
+    rows = spark.range(5000).selectExpr("double(id % 700) AS amount", "string(id % 999) AS item_category")
+    with training.training_set(rows) as data:
+        (step,) = training.steps_until_still(data, *training.fixed_starts(data, [3]), max_steps=1)
+    assert list(map(len, step.totals)) == [1, 1, 1] and sum(step.sizes) == 5000
+
+
+def test_a_customer_has_coordinates_only_for_the_categories_bought(spark, monkeypatch):
+    fit, seen = customers._fit, []
+    monkeypatch.setattr(customers, "_fit", lambda points, *rest: seen.extend(points.collect()) or fit(points, *rest))
+    rows = [("A", Decimal(5), name) for name in "ddda"] + [("B", Decimal(5), name) for name in "bc"]
+    schema = "customer_id string, amount decimal(38,9), item_category string"
+    customers.segment_customers(local_frame(spark, rows, schema))
+    stored = {row.customer_id: dict(zip(row.features.indices, row.features.values)) for row in seen}
+    assert stored == {"A": {0: 0, 1: 0.25, 4: 0.75}, "B": {0: 0, 2: 0.5, 3: 0.5}}
+
+
 def test_no_number_of_categories_is_refused(spark):
     assert len(features.categories_of(spark.range(300_000).selectExpr("string(id) AS item_category"))) == 300_000
 
