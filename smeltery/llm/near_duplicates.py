@@ -25,7 +25,6 @@ from smeltery.llm.columns import spread
 from smeltery.llm.components import smallest_reachable
 from smeltery.llm.minhash import ANY_BAND, SKETCH_TYPE, MinHash
 from smeltery.operators.joins import expand, lookup
-from smeltery.operators.rows import latest_per_key
 from smeltery.session import materialize
 
 # A tile holds one or two blocks. A document weighs its bytes plus a fixed amount, so a block has at most about
@@ -42,13 +41,18 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_w
     A null text, or one without words, has no shingles and stands alone. Rows without an id are left out. Repeated
     rows count once, and of different texts under one id a hash picks one. Other columns are ignored.
     """
-    return _grouped(docs, minhash, block_weight).drop("text_hash")
+    return _grouped(docs, minhash, block_weight).drop("text_hash", "is_repeated")
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each group of :func:`near_duplicate_groups`."""
-    kept = _grouped(docs, minhash, BLOCK_WEIGHT).where("kept").select("doc_id", "text_hash")
-    return _one_match(kept, _identified(docs, F.struct("*").alias("row"))).select("row.*")
+    """One row of ``docs``, with all its columns, for each group of :func:`near_duplicate_groups`.
+
+    Rows are shuffled once to meet their verdicts. Only those whose id is repeated are shuffled again, to stay once.
+    """
+    kept = _grouped(docs, minhash, BLOCK_WEIGHT).where("kept").select("doc_id", "text_hash", "is_repeated")
+    matched = expand(_identified(docs, F.struct("*").alias("row")), materialize(kept, "kept"), "doc_id", "text_hash")
+    once = matched.where("is_repeated").dropDuplicates(["doc_id"])
+    return matched.where("NOT is_repeated").unionByName(once).select("row.*")
 
 
 def _identified(docs: DataFrame, content: Column | str) -> DataFrame:
@@ -69,7 +73,9 @@ def _grouped(docs: DataFrame, minhash: MinHash, block_weight: int) -> DataFrame:
         (F.octet_length("text").cast("bigint") + _SEAT_WEIGHT).alias("weight"),
         text_function(minhash.sketch, SKETCH_TYPE)("text").alias("sketch"),
     ).select("doc_id", "text_hash", "weight", "sketch.*")
-    sketches = materialize(latest_per_key(sketched, "doc_id", "text_hash"), "sketches")
+    picked = F.max_by(F.struct(*sketched.columns), "text_hash").alias("picked")
+    sketches = sketched.groupBy("doc_id").agg(picked, (F.count("*") > 1).alias("is_repeated"))
+    sketches = materialize(sketches.select("picked.*", "is_repeated"), "sketches")
     first = F.min_by(F.struct(*sketches.columns), "doc_id").alias("first")
     originals = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(first).select("first.*")
     originals = materialize(originals, "originals")
@@ -88,9 +94,8 @@ def _grouped(docs: DataFrame, minhash: MinHash, block_weight: int) -> DataFrame:
     component_of = component_of.select("fingerprint", F.coalesce("group", "doc_id").alias("component_id"))
     placed = lookup(sketches.drop("signature"), component_of, "fingerprint")
     component = F.coalesce("component_id", "doc_id")
-    return placed.select(
-        "doc_id", "text_hash", "n_shingles", component.alias("component_id"), (component == placed.doc_id).alias("kept")
-    )
+    verdict = component.alias("component_id"), (component == placed.doc_id).alias("kept")
+    return placed.select("doc_id", "text_hash", "is_repeated", "n_shingles", *verdict)
 
 
 def _regrouped(groups: DataFrame, roots: DataFrame) -> DataFrame:

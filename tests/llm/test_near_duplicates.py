@@ -1,7 +1,10 @@
 """Near-duplicate groups against a comparison of all pairs, and the odds of the Bayesian test."""
 
+import io
 import math
 import random
+import re
+from contextlib import redirect_stdout
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -12,7 +15,7 @@ from smeltery.llm import near_duplicates
 from smeltery.llm.components import smallest_reachable
 from smeltery.llm.minhash import ANY_BAND, MinHash
 from smeltery.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from smeltery.session import local_frame
+from smeltery.session import local_frame, materialize
 from tests.llm.support import prose, texts_frame, words_of
 from tests.support import assert_same_rows, settings
 
@@ -71,6 +74,17 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     assert [row.doc_id for row in kept[2:]] == [5]
 
 
+def test_unique_and_repeated_ids_share_one_shuffle_of_the_texts(spark):
+    rows = [(number, prose(number, 20)) for number in (1, 2, 2, 3)]
+    docs = materialize(texts_frame(spark, rows, "is_repeated"), "documents")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs)
+        assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3]
+    with redirect_stdout(io.StringIO()) as plan:
+        kept.explain()
+    assert re.search(r"ReusedExchange \[[^\]]*\brow#", plan.getvalue())
+
+
 def test_a_pair_on_the_threshold_is_missed_less_often_than_allowed():
     minhash = MinHash(miss_probability=1e-3)
     batch = [math.comb(32, matches) * 0.8**matches * 0.2 ** (32 - matches) for matches in range(33)]
