@@ -24,6 +24,12 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. The allocators would keep it for as long as the process lives."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(
     compute: Callable[..., pa.Array], result_type: str, portion_bytes: int = PORTION_BYTES
 ) -> Callable[..., Column]:

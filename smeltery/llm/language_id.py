@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import KeyIndex, list_array, mix, offsets_of, owners_of, ranges, run_starts, struct_array
-from smeltery.llm.batches import text_function
+from smeltery.llm.batches import release_memory, text_function, text_portions
 from smeltery.llm.crf import Field, fit_field
 from smeltery.llm.fitting import SparseRows, labelled_sample
-from smeltery.llm.words import LETTERS, Words, find_words, utf8
+from smeltery.llm.words import LETTERS, Words, cut, find_words, utf8
 
 UNDETERMINED = "und"
 # A text is labelled in consecutive chains of at most so many words.
@@ -122,17 +122,49 @@ def train_tagger(docs: DataFrame, sample_rows: int = 2_000, sample_bytes: int =
     are left out. Repeated rows count once, and other columns are ignored.
     """
     sample = labelled_sample(docs, docs.select("doc_id", "lang").dropna(), sample_rows, sample_bytes)
-    return fit_tagger(sample["text"].combine_chunks(), sample["lang"].combine_chunks())
+    tagger = fit_tagger(sample["text"].combine_chunks(), sample["lang"].combine_chunks())
+    del sample
+    release_memory()
+    return tagger
+
+
+def _count_words(texts: pa.Array, labels: np.ndarray) -> tuple[Lexicons, np.ndarray]:
+    """The lexicons, and the number of words in each text. Only one portion of the texts is split at a time."""
+    entries, counts = np.empty((3, 0), np.int64), []
+    for part in text_portions(texts):
+        words, found = find_words(_lowered(texts[part]), LETTERS)
+        hashes = words.hashes()
+        order = np.argsort(hashes, kind="stable")
+        hashes, owners = hashes[order], owners_of(found)[order]
+        uses = run_starts(hashes, owners)
+        entries = np.hstack([entries, [hashes[uses], labels[part][owners[uses]], np.ones_like(uses)]])
+        entries = entries[:, np.lexsort(entries[:2])]
+        firsts = run_starts(*entries[:2])
+        entries = np.vstack([entries[:2, firsts], np.add.reduceat(entries[2], firsts)])
+        counts.append(found)
+    hashes, languages, n_texts = entries
+    is_listed = n_texts >= _LEAST_TEXTS_PER_ENTRY
+    return Lexicons(hashes[is_listed], languages[is_listed]), np.concatenate(counts)
+
+
+def _words_at(texts: pa.Array, positions: np.ndarray) -> Words:
+    """The words at some positions among those of all texts, without the rest of the texts."""
+    wanted, places = np.unique(positions, return_inverse=True)
+    spellings, passed = [], 0
+    for part in text_portions(texts):
+        words, _ = find_words(_lowered(texts[part]), LETTERS)
+        found = words.take(wanted[(wanted >= passed) & (wanted < passed + len(words))] - passed)
+        spellings.append(cut(found.data[ranges(found.starts, found.lengths)], offsets_of(found.lengths)))
+        passed += len(words)
+    data, offsets = utf8(pa.concat_arrays(spellings))
+    return Words(np.pad(data, (0, 8)), offsets[:-1], np.diff(offsets)).take(places)
 
 
 def fit_tagger(texts: pa.Array, langs: pa.Array) -> LanguageTagger:
-    lowered = _lowered(texts)
-    languages, labels = np.unique(langs.filter(lowered.is_valid()).to_pylist(), return_inverse=True)
-    words, counts = find_words(lowered.drop_null(), LETTERS)
-    uses = pa.table({"word": words.hashes(), "text": owners_of(counts), "label": np.repeat(labels, counts)})
-    entries = uses.group_by(["word", "label"], use_threads=False).aggregate([("text", "count_distinct")])
-    entries = entries.filter(pc.field("text_count_distinct") >= _LEAST_TEXTS_PER_ENTRY)
-    lexicons = Lexicons(entries["word"].to_numpy(), entries["label"].to_numpy())
+    has_letter = pc.match_substring_regex(texts, r"\pL")
+    languages, labels = np.unique(langs.filter(has_letter).to_pylist(), return_inverse=True)
+    texts = texts.filter(has_letter)
+    lexicons, counts = _count_words(texts, labels)
     if not languages.size:
         return LanguageTagger((), lexicons, Field(np.zeros((1, 2**_FEATURE_BITS)), np.zeros((1, 1))))
 
@@ -141,7 +173,7 @@ def fit_tagger(texts: pa.Array, langs: pa.Array) -> LanguageTagger:
     sources = random.choice(len(counts), _TRAINING_CHAINS * _STRETCHES_PER_CHAIN, p=chances)
     sizes = np.minimum(random.integers(1, _LONGEST_STRETCH + 1, len(sources)), counts[sources])
     starts = offsets_of(counts)[sources] + random.integers(counts[sources] - sizes + 1)
-    distinct, rows = _distinct(words.take(ranges(starts, sizes)))
+    distinct, rows = _distinct(_words_at(texts, ranges(starts, sizes)))
     chains = sizes.reshape(_TRAINING_CHAINS, -1).sum(axis=1)
     field = fit_field(_features(distinct, lexicons), rows, chains, np.repeat(labels[sources], sizes), len(languages))
     return LanguageTagger(tuple(languages.tolist()), lexicons, field)

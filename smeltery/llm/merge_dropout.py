@@ -52,7 +52,8 @@ class Vocabulary:
         entries = {pair: _NO_MERGE for piece in pieces for pair in pairwise(piece)}
         for piece, number in pieces.items():
             for split in range(1, len(piece)):
-                entries[piece[:split], piece[split:]] = ranks[number] << 2 * _FIELD_BITS | number
+                if piece[:split] in pieces and piece[split:] in pieces:
+                    entries[piece[:split], piece[split:]] = ranks[number] << 2 * _FIELD_BITS | number
         pairs = [(left, right) for left, right in entries if left in pieces and right in pieces]
         self._pair_keys = np.array([pieces[left] << _FIELD_BITS | pieces[right] for left, right in pairs], np.int64)
         self._pairs = KeyIndex(self._pair_keys)

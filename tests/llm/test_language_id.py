@@ -1,10 +1,12 @@
 """The random field against enumeration, and the tagger by held-out accuracy."""
 
+import tracemalloc
 import zlib
 from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from smeltery.llm import language_id, queries
@@ -73,3 +75,19 @@ def test_held_out_documents_of_the_sample_corpus(spark):
     found = queries.document_languages(spark, sample_dir("sf0.01")).collect()
     assert len(found) == len(langs) and all(0 <= row.score <= 1 for row in found)
     assert np.mean([row.lang_pred == langs[row.doc_id] for row in found if row.held_out]) > 0.98
+
+
+def test_fitting_never_holds_the_words_of_the_whole_sample():
+    langs = list(LANGUAGES) * 5
+    texts = [prose(number, 1000, lang) for number, lang in enumerate(langs)]
+
+    def peak_bytes(copies):
+        sample = pa.array(texts * copies), pa.array(langs * copies)
+        tracemalloc.start()
+        try:
+            assert language_id.fit_tagger(*sample).languages == tuple(sorted(LANGUAGES))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 1.5 * peak_bytes(10) > peak_bytes(100)
