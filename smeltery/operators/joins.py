@@ -9,8 +9,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At eight bytes each, so many hashes are safe to broadcast however long the keys are.
+from smeltery.session import materialize
+
+# At eight bytes each, so many words of hashed keys are safe to broadcast however long the keys are.
 MOST_BROADCAST_HASHES = 4_000_000
+# So few keys may pass through the driver one by one, in every job that uses them.
+FEW_KEYS = 5_000
+# A key sets one bit in each word of its block. About one in twenty other keys then finds all its bits set.
+_WORDS_PER_BLOCK, _KEYS_PER_BLOCK, _LEAST_BLOCKS = 4, 40, 1_024
+
+
+def _check_key_types(rows: DataFrame, keyed: DataFrame, keys: list[str]) -> None:
+    ours, theirs = dict(rows.dtypes), dict(keyed.dtypes)
+    for key in keys:
+        if ours[key] != theirs[key]:
+            raise TypeError(f"The join key {key} is {ours[key]} on one side and {theirs[key]} on the other")
 
 
 def _splittable_join(rows: DataFrame, keyed: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -20,10 +33,8 @@ def _splittable_join(rows: DataFrame, keyed: DataFrame, keys: list[str], how: st
     join relies on that shuffle. A side that was just grouped by the key would keep its partitioning
     and silently rule the split out. With the key's hash as a further join key, none can be kept.
     """
+    _check_key_types(rows, keyed, keys)
     ours, theirs = dict(rows.dtypes), dict(keyed.dtypes)
-    for key in keys:
-        if ours[key] != theirs[key]:
-            raise TypeError(f"The join key {key} is {ours[key]} on one side and {theirs[key]} on the other")
     key_hash = F.hash(*keys)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, keyed))
     columns = ours if how in ("left_semi", "left_anti") else ours | theirs
@@ -53,12 +64,49 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _splittable_join(rows, keys, keys.columns, "left_anti")
 
 
-def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """As :func:`matching`, for a large table and the keys of one batch, which should be cached or stored.
+class KeyFilter:
+    """The keys of one batch, which should be cached or stored, made ready to be looked for in large tables.
 
-    Unless the keys are very many, their hashes filter the scan, and only what passes is shuffled.
+    A Bloom filter of about one byte per key is broadcast, and sorts out most other rows in the scan. The keys
+    themselves stay on the executors, unless they are few. For very many keys there is no filter, and all rows pass.
     """
-    if keys.count() <= MOST_BROADCAST_HASHES:
-        hashes = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_wanted_hash")))
-        rows = rows.join(hashes, F.xxhash64(*keys.columns) == F.col("_wanted_hash"), "left_semi")
-    return matching(rows, keys)
+
+    def __init__(self, keys: DataFrame):
+        key_hash = F.xxhash64(*keys.columns)
+        count, distinct = keys.agg(F.count("*"), F.approx_count_distinct(key_hash)).first()
+        blocks = max(distinct // _KEYS_PER_BLOCK, _LEAST_BLOCKS)
+        block = F.shiftrightunsigned(key_hash, 6 * _WORDS_PER_BLOCK) % blocks
+        bits = {
+            f"_word_{word}": F.call_function(
+                "shiftleft", F.lit(1).cast("bigint"), F.shiftright(key_hash, 6 * word).bitwiseAND(63).cast("int")
+            )
+            for word in range(_WORDS_PER_BLOCK)
+        }
+        self.keys = keys if count <= FEW_KEYS else keys.hint("merge")
+        self._passes = [block == F.col("_block"), *(bit.bitwiseAND(F.col(word)) != 0 for word, bit in bits.items())]
+        self._blocks = None
+        if blocks * _WORDS_PER_BLOCK <= MOST_BROADCAST_HASHES:
+            marks = keys.select(block.alias("_block"), *(bit.alias(word) for word, bit in bits.items()))
+            if count > FEW_KEYS:
+                merged = marks.groupBy("_block").agg(*(F.bit_or(word).alias(word) for word in bits))
+                marks = materialize(merged, "key-filter")
+            self._blocks = F.broadcast(marks)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All rows of the keys, and all rows of a few other keys. Nothing is shuffled."""
+        _check_key_types(rows, self.keys, self.keys.columns)
+        return rows if self._blocks is None else rows.join(self._blocks, self._passes, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that :meth:`candidates` leaves out. Nothing is shuffled."""
+        _check_key_types(rows, self.keys, self.keys.columns)
+        return rows.limit(0) if self._blocks is None else rows.join(self._blocks, self._passes, "left_anti")
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows of the keys. Only the candidates are shuffled."""
+        return matching(self.candidates(rows), self.keys)
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """As :func:`matching`, for a large table and the keys of one batch: see :class:`KeyFilter`."""
+    return KeyFilter(keys).matching(rows)

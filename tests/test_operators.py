@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.operators import running
+from smeltery.operators import joins, running
 from smeltery.operators.checks import CheckFailed, KeyedTable, key_tests, require
 from smeltery.operators.joins import among, expand, lookup, matching, not_matching
 from smeltery.operators.quantiles import exact_quantiles
@@ -198,3 +198,19 @@ def test_require_names_only_the_failed_checks():
     require("Orders", {"unique": 0})
     with pytest.raises(CheckFailed, match=r"Orders failed these checks: not_null \(2\)$"):
         require("Orders", {"unique": 0, "not_null": 2})
+
+
+def test_many_keys_reach_the_driver_only_as_a_filter(spark):
+    found = among(spark.range(100_000), spark.range(0, 100_000, 5))
+    assert final_plan(found).count("BroadcastExchange") == 1
+    assert_same_rows(found, [(key,) for key in range(0, 100_000, 5)])
+
+
+@pytest.mark.parametrize("step", [5, 5_000])
+def test_a_key_filter_divides_the_rows_and_lets_few_others_through(spark, step):
+    rows = spark.range(100_000).selectExpr("string(nullif(id, 1)) AS key")
+    keys = spark.range(0, 100_000, step).selectExpr("string(id) AS key")
+    wanted = joins.KeyFilter(keys)
+    assert_same_rows(wanted.candidates(rows).union(wanted.others(rows)), rows)
+    assert_same_rows(wanted.matching(rows), keys)
+    assert wanted.candidates(rows).count() < keys.count() + 2_000
