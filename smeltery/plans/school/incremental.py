@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.clock import moment
-from smeltery.operators.joins import among
+from smeltery.operators.joins import KeyFilter, among
 from smeltery.operators.rows import union_all
 from smeltery.plans.school.models import MODELS, Model, Tables
 
@@ -64,16 +64,23 @@ def affected_keys(model: Model, changed: Tables, tables: Tables) -> DataFrame:
     return union_all(keys).dropna().distinct()
 
 
-def narrowed(model: Model, tables: Tables, keys: DataFrame) -> Tables:
-    """A model's inputs, cut down to some of its keys, or to the students whom those concern."""
+def narrowed(model: Model, tables: Tables, wanted: KeyFilter) -> Tables:
+    """A model's inputs, cut down to some of its keys, or to the students whom those concern.
+
+    The rows of a few other keys slip through, so what is derived must still be matched with the keys.
+    """
+
+    @cache
+    def students() -> KeyFilter:
+        return KeyFilter(table(model.inputs[0]).select("student_id"))
 
     @cache
     def table(name: str) -> DataFrame:
         rows, is_model = tables(name), name in MODELS and name in model.inputs
         if name == model.inputs[0] or (is_model and set(model.key) <= set(rows.columns)):
-            return among(rows, keys)
+            return wanted.candidates(rows)
         if is_model and "student_id" in rows.columns and "student_id" in table(model.inputs[0]).columns:
-            return among(rows, table(model.inputs[0]).select("student_id"))
+            return students().candidates(rows)
         return rows
 
     return table

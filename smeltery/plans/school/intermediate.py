@@ -50,17 +50,18 @@ def student_performance(
 
     A student may be in several classes of a programme. The submission goes to the one that they had
     joined most recently when they handed it in, and among equals to the highest class id.
+    Names are looked up while the rows are still narrow, and by a shuffle: they take far more room than on disk.
     """
     assessments = stg_assessments.withColumnRenamed("title", "assessment_title")
     assessments = with_details(assessments, staging.programmes(programmes).select("programme_id", "programme_name"))
     titles = staging.content(course_content).selectExpr("content_id", "title AS content_title")
-    assessed = with_details(stg_submissions, with_details(assessments, titles))
+    named = with_details(stg_submissions, stg_students.select("student_id", "full_name").hint("merge"))
+    assessed = with_details(named, with_details(assessments, titles))
     memberships = int_student_classes.where(F.col("programme_id") != UNKNOWN_ID).select(
         "student_id", "programme_id", "enrolled_at", "class_id", "class_name"
     )
     rows = as_of_lookup(assessed, memberships, ["student_id", "programme_id"], "submitted_at", "enrolled_at")
     rows = _with_defaults(rows, memberships.select("class_id", "class_name"))
-    rows = with_details(rows, stg_students.select("student_id", "full_name"))
     return rows.select(
         "submission_id",
         "student_id",

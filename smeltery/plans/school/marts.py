@@ -42,7 +42,7 @@ def dim_classes(
     classes: DataFrame, programmes: DataFrame, int_student_classes: DataFrame, stg_students: DataFrame
 ) -> DataFrame:
     """Classes with their programme and their number of live students."""
-    members = matching(int_student_classes, stg_students.select("student_id"))
+    members = matching(int_student_classes, stg_students.select("student_id").hint("merge"))
     sizes = members.groupBy("class_id").agg(F.count("*").alias("student_count"))
     sized = staging.classes(classes).join(sizes, "class_id", "left").fillna({"student_count": 0})
     return _with_unknown_member(

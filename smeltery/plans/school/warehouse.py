@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.checks import require
-from smeltery.operators.joins import among, matching, not_matching
+from smeltery.operators.joins import KeyFilter, matching, not_matching
 from smeltery.operators.merging import replace_keys
 from smeltery.operators.rows import side_by_side
 from smeltery.plans.replication.replicas import FEED_KEYS, Replica
@@ -58,7 +58,8 @@ def audit(model: Model, tables: Tables, rows: DataFrame, parents: Iterable[Model
 
 
 def _orphaned_rows(rows: DataFrame, parent: Model, tables: Tables) -> DataFrame:
-    orphans = not_matching(rows.groupBy(*parent.key).count(), tables(parent.name).select(*parent.key))
+    """The rows are reduced to fewer ids than the parent has, so broadcasting the parent would save nothing."""
+    orphans = not_matching(rows.groupBy(*parent.key).count(), tables(parent.name).select(*parent.key).hint("merge"))
     return orphans.agg(F.sum("count").alias(f"relationship_to_{parent.name}"))
 
 
@@ -180,10 +181,15 @@ def _tested_differences(model: Model, changed: Tables, tables: Tables) -> DataFr
     keys, stored = materialize(incremental.affected_keys(model, changed, tables), "affected-keys"), tables(model.name)
     if keys.isEmpty():
         return incremental.differences(stored.limit(0), stored.limit(0))
-    inputs = incremental.narrowed(model, tables, keys)
-    rows = materialize(matching(model.rows(inputs), keys), model.name)
-    audit(model, inputs, rows, _parents(model, rows))
-    return incremental.differences(among(stored, keys), rows)
+    wanted = KeyFilter(keys)
+    inputs = incremental.narrowed(model, tables, wanted)
+    rows = materialize(matching(model.rows(inputs), wanted.keys), model.name)
+
+    def tested_against(name: str) -> DataFrame:
+        return matching(inputs(name), wanted.keys) if name == model.inputs[0] else inputs(name)
+
+    audit(model, tested_against, rows, _parents(model, rows))
+    return incremental.differences(wanted.matching(stored), rows)
 
 
 def _apply(table: Table, model: Model, changes: DataFrame, progress: dict) -> None:

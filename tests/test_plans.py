@@ -100,3 +100,10 @@ def test_training_recovers_lost_points_from_the_shared_folder(spark, awkward):
         assert after.sizes == before.sizes
         files = data.points.select("amount").inputFiles()
         assert files and all(shared_folder(spark) in name for name in files)
+
+
+@pytest.mark.parametrize("name", ["int_student_performance", "dim_classes"])
+def test_students_are_not_broadcast_however_small_they_look(spark, sample, plan, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        text = plan(derived(raw_tables(spark, sample))(name))
+    assert re.findall(r"(\w+Join).*\nLeft keys \[2\]: \[student_id", text) == ["SortMergeJoin"]
