@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -129,6 +130,29 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
+    """How many rows and bytes a job writes to shuffles when no table is small enough to be broadcast."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def many_transactions(spark: SparkSession, count: int) -> DataFrame:
+    """Made-up clean purchases of one day, each with its own id and customer."""
+    own = {"transaction_id": "'T' || id", "customer_id": "'C' || id", "amount": "string(1 + pmod(hash(id), 9999) / 4)"}
+    fields = {name: repr(value) for name, value in GOOD_TRANSACTION.items()} | own
+    return spark.range(count).selectExpr(*(f"{value} AS {name}" for name, value in fields.items()))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
