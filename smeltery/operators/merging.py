@@ -1,6 +1,6 @@
 """Inserts, updates and deletes in stored tables. Only partitions that hold a named key are rewritten."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.clock import moment
-from smeltery.operators.joins import among, not_matching
+from smeltery.operators.joins import KeyFilter, among, not_matching
 from smeltery.operators.rows import latest_per_key
-from smeltery.session import cached
+from smeltery.session import cached, materialize
+from smeltery.sources import layouts
 from smeltery.sources.tables import Table
 
+# Once merges have left the files smaller than this on average, the next one gathers the partitions anew.
+LEAST_ROWS_PER_FILE = 2_000
+
 
 class Increment(NamedTuple):
     """The condition that selects new rows, and the progress to publish with them."""
@@ -40,21 +44,42 @@ def unhandled(feed: DataFrame, name: str, table: Table, before: datetime | None
     return Increment(later & handled(name, progress), progress) if newest else None
 
 
-def _affected_partitions(table: Table, keys: DataFrame) -> set[str]:
-    """Where the keys are stored: known from the keys alone, or else from a scan of the key columns."""
+def _locate(table: Table, keys: DataFrame) -> tuple[set[str], KeyFilter]:
+    """Where the keys are stored, and those that may be: known from the keys alone, or else from a scan of keys."""
     if table.layout is None or table.layout.column in keys.columns:
-        return table.partitions_of(keys)
-    return table.partitions_of(among(table.read(), keys))
+        return table.partitions_of(keys), KeyFilter(keys)
+    found = materialize(among(table.read().select(*keys.columns, table.layout.column), keys).distinct(), "stored-keys")
+    return table.partitions_of(found), KeyFilter(found.select(*keys.columns))
+
+
+def replace_rows(
+    table: Table,
+    partitions: Collection[str],
+    stored: DataFrame,
+    removed: KeyFilter,
+    added: DataFrame,
+    progress: Mapping | None = None,
+) -> None:
+    """Rewrite ``partitions`` without the rows of the ``removed`` keys, and add rows to any partition.
+
+    ``stored`` is what the partitions hold, with any further columns that the keys need. Rows that the filter rules
+    out go straight from their old files to new ones, so the shuffle grows with the change and not with the table.
+    """
+    carried = removed.others(stored).select(*added.columns)
+    moved = not_matching(removed.candidates(stored), removed.keys).select(*added.columns).unionByName(added)
+    grouped = table.layout is not None and stored.count() > LEAST_ROWS_PER_FILE * len(stored.inputFiles())
+    rows = carried.unionByName(layouts.group(moved, table.layout) if grouped else moved)
+    table.replace_partitions(partitions, rows, progress, grouped)
 
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, progress: Mapping | None = None) -> None:
     """Remove every stored row that matches one of the distinct ``keys``, and add ``rows``.
 
-    ``keys`` is read twice, so it should be cached or stored.
+    ``keys`` is read several times, so it should be cached or stored.
     """
     table.create_if_missing(rows)
-    affected = _affected_partitions(table, keys)
-    table.replace_partitions(affected, not_matching(table.read(affected), keys).unionByName(rows), progress)
+    affected, removed = _locate(table, keys)
+    replace_rows(table, affected, table.read(affected), removed, rows, progress)
 
 
 def merge_latest(table: Table, changes: DataFrame, key: str, *version: str, progress: Mapping | None = None) -> None:
@@ -69,8 +94,7 @@ def merge_latest(table: Table, changes: DataFrame, key: str, *version: str, prog
         table.append(newest, progress)
         return
     with cached(newest, measure=True):
-        keys = newest.select(key)
-        affected = _affected_partitions(table, keys)
+        affected, named = _locate(table, newest.select(key))
         stored = table.read(affected)
-        winners = latest_per_key(among(stored, keys).unionByName(newest), key, *version)
-        table.replace_partitions(affected, not_matching(stored, keys).unionByName(winners), progress)
+        winners = latest_per_key(named.matching(stored).unionByName(newest), key, *version)
+        replace_rows(table, affected, stored, named, winners, progress)

@@ -80,6 +80,12 @@ class ByIdRange:
 Layout = ByDate | ByIdRange
 
 
+def group(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The same rows, shuffled so that each partition lies in as few tasks as its size allows."""
+    placed = rows.withColumn(layout.partition_column, layout.partition())
+    return placed.hint("rebalance", layout.partition_column).select(*(f"`{name}`" for name in rows.columns))
+
+
 def arrange(rows: DataFrame, layout: Layout, grouped: bool = False) -> DataFrame:
     """Rows with their partition column, ready to be written.
 

@@ -26,7 +26,9 @@ from tests.support import (
     deliver_csv,
     duck,
     final_plan,
+    many_transactions,
     raw_frame,
+    shuffled,
     stop_before_publishing,
     transaction,
     write_tables,
@@ -267,3 +269,18 @@ def test_the_retrained_model_describes_the_merged_rows(spark, awkward):
     assert found[0]["mean_squared_distance"] == pytest.approx(dense.cost(space.points, centroids))
     assert [row["transactions"] for row in found] == np.bincount(dense.nearest(space.points, centroids)[0]).tolist()
     assert {(row["silver_total"], row["gold_total"]) for row in found} == {(len(space.points),) * 2}
+
+
+def corrections(spark):
+    changed = [{"transaction_id": "T1", "amount": "0"}, {"transaction_id": "T2", "purchase_date": "2024-03-11"}]
+    rows = [transaction(row_id=number, loaded_at=at(1), **fields) for number, fields in enumerate(changed)]
+    return raw_frame(spark, "transaction_loads", [*rows, transaction(row_id=2, loaded_at=at(1), transaction_id=None)])
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, lake):
+    raw, loads = many_transactions(spark, 20_000), corrections(spark)
+    silver.build(raw, lake.silver)
+    rows, _ = shuffled(spark, lambda: incremental.merge_deliveries(loads, lake.silver))
+    assert 0 < rows < 200
+    expected = raw.where("transaction_id NOT IN ('T1', 'T2')").union(loads.select(*raw.columns))
+    assert_same_rows(lake.silver.read().drop(silver.PROCESSED_AT), silver.clean(expected))
