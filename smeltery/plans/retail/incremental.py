@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.clock import microsecond_number, moment
 from smeltery.operators.date_ranges import replace_days
-from smeltery.operators.joins import among, lookup, matching, not_matching
-from smeltery.operators.merging import handled, replace_keys, unhandled
+from smeltery.operators.joins import KeyFilter, lookup, matching, not_matching
+from smeltery.operators.merging import handled, replace_keys, replace_rows, unhandled
 from smeltery.operators.rows import latest_per_key
 from smeltery.operators.running import TIME_SLICE, with_earlier_max
 from smeltery.plans.retail.silver import SILVER_COLUMNS, clean, is_clean, stamped, typed
@@ -101,15 +101,15 @@ def withdraw_deliveries(raw: DataFrame, loads: DataFrame, table: Table, deliveri
     subject = F.expr("coalesce('id:' || transaction_id, 'day:' || purchase_date) AS subject")
     undone = typed(deciding_rows(merged).where(_came_in(withdrawn)))
     undone = undone.where(F.col("transaction_id").isNotNull() | is_clean())
-    subjects = materialize(undone.select(subject).distinct(), "withdrawn-subjects")
+    subjects = KeyFilter(materialize(undone.select(subject).distinct(), "withdrawn-subjects"))
 
     def theirs(rows: DataFrame) -> DataFrame:
-        return among(rows.select("*", subject), subjects).drop("subject")
+        return subjects.matching(rows.select("*", subject)).drop("subject")
 
     restored = theirs(_corrected(theirs(clean(raw)), deciding_rows(merged.where(~_came_in(withdrawn)))))
     affected = table.partitions_of(theirs(table.read()))
-    others = not_matching(table.read(affected).select("*", subject), subjects).drop("subject")
-    table.replace_partitions(affected, others.unionByName(_with_columns_of(table, restored)), {"withdrawn": withdrawn})
+    stored = table.read(affected).select("*", subject)
+    replace_rows(table, affected, stored, subjects, _with_columns_of(table, restored), {"withdrawn": withdrawn})
 
 
 def merge_effects(silver: DataFrame, loads: DataFrame) -> DataFrame:

@@ -284,3 +284,12 @@ def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, lake):
     assert 0 < rows < 200
     expected = raw.where("transaction_id NOT IN ('T1', 'T2')").union(loads.select(*raw.columns))
     assert_same_rows(lake.silver.read().drop(silver.PROCESSED_AT), silver.clean(expected))
+
+
+def test_a_withdrawal_does_not_shuffle_the_rows_that_stay(spark, lake):
+    raw, loads = many_transactions(spark, 20_000), corrections(spark)
+    silver.build(raw, lake.silver)
+    incremental.merge_deliveries(loads, lake.silver)
+    rows, _ = shuffled(spark, lambda: incremental.withdraw_deliveries(raw, loads, lake.silver, [at(1)]))
+    assert 0 < rows < 200
+    assert_same_rows(lake.silver.read().drop(silver.PROCESSED_AT), silver.clean(raw))
