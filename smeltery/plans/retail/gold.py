@@ -1,15 +1,20 @@
 """Gold: every Silver row with its segment."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.checks import require
+from smeltery.operators.joins import KeyFilter
+from smeltery.operators.rows import side_by_side
 from smeltery.plans.retail.lakehouse import Lakehouse
 from smeltery.plans.retail.silver import SILVER_COLUMNS
 from smeltery.plans.segments.model import SegmentModel
+from smeltery.session import materialize
 
 GOLD_COLUMNS = (*SILVER_COLUMNS, "customer_segment")
 PREDICTED_AT = "_predicted_at"
+# The rows of one day and segment are compared in so many buckets.
+_BUCKETS = 32
 
 
 def segmented(silver: DataFrame, model: SegmentModel) -> DataFrame:
@@ -50,22 +55,31 @@ def require_all_rows(lake: Lakehouse) -> None:
     require("Gold", {"gold_matches_silver": abs(lake.silver.read().count() - lake.gold.read().count())})
 
 
+def _digest_parts() -> list[Column]:
+    """128 bits of hash of a Gold row, in parts small enough to be summed. Hashes skip nulls, so those are flagged."""
+    fields = [*(F.col(name).isNull() for name in GOLD_COLUMNS), *GOLD_COLUMNS]
+    hashes = [F.xxhash64(F.lit(seed), *fields) for seed in range(2)]
+    return [F.shiftright(F.shiftleft(row_hash, skipped), 32) for row_hash in hashes for skipped in (0, 32)]
+
+
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The days and segments in which two states of Gold differ, compared as bags of rows."""
-    sides = before.select(*GOLD_COLUMNS, F.lit(False).alias("is_after")).unionByName(
-        after.select(*GOLD_COLUMNS, F.lit(True).alias("is_after"))
-    )
-    copies = sides.groupBy(*GOLD_COLUMNS).agg(
-        F.count_if(~F.col("is_after")).alias("before"), F.count_if("is_after").alias("after")
+    """The days and segments in which two states of Gold differ, compared as bags of rows.
+
+    Buckets of rows are first compared by count and digest. Only those that differ are shuffled, row by row.
+    """
+    group, sign = ("purchase_date", "customer_segment"), F.col("sign")
+    sides = before.select(*GOLD_COLUMNS, F.lit(-1).alias("sign")).unionByName(
+        after.select(*GOLD_COLUMNS, F.lit(1).alias("sign"))
     )
-    gained = F.col("after") - F.col("before")
-    return (
-        copies.groupBy("purchase_date", "customer_segment")
-        .agg(
-            F.sum("before").alias("rows_before"),
-            F.sum("after").alias("rows_after"),
-            F.sum(F.greatest(gained, F.lit(0))).alias("rows_added"),
-            F.sum(F.greatest(-gained, F.lit(0))).alias("rows_removed"),
-        )
-        .where((F.col("rows_added") > 0) | (F.col("rows_removed") > 0))
+    sides = sides.withColumn("bucket", F.xxhash64(*group, F.pmod(F.xxhash64("transaction_id"), F.lit(_BUCKETS))))
+    buckets = sides.groupBy(*group, "bucket").agg(
+        F.count_if(sign < 0).alias("rows_before"),
+        F.count_if(sign > 0).alias("rows_after"),
+        F.greatest(F.sum(sign) != 0, *(F.sum(sign * part) != 0 for part in _digest_parts())).alias("differs"),
     )
+    buckets = materialize(buckets, "compared-buckets")
+    suspects = KeyFilter(buckets.where("differs").select("bucket")).candidates(sides)
+    gains = suspects.groupBy(*GOLD_COLUMNS).agg(F.sum(sign).alias("gained"))
+    moves = gains.selectExpr(*group, "greatest(gained, 0) AS rows_added", "greatest(-gained, 0) AS rows_removed")
+    totals = side_by_side([buckets.drop("bucket", "differs"), moves], *group)
+    return totals.where((F.col("rows_added") > 0) | (F.col("rows_removed") > 0))

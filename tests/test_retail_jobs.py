@@ -293,3 +293,14 @@ def test_a_withdrawal_does_not_shuffle_the_rows_that_stay(spark, lake):
     rows, _ = shuffled(spark, lambda: incremental.withdraw_deliveries(raw, loads, lake.silver, [at(1)]))
     assert 0 < rows < 200
     assert_same_rows(lake.silver.read().drop(silver.PROCESSED_AT), silver.clean(raw))
+
+
+def test_comparing_two_states_of_gold_shuffles_only_the_buckets_that_differ(spark):
+    rows = gold.segmented(silver.clean(many_transactions(spark, 20_000)), DEPLOYED_MODEL)
+    rows = rows.withColumn("customer_segment", F.lit(1))
+    one, nothing = rows.where("transaction_id = 'T1'"), F.lit(None).cast("string")
+    before = rows.union(one.withColumn("customer_id", nothing))
+    after = rows.union(one)
+    expected = [(date(2024, 3, 10), 1, 20_001, 20_001, 1, 1)]
+    moved, _ = shuffled(spark, lambda: assert_same_rows(gold.changes(before, after), expected))
+    assert 0 < moved < 4_000
