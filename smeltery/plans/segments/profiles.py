@@ -21,27 +21,32 @@ def _in_cents(amount: Column) -> Column:
 def profile(gold: DataFrame) -> DataFrame:
     """Size, customers, spend, dominant category and return rate of each segment.
 
-    Each row is totalled twice in the same scan: for its whole segment, and for its category in it.
+    Each row is counted three times in the same scan: for its whole segment, and for its category and its customer in
+    it. Only the segment's totals take the measures, so the many customers are shuffled without any.
     """
-    per_category, rows, amount = F.col("per_category"), F.count("*"), F.col("amount").cast("double")
+    per_segment, per_category, per_customer = (F.col("level") == level for level in range(3))
+    rows, amount = F.count("*"), F.when(per_segment, F.col("amount").cast("double"))
+    days = F.sum(F.when(per_segment, F.col("days_to_first_purchase")))
+    returns = F.when(per_segment, F.count_if(per_segment & F.col("is_returned")))
     exact_mean = rounded_quotient(F.try_sum(F.col("amount").try_cast(MONEY)), rows, 2)
     figures = {
         "total_transactions": rows,
-        "unique_customers": F.count_distinct(F.when(~per_category, F.col("customer_id"))),
         "avg_spend": F.coalesce(exact_mean, F.avg(amount)),
         "min_spend": _in_cents(F.min(amount)),
         "max_spend": _in_cents(F.max(amount)),
         "stddev_spend": _in_cents(F.stddev(amount)),
-        "avg_days_to_purchase": rounded_quotient(F.sum("days_to_first_purchase").cast("decimal(20,0)"), rows, 1),
-        "return_rate_pct": rounded_quotient(F.count_if("is_returned") * 100, rows, 1),
+        "avg_days_to_purchase": rounded_quotient(days.cast("decimal(20,0)"), rows, 1),
+        "return_rate_pct": rounded_quotient(returns * 100, rows, 1),
     }
+    category, customer = F.when(per_category, F.col("item_category")), F.when(per_customer, F.col("customer_id"))
     return (
-        gold.withColumn("per_category", F.explode(F.lit([False, True])))
-        .groupBy("customer_segment", "per_category", F.when(per_category, F.col("item_category")).alias("category"))
+        gold.withColumn("level", F.explode(F.lit([0, 1, 2])))
+        .groupBy("customer_segment", "level", category.alias("category"), customer.alias("customer"))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .groupBy("customer_segment")
         .agg(
-            *(F.max(F.when(~per_category, F.col(name))).alias(name) for name in figures),
+            *(F.max(F.when(per_segment, F.col(name))).alias(name) for name in figures),
+            F.count("customer").alias("unique_customers"),
             most_frequent("category", F.when(per_category, F.col("total_transactions"))).alias("dominant"),
         )
         .select(

@@ -16,6 +16,7 @@ from smeltery.plans.retail import gold, incremental, medallion, quality, silver
 from smeltery.plans.retail.duckdb_sql import MERGED_SILVER, QUALITY_GATE_PUBLISH, cleaned
 from smeltery.plans.retail.lakehouse import Lakehouse
 from smeltery.plans.retail.queries import layer_catalog_metadata, segment_named_model_lifecycle, silver_compaction
+from smeltery.plans.segments import profiles
 from smeltery.plans.segments.deployed import DEPLOYED_MODEL
 from smeltery.sources.raw import TRANSACTION_FIELDS, read_raw
 from tests import dense_kmeans as dense
@@ -304,3 +305,11 @@ def test_comparing_two_states_of_gold_shuffles_only_the_buckets_that_differ(spar
     expected = [(date(2024, 3, 10), 1, 20_001, 20_001, 1, 1)]
     moved, _ = shuffled(spark, lambda: assert_same_rows(gold.changes(before, after), expected))
     assert 0 < moved < 4_000
+
+
+def test_the_segment_profile_shuffles_customers_without_their_measures(spark):
+    rows = gold.segmented(silver.clean(many_transactions(spark, 20_000)), DEPLOYED_MODEL)
+    profile = profiles.profile(rows)
+    plan = final_plan(profile)
+    assert "distinct" not in plan and "partial_min(CASE WHEN (level" in plan and "partial_min(amount" not in plan
+    assert sum(segment.unique_customers for segment in profile.collect()) == 20_000
