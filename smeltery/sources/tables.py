@@ -22,6 +22,8 @@ from smeltery.sources.files import Folder, Journal
 from smeltery.sources.layouts import NULL_PARTITION, WRITE_COLUMN, Layout
 
 _WHOLE_TABLE = "all"
+# Replaced files stay on storage, so every rewrite of a table adds its whole size.
+_COMPRESSION = "zstd"
 
 # An audit sees written rows before anyone else. It raises to keep them unpublished, and may return
 # figures to be recorded with the table's progress.
@@ -62,7 +64,7 @@ def write_side_by_side(rows: DataFrame, folder: str, side: Column) -> str:
     """
     write_id = uuid.uuid4().hex
     placed = rows.withColumns({"side": side, WRITE_COLUMN: F.lit(write_id)})
-    placed.write.partitionBy("side", WRITE_COLUMN).parquet(folder, mode="append")
+    placed.write.partitionBy("side", WRITE_COLUMN).parquet(folder, mode="append", compression=_COMPRESSION)
     return f"{WRITE_COLUMN}={write_id}"
 
 
@@ -259,10 +261,10 @@ class Table:
     def _write(self, rows: DataFrame, grouped: bool) -> list[str]:
         write = f"{WRITE_COLUMN}={uuid.uuid4().hex}"
         if self.layout is None:
-            rows.write.parquet(f"{self._data}/{write}")
+            rows.write.parquet(f"{self._data}/{write}", compression=_COMPRESSION)
             return [write]
-        arranged = layouts.arrange(rows, self.layout, grouped)
-        arranged.write.partitionBy(self.layout.partition_column).parquet(f"{self._data}/{write}")
+        writer = layouts.arrange(rows, self.layout, grouped).write.partitionBy(self.layout.partition_column)
+        writer.parquet(f"{self._data}/{write}", compression=_COMPRESSION)
         return self._partition_folders(write)
 
     def _partition_folders(self, write: str) -> list[str]:

@@ -4,6 +4,7 @@ import shutil
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from smeltery.operators.checks import CheckFailed, require
@@ -176,3 +177,10 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
         table.replace(local_frame(spark, ROWS, SCHEMA))
     assert spark.table("occupied.rows").count() == 3
     assert list(Path(tmp_path, "namespace", "rows").glob("*.parquet"))
+
+
+@pytest.mark.parametrize("layout", [None, ByDate("day")], ids=repr)
+def test_tables_are_stored_with_zstandard(spark, tmp_path, layout):
+    Table(spark, str(tmp_path), layout).replace(local_frame(spark, ROWS, SCHEMA).coalesce(1))
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
