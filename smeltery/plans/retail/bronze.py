@@ -9,6 +9,7 @@ from smeltery.functions.measures import distinct_sketch
 from smeltery.functions.parsing import parse_date, parse_flag, parse_float, parse_money
 from smeltery.functions.text import spells, trimmed
 from smeltery.operators.joins import lookup, matching
+from smeltery.operators.repeats import distinct_and_counts
 from smeltery.operators.running import with_rank
 from smeltery.plans.retail.lakehouse import Lakehouse
 from smeltery.plans.retail.quality import VALID_CATEGORIES
@@ -40,15 +41,16 @@ def profile(bronze: DataFrame) -> DataFrame:
     """One row that shows a load at a glance. Placeholders count only when spelt exactly."""
 
     def absent(name: str) -> Column:
-        return F.count_if(F.col(name).isNull() | (F.col(name) == "NULL"))
-
-    return bronze.agg(
-        F.count("*").alias("total_rows"),
-        F.count_distinct("transaction_id").alias("distinct_transactions"),
-        absent("signup_date").alias("null_signup_dates"),
-        absent("is_returned").alias("null_is_returned"),
-        F.count_if(parse_float(F.col("amount")) <= 0).alias("non_positive_amounts"),
-    )
+        return F.col(name).isNull() | (F.col(name) == "NULL")
+
+    faults = {
+        "null_signup_dates": absent("signup_date"),
+        "null_is_returned": absent("is_returned"),
+        "non_positive_amounts": parse_float(F.col("amount")) <= 0,
+    }
+    conditions = {"total_rows": F.lit(True), **faults}
+    counts = distinct_and_counts(bronze, "transaction_id", "distinct_transactions", conditions)
+    return counts.select("total_rows", "distinct_transactions", *faults)
 
 
 def _row_per_field(rows: DataFrame, figures: Mapping[str, list[Column]]) -> DataFrame:

@@ -8,6 +8,7 @@ scoring, evaluation and validation also run alone, on whatever the layers hold.
 import uuid
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,11 +20,18 @@ from smeltery.plans.retail.lakehouse import Lakehouse
 from smeltery.plans.segments import evaluation, profiles, training
 from smeltery.plans.segments.model import SegmentModel
 from smeltery.session import concurrently, local_frame
-from smeltery.sources.tables import Table
 
 _RELEASES = "run_id string, bronze_rows bigint, clean_rows bigint, failed_checks array<string>"
 
 
+class Measured(NamedTuple):
+    """What a release found on the very files that it published. They never change, so its reports can rely on it."""
+
+    checks: DataFrame
+    totals: DataFrame
+    assignment: training.Assignment
+
+
 def run(
     source: str | DataFrame,
     lake: Lakehouse,
@@ -42,9 +50,9 @@ def run(
         bronze.ingest(source, lake, {"run_id": run_id})
     else:
         lake.bronze.replace(source, {"run_id": run_id})
-    (release if strict else refine)(lake.bronze.read(), lake, run_id, segments)
+    measured = (release if strict else refine)(lake.bronze.read(), lake, run_id, segments)
     quarantine = partial(lake.rejected_rows.replace, silver.rejected(lake.bronze.read()))
-    concurrently(lake.spark, partial(evaluate, lake), partial(validate, lake), quarantine)
+    concurrently(lake.spark, partial(evaluate, lake, measured), partial(validate, lake, measured), quarantine)
     return run_report(lake).drop("passed")
 
 
@@ -59,24 +67,34 @@ def refine(raw: DataFrame, lake: Lakehouse, run_id: str, segments: int = trainin
     gold.refresh(lake)
 
 
-def release(raw: DataFrame, lake: Lakehouse, run_id: str, segments: int = training.SEGMENTS) -> None:
+def release(raw: DataFrame, lake: Lakehouse, run_id: str, segments: int = training.SEGMENTS) -> Measured | None:
     """As :func:`refine`, but nobody sees the new Silver, model or Gold unless every assertion holds for them.
 
     The outcome is added to the report ``releases``. A failure raises ``CheckFailed``, and leaves the earlier
-    release as it was. A Silver that fails is not trained on.
+    release as it was. A Silver that fails is not trained on. A run that is already live measures nothing.
     """
     if lake.gold.progress().get("run_id") == run_id:
-        return
+        return None
     new_silver = lake.silver.draft(silver.stamped(silver.clean(raw)))
-    flawless_gold = new_silver.rows.withColumn("customer_segment", F.lit(1))
-    totals = reconciliation.totals(raw, new_silver.rows, flawless_gold).first()
-    failed = _failures(quality.report(new_silver.rows, flawless_gold), totals)
+    checks, of_bronze, of_silver = _computed(
+        quality.silver_report(new_silver.rows),
+        reconciliation.bronze_counts(raw),
+        reconciliation.row_count(new_silver.rows, "silver"),
+    )
+    of_flawless_gold = of_silver.toDF("gold_total")
+    totals = reconciliation.totals_of(of_bronze, of_silver, of_flawless_gold).first()
+    failed = _failures(checks, totals)
     if not failed:
         with training.training_set(new_silver.rows) as data:
             model = training.train(data, segments)
+            (assignment,) = training.assign(data.points, [model])
         new_gold = lake.gold.draft(gold.table_rows(new_silver.rows, model), grouped=True)
-        totals = reconciliation.totals(raw, new_silver.rows, new_gold.rows).first()
-        failed = _failures(quality.report(new_silver.rows.limit(0), new_gold.rows), totals)
+        gold_checks, of_gold = _computed(
+            quality.gold_report(new_gold.rows), reconciliation.row_count(new_gold.rows, "gold")
+        )
+        reconciled = reconciliation.totals_of(of_bronze, of_silver, of_gold)
+        checks, totals = checks.unionByName(gold_checks), reconciled.first()
+        failed = _failures(checks, totals)
     outcome = local_frame(lake.spark, [(run_id, totals.bronze_total, totals.silver_total, sorted(failed))], _RELEASES)
     lake.report("releases").create_if_missing(outcome)
     lake.report("releases").append(outcome)
@@ -85,6 +103,14 @@ def release(raw: DataFrame, lake: Lakehouse, run_id: str, segments: int = traini
     new_silver.publish(progress)
     save_model(lake, model, progress)
     new_gold.publish(progress | gold.lineage(lake))
+    return Measured(checks, reconciled, assignment)
+
+
+def _computed(*summaries: DataFrame) -> list[DataFrame]:
+    """Run summaries of a few rows each side by side, and keep the rows, so that using them reads no table again."""
+    spark = summaries[0].sparkSession
+    results = concurrently(spark, *(summary.collect for summary in summaries))
+    return [local_frame(spark, rows, summary.schema) for rows, summary in zip(results, summaries, strict=True)]
 
 
 def save_model(lake: Lakehouse, model: SegmentModel, progress: Mapping | None = None) -> None:
@@ -99,10 +125,13 @@ def train(lake: Lakehouse, segments: int = training.SEGMENTS, progress: Mapping
         save_model(lake, training.train(data, segments), progress)
 
 
-def evaluate(lake: Lakehouse) -> None:
+def evaluate(lake: Lakehouse, measured: Measured | None = None) -> None:
     """Replace the reports on the saved model: its metrics on Silver, its centroids, and the profile of Gold."""
     model = lake.model.load()
-    (assignment,) = training.assign(training.as_points(lake.silver.read(), model.space), [model])
+    if measured:
+        assignment = measured.assignment
+    else:
+        (assignment,) = training.assign(training.as_points(lake.silver.read(), model.space), [model])
     _replace_reports(
         lake,
         model_metrics=evaluation.metrics(lake.spark, assignment),
@@ -111,14 +140,16 @@ def evaluate(lake: Lakehouse) -> None:
     )
 
 
-def validate(lake: Lakehouse) -> None:
+def validate(lake: Lakehouse, measured: Measured | None = None) -> None:
     """Replace the checks and the reconciliation by those of the three layers as they stand. No layer changes."""
-    bronze_rows, silver_rows, gold_rows = map(Table.read, (lake.bronze, lake.silver, lake.gold))
+    bronze_rows = lake.bronze.read()
+    if measured:
+        checks, totals = measured.checks, measured.totals
+    else:
+        refined = lake.silver.read(), lake.gold.read()
+        checks, totals = quality.report(*refined), reconciliation.totals(bronze_rows, *refined)
     _replace_reports(
-        lake,
-        bronze_profile=bronze.profile(bronze_rows),
-        layer_reconciliation=reconciliation.totals(bronze_rows, silver_rows, gold_rows),
-        quality_report=quality.report(silver_rows, gold_rows),
+        lake, bronze_profile=bronze.profile(bronze_rows), layer_reconciliation=totals, quality_report=checks
     )
 
 

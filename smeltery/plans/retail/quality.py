@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.parsing import parse_date, parse_flag
-from smeltery.operators.checks import count_violations
+from smeltery.operators.checks import as_check_report, count_violations
 from smeltery.operators.joins import lookup, matching
 from smeltery.operators.merging import unhandled
+from smeltery.operators.repeats import distinct_and_counts
 from smeltery.plans.retail import silver
 from smeltery.plans.retail.silver import SILVER_COLUMNS
 from smeltery.sources.tables import Table
@@ -34,10 +35,22 @@ def silver_checks(among: Column | None = None) -> dict[str, Column]:
     return {**{name: F.count_if(among & broken) for name, broken in row_rules().items()}, DUPLICATE_CHECK: duplicates}
 
 
+def silver_report(silver_rows: DataFrame) -> DataFrame:
+    """The nine checks of :func:`silver_checks` on a whole table, from one scan."""
+    rules = row_rules()
+    counts = distinct_and_counts(silver_rows, "transaction_id", "ids", {**rules, "total_rows": F.lit(True)})
+    counts = counts.withColumn(DUPLICATE_CHECK, F.col("total_rows") - F.col("ids"))
+    return as_check_report(counts, [*rules, DUPLICATE_CHECK])
+
+
+def gold_report(gold_rows: DataFrame) -> DataFrame:
+    """The one check on Gold."""
+    return count_violations(gold_rows, {"gold_all_rows_have_segment": F.count_if(F.col("customer_segment").isNull())})
+
+
 def report(silver_rows: DataFrame, gold_rows: DataFrame) -> DataFrame:
     """All ten checks, from one scan of each layer. A failed check is reported and stops nothing."""
-    gold_checks = {"gold_all_rows_have_segment": F.count_if(F.col("customer_segment").isNull())}
-    return count_violations(silver_rows, silver_checks()).unionByName(count_violations(gold_rows, gold_checks))
+    return silver_report(silver_rows).unionByName(gold_report(gold_rows))
 
 
 def silver_profile(silver_rows: DataFrame) -> DataFrame:

@@ -12,24 +12,34 @@ from smeltery.plans.retail.silver import is_clean, typed
 ASSERTIONS = ("silver_has_data", "gold_matches_silver", "filtered_count_valid")
 
 
+def bronze_counts(bronze: DataFrame) -> DataFrame:
+    """One row with all that :func:`totals` needs to know of Bronze."""
+    return bronze.agg(
+        F.count("*").alias("bronze_total"),
+        (F.count("*") - F.count_if(parse_money(F.col("amount")) > 0)).alias("bronze_invalid_amounts"),
+        F.count_if(is_missing(F.col("purchase_date"))).alias("bronze_null_purchase_dates"),
+    )
+
+
+def row_count(rows: DataFrame, layer: str) -> DataFrame:
+    """One row with all that :func:`totals` needs to know of the layer ``silver`` or ``gold``."""
+    return rows.agg(F.count("*").alias(f"{layer}_total"))
+
+
 def totals(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """One row of totals, differences and three assertions.
 
     The expected number of filtered rows is only a guide. It counts a row with two faults twice, and
     misses dates that are present but unreadable, so only a lower bound is asserted.
     """
+    return totals_of(bronze_counts(bronze), row_count(silver, "silver"), row_count(gold, "gold"))
+
+
+def totals_of(*layers: DataFrame) -> DataFrame:
+    """As :func:`totals`, from the counts of the three layers."""
     bronze_total, silver_total, gold_total = F.col("bronze_total"), F.col("silver_total"), F.col("gold_total")
     invalid_amounts, null_dates = F.col("bronze_invalid_amounts"), F.col("bronze_null_purchase_dates")
     filtered = bronze_total - silver_total
-    layers = [
-        bronze.agg(
-            F.count("*").alias("bronze_total"),
-            (F.count("*") - F.count_if(parse_money(F.col("amount")) > 0)).alias("bronze_invalid_amounts"),
-            F.count_if(is_missing(F.col("purchase_date"))).alias("bronze_null_purchase_dates"),
-        ),
-        silver.agg(F.count("*").alias("silver_total")),
-        gold.agg(F.count("*").alias("gold_total")),
-    ]
     return side_by_side(layers).select(
         bronze_total,
         invalid_amounts,

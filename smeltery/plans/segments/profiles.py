@@ -28,7 +28,7 @@ def profile(gold: DataFrame) -> DataFrame:
     rows, amount = F.count("*"), F.when(per_segment, F.col("amount").cast("double"))
     days = F.sum(F.when(per_segment, F.col("days_to_first_purchase")))
     returns = F.when(per_segment, F.count_if(per_segment & F.col("is_returned")))
-    exact_mean = rounded_quotient(F.try_sum(F.col("amount").try_cast(MONEY)), rows, 2)
+    exact_mean = rounded_quotient(F.try_sum(F.when(per_segment, F.col("amount").try_cast(MONEY))), rows, 2)
     figures = {
         "total_transactions": rows,
         "avg_spend": F.coalesce(exact_mean, F.avg(amount)),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.clock import moment
 from smeltery.operators.checks import CheckFailed
 from smeltery.operators.compaction import compact_files
-from smeltery.plans.retail import gold, incremental, medallion, quality, silver
+from smeltery.plans.retail import bronze, gold, incremental, medallion, quality, silver
 from smeltery.plans.retail.duckdb_sql import MERGED_SILVER, QUALITY_GATE_PUBLISH, cleaned
 from smeltery.plans.retail.lakehouse import Lakehouse
 from smeltery.plans.retail.queries import layer_catalog_metadata, segment_named_model_lifecycle, silver_compaction
@@ -313,3 +313,41 @@ def test_the_segment_profile_shuffles_customers_without_their_measures(spark):
     plan = final_plan(profile)
     assert "distinct" not in plan and "partial_min(CASE WHEN (level" in plan and "partial_min(amount" not in plan
     assert sum(segment.unique_customers for segment in profile.collect()) == 20_000
+
+
+def test_the_segment_profile_shuffles_no_sum_of_money_per_customer(spark):
+    varied = silver.clean(many_transactions(spark, 20_000)).withColumn("customer_segment", F.lit(1))
+    equal = varied.withColumn("amount", F.sign("amount"))
+    more, fewer = (shuffled(spark, lambda rows=rows: profiles.profile(rows).collect())[1] for rows in (varied, equal))
+    assert more < 1.05 * fewer
+
+
+def test_ids_are_counted_exactly_without_a_shuffled_row_for_each(spark):
+    odd = [transaction(transaction_id=name) for name in (None, None, "", "t1", "T1 ", *["T1"] * 300)]
+    raw = many_transactions(spark, 20_000).unionByName(raw_frame(spark, "raw_transactions", odd)).coalesce(1)
+    rows = gold.segmented(silver.clean(raw), DEPLOYED_MODEL)
+
+    def count():
+        assert_same_rows(bronze.profile(raw).select("total_rows", "distinct_transactions"), [(20_305, 20_003)])
+        failed = quality.report(rows, rows).where("NOT passed").drop("passed")
+        assert_same_rows(failed, [("no_null_transaction_id", 2), ("no_duplicate_transaction_ids", 302)])
+
+    moved, _ = shuffled(spark, count)
+    assert 0 < moved < 10_000
+
+
+def test_a_strict_run_reports_what_its_gate_measured_without_reading_silver_again(spark, lake, monkeypatch):
+    def reports():
+        names = ("quality_report", "layer_reconciliation", "model_metrics")
+        return [lake.report(name).read().drop("categorical_value") for name in names]
+
+    raw = raw_frame(spark, "raw_transactions", [*PURCHASES, transaction(transaction_id="T9"), transaction(amount="-1")])
+    with monkeypatch.context() as patched:
+        patched.setattr(lake.silver, "read", lambda: pytest.fail("The published Silver was read again"))
+        medallion.run(raw, lake, segments=2, strict=True)
+    released = reports()
+    medallion.evaluate(lake)
+    medallion.validate(lake)
+    for found, expected in zip(released, reports(), strict=True):
+        assert found.dtypes == expected.dtypes
+        assert sorted(found.collect()) == [pytest.approx(tuple(row)) for row in sorted(expected.collect())]
