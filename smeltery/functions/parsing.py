@@ -3,24 +3,45 @@
 Spark's casts alone are too forgiving for raw feeds: they take ``2024`` for a date, ``12.5d`` for
 a number and ``yes`` for a boolean. Each reader therefore checks the spelling first and only then
 casts. The casts skip padding by themselves.
+
+A pattern costs more than the cast, so dates and amounts of the usual shape, in which a cast finds
+nothing to forgive, go without one.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smeltery.functions.text import spells
+from smeltery.functions.text import spells, starts_with_digit
 
 MONEY = "decimal(38,9)"
 SCORE = "decimal(9,2)"
 
+_DIGITS = "0123456789"
 _YEAR = r"(?!0000)\d{4}"
 _PLAIN_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _EXPONENT = r"[eE][+-]?\d++"
 
 
+def _usual_date(text: Column) -> Column:
+    """Whether the text is shaped so that a cast takes it only if it is ``YYYY-MM-DD``."""
+    dashes = (F.instr(text, "-") == 5) & (F.locate("-", text, 6) == 8)
+    return (F.octet_length(text) == 10) & (text >= "1") & dashes & F.lit(_DIGITS).contains(text.substr(10, 1))
+
+
+def _usual_number(text: Column) -> Column:
+    """Whether the text is shaped so that a cast takes it only if it is digits with at most one point.
+
+    Commas are left to the pattern as well: they are common, and a cast is slow to refuse them.
+    """
+    usual = starts_with_digit(text) & (F.octet_length(text) == F.length(text))
+    for mark in "eExX,":
+        usual &= ~text.contains(mark)
+    return usual & F.lit(_DIGITS).contains(text.substr(-1, 1))
+
+
 def parse_date(text: Column) -> Column:
     """An existing day, written as year-month-day; month and day may have one digit."""
-    return F.when(spells(text, rf"{_YEAR}-\d\d?-\d\d?"), text.try_cast("date"))
+    return F.when(_usual_date(text) | spells(text, rf"{_YEAR}-\d\d?-\d\d?"), text.try_cast("date"))
 
 
 def parse_time(text: Column) -> Column:
@@ -33,13 +54,14 @@ def parse_money(text: Column) -> Column:
     exact = text.try_cast(MONEY)
     # A value like 1e-99999999 is settled as a float: scaling it exactly would stall the task.
     scientific = F.when(F.abs(text.try_cast("double")) < 1e-10, F.lit(0).cast(MONEY)).otherwise(exact)
-    return F.when(spells(text, _PLAIN_NUMBER), exact).when(spells(text, _PLAIN_NUMBER + _EXPONENT), scientific)
+    plain = _usual_number(text) | spells(text, _PLAIN_NUMBER)
+    return F.when(plain, exact).when(spells(text, _PLAIN_NUMBER + _EXPONENT), scientific)
 
 
 def parse_float(text: Column) -> Column:
     """A number spelt as for :func:`parse_money` but of any size, or an infinity."""
     number = rf"{_PLAIN_NUMBER}(?:{_EXPONENT})?|[+-]?(?i:inf|infinity)"
-    return F.when(spells(text, number), text.try_cast("double"))
+    return F.when(_usual_number(text) | spells(text, number), text.try_cast("double"))
 
 
 def parse_score(text: Column) -> Column:

@@ -18,6 +18,11 @@ def spells(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{_ANY_PADDING}(?:{pattern}){_ANY_PADDING}\z")
 
 
+def starts_with_digit(text: Column) -> Column:
+    """Whether the first character is 0 to 9. Two comparisons cost far less than a pattern."""
+    return (text >= "0") & (text < ":")
+
+
 def is_missing(text: Column, any_case: bool = False) -> Column:
     """Whether the text is null, blank or the placeholder ``NULL``."""
-    return text.isNull() | spells(text, "(?i:NULL)?" if any_case else "(?:NULL)?")
+    return text.isNull() | (~starts_with_digit(text) & spells(text, "(?i:NULL)?" if any_case else "(?:NULL)?"))

@@ -14,12 +14,15 @@ def distinct_and_counts(rows: DataFrame, column: str, name: str, conditions: Map
 
     ``count_distinct`` would shuffle one row per value, each with all the other counts, between two hash tables
     as large as their tasks. Here values are dealt to buckets, and only a bucket's small set carries the counts.
-    A frequent value leaves each task once, and no count rests on a hash.
+    A frequent value leaves each task once, and no count rests on a hash. A row is sorted with one bit for each of up
+    to 63 conditions, instead of the columns that they read.
     """
     buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = sum((F.when(met, 1 << bit).otherwise(0) for bit, met in enumerate(conditions.values())), F.lit(0))
+    counts = (F.sum(F.bit_get("_met", F.lit(bit))).alias(label) for bit, label in enumerate(conditions))
     return (
-        rows.select(F.col(column).alias(name), *(met.alias(label) for label, met in conditions.items()))
+        rows.select(F.col(column).alias(name), bits.alias("_met"))
         .groupBy(F.pmod(F.xxhash64(name), F.lit(buckets)))
-        .agg(F.size(F.collect_set(name)).alias(name), *(F.count_if(label).alias(label) for label in conditions))
+        .agg(F.size(F.collect_set(name)).alias(name), *counts)
         .agg(*(F.coalesce(F.sum(label), F.lit(0)).alias(label) for label in (name, *conditions)))
     )

@@ -136,7 +136,7 @@ def evaluate(lake: Lakehouse, measured: Measured | None = None) -> None:
         lake,
         model_metrics=evaluation.metrics(lake.spark, assignment),
         model_centroids=evaluation.centroid_features(lake.spark, model),
-        segment_profile=profiles.profile(lake.gold.read()),
+        segment_profile=profiles.profile(lake.gold.read(), stored=True),
     )
 
 

@@ -33,9 +33,9 @@ def typed(raw: DataFrame) -> DataFrame:
     )
 
 
-def is_clean() -> Column:
+def is_clean(amount: str = "amount", purchase_date: str = "purchase_date") -> Column:
     """Whether a typed row belongs in Silver: money changed hands, on a day that is known."""
-    return F.coalesce(F.col("amount") > 0, F.lit(False)) & F.col("purchase_date").isNotNull()
+    return F.coalesce(F.col(amount) > 0, F.lit(False)) & F.col(purchase_date).isNotNull()
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -54,16 +54,18 @@ def build(raw: DataFrame, table: Table, progress: Mapping | None = None) -> Data
 
 
 def rejected(raw: DataFrame) -> DataFrame:
-    """The raw rows that :func:`clean` drops, untouched, with what is wrong with their amount and date."""
+    """The raw rows that :func:`clean` drops, untouched, with what is wrong with their amount and date.
+
+    The filter is pushed to the scan, so that clean rows are let go before any other field or reason is looked at.
+    """
 
     def problem(text: str, value: str) -> Column:
         reason = F.when(is_missing(F.col(text)), "missing").otherwise("unreadable")
         return F.when(F.col(value).isNull(), reason)
 
     parsed = raw.withColumns({"_amount": parse_money(F.col("amount")), "_date": parse_date(F.col("purchase_date"))})
-    judged = parsed.select(
+    return parsed.where(~is_clean("_amount", "_date")).select(
         *raw.columns,
         problem("amount", "_amount").when(F.col("_amount") <= 0, "not_positive").alias("amount_problem"),
         problem("purchase_date", "_date").alias("date_problem"),
     )
-    return where_computed(judged, F.coalesce("amount_problem", "date_problem").isNotNull())

@@ -1,5 +1,7 @@
 """Reports on segmented transactions. Each reads its input once and aggregates before it shuffles."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from smeltery.functions.measures import (
     rounded_quotient,
 )
 from smeltery.functions.parsing import MONEY
+from smeltery.operators.rows import union_all
 
 
 def _in_cents(amount: Column) -> Column:
@@ -18,17 +21,26 @@ def _in_cents(amount: Column) -> Column:
     return F.coalesce(F.round(amount.try_cast(MONEY), 2).cast("double"), amount)
 
 
-def profile(gold: DataFrame) -> DataFrame:
+def _as_money(amount: Column) -> Column:
+    """The decimal that a value stands for. A cast prints the double first, which whole cents can do without."""
+    value = amount.cast("double")
+    cents = F.rint(value * 100)
+    in_cents = cents.cast("int").cast("decimal(10,0)") * F.lit(Decimal("0.01"))
+    return F.when((F.abs(value) < 1e6) & (cents / 100 == value), in_cents.cast(MONEY)).otherwise(amount.try_cast(MONEY))
+
+
+def profile(gold: DataFrame, stored: bool = False) -> DataFrame:
     """Size, customers, spend, dominant category and return rate of each segment.
 
     Each row is counted three times in the same scan: for its whole segment, and for its category and its customer in
-    it. Only the segment's totals take the measures, so the many customers are shuffled without any.
+    it. Only the segment's totals take the measures, so the many customers are shuffled without any. Rows that are
+    ``stored`` are cheap to read again, so their customers get a scan of two columns and carry no empty measures either.
     """
     per_segment, per_category, per_customer = (F.col("level") == level for level in range(3))
     rows, amount = F.count("*"), F.when(per_segment, F.col("amount").cast("double"))
     days = F.sum(F.when(per_segment, F.col("days_to_first_purchase")))
     returns = F.when(per_segment, F.count_if(per_segment & F.col("is_returned")))
-    exact_mean = rounded_quotient(F.try_sum(F.when(per_segment, F.col("amount").try_cast(MONEY))), rows, 2)
+    exact_mean = rounded_quotient(F.try_sum(F.when(per_segment, _as_money(F.col("amount")))), rows, 2)
     figures = {
         "total_transactions": rows,
         "avg_spend": F.coalesce(exact_mean, F.avg(amount)),
@@ -39,14 +51,20 @@ def profile(gold: DataFrame) -> DataFrame:
         "return_rate_pct": rounded_quotient(returns * 100, rows, 1),
     }
     category, customer = F.when(per_category, F.col("item_category")), F.when(per_customer, F.col("customer_id"))
-    return (
-        gold.withColumn("level", F.explode(F.lit([0, 1, 2])))
+    groups = (
+        gold.withColumn("level", F.explode(F.lit([0, 1] if stored else [0, 1, 2])))
         .groupBy("customer_segment", "level", category.alias("category"), customer.alias("customer"))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .groupBy("customer_segment")
+        .withColumn("customers", F.col("customer").isNotNull().cast("bigint"))
+    )
+    if stored:
+        customers = gold.groupBy("customer_segment").agg(F.count_distinct("customer_id").alias("customers"))
+        groups = union_all([groups, customers])
+    return (
+        groups.groupBy("customer_segment")
         .agg(
             *(F.max(F.when(per_segment, F.col(name))).alias(name) for name in figures),
-            F.count("customer").alias("unique_customers"),
+            F.sum("customers").alias("unique_customers"),
             most_frequent("category", F.when(per_category, F.col("total_transactions"))).alias("dominant"),
         )
         .select(

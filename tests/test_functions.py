@@ -75,6 +75,38 @@ def test_reader_accepts_only_its_own_spelling(spark, reader, ansi):
     assert dict(zip([*readable, *unreadable], values)) == readable | dict.fromkeys(unreadable)
 
 
+USUAL_VALUES = {
+    parsing.parse_date: ("2024-01-15", date(2024, 1, 15)),
+    parsing.parse_money: ("1049.23", Decimal("1049.23")),
+    parsing.parse_float: ("1049.23", 1049.23),
+    text.is_missing: ("2024-01-15", False),
+}
+
+
+@pytest.mark.parametrize("reader", USUAL_VALUES, ids=lambda reader: reader.__name__)
+def test_usual_values_are_read_without_a_pattern(spark, reader, monkeypatch):
+    def refuse(value, pattern):
+        return F.raise_error(F.concat(value, F.lit(pattern))).isNotNull()
+
+    for module in (parsing, text):
+        monkeypatch.setattr(module, "spells", refuse)
+    spelling, value = USUAL_VALUES[reader]
+    assert evaluate(spark, reader, [spelling]) == [value]
+
+
+@pytest.mark.parametrize("reader", USUAL_VALUES, ids=lambda reader: reader.__name__)
+def test_nearly_usual_values_are_read_as_the_pattern_reads_them(spark, reader, monkeypatch):
+    values = {"2024-01-15", "0000-01-01", "1049.23", "0x1p3", "1"}
+    marks = ["", *"09 \t\n\x00\x0b\x7f+-.,:/_TeEdfxXN\u0663\uff11"]
+    for _ in range(2):
+        values |= {old[:at] + mark + old[at + 1 :] for old in values for at in range(len(old) + 1) for mark in marks}
+    values = sorted(values)
+    read = evaluate(spark, reader, values)
+    for module, shortcut in ((parsing, "_usual_date"), (parsing, "_usual_number"), (text, "starts_with_digit")):
+        monkeypatch.setattr(module, shortcut, lambda _: F.lit(False))
+    assert read == evaluate(spark, reader, values)
+
+
 def test_a_very_long_near_number_is_rejected(spark):
     assert evaluate(spark, parsing.parse_money, ["1" * 2_000_000 + "x"]) == [None]
 

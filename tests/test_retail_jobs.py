@@ -351,3 +351,27 @@ def test_a_strict_run_reports_what_its_gate_measured_without_reading_silver_agai
     for found, expected in zip(released, reports(), strict=True):
         assert found.dtypes == expected.dtypes
         assert sorted(found.collect()) == [pytest.approx(tuple(row)) for row in sorted(expected.collect())]
+
+
+def test_the_profile_of_stored_rows_is_the_same_and_shuffles_less(spark):
+    odd = [transaction(customer_id=None, amount=amount) for amount in ("1.005", "999999.99", "1e6", "1e-9")]
+    odd += [transaction(item_category=None)] * 2
+    raw = many_transactions(spark, 20_000).unionByName(raw_frame(spark, "raw_transactions", odd))
+    segment = F.when(F.col("customer_id").isNotNull(), F.col("customer_segment"))
+    rows = gold.segmented(silver.clean(raw), DEPLOYED_MODEL).withColumn("customer_segment", segment)
+    stored, derived = profiles.profile(rows, stored=True), profiles.profile(rows)
+    assert shuffled(spark, stored.collect)[1] < shuffled(spark, derived.collect)[1]
+    assert stored.collect() == derived.collect()
+
+
+def test_the_bronze_profile_sorts_ids_without_the_other_fields(spark):
+    plan = final_plan(bronze.profile(many_transactions(spark, 100)))
+    (aggregate,) = (line for line in plan.splitlines() if "partial_collect_set" in line)
+    assert "_met" in aggregate and "RLIKE" not in aggregate
+
+
+def test_reasons_are_worked_out_for_rejected_rows_only(spark):
+    rejected = silver.rejected(many_transactions(spark, 4).withColumn("amount", F.substring("transaction_id", 2, 1)))
+    plan = final_plan(rejected)
+    assert plan.index("not_positive") < plan.index("Filter")
+    assert_same_rows(rejected.select("transaction_id", "amount_problem"), [("T0", "not_positive")])
