@@ -69,11 +69,13 @@ class KeyFilter:
 
     A Bloom filter of about one byte per key is broadcast, and sorts out most other rows in the scan. The keys
     themselves stay on the executors, unless they are few. For very many keys there is no filter, and all rows pass.
+    A caller that has counted the keys already passes their ``count``, which saves a scan of them.
     """
 
-    def __init__(self, keys: DataFrame):
-        key_hash = F.xxhash64(*keys.columns)
-        count, distinct = keys.agg(F.count("*"), F.approx_count_distinct(key_hash)).first()
+    def __init__(self, keys: DataFrame, count: int | None = None):
+        key_hash, distinct = F.xxhash64(*keys.columns), count
+        if count is None:
+            count, distinct = keys.agg(F.count("*"), F.approx_count_distinct(key_hash)).first()
         blocks = max(distinct // _KEYS_PER_BLOCK, _LEAST_BLOCKS)
         block = F.shiftrightunsigned(key_hash, 6 * _WORDS_PER_BLOCK) % blocks
         bits = {

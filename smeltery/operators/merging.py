@@ -12,10 +12,10 @@ from smeltery.operators.joins import KeyFilter, among, not_matching
 from smeltery.operators.rows import latest_per_key
 from smeltery.session import cached, materialize
 from smeltery.sources import layouts
-from smeltery.sources.tables import Table
+from smeltery.sources.tables import Table, mean_file_bytes
 
 # Once merges have left the files smaller than this on average, the next one gathers the partitions anew.
-LEAST_ROWS_PER_FILE = 2_000
+LEAST_FILE_BYTES = 32 * 2**10
 
 
 class Increment(NamedTuple):
@@ -44,12 +44,17 @@ def unhandled(feed: DataFrame, name: str, table: Table, before: datetime | None
     return Increment(later & handled(name, progress), progress) if newest else None
 
 
-def _locate(table: Table, keys: DataFrame) -> tuple[set[str], KeyFilter]:
-    """Where the keys are stored, and those that may be: known from the keys alone, or else from a scan of keys."""
-    if table.layout is None or table.layout.column in keys.columns:
-        return table.partitions_of(keys), KeyFilter(keys)
-    found = materialize(among(table.read().select(*keys.columns, table.layout.column), keys).distinct(), "stored-keys")
-    return table.partitions_of(found), KeyFilter(found.select(*keys.columns))
+def _locate(
+    table: Table, keys: DataFrame, places: Mapping[str, int] | None = None
+) -> tuple[Collection[str], KeyFilter]:
+    """Where the keys are stored, and those that may be: given, known from the keys alone, or from a scan of keys."""
+    found = keys
+    if places is None:
+        if table.layout is not None and table.layout.column not in keys.columns:
+            stored = table.read().select(*keys.columns, table.layout.column)
+            found = materialize(among(stored, keys).distinct(), "stored-keys")
+        places = table.partitions_of(found)
+    return places, KeyFilter(found.select(*keys.columns), sum(places.values()))
 
 
 def replace_rows(
@@ -67,18 +72,25 @@ def replace_rows(
     """
     carried = removed.others(stored).select(*added.columns)
     moved = not_matching(removed.candidates(stored), removed.keys).select(*added.columns).unionByName(added)
-    grouped = table.layout is not None and stored.count() > LEAST_ROWS_PER_FILE * len(stored.inputFiles())
+    grouped = table.layout is not None and mean_file_bytes(stored) > LEAST_FILE_BYTES
     rows = carried.unionByName(layouts.group(moved, table.layout) if grouped else moved)
     table.replace_partitions(partitions, rows, progress, grouped)
 
 
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, progress: Mapping | None = None) -> None:
+def replace_keys(
+    table: Table,
+    keys: DataFrame,
+    rows: DataFrame,
+    progress: Mapping | None = None,
+    places: Mapping[str, int] | None = None,
+) -> None:
     """Remove every stored row that matches one of the distinct ``keys``, and add ``rows``.
 
-    ``keys`` is read several times, so it should be cached or stored.
+    ``keys`` is read several times, so it should be cached or stored. A caller that knows the partitions which hold
+    the keys, and how many each, passes them as ``places``. The table is then not searched.
     """
     table.create_if_missing(rows)
-    affected, removed = _locate(table, keys)
+    affected, removed = _locate(table, keys, places)
     replace_rows(table, affected, table.read(affected), removed, rows, progress)
 
 

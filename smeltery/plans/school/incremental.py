@@ -1,7 +1,7 @@
 """Following new arrivals through the models: which rows are new, which keys they affect, and what then differs."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import cache
 
@@ -12,6 +12,7 @@ from smeltery.functions.clock import moment
 from smeltery.operators.joins import KeyFilter, among
 from smeltery.operators.rows import union_all
 from smeltery.plans.school.models import MODELS, Model, Tables
+from smeltery.session import materialize
 
 # The column that tells when a row of each raw table arrived. Enrolments have none, so new ones need a full build.
 ARRIVAL_COLUMNS = {
@@ -54,33 +55,57 @@ def after(raw: Tables, marks: Marks) -> Tables:
     return cache(lambda name: raw(name).where(~_is_covered(name, marks)))
 
 
+def _relevant_changes(model: Model, name: str, changed: Tables) -> DataFrame:
+    """The changed rows of an input, without those updates that leave alone all that the model uses."""
+    if name not in model.uses_only:
+        return changed(name)
+    return _net(changed(name), model.uses_only[name])
+
+
 def affected_keys(model: Model, changed: Tables, tables: Tables) -> DataFrame:
-    """The distinct keys of a model whose rows may differ, given the ``changed`` rows of its inputs."""
+    """The distinct keys of a model whose rows may differ, given the ``changed`` rows of its inputs.
+
+    A table is searched once, however many of its columns lead to changes: ids are matched with their column's number.
+    """
     keys = [changed(name).select(*model.key) for name in model.inputs if name not in model.reached_through]
-    values = defaultdict(list)
+    routes = defaultdict(dict)
     for name, (table, column) in model.reached_through.items():
-        values[table, column].append(changed(name).select(column))
-    keys += [among(tables(table), union_all(found)).select(*model.key) for (table, _), found in values.items()]
+        routes[table][name] = column
+    for table, column_of in routes.items():
+        columns = sorted(set(column_of.values()))
+        held = tables(table).select(*model.key, F.posexplode(F.array(*columns)).alias("column_no", "id"))
+        sought = union_all(
+            _relevant_changes(model, name, changed).select(F.lit(columns.index(column)), column).toDF("column_no", "id")
+            for name, column in column_of.items()
+        )
+        if len(column_of) > 1:
+            sought = materialize(sought, "changed-ids")
+        keys.append(among(held, sought).select(*model.key))
     return union_all(keys).dropna().distinct()
 
 
-def narrowed(model: Model, tables: Tables, wanted: KeyFilter) -> Tables:
-    """A model's inputs, cut down to some of its keys, or to the students whom those concern.
+def students_of(events: DataFrame) -> tuple[KeyFilter, int]:
+    """The students whom some submissions or activities concern, and the number of those events, from one scan."""
+    students = materialize(events.groupBy("student_id").count(), "affected-students")
+    student_count, event_count = students.agg(F.count("*"), F.sum("count")).first()
+    return KeyFilter(students.select("student_id"), student_count), event_count or 0
+
+
+def narrowed(model: Model, tables: Tables, wanted: KeyFilter, students: KeyFilter | None = None) -> Tables:
+    """A model's inputs, cut down to some of its keys, or to the ``students`` whom those concern.
 
     The rows of a few other keys slip through, so what is derived must still be matched with the keys.
     """
 
-    @cache
-    def students() -> KeyFilter:
-        return KeyFilter(table(model.inputs[0]).select("student_id"))
-
     @cache
     def table(name: str) -> DataFrame:
         rows, is_model = tables(name), name in MODELS and name in model.inputs
+        if name in model.uses_only:
+            rows = rows.select(*model.uses_only[name])
         if name == model.inputs[0] or (is_model and set(model.key) <= set(rows.columns)):
             return wanted.candidates(rows)
-        if is_model and "student_id" in rows.columns and "student_id" in table(model.inputs[0]).columns:
-            return students().candidates(rows)
+        if is_model and students and "student_id" in rows.columns:
+            return students.candidates(rows)
         return rows
 
     return table
@@ -89,4 +114,8 @@ def narrowed(model: Model, tables: Tables, wanted: KeyFilter) -> Tables:
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that only one side has, with ``sign`` -1 for the old and 1 for the new."""
     signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-    return signed.groupBy(*old.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+    return _net(signed, old.columns)
+
+
+def _net(signed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return signed.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign != 0")

@@ -20,6 +20,7 @@ class Model:
 
     A changed row of an input affects the key that it holds itself, unless ``reached_through`` names a table and
     a column for that input. Then it affects the keys in those rows of that table which share the column's value.
+    ``uses_only`` names all the columns that ``build`` takes from an input. A change to any other affects nothing.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Model:
     inputs: tuple[str, ...]
     keeps_rows_of_first_input: bool = False
     reached_through: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    uses_only: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     by_date: ByDate | None = None
 
     @property
@@ -75,6 +77,7 @@ _WIDE_SUBMISSIONS = Model(
         "programmes": ("int_student_performance", "programme_id"),
         "course_content": ("int_student_performance", "content_id"),
     },
+    uses_only={"stg_students": ("student_id", "full_name")},
 )
 DIMENSIONS = (
     Model("dim_students", ("student_id",), marts.dim_students, inputs=("stg_students", "int_student_classes")),
@@ -115,6 +118,7 @@ _EVENT_FACTS = (
             "programmes": ("int_student_performance", "programme_id"),
             "course_content": ("int_student_performance", "content_id"),
         },
+        uses_only={"stg_students": ("student_id",)},
         by_date=ByDate("submitted_at", cluster_by=("student_id",), is_timestamp=True),
     ),
     Model(
@@ -124,6 +128,7 @@ _EVENT_FACTS = (
         inputs=("stg_activity", "stg_students", "dim_content"),
         keeps_rows_of_first_input=True,
         reached_through={"stg_students": ("stg_activity", "student_id"), "dim_content": ("stg_activity", "content_id")},
+        uses_only={"stg_students": ("student_id",), "dim_content": ("content_id", "programme_id")},
         by_date=ByDate("activity_date", cluster_by=("student_id",)),
     ),
 )

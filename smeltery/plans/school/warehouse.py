@@ -1,7 +1,7 @@
 """Building and refreshing the warehouse. Rows are written, then tested, and published only if they pass."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.checks import require
 from smeltery.operators.joins import KeyFilter, matching, not_matching
 from smeltery.operators.merging import replace_keys
-from smeltery.operators.rows import side_by_side
+from smeltery.operators.rows import side_by_side, union_all
 from smeltery.plans.replication.replicas import FEED_KEYS, Replica
 from smeltery.plans.school import incremental
 from smeltery.plans.school.models import BUILD_STEPS, DIMENSIONS, FACTS, MODELS, Model, Tables, derived
@@ -30,11 +30,13 @@ def _parents(model: Model, rows: DataFrame) -> list[Model]:
     return [dimension for dimension in DIMENSIONS if model in FACTS and dimension.key[0] in rows.columns]
 
 
-def audit(model: Model, tables: Tables, rows: DataFrame, parents: Iterable[Model] = ()) -> dict[str, int]:
+def audit(
+    model: Model, tables: Tables, rows: DataFrame, parents: Sequence[Model] = (), input_rows: int | None = None
+) -> dict[str, int]:
     """Test a model's written rows in one query, and return their figures. Raises ``CheckFailed``.
 
     The key must be unique and never null. Each of ``parents`` must hold every value that the rows
-    have in the column named like its key.
+    have in the column named like its key. ``input_rows`` is the size of the first input, if that is counted already.
     """
     key = F.struct(*model.key) if len(model.key) > 1 else F.col(model.key[0])
     counts = [
@@ -43,24 +45,36 @@ def audit(model: Model, tables: Tables, rows: DataFrame, parents: Iterable[Model
             F.count_distinct(key).alias("distinct_keys"),
             F.count_if(_is_defaulted(rows)).alias("defaulted_rows"),
             *(F.count_if(F.col(name).isNull()).alias(f"not_null_{name}") for name in model.key),
-        ),
-        *(_orphaned_rows(rows, parent, tables) for parent in parents),
+        )
     ]
-    if model.keeps_rows_of_first_input:
+    if parents:
+        counts.append(_orphaned_rows(rows, parents, tables))
+    if model.keeps_rows_of_first_input and input_rows is None:
         counts.append(tables(model.inputs[0]).agg(F.count("*").alias("input_rows")))
     violations = side_by_side(counts).first().asDict()
     figures = {name: violations.pop(name) for name in _FIGURES}
     violations["unique_key"] = figures["row_count"] - figures["distinct_keys"]
     if model.keeps_rows_of_first_input:
-        violations[f"same_rows_as_{model.inputs[0]}"] = abs(figures["row_count"] - violations.pop("input_rows"))
+        expected = violations.pop("input_rows", input_rows)
+        violations[f"same_rows_as_{model.inputs[0]}"] = abs(figures["row_count"] - expected)
     require(model.name, violations)
     return figures
 
 
-def _orphaned_rows(rows: DataFrame, parent: Model, tables: Tables) -> DataFrame:
-    """The rows are reduced to fewer ids than the parent has, so broadcasting the parent would save nothing."""
-    orphans = not_matching(rows.groupBy(*parent.key).count(), tables(parent.name).select(*parent.key).hint("merge"))
-    return orphans.agg(F.sum("count").alias(f"relationship_to_{parent.name}"))
+def _orphaned_rows(rows: DataFrame, parents: Sequence[Model], tables: Tables) -> DataFrame:
+    """One scan reduces the rows to fewer ids than the parents have, so broadcasting those would save nothing."""
+    used = rows.select(F.posexplode(F.array(*(parent.key[0] for parent in parents))).alias("parent_no", "id"))
+    members = union_all(
+        tables(parent.name).select(F.lit(number).alias("parent_no"), F.col(parent.key[0]).alias("id"))
+        for number, parent in enumerate(parents)
+    )
+    orphans = not_matching(used.groupBy("parent_no", "id").count(), members.hint("merge"))
+    return orphans.agg(
+        *(
+            F.sum(F.when(F.col("parent_no") == number, F.col("count"))).alias(f"relationship_to_{parent.name}")
+            for number, parent in enumerate(parents)
+        )
+    )
 
 
 class Warehouse:
@@ -102,8 +116,10 @@ class Warehouse:
         tables = self._stored_or(incremental.up_to(raw, run["until"]))
 
         def publish(model: Model) -> None:
-            rows = model.rows(tables)
-            tests = partial(audit, model, tables, parents=_parents(model, rows))
+            rows, input_rows = model.rows(tables), None
+            if model.keeps_rows_of_first_input:
+                input_rows = self.table(model.inputs[0]).progress()["row_count"]
+            tests = partial(audit, model, tables, parents=_parents(model, rows), input_rows=input_rows)
             self.table(model.name).replace(rows, {"run_id": run["run_id"]}, tests)
 
         self._complete(run, publish)
@@ -170,36 +186,57 @@ class Warehouse:
         def revise(model: Model) -> None:
             changes, progress = self._last_changes(model.name), {"run_id": run["run_id"]}
             if changes.progress() != progress:
-                changes.replace(_tested_differences(model, changed, tables), progress)
+                changes.replace(self._tested_differences(model, changed, tables), progress)
             _apply(self.table(model.name), model, changes.read(), progress)
 
         self._complete(run, revise)
 
+    def _tested_differences(self, model: Model, changed: Tables, tables: Tables) -> DataFrame:
+        """Derive a model's affected rows anew, test them, and compare them with the stored ones.
 
-def _tested_differences(model: Model, changed: Tables, tables: Tables) -> DataFrame:
-    """Derive a model's affected rows anew, test them, and compare them with the stored ones."""
-    keys, stored = materialize(incremental.affected_keys(model, changed, tables), "affected-keys"), tables(model.name)
-    if keys.isEmpty():
-        return incremental.differences(stored.limit(0), stored.limit(0))
-    wanted = KeyFilter(keys)
-    inputs = incremental.narrowed(model, tables, wanted)
-    rows = materialize(matching(model.rows(inputs), wanted.keys), model.name)
-
-    def tested_against(name: str) -> DataFrame:
-        return matching(inputs(name), wanted.keys) if name == model.inputs[0] else inputs(name)
-
-    audit(model, tested_against, rows, _parents(model, rows))
-    return incremental.differences(wanted.matching(stored), rows)
+        Where the model or an input is stored by ranges of the model's key, only the affected ranges are read.
+        """
+        keys = materialize(incremental.affected_keys(model, changed, tables), "affected-keys")
+        by_key = self.table(model.inputs[0] if model.by_date else model.name)
+        ranges = by_key.partitions_of(keys)
+        if not ranges:
+            nothing = self.table(model.name).read(partitions=())
+            return incremental.differences(nothing, nothing)
+
+        def in_ranges(name: str) -> DataFrame:
+            is_by_key = name in MODELS and MODELS[name].layout == by_key.layout
+            return self.table(name).read(ranges) if is_by_key else tables(name)
+
+        wanted, students, input_rows = KeyFilter(keys, sum(ranges.values())), None, None
+        if model.keeps_rows_of_first_input:
+            students, input_rows = incremental.students_of(wanted.matching(in_ranges(model.inputs[0])))
+        inputs = incremental.narrowed(model, in_ranges, wanted, students)
+        rows = materialize(matching(model.rows(inputs), wanted.keys), model.name)
+        audit(model, inputs, rows, _parents(model, rows), input_rows)
+        return incremental.differences(wanted.matching(in_ranges(model.name)), rows)
 
 
 def _apply(table: Table, model: Model, changes: DataFrame, progress: dict) -> None:
-    """Publish signed rows as deletes and inserts, and adjust the table's recorded figures by them."""
+    """Publish signed rows as deletes and inserts, and adjust the table's recorded figures by them.
+
+    A deleted row is a copy of the stored one, so the scan that sums the figures also tells where that lies.
+    """
     sign = F.col("sign")
-    gained, defaulted = changes.agg(F.sum(sign), F.sum(sign * _is_defaulted(changes).cast("int"))).first()
-    if gained is None:
+    effects = (
+        changes.groupBy(table.partition_name().alias("partition"))
+        .agg(
+            F.sum(sign).alias("gained"),
+            F.sum(sign * _is_defaulted(changes).cast("int")).alias("defaulted"),
+            F.count_if(sign < 0).alias("removed"),
+        )
+        .collect()
+    )
+    if not effects:
         table.replace_partitions((), None, progress)
         return
     before = table.progress()
+    gained, defaulted = sum(each.gained for each in effects), sum(each.defaulted or 0 for each in effects)
     figures = {name: before[name] + gain for name, gain in zip(_FIGURES, (gained, gained, defaulted), strict=True)}
     removed, added = changes.where(sign < 0).select(*model.key), changes.where(sign > 0).drop("sign")
-    replace_keys(table, removed, added, progress | figures)
+    places = {each.partition: each.removed for each in effects if each.removed}
+    replace_keys(table, removed, added, progress | figures, places)

@@ -50,6 +50,15 @@ def stored_layout(spark: SparkSession, path: str) -> Layout | None:
     return layouts.from_record(journal.read(version)["layout"]) if version else None
 
 
+def mean_file_bytes(stored: DataFrame) -> float:
+    """The mean size of the files behind one read of a table, or 0. Spark has listed them, so none is opened."""
+    files = stored.inputFiles()
+    if not files:
+        return 0
+    scan = stored._jdf.queryExecution().analyzed().collectLeaves().head()
+    return scan.computeStats().sizeInBytes() / len(files)
+
+
 class Draft(NamedTuple):
     """Rows that are written but not yet visible, and the call that makes them the table, given its progress."""
 
@@ -98,12 +107,15 @@ class Table:
         """The published partitions, as they are spelt in folder names."""
         return {_partition(folder) for folder in self._record(self.version())["folders"]}
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions to which ``rows`` belong. The calendar or the layout bounds their number."""
+    def partition_name(self) -> Column:
+        """The partition of each row, as it is spelt in folder names."""
         if self.layout is None:
-            return {_WHOLE_TABLE}
-        values = rows.select(self.layout.partition().cast("string")).distinct().collect()
-        return {NULL_PARTITION if value is None else value for (value,) in values}
+            return F.lit(_WHOLE_TABLE)
+        return F.coalesce(self.layout.partition().cast("string"), F.lit(NULL_PARTITION))
+
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions to which ``rows`` belong, and how many to each. The calendar or the layout bounds them."""
+        return dict(rows.groupBy(self.partition_name()).count().collect())
 
     def changed_partitions(self, since: int, until: int) -> set[str]:
         """The partitions that were added, rewritten or dropped between two versions."""

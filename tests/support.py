@@ -130,8 +130,7 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def shuffled(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
-    """How many rows and bytes a job writes to shuffles when no table is small enough to be broadcast."""
+def _stages(spark: SparkSession, job: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -142,10 +141,20 @@ def shuffled(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     ids = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+
+
+def shuffled(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
+    """How many rows and bytes a job writes to shuffles when no table is small enough to be broadcast."""
+    stages = _stages(spark, job)
     return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
 
 
+def scanned(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows a job reads, over all its scans."""
+    return sum(stage.inputRecords() for stage in _stages(spark, job))
+
+
 def many_transactions(spark: SparkSession, count: int) -> DataFrame:
     """Made-up clean purchases of one day, each with its own id and customer."""
     own = {"transaction_id": "'T' || id", "customer_id": "'C' || id", "amount": "string(1 + pmod(hash(id), 9999) / 4)"}

@@ -6,17 +6,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.functions.clock import moment
+from smeltery.operators import joins
 from smeltery.operators.checks import CheckFailed
 from smeltery.plans.replication import replicas
 from smeltery.plans.replication.duckdb_sql import CDC_STUDENTS_CURRENT
 from smeltery.plans.replication.replicas import STUDENT_REPLICA_COLUMNS, Replica
 from smeltery.plans.school import duckdb_sql
-from smeltery.plans.school.incremental import arrived_before
-from smeltery.plans.school.models import MODELS, raw_tables
-from smeltery.plans.school.warehouse import Warehouse, audit
+from smeltery.plans.school.incremental import affected_keys, arrived_before, differences
+from smeltery.plans.school.models import DIMENSIONS, MODELS, derived, raw_tables
+from smeltery.plans.school.warehouse import Warehouse, _apply, audit
 from smeltery.session import local_frame
 from smeltery.sources.layouts import ByIdRange
-from tests.support import assert_matches_sql, assert_same_rows, at, raw_frame, stop_before_publishing, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    raw_frame,
+    scanned,
+    stop_before_publishing,
+    write_tables,
+)
 
 
 def change(sequence: int, op: str, day: int, **values: object) -> dict:
@@ -125,3 +134,75 @@ def test_a_change_that_is_undone_after_a_stopped_refresh_leaves_no_trace(spark,
     warehouse.refresh(raw)
     assert_same_rows(fact.read().select("student_id", "activities"), [(1, 1), (far_away, 1)])
     assert "5" not in fact.changed_partitions(1, fact.version())
+
+
+def test_the_audit_tests_all_relationships_in_one_scan(spark):
+    ids = "id AS submission_id", "id % 3 AS student_id", "id % 4 AS class_id", "0L AS programme_id"
+    rows = spark.range(1_200).selectExpr(*ids, "if(id < 5, NULL, 1L) AS content_id")
+    tables = {parent.name: spark.range(2).toDF(*parent.key) for parent in DIMENSIONS}
+    tables |= {"dim_classes": spark.range(3).toDF("class_id"), "int_student_performance": spark.range(1_200)}
+
+    def tested():
+        with pytest.raises(CheckFailed) as failure:
+            audit(MODELS["fact_student_assessments"], tables.get, rows, DIMENSIONS)
+        orphans = {"students": 400, "classes": 300, "content": 5}
+        assert failure.value.violations == {f"relationship_to_dim_{name}": count for name, count in orphans.items()}
+
+    assert 0 < scanned(spark, tested) < 4 * 1_200
+
+
+def test_affected_keys_come_from_one_scan_and_skip_changes_that_a_model_does_not_use(spark):
+    def changes(schema, old, new):
+        return differences(local_frame(spark, old, schema), local_frame(spark, new, schema))
+
+    events = spark.range(1_000).selectExpr("id AS activity_id", "nullif(id, 0) AS student_id", "999 - id AS content_id")
+    content = "content_id bigint, programme_id bigint, title string"
+    changed = {
+        "stg_activity": changes("activity_id bigint", [], [(1_000,), (None,)]),
+        "stg_students": changes("student_id bigint, status string", [(1, "a"), (2, "a")], [(1, "b"), (3, None)]),
+        "dim_content": changes(content, [(5, 1, "a"), (999, 1, "a")], [(5, 1, "b"), (999, 2, "a"), (None, 1, "a")]),
+    }
+
+    def found():
+        keys = affected_keys(MODELS["fact_student_activity"], changed.get, {"stg_activity": events}.get)
+        assert_same_rows(keys, [(0,), (2,), (3,), (1_000,)])
+
+    assert 1_000 <= scanned(spark, found) < 1_100
+
+
+def test_changes_reach_a_fact_without_a_search_of_its_other_days(spark, tmp_path):
+    model = MODELS["fact_student_assessments"]
+    schema = "submission_id bigint, student_id bigint, submitted_at timestamp_ntz"
+    others = [(number, 1, at(1)) for number in range(10, 2_000)] + [(3, 1, None)]
+    old, new = [(1, 1, None), (2, 1, at(2))], [(1, -99, at(3))]
+    table = Warehouse(spark, str(tmp_path)).table(model.name)
+    figures = {"row_count": 1_993, "distinct_keys": 1_993, "defaulted_rows": 0}
+    table.replace(local_frame(spark, others + old, schema), figures)
+    changes = differences(local_frame(spark, old, schema), local_frame(spark, new, schema))
+    assert 0 < scanned(spark, lambda: _apply(table, model, changes, {})) < 100
+    assert_same_rows(table.read(), others + new)
+    assert table.progress() == {"row_count": 1_992, "distinct_keys": 1_992, "defaulted_rows": 1}
+
+
+def test_a_refresh_of_few_rows_reads_little_and_equals_a_full_build(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "FEW_KEYS", 1)
+    far_away = 5 * 65_536
+    # The names are made up for the test.
+    students = [
+        change(1, "I", 1, student_id=1, full_name="first name"),
+        change(2, "I", 1, student_id=far_away),
+        change(3, "U", 2, student_id=1, full_name="first name", status="paused"),
+        *[change(4, "U", 2, student_id=far_away, full_name="second name")] * 2,
+    ]
+    submissions = [change(number, "I", 1, submission_id=number, student_id=1) for number in range(5_000)] + [
+        change(5_000, "I", 1, submission_id=far_away, student_id=far_away),
+        change(5_001, "I", 1, submission_id=-far_away),
+        change(5_002, "D", 2, submission_id=-far_away),
+        change(5_003, "I", 2, submission_id=far_away + 1, submitted_at="2025-01-02 00:00:00"),
+    ]
+    raw = raw_tables(spark, write_tables(tmp_path, {"student_changes": students, "submission_changes": submissions}))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.build(arrived_before(raw, at(2)))
+    assert 0 < scanned(spark, lambda: warehouse.refresh(raw)) < 10 * 5_000
+    for name in ("stg_submissions", "int_student_performance", "fact_student_assessments", "fact_performance_metrics"):
+        assert_same_rows(warehouse.table(name).read(), derived(raw)(name))

@@ -15,7 +15,7 @@ from smeltery.sources.catalog import CatalogEntry, Namespace, namespace_labels,
 from smeltery.sources.files import Journal
 from smeltery.sources.layouts import ByDate, ByIdRange
 from smeltery.sources.tables import Table
-from tests.support import assert_same_rows, settings, stop_before_publishing
+from tests.support import assert_same_rows, scanned, settings, stop_before_publishing
 
 SCHEMA = "id bigint, day date, version int"
 DAYS = [date(2024, 1, 31), date(2024, 2, 10), date(2024, 2, 11), date(2024, 2, 20), date(2024, 3, 1)]
@@ -184,3 +184,14 @@ def test_tables_are_stored_with_zstandard(spark, tmp_path, layout):
     Table(spark, str(tmp_path), layout).replace(local_frame(spark, ROWS, SCHEMA).coalesce(1))
     footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("days", [1, 30], ids=["large files", "small files"])
+def test_a_rewrite_does_not_count_the_stored_rows_and_still_gathers_small_files(spark, tmp_path, days):
+    rows = spark.range(30_000).selectExpr("id", f"DATE '2024-01-01' + int(id % {days}) AS day", "hash(id) AS x")
+    table = Table(spark, str(tmp_path), ByDate("day"))
+    table.replace(rows)
+    changed = local_frame(spark, rows.where("id < 30").withColumn("x", -rows.x).collect(), rows.schema)
+    assert 0 < scanned(spark, lambda: replace_keys(table, changed.select("id", "day"), changed)) <= 60_000
+    assert len(files(table.read())) == {1: 2, 30: 30}[days]
+    assert_same_rows(table.read(), rows.where("id >= 30").union(changed))
