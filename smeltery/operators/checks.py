stored_layers_validation: count each layer once

Symptom: A validation scanned Bronze, Silver and Gold twice each, and the second validation did it all again although only Gold had changed.
Evidence: At sf0.1 the query read 7,867,199 rows in 33 scans and 65 stages and shuffled 49.3 MB; the two validations made 12 of those scans.
Fix: The profile, the checks and the reconciliation share one scan of each layer. A job that validates again can hand over its earlier counts, and then reads only the layers published since. A validation on its own still reads all three.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2108 -> 1747 s, shuffle 4.59 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 6.08 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 8590 -> 6677 s, shuffle 27.27 -> 21.93 GB, spill 23.62 -> 21.33 GB, read 43.86 -> 36.46 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1966 -> 1551 s, shuffle 4.61 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 6.16 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.rows import union_all
+from smeltery.operators.tallies import Tally, aggregated
 from smeltery.session import local_frame
 
 
@@ -25,10 +26,9 @@ def require(subject: str, violations: Mapping[str, int]) -> None:
         raise CheckFailed(subject, failed)
 
 
-def count_violations(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+def count_violations(rows: DataFrame | Tally, checks: Mapping[str, Column]) -> DataFrame:
     """Run aggregates that each count violations, in one scan: ``check_name, passed, violations``."""
-    counts = rows.agg(*(count.alias(name) for name, count in checks.items()))
-    return as_check_report(counts, list(checks))
+    return as_check_report(aggregated(rows, checks), list(checks))
 
 
 def as_check_report(counts: DataFrame, checks: Sequence[str], *carried: str) -> DataFrame:

@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.tallies import Tally
+
 # Given this many groups, a task sorts its rows by group, on disk if need be, and builds one set at a time.
 _BUCKETS_PER_PARTITION = 512
 
 
-def distinct_and_counts(rows: DataFrame, column: str, name: str, conditions: Mapping[str, Column]) -> DataFrame:
+def distinct_and_counts(rows: DataFrame | Tally, column: str, name: str, conditions: Mapping[str, Column]) -> DataFrame:
     """One row from one scan: as ``name`` the number of distinct values but null, and the rows that meet each condition.
 
     ``count_distinct`` would shuffle one row per value, each with all the other counts, between two hash tables
@@ -17,6 +19,8 @@ def distinct_and_counts(rows: DataFrame, column: str, name: str, conditions: Map
     A frequent value leaves each task once, and no count rests on a hash. A row is sorted with one bit for each of up
     to 63 conditions, instead of the columns that they read.
     """
+    if isinstance(rows, Tally):
+        return rows.counts.select(name, *conditions)
     buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = sum((F.when(met, 1 << bit).otherwise(0) for bit, met in enumerate(conditions.values())), F.lit(0))
     counts = (F.sum(F.bit_get("_met", F.lit(bit))).alias(label) for bit, label in enumerate(conditions))

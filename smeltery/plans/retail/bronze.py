@@ -11,6 +11,7 @@ from smeltery.functions.text import spells, trimmed
 from smeltery.operators.joins import lookup, matching
 from smeltery.operators.repeats import distinct_and_counts
 from smeltery.operators.running import with_rank
+from smeltery.operators.tallies import Tally
 from smeltery.plans.retail.lakehouse import Lakehouse
 from smeltery.plans.retail.quality import VALID_CATEGORIES
 from smeltery.session import materialize
@@ -37,8 +38,11 @@ def ingest(landing: str, lake: Lakehouse, progress: Mapping | None = None) -> Da
     return loaded.rows
 
 
-def profile(bronze: DataFrame) -> DataFrame:
-    """One row that shows a load at a glance. Placeholders count only when spelt exactly."""
+def profile(bronze: DataFrame | Tally, **further: Column) -> DataFrame:
+    """One row that shows a load at a glance. Placeholders count only when spelt exactly.
+
+    The same scan counts the rows that meet any ``further`` conditions.
+    """
 
     def absent(name: str) -> Column:
         return F.col(name).isNull() | (F.col(name) == "NULL")
@@ -48,9 +52,9 @@ def profile(bronze: DataFrame) -> DataFrame:
         "null_is_returned": absent("is_returned"),
         "non_positive_amounts": parse_float(F.col("amount")) <= 0,
     }
-    conditions = {"total_rows": F.lit(True), **faults}
+    conditions = {"total_rows": F.lit(True), **faults, **further}
     counts = distinct_and_counts(bronze, "transaction_id", "distinct_transactions", conditions)
-    return counts.select("total_rows", "distinct_transactions", *faults)
+    return counts.select("total_rows", "distinct_transactions", *faults, *further)
 
 
 def _row_per_field(rows: DataFrame, figures: Mapping[str, list[Column]]) -> DataFrame:

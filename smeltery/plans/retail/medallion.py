@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.checks import require
 from smeltery.operators.rows import union_all
+from smeltery.operators.tallies import Tally, counted
 from smeltery.plans.retail import bronze, gold, quality, reconciliation, silver
 from smeltery.plans.retail.lakehouse import Lakehouse
 from smeltery.plans.segments import evaluation, profiles, training
@@ -22,6 +23,8 @@ from smeltery.plans.segments.model import SegmentModel
 from smeltery.session import concurrently, local_frame
 
 _RELEASES = "run_id string, bronze_rows bigint, clean_rows bigint, failed_checks array<string>"
+# What a validation counted in each layer, by the table's path and version. The files of a version never change.
+Tallies = Mapping[tuple[str, int], Tally]
 
 
 class Measured(NamedTuple):
@@ -140,17 +143,38 @@ def evaluate(lake: Lakehouse, measured: Measured | None = None) -> None:
     )
 
 
-def validate(lake: Lakehouse, measured: Measured | None = None) -> None:
-    """Replace the checks and the reconciliation by those of the three layers as they stand. No layer changes."""
-    bronze_rows = lake.bronze.read()
+def validate(lake: Lakehouse, measured: Measured | None = None, earlier: Tallies | None = None) -> Tallies:
+    """Replace the checks and the reconciliation by those of the three layers as they stand. No layer changes.
+
+    All reports share one scan of each layer. A job that validates again may pass what the ``earlier`` call
+    returned. Only the layers that were published anew in between are then read.
+    """
     if measured:
+        tallies, of_bronze = {}, lake.bronze.read()
         checks, totals = measured.checks, measured.totals
     else:
-        refined = lake.silver.read(), lake.gold.read()
-        checks, totals = quality.report(*refined), reconciliation.totals(bronze_rows, *refined)
-    _replace_reports(
-        lake, bronze_profile=bronze.profile(bronze_rows), layer_reconciliation=totals, quality_report=checks
-    )
+        tallies = _tally_layers(lake, earlier or {})
+        of_bronze, *refined = tallies.values()
+        checks, totals = quality.report(*refined), reconciliation.totals(of_bronze, *refined)
+    _replace_reports(lake, bronze_profile=bronze.profile(of_bronze), layer_reconciliation=totals, quality_report=checks)
+    return tallies
+
+
+def _tally_layers(lake: Lakehouse, earlier: Tallies) -> Tallies:
+    """All that the reports count in the current Bronze, Silver and Gold, in that order."""
+    counters = {
+        lake.bronze: partial(bronze.profile, **reconciliation.bronze_conditions()),
+        lake.silver: quality.silver_counts,
+        lake.gold: partial(counted, conditions={**quality.gold_rules(), "gold_total": F.lit(True)}),
+    }
+    layers = {(table.path, table.version()): table for table in counters}
+    scans = {
+        (path, version): counters[table](table.read(version=version))
+        for (path, version), table in layers.items()
+        if (path, version) not in earlier
+    }
+    fresh = dict(zip(scans, _computed(*scans.values()), strict=True)) if scans else {}
+    return {layer: Tally(fresh[layer]) if layer in fresh else earlier[layer] for layer in layers}
 
 
 def _replace_reports(lake: Lakehouse, **reports: DataFrame) -> None:

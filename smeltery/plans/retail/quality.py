@@ -8,6 +8,7 @@ from smeltery.operators.checks import as_check_report, count_violations
 from smeltery.operators.joins import lookup, matching
 from smeltery.operators.merging import unhandled
 from smeltery.operators.repeats import distinct_and_counts
+from smeltery.operators.tallies import Tally
 from smeltery.plans.retail import silver
 from smeltery.plans.retail.silver import SILVER_COLUMNS
 from smeltery.sources.tables import Table
@@ -35,20 +36,28 @@ def silver_checks(among: Column | None = None) -> dict[str, Column]:
     return {**{name: F.count_if(among & broken) for name, broken in row_rules().items()}, DUPLICATE_CHECK: duplicates}
 
 
-def silver_report(silver_rows: DataFrame) -> DataFrame:
+def silver_counts(silver_rows: DataFrame | Tally) -> DataFrame:
+    """One row from one scan: the violations of each row rule, the distinct ``ids``, and ``silver_total``."""
+    return distinct_and_counts(silver_rows, "transaction_id", "ids", {**row_rules(), "silver_total": F.lit(True)})
+
+
+def silver_report(silver_rows: DataFrame | Tally) -> DataFrame:
     """The nine checks of :func:`silver_checks` on a whole table, from one scan."""
-    rules = row_rules()
-    counts = distinct_and_counts(silver_rows, "transaction_id", "ids", {**rules, "total_rows": F.lit(True)})
-    counts = counts.withColumn(DUPLICATE_CHECK, F.col("total_rows") - F.col("ids"))
-    return as_check_report(counts, [*rules, DUPLICATE_CHECK])
+    counts = silver_counts(silver_rows).withColumn(DUPLICATE_CHECK, F.col("silver_total") - F.col("ids"))
+    return as_check_report(counts, [*row_rules(), DUPLICATE_CHECK])
+
+
+def gold_rules() -> dict[str, Column]:
+    """As :func:`row_rules`, for a Gold row."""
+    return {"gold_all_rows_have_segment": F.col("customer_segment").isNull()}
 
 
-def gold_report(gold_rows: DataFrame) -> DataFrame:
+def gold_report(gold_rows: DataFrame | Tally) -> DataFrame:
     """The one check on Gold."""
-    return count_violations(gold_rows, {"gold_all_rows_have_segment": F.count_if(F.col("customer_segment").isNull())})
+    return count_violations(gold_rows, {name: F.count_if(broken) for name, broken in gold_rules().items()})
 
 
-def report(silver_rows: DataFrame, gold_rows: DataFrame) -> DataFrame:
+def report(silver_rows: DataFrame | Tally, gold_rows: DataFrame | Tally) -> DataFrame:
     """All ten checks, from one scan of each layer. A failed check is reported and stops nothing."""
     return silver_report(silver_rows).unionByName(gold_report(gold_rows))
 

@@ -199,13 +199,14 @@ def stored_layers_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the stored layers after a merge that Gold has not followed, and again once it has."""
     lake = _merged_ahead_of_gold(spark, data_dir)
 
-    def validated(state: str) -> DataFrame:
-        medallion.validate(lake)
+    def reported(state: str) -> DataFrame:
         return medallion.run_report(lake).where("report != 'bronze_profile'").select(F.lit(state).alias("state"), "*")
 
-    stale = validated("stale")
+    tallies = medallion.validate(lake)
+    stale = reported("stale")
     gold.refresh(lake)
-    return stale.unionByName(validated("refreshed"))
+    medallion.validate(lake, earlier=tallies)
+    return stale.unionByName(reported("refreshed"))
 
 
 def segment_named_model_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:

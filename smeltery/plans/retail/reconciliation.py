@@ -1,32 +1,38 @@
 """Accounting for every row across the layers. Each figure is taken from its own layer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.parsing import parse_money
 from smeltery.functions.text import is_missing
 from smeltery.operators.rows import side_by_side
+from smeltery.operators.tallies import Tally, aggregated, counted
 from smeltery.plans.retail.silver import is_clean, typed
 
 # The columns of :func:`totals` that must all be true.
 ASSERTIONS = ("silver_has_data", "gold_matches_silver", "filtered_count_valid")
 
 
-def bronze_counts(bronze: DataFrame) -> DataFrame:
+def bronze_conditions() -> dict[str, Column]:
+    """For each of Bronze's counts, the condition that a row must meet."""
+    return {
+        "bronze_total": F.lit(True),
+        "bronze_invalid_amounts": ~F.coalesce(parse_money(F.col("amount")) > 0, F.lit(False)),
+        "bronze_null_purchase_dates": is_missing(F.col("purchase_date")),
+    }
+
+
+def bronze_counts(bronze: DataFrame | Tally) -> DataFrame:
     """One row with all that :func:`totals` needs to know of Bronze."""
-    return bronze.agg(
-        F.count("*").alias("bronze_total"),
-        (F.count("*") - F.count_if(parse_money(F.col("amount")) > 0)).alias("bronze_invalid_amounts"),
-        F.count_if(is_missing(F.col("purchase_date"))).alias("bronze_null_purchase_dates"),
-    )
+    return counted(bronze, bronze_conditions())
 
 
-def row_count(rows: DataFrame, layer: str) -> DataFrame:
+def row_count(rows: DataFrame | Tally, layer: str) -> DataFrame:
     """One row with all that :func:`totals` needs to know of the layer ``silver`` or ``gold``."""
-    return rows.agg(F.count("*").alias(f"{layer}_total"))
+    return aggregated(rows, {f"{layer}_total": F.count("*")})
 
 
-def totals(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+def totals(bronze: DataFrame | Tally, silver: DataFrame | Tally, gold: DataFrame | Tally) -> DataFrame:
     """One row of totals, differences and three assertions.
 
     The expected number of filtered rows is only a guide. It counts a row with two faults twice, and

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.clock import moment
 from smeltery.operators.checks import CheckFailed
 from smeltery.operators.compaction import compact_files
-from smeltery.plans.retail import bronze, gold, incremental, medallion, quality, silver
+from smeltery.plans.retail import bronze, gold, incremental, medallion, quality, reconciliation, silver
 from smeltery.plans.retail.duckdb_sql import MERGED_SILVER, QUALITY_GATE_PUBLISH, cleaned
 from smeltery.plans.retail.lakehouse import Lakehouse
 from smeltery.plans.retail.queries import layer_catalog_metadata, segment_named_model_lifecycle, silver_compaction
@@ -29,6 +29,7 @@ from tests.support import (
     final_plan,
     many_transactions,
     raw_frame,
+    scanned,
     shuffled,
     stop_before_publishing,
     transaction,
@@ -375,3 +376,27 @@ def test_reasons_are_worked_out_for_rejected_rows_only(spark):
     plan = final_plan(rejected)
     assert plan.index("not_positive") < plan.index("Filter")
     assert_same_rows(rejected.select("transaction_id", "amount_problem"), [("T0", "not_positive")])
+
+
+@pytest.mark.parametrize("copies", [0, 10], ids=["empty", "odd rows"])
+def test_a_validation_reads_each_layer_once_and_a_second_only_what_was_published_since(spark, lake, copies):
+    odd = [{}, transaction(transaction_id=None), transaction(amount="-1"), transaction(purchase_date="NULL")]
+    raw = raw_frame(spark, "raw_transactions", [*PURCHASES, *odd, transaction(item_category=None)] * copies)
+    silver.build(lake.bronze.replace(raw), lake.silver)
+    lake.gold.replace(gold.table_rows(lake.silver.read().where("transaction_id = 'T0'"), DEPLOYED_MODEL))
+    tallies = {}
+
+    def rows_read_to_validate(earlier):
+        read = scanned(spark, lambda: tallies.update(medallion.validate(lake, earlier=earlier)))
+        layers = lake.bronze.read(), lake.silver.read(), lake.gold.read()
+        assert_same_rows(lake.report("bronze_profile").read(), bronze.profile(layers[0]))
+        assert_same_rows(lake.report("quality_report").read(), quality.report(*layers[1:]))
+        assert_same_rows(lake.report("layer_reconciliation").read(), reconciliation.totals(*layers))
+        return read
+
+    assert rows_read_to_validate(None) == (13 + 10 + 1) * copies
+    lake.model.save(DEPLOYED_MODEL)
+    gold.refresh(lake)
+    assert rows_read_to_validate(tallies) == 10 * copies
+    assert scanned(spark, lambda: medallion.validate(lake, earlier=tallies)) == 0
+    assert scanned(spark, lambda: medallion.validate(lake)) == (13 + 10 + 10) * copies
