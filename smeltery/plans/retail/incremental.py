@@ -4,13 +4,14 @@ Each job publishes its rows together with the last delivery that it handled. Run
 after a success or after a stop at any point, neither loses nor doubles a row.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.clock import microsecond_number, moment
+from smeltery.functions.parsing import parse_date
 from smeltery.operators.date_ranges import replace_days
 from smeltery.operators.joins import KeyFilter, lookup, matching, not_matching
 from smeltery.operators.merging import handled, replace_keys, replace_rows, unhandled
@@ -85,11 +86,26 @@ def _corrected(history: DataFrame, deciding: DataFrame) -> DataFrame:
     return stamped(not_matching(history, _named_ids(deciding)).unionByName(corrections, allowMissingColumns=True))
 
 
+def _subject(day: Column) -> Column:
+    """What a withdrawal decides again for a row: its transaction or, without an id, its ``day``."""
+    of_id, of_day = F.concat(F.lit("id:"), "transaction_id"), F.concat(F.lit("day:"), day.cast("string"))
+    return F.coalesce(of_id, of_day).alias("subject")
+
+
+def _decided_by(loads: DataFrame, deliveries: Collection[str]) -> DataFrame:
+    """The distinct subjects on which some deliveries had the last word. Earlier deliveries cannot alter that."""
+    since = typed(loads.where(F.col("loaded_at") >= moment(min(deliveries))))
+    outcomes = since.select("transaction_id", "purchase_date", *LOAD_ORDER, is_clean().alias("kept"))
+    decided = deciding_rows(outcomes).where(_came_in(deliveries)).where("transaction_id IS NOT NULL OR kept")
+    return decided.select(_subject(F.col("purchase_date"))).distinct()
+
+
 def withdraw_deliveries(raw: DataFrame, loads: DataFrame, table: Table, deliveries: Iterable[datetime]) -> None:
     """Make Silver what it would be had some deliveries never come, and keep later merges from applying them.
 
     The transactions that they decided are decided again from ``raw`` and the other merged deliveries. Rows without
     an id cannot be told apart, so they are derived again for the days to which the deliveries added any.
+    Raw and delivered rows are picked while they are still text, so only those that are decided again get cleaned.
     """
     before = set(table.progress().get("withdrawn", []))
     withdrawn = sorted(before | set(map(str, deliveries)))
@@ -98,17 +114,16 @@ def withdraw_deliveries(raw: DataFrame, loads: DataFrame, table: Table, deliveri
     if table.progress().get("backfills"):
         merge_deliveries(loads, table)
     merged = _in_force(loads, table).where(handled("transaction_loads", table.progress()))
-    subject = F.expr("coalesce('id:' || transaction_id, 'day:' || purchase_date) AS subject")
-    undone = typed(deciding_rows(merged).where(_came_in(withdrawn)))
-    undone = undone.where(F.col("transaction_id").isNotNull() | is_clean())
-    subjects = KeyFilter(materialize(undone.select(subject).distinct(), "withdrawn-subjects"))
+    subjects = KeyFilter(materialize(_decided_by(merged, set(withdrawn) - before), "withdrawn-subjects"))
+    of_text, of_stored = _subject(parse_date(F.col("purchase_date"))), _subject(F.col("purchase_date"))
 
-    def theirs(rows: DataFrame) -> DataFrame:
+    def theirs(rows: DataFrame, subject: Column) -> DataFrame:
         return subjects.matching(rows.select("*", subject)).drop("subject")
 
-    restored = theirs(_corrected(theirs(clean(raw)), deciding_rows(merged.where(~_came_in(withdrawn)))))
-    affected = table.partitions_of(theirs(table.read()))
-    stored = table.read(affected).select("*", subject)
+    remaining = theirs(merged.where(~_came_in(withdrawn)), of_text)
+    restored = _corrected(clean(theirs(raw, of_text)), deciding_rows(remaining))
+    affected = table.partitions_of(theirs(table.read(), of_stored))
+    stored = table.read(affected).select("*", of_stored)
     replace_rows(table, affected, stored, subjects, _with_columns_of(table, restored), {"withdrawn": withdrawn})
 
 

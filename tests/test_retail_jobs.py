@@ -400,3 +400,19 @@ def test_a_validation_reads_each_layer_once_and_a_second_only_what_was_published
     assert rows_read_to_validate(tallies) == 10 * copies
     assert scanned(spark, lambda: medallion.validate(lake, earlier=tallies)) == 0
     assert scanned(spark, lambda: medallion.validate(lake)) == (13 + 10 + 10) * copies
+
+
+def test_a_withdrawal_does_not_shuffle_what_other_deliveries_alone_decided(spark, lake):
+    odd = [{"transaction_id": None, "purchase_date": " 2024-3-10"}, {"transaction_id": None, "purchase_date": None}]
+    odd += [{"transaction_id": ""}, {"transaction_id": ""}, {"transaction_id": "", "amount": None}, {}]
+    raw = raw_frame(spark, "raw_transactions", [transaction(**fields) for fields in odd])
+    sound = many_transactions(spark, 20_000).withColumn("loaded_at", moment(at(1)))
+    sound = sound.withColumn("row_id", F.substring("transaction_id", 2, 9).cast("bigint"))
+    faulty = [transaction(row_id=-1 - number, loaded_at=at(2), **fields) for number, fields in enumerate(odd)]
+    loads = sound.unionByName(raw_frame(spark, "transaction_loads", faulty))
+    silver.build(raw, lake.silver)
+    incremental.merge_deliveries(loads, lake.silver)
+    rows, _ = shuffled(spark, lambda: incremental.withdraw_deliveries(raw, loads, lake.silver, [at(2)]))
+    assert 0 < rows < 200
+    expected = raw.where("transaction_id IS DISTINCT FROM 'T1'").union(sound.select(*raw.columns))
+    assert_same_rows(lake.silver.read().drop(silver.PROCESSED_AT), silver.clean(expected))
